@@ -1,5 +1,6 @@
 """The game API's routes: which event a request path stands for, and with which argument."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -23,29 +24,29 @@ NAMED_ROUTES = {
 # The part of the price list that each kind of purchase is looked up in.
 ITEM_CATEGORIES = {PURCHASE_SWORD: "sword", PURCHASE_SHIELD: "shield"}
 
+_NAMED_PATH = rf"\A({'|'.join(NAMED_ROUTES)})([^/]+)\z"
+
+
+def _translated(text: Column, meanings: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values()))), text)
+
 
 def fits_route(path: Column, *event_types: str) -> Column:
     """Whether a path is the route of one of ``event_types`` followed by a name without a slash."""
     starts = [start for start, kind in NAMED_ROUTES.items() if kind in event_types]
-    # The prefix tests are implied by the pattern, but unlike it they reach the Parquet reader.
-    return reduce(or_, map(path.startswith, starts)) & path.rlike(rf"\A(?:{'|'.join(starts)})[^/]+\z")
-
-
-def _takes_name(path: Column) -> Column:
-    return fits_route(path, *NAMED_ROUTES.values())
+    return reduce(or_, map(path.startswith, starts)) & path.rlike(_NAMED_PATH)
 
 
 def route_event_type(path: Column) -> Column:
     """The event type of a path, or null unless the whole path fits a route exactly."""
-    named = F.coalesce(*(F.when(path.startswith(start), kind) for start, kind in NAMED_ROUTES.items()))
-    return F.when(path == "/", DEFAULT).when(_takes_name(path), named)
+    return F.when(path == "/", DEFAULT).otherwise(_translated(F.regexp_extract(path, _NAMED_PATH, 1), NAMED_ROUTES))
 
 
 def route_argument(path: Column) -> Column:
     """The item or guild name in a routed path, unchanged; null for any other path."""
-    return F.when(_takes_name(path), F.substring_index(path, "/", -1))
+    return F.nullif(F.regexp_extract(path, _NAMED_PATH, 2), F.lit(""))
 
 
 def item_category(event_type: Column) -> Column:
     """The price list category that an event type buys from, or null if it buys from none."""
-    return F.coalesce(*(F.when(event_type == kind, category) for kind, category in ITEM_CATEGORIES.items()))
+    return _translated(event_type, ITEM_CATEGORIES)

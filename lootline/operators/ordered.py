@@ -8,6 +8,7 @@ carry over is worked out from one summary per slice and joined back: a two-level
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +24,19 @@ def _group(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
+def _split_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The rows of the groups that lie in more than one slice, or None if there is no such group."""
+    if sliced.rdd.getNumPartitions() <= 1:
+        return None
+    if not keys:
+        return sliced
+    group = _group(keys)
+    # Two hashes per slice. A collision would only let a whole group more through, which does no harm.
+    ends = sorted(sliced.groupBy(_SLICE).agg(F.xxhash64(F.min(group)), F.xxhash64(F.max(group))).collect())
+    split = {last for (_, _, last), (_, first, _) in pairwise(ends) if last == first}
+    return sliced.where(F.xxhash64(group).isin(split)) if split else None
+
+
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 
@@ -32,7 +46,7 @@ class Ordered:
     """Rows in order within their keys. Make one with :meth:`by`, add columns, then take :attr:`rows`."""
 
     _sliced: DataFrame
-    _at_edges: DataFrame
+    _split: DataFrame | None
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
 
@@ -44,17 +58,7 @@ class Ordered:
         slices are checkpointed, because every later reader has to see the same cuts.
         """
         sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        at_edges = sliced
-        if keys:
-            group = _group(keys)
-            edges = sliced.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-            # One row per slice, so the broadcast is bounded by the number of shuffle partitions.
-            at_edges = (
-                sliced.join(F.broadcast(edges), _SLICE)
-                .where((group == F.col("_first")) | (group == F.col("_last")))
-                .drop("_first", "_last")
-            )
-        return cls(sliced, at_edges, tuple(keys), tuple(order))
+        return cls(sliced, _split_groups(sliced, keys), tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -106,10 +110,12 @@ class Ordered:
         merge: Callable[[Column, Column], Column],
     ) -> Self:
         """Merge each value ``within`` a slice with the ``fold`` of the group's ``summaries`` of earlier slices."""
+        if self._split is None:
+            return replace(self, _sliced=self._sliced.withColumns(dict(within)))
         group = _group(self._keys)
         earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carry = (
-            self._at_edges.groupBy(_SLICE, *self._keys)
+            self._split.groupBy(_SLICE, *self._keys)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(
                 F.col(_SLICE).alias("_into_slice"),
@@ -124,4 +130,4 @@ class Ordered:
             # At most two rows per slice, so the broadcast is bounded by the number of shuffle partitions.
             return rows.join(F.broadcast(carry), continues, "left").withColumns(merged).drop(*carry.columns)
 
-        return replace(self, _sliced=extend(self._sliced), _at_edges=extend(self._at_edges))
+        return replace(self, _sliced=extend(self._sliced), _split=extend(self._split))

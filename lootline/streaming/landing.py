@@ -4,9 +4,9 @@ Each table has a stream, a commit log and saved progress of its own, so it gets
 across restarts. Nothing is shuffled and no state is kept.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,10 @@ from lootline.sources.topic import POSITION, Offsets, Topic, last_offsets, offse
 from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, Trigger, finish, stop_all, writer
 
 Start = Literal["latest", "earliest"]
+Watcher = Callable[[Mapping[str, StreamingQuery]], object]
+
 DESTINATIONS = (*(table.name for table in EVENT_TABLES), REJECTED)
+WATCH_SECONDS = 60
 
 # The names under which each batch reports what it read and what it wrote.
 READ_METRICS = "read"
@@ -53,12 +56,30 @@ class Landing:
         """The last offset of each partition that a table's stream skipped when it first started."""
         return offsets_from_json(self.warehouse.current(destination + self.suffix).notes["handover"])
 
-    def start(self, trigger: Trigger = EVERY_TEN_SECONDS, reset: bool = False) -> dict[str, StreamingQuery]:
-        """Register the tables anew, keeping their files, and start one stream for each.
+    def prepare(self, reset: bool = False) -> None:
+        """Drop and register the tables, keeping their files, and make those that do not exist yet.
 
         With ``reset`` every table moves to a fresh folder and so to fresh progress; the old ones stay behind.
         """
-        self._prepare_tables(reset)
+        if self.starting not in get_args(Start):
+            raise ValueError(f"starting must be one of {get_args(Start)}, not {self.starting!r}")
+        messages, fresh = self.topic.stream(), {}
+        for destination in DESTINATIONS:
+            name, schema = destination + self.suffix, self.rows(messages, destination).schema
+            version = None if reset else self.warehouse.current(name)
+            if version is None:
+                fresh[name] = schema
+            elif "handover" in version.notes and version.schema.names == schema.names:
+                self.warehouse.register_folder(version)
+            else:
+                raise ValueError(f"{name} was not landed by a stream with these columns; reset the landing")
+        handover = last_offsets(self.topic) if fresh and self.starting == "latest" else {}
+        for name, schema in fresh.items():
+            self.warehouse.create(name, schema, handover=handover)
+
+    def start(self, trigger: Trigger = EVERY_TEN_SECONDS) -> dict[str, StreamingQuery]:
+        """Prepare the tables and start one stream for each."""
+        self.prepare()
         queries = {}
         try:
             for destination in DESTINATIONS:
@@ -68,36 +89,26 @@ class Landing:
             raise
         return queries
 
-    def run(self, trigger: Trigger = EVERY_TEN_SECONDS, reset: bool = False) -> None:
-        """Land messages until any stream of the session ends; then stop these, and raise if it failed."""
+    def run(self, trigger: Trigger = EVERY_TEN_SECONDS, watch: Watcher | None = None) -> None:
+        """Land messages until any stream of the session ends; then stop these, and raise if it failed.
+
+        ``watch`` is shown the streams every ``WATCH_SECONDS``, and once more when they have stopped.
+        """
         streams = self.warehouse.spark.streams
         streams.resetTerminated()
-        queries = self.start(trigger, reset)
+        queries = self.start(trigger)
         try:
-            streams.awaitAnyTermination()
+            while not streams.awaitAnyTermination(WATCH_SECONDS):
+                if watch:
+                    watch(queries)
         finally:
             stop_all(queries.values())
+            if watch:
+                watch(queries)
 
-    def catch_up(self, reset: bool = False) -> None:
+    def catch_up(self) -> None:
         """Land the messages that are there now, and stop."""
-        finish(*self.start(UNTIL_CAUGHT_UP, reset).values())
-
-    def _prepare_tables(self, reset: bool) -> None:
-        if self.starting not in ("latest", "earliest"):
-            raise ValueError(f"starting must be 'latest' or 'earliest', not {self.starting!r}")
-        fresh = []
-        for destination in DESTINATIONS:
-            version = None if reset else self.warehouse.current(destination + self.suffix)
-            schema = self.rows(self.topic.stream(), destination).schema
-            if version is None:
-                fresh.append((destination + self.suffix, schema))
-            elif "handover" in version.notes and version.schema.names == schema.names:
-                self.warehouse.register_folder(version)
-            else:
-                raise ValueError(f"{version.name} was not landed by a stream with these columns; start with reset")
-        handover = last_offsets(self.topic) if fresh and self.starting == "latest" else {}
-        for name, schema in fresh:
-            self.warehouse.create(name, schema, handover=handover)
+        finish(*self.start(UNTIL_CAUGHT_UP).values())
 
     def _start_stream(self, destination: str, trigger: Trigger) -> StreamingQuery:
         version = self.warehouse.current(destination + self.suffix)
@@ -115,7 +126,7 @@ def live_landing(topic: Topic, warehouse: Warehouse, starting: Start = "latest")
 
 
 def backfill(landing: Landing) -> None:
-    """Load what a started :func:`live_landing` skipped, and show both parts under each table's plain name.
+    """Load what a prepared :func:`live_landing` skipped, and show both parts under each table's plain name.
 
     The backlog gets tables of its own because a stream's commit log would hide files that a batch job put
     in its folder. It ends exactly at the recorded handover, so the parts neither overlap nor leave a gap.

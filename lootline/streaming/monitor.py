@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lootline.operators.ranking import top_places
 from lootline.sinks.idempotent import UniqueTable
 from lootline.sources.literals import literal_table
 from lootline.streaming.landing import LANDED_METRICS, READ_METRICS, Landing
@@ -59,6 +60,11 @@ class LagMonitor:
         )
 
 
+def latest_batches(report: DataFrame) -> DataFrame:
+    """Each stream's last row in a :meth:`LagMonitor.report`."""
+    return top_places(report, 1, [F.desc("batch_id")], within=["table_name"]).drop("place")
+
+
 def _recent_batches(query: StreamingQuery) -> Iterator[tuple]:
     for progress in query.recentProgress:
         metrics = progress.observedMetrics

@@ -1,0 +1,36 @@
+"""Every named query that SQL can state returns what its statement does."""
+
+import pytest
+
+from lootline.plans.index import named_queries, statement_of
+from tests.comparing import assert_same, records, run_sql
+
+QUERIES = named_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+SORTED_BY = {
+    "purchases_by_player": ["num_purchases"],
+    "spend_by_player": ["money_spent"],
+    "most_purchased_items": ["num_purchases"],
+    "current_guilds": ["guild_member_cnt"],
+    "guild_joins_by_player": ["num_times"],
+    "guild_leaves_by_player": ["num_times"],
+    "peek_messages": ["msg_partition", "msg_offset"],
+}
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("data", ["awkward_data", "sample_data"])
+def test_query_equals_its_statement(spark, request, data, name):
+    folder = request.getfixturevalue(data)
+    actual, expected = QUERIES[name](spark, folder).toArrow(), run_sql(statement_of(QUERIES[name]), folder)
+    assert expected.num_rows > 0
+    assert_same(actual, expected)
+    if name in SORTED_BY:
+        assert records(actual.select(SORTED_BY[name])) == records(expected.select(SORTED_BY[name]))
+
+
+def test_sample_is_five_rows_of_the_table(spark, sample_data):
+    sample = records(QUERIES["purchases_sample"](spark, sample_data))
+    table = records(run_sql("FROM landed_purchases", sample_data))
+    assert len(sample) == 5
+    assert all(sample.count(row) <= table.count(row) for row in sample)
