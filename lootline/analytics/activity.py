@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.clock import parse_time, utc_date
+from lootline.functions.columns import evaluated_once
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
 from lootline.game.requests import ITEM
 from lootline.operators.joins import lookup
@@ -12,7 +13,7 @@ from lootline.operators.stacking import union_all
 
 def timed(rows: DataFrame) -> DataFrame:
     """The rows whose ``event_time`` is readable, with that instant as ``at`` and its UTC ``event_date``."""
-    readable = rows.withColumn("at", parse_time("event_time")).where(F.col("at").isNotNull())
+    readable = rows.withColumn("at", evaluated_once(parse_time("event_time"))).where(F.col("at").isNotNull())
     return readable.withColumn("event_date", utc_date("at"))
 
 

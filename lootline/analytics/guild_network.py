@@ -9,7 +9,7 @@ from lootline.analytics.activity import guild_actions, timed
 from lootline.functions.clock import DAY, elapsed
 from lootline.operators.graph import connected_components, pagerank
 from lootline.operators.joins import lookup
-from lootline.operators.ordered import Ordered
+from lootline.operators.ordered import Ordered, drop_copies
 from lootline.operators.overlap import overlapping_sets
 
 MIN_SHARED_PLAYERS = 2
@@ -26,9 +26,9 @@ def _joined_guilds(guilds: DataFrame) -> DataFrame:
 def switch_flows(guilds: DataFrame, within: int = DAY) -> DataFrame:
     """How often, and by how many players, leaving one guild is directly followed by joining another."""
     order = ["at", "is_join", "guild_name"]
-    actions = timed(guild_actions(guilds)).select("host", *order).distinct()
+    actions = timed(guild_actions(guilds)).select("host", *order)
     return (
-        Ordered.by(actions, ["host"], order)
+        Ordered.by(actions, ["host"], order, drop_copies)
         .with_previous(*order)
         .rows.where(F.col("is_join") & ~F.col("previous.is_join"))
         .where((F.col("guild_name") != F.col("previous.guild_name")) & (elapsed("previous.at", "at") <= within))
@@ -59,7 +59,7 @@ def communities(guilds: DataFrame, min_similarity: Fraction = Fraction(1, 4)) ->
 def prestige(guilds: DataFrame, iterations: int = 20) -> DataFrame:
     """Each guild's PageRank, where every player who joins one guild and next another votes for the second."""
     moves = (
-        Ordered.by(_joins(guilds).distinct(), ["host"], ["event_time", "guild_name"])
+        Ordered.by(_joins(guilds), ["host"], ["event_time", "guild_name"], drop_copies)
         .with_previous("guild_name")
         .rows.where(F.col("guild_name") != F.col("previous.guild_name"))
         .groupBy(F.col("previous.guild_name").alias("source"), F.col("guild_name").alias("target"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lootline.analytics.activity import timed
 from lootline.functions.clock import week_start
 from lootline.functions.routes import ITEM_CATEGORIES
-from lootline.operators.ordered import Ordered
+from lootline.operators.ordered import Ordered, drop_copies
 from lootline.operators.overlap import overlapping_sets
 from lootline.operators.ranking import top_places
 
@@ -44,7 +44,7 @@ def item_pair_affinity(purchases: DataFrame, min_buyers: int = 2) -> DataFrame:
 def item_upgrade_paths(purchases: DataFrame) -> DataFrame:
     """How often players follow one sword or shield with another, and how much more that one costs."""
     keys, order = ["host", "event_type"], ["event_time", "item_type", "cost"]
-    bought = Ordered.by(_paid(_gear(purchases)).select(*keys, *order).distinct(), keys, order)
+    bought = Ordered.by(_paid(_gear(purchases)).select(*keys, *order), keys, order, drop_copies)
     return (
         bought.with_previous("item_type", "cost")
         .rows.where(F.col("previous.item_type") != F.col("item_type"))

@@ -13,8 +13,13 @@ MEMBERSHIP = ["host", "guild_name"]
 
 def _histories(actions: DataFrame, time: str) -> Ordered:
     """Each player's actions on each guild by ``time``, joins first, with equal ones counted in ``copies``."""
-    folded = actions.groupBy(*MEMBERSHIP, time, (~F.col("is_join")).alias("is_leave")).agg(F.count("*").alias("copies"))
-    return Ordered.by(folded, MEMBERSHIP, [time, "is_leave"]).with_previous("is_leave")
+    order = [time, "is_leave"]
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*MEMBERSHIP, *order).agg(F.count("*").alias("copies"))
+
+    moves = actions.withColumn("is_leave", ~F.col("is_join")).select(*MEMBERSHIP, *order)
+    return Ordered.by(moves, MEMBERSHIP, order, count_copies).with_previous("is_leave")
 
 
 def _was_outside() -> Column:

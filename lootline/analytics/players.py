@@ -12,24 +12,31 @@ ACTIVE_SPANS = (1, 7, 28)
 
 def player_profiles(purchases: DataFrame, guilds: DataFrame) -> DataFrame:
     """One row per player: when they were seen, what they bought and how many guilds they joined."""
-    activity = timed(player_activity(purchases, guilds))
-    summary = activity.groupBy("host").agg(
-        F.min("at").alias("first_seen"),
-        F.max("at").alias("last_seen"),
-        F.count_distinct("event_date").alias("active_days"),
-        F.count_if("is_purchase").alias("num_purchases"),
-        F.sum("cost").alias("money_spent"),
+    joined = F.when(F.col("guild_event") == JOIN_GUILD, F.col("guild_name"))
+    # Rows are tallied by day and by what they name, which is an item or a guild but never both.
+    by_day, by_name = ["host", "event_date"], ["host", "item_type", "joined"]
+    tallies = (
+        timed(player_activity(purchases, guilds))
+        .withColumn("joined", joined)
+        .groupingSets([by_day, by_name], "event_date", *by_name)
+        .agg(
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
+            F.count_if("is_purchase").alias("bought"),
+            F.sum("cost").alias("spent"),
+        )
     )
-    # A row names an item or a guild, never both, so one grouping counts items and lists guilds.
-    joined = F.when(F.col("guild_event") == JOIN_GUILD, F.col("guild_name")).alias("joined")
-    most_bought = F.when(F.col("item_type").isNotNull(), F.struct(-F.col("count"), "item_type"))
-    tastes = (
-        activity.groupBy("host", "item_type", joined)
-        .count()
-        .groupBy("host")
-        .agg(F.min(most_bought)["item_type"].alias("favourite_item"), F.count("joined").alias("guilds_joined"))
+    is_day = F.col("event_date").isNotNull()
+    most_bought = F.when(F.col("item_type").isNotNull(), F.struct(-F.col("bought"), "item_type"))
+    return tallies.groupBy("host").agg(
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.count("event_date").alias("active_days"),
+        F.sum(F.when(is_day, F.col("bought"))).alias("num_purchases"),
+        F.sum(F.when(is_day, F.col("spent"))).alias("money_spent"),
+        F.min(most_bought)["item_type"].alias("favourite_item"),
+        F.count("joined").alias("guilds_joined"),
     )
-    return summary.join(tastes, "host")
 
 
 def active_players(purchases: DataFrame, guilds: DataFrame) -> DataFrame:

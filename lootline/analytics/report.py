@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
 from lootline.ingest.events import GUILDS, PURCHASES, from_stored
 from lootline.operators.ranking import top_places
-from lootline.operators.stacking import stacked, union_all
+from lootline.operators.stacking import union_all
 from lootline.sinks.warehouse import Warehouse
 
 LEADERBOARDS = "leaderboards"
@@ -28,6 +28,11 @@ def spend_by_player(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("host").agg(F.sum("cost").alias("money_spent"))
 
 
+def player_totals(purchases: DataFrame) -> DataFrame:
+    """``num_purchases`` and ``money_spent`` by ``host``, of a batch or a stream."""
+    return purchases.groupBy("host").agg(F.count("*").alias("num_purchases"), F.sum("cost").alias("money_spent"))
+
+
 def purchases_by_item(purchases: DataFrame) -> DataFrame:
     """``num_purchases`` by ``item_type``, of a batch or a stream."""
     return purchases.groupBy("item_type").agg(F.count("*").alias("num_purchases"))
@@ -54,11 +59,11 @@ def latest_member_counts(guilds: DataFrame, time: str = "event_time") -> DataFra
     )
 
 
-def guilds_by_player(guilds: DataFrame, event_type: str) -> DataFrame:
-    """``num_times`` by ``host``: in how many different existing guilds it did ``event_type``."""
+def guilds_by_player(guilds: DataFrame, *event_types: str) -> DataFrame:
+    """``num_times`` by ``host`` and each of ``event_types``: in how many different existing guilds it did that."""
     return (
         valid_guild_events(guilds)
-        .where(F.col("event_type") == event_type)
+        .where(F.col("event_type").isin(*event_types))
         .groupBy("host", "event_type")
         .agg(F.count_distinct("guild_name").alias("num_times"))
     )
@@ -66,15 +71,14 @@ def guilds_by_player(guilds: DataFrame, event_type: str) -> DataFrame:
 
 def leaderboards(purchases: DataFrame, guilds: DataFrame, places: int = 10) -> DataFrame:
     """The top ``places`` of the report's six rankings, with ties in order of name."""
-    rankings = {
-        "purchases": purchases_by_player(purchases),
-        "spend": spend_by_player(purchases),
-        "items": purchases_by_item(purchases),
-        "members": latest_member_counts(guilds).drop("event_time"),
-        "joins": guilds_by_player(guilds, JOIN_GUILD).drop("event_type"),
-        "leaves": guilds_by_player(guilds, LEAVE_GUILD).drop("event_type"),
-    }
-    scores = stacked({board: ranking.toDF("entry", "score").dropna() for board, ranking in rankings.items()}, "board")
+    action = F.when(F.col("event_type") == JOIN_GUILD, "joins").otherwise("leaves")
+    rankings = [
+        player_totals(purchases).toDF("host", "purchases", "spend").unpivot("host", None, "board", "score"),
+        purchases_by_item(purchases).select("item_type", F.lit("items"), "num_purchases"),
+        latest_member_counts(guilds).select("guild_name", F.lit("members"), "guild_member_cnt"),
+        guilds_by_player(guilds, JOIN_GUILD, LEAVE_GUILD).select("host", action, "num_times"),
+    ]
+    scores = union_all(ranking.toDF("entry", "board", "score") for ranking in rankings).dropna()
     top = top_places(scores, places, [F.desc("score"), "entry"], within=["board"])
     return top.select("board", "place", "entry", "score")
 

@@ -67,15 +67,17 @@ def spend_by_guild(purchases: DataFrame, guilds: DataFrame) -> DataFrame:
     turn = F.col("turn")
     actions = guild_actions(guilds).withColumn("turn", F.when(F.col("is_join"), _JOIN).otherwise(_LEAVE))
     bought = purchases.select("host", "event_time", "cost", F.lit(_PURCHASE).alias("turn"))
-    moments = (
-        union_all([actions, bought])
-        .groupBy("host", "event_time", "turn", F.when(turn == _LEAVE, F.col("guild_name")).alias("left_guild"))
-        .agg(F.min("guild_name").alias("guild_name"), F.count("*").alias("bought"), F.sum("cost").alias("spent"))
-        .drop("left_guild")
-    )
-    leaves_own_guild = (turn == _LEAVE) & (F.col("guild_name") == F.col("joined.guild_name"))
+    order = ["event_time", "turn", "left_guild"]
+    moments = union_all([actions, bought]).withColumn("left_guild", F.when(turn == _LEAVE, F.col("guild_name")))
+
+    def fold_ties(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("host", *order).agg(
+            F.min("guild_name").alias("guild_name"), F.count("*").alias("bought"), F.sum("cost").alias("spent")
+        )
+
+    leaves_own_guild = F.col("left_guild") == F.col("joined.guild_name")
     timeline = (
-        Ordered.by(moments, ["host"], ["event_time", "turn", "guild_name"])
+        Ordered.by(moments, ["host"], order, fold_ties)
         .running_max(joined=F.when(turn == _JOIN, F.struct("event_time", "guild_name")))
         .running_max(left_at=F.when(leaves_own_guild, F.col("event_time")))
         .rows

@@ -11,13 +11,14 @@ from lootline.game.publishing import message_log, publish_requests
 from lootline.ingest.full_load import load_topic
 from lootline.ingest.incremental import load_new_messages, load_strictly
 from lootline.ingest.inspection import peek
-from lootline.maintenance.files import audit_streamed_tables, compact_table, daily_layout, take_inventory
+from lootline.maintenance.compaction import compact_table, daily_layout
+from lootline.maintenance.files import audit_streamed_tables, take_inventory
 from lootline.plans.index import named_queries
 from lootline.session import build_session
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_tables, stream_table
 from lootline.sources.topic import TOPIC_NAME, FileTopic, KafkaTopic, Topic, archived_topic
-from lootline.streaming import attribution, guilds, once, sessions, totals
+from lootline.streaming.jobs import LIVE_JOBS
 from lootline.streaming.landing import Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
 from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, finish, for_each_batch
@@ -25,23 +26,6 @@ from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, finish
 SHOWN_ROWS = 100
 _GAME_INPUTS = ("api_requests", "item_prices", "starter_guilds")
 
-# Each live job with the table that it streams and the static tables that it needs.
-LIVE_JOBS = {
-    "priced-purchases": (once.land_priced_purchases, "api_requests", ["item_prices"]),
-    "member-counts": (guilds.track_member_counts, "api_requests", ["starter_guilds"]),
-    "member-total": (guilds.track_member_total, "api_requests", ["starter_guilds"]),
-    "player-spend": (totals.track_player_spend, "topic_messages", []),
-    "item-ranking": (totals.track_item_ranking, "topic_messages", []),
-    "hourly-activity": (totals.track_hourly_activity, "topic_messages", []),
-    "guilds-per-player": (totals.track_guilds_per_player, "topic_messages", []),
-    "guild-reach": (totals.track_guild_reach, "topic_messages", []),
-    "current-guilds": (totals.track_current_guilds, "topic_messages", ["landed_guilds"]),
-    "new-buyers": (once.announce_new_buyers, "topic_messages", ["landed_purchases"]),
-    "drop-resends": (once.land_without_resends, "topic_messages", []),
-    "sessions": (sessions.track_sessions, "topic_messages", []),
-    "purchases-after-join": (attribution.track_purchases_after_join, "topic_messages", []),
-}
-
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
@@ -98,10 +82,13 @@ def _load_new(spark: SparkSession, args: Namespace) -> None:
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs."""
-    job, streamed, static = LIVE_JOBS[args.job]
-    stream = _topic(spark, args).stream() if streamed == "topic_messages" else stream_table(spark, args.data, streamed)
+    job = LIVE_JOBS[args.job]
+    if job.streamed == "topic_messages":
+        stream = _topic(spark, args).stream()
+    else:
+        stream = stream_table(spark, args.data, job.streamed)
     trigger = UNTIL_CAUGHT_UP if args.once else EVERY_TEN_SECONDS
-    finish(job(stream, *read_tables(spark, args.data, *static), _warehouse(spark, args), trigger))
+    finish(job.start(stream, *read_tables(spark, args.data, *job.static), _warehouse(spark, args), trigger))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

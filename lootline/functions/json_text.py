@@ -1,7 +1,7 @@
-"""Strict reading of flat JSON objects, entirely inside the JVM.
+"""Strict reading of the declared fields of flat JSON objects, entirely inside the JVM.
 
-The same rules hold everywhere: keys match exactly, the last value of a repeated key wins, a non-string
-in a text field reads as its JSON text, and an integer field is null unless it holds a 64-bit JSON integer.
+Keys match exactly, the last value of a repeated key wins, a non-string in a text field reads as its JSON
+text, and an integer field is null unless it holds a 64-bit JSON integer.
 """
 
 from collections.abc import Mapping
@@ -9,34 +9,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MISFIT = "_misfit"
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
-
-
-def _mark_strings(text: Column) -> Column:
-    """Start every key and string with ``s``, so ``"12"`` and ``12`` still differ once both are read as text."""
-    return F.regexp_replace(text, f'"{_STRING_BODY}"', '"s$1"')
-
+from lootline.functions.json_members import STANDARD_JSON, integer_of, parse_member
 
-def _unmark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, f'"s{_STRING_BODY}"', '"$1"')
+_MISFIT = "_misfit"
 
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text, or null if they are not valid UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text starts with a whole, well-formed JSON object."""
-    return F.from_json(text, "map<string,string>", _STANDARD_JSON).isNotNull()
+    return F.from_json(text, "map<string,string>", STANDARD_JSON).isNotNull()
 
 
 def parse_declared(text: Column, types: Mapping[str, str]) -> Column:
     """A struct of the keys in ``types``. Take its ``bigint`` fields out with :func:`declared_integer`."""
     schema = ", ".join(f"`{key}` {kind}" for key, kind in {**types, _MISFIT: "string"}.items())
-    return F.from_json(text, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _MISFIT})
+    return F.from_json(text, schema, {**STANDARD_JSON, "columnNameOfCorruptRecord": _MISFIT})
 
 
 def declared_integer(parsed: Column, text: Column, key: str) -> Column:
@@ -45,42 +37,5 @@ def declared_integer(parsed: Column, text: Column, key: str) -> Column:
     When a key is repeated and its last value is no integer, Spark keeps the earlier one. The few objects
     in which some value did not fit are therefore read a second time.
     """
-    last_value = F.from_json(_mark_strings(text), f"`s{key}` string", _STANDARD_JSON)[f"s{key}"]
     in_doubt = parsed[_MISFIT].isNotNull() & parsed[key].isNotNull()
-    return F.when(in_doubt, last_value.try_cast("bigint")).otherwise(parsed[key])
-
-
-def json_entries(text: Column) -> Column:
-    """Every top-level member of an object, repeats included, as an array of ``(key, kind, value)``.
-
-    ``kind`` is ``null``, ``string``, ``bigint``, ``double``, ``boolean`` or ``nested``. ``value`` is the
-    decoded string, or the JSON text of anything else.
-    """
-
-    def describe(member: Column) -> Column:
-        marked = member["value"]
-        lead = F.substring(marked, 1, 1)
-        kind = (
-            F.when(marked.isNull(), "null")
-            .when(lead == "s", "string")
-            .when(lead.isin("t", "f"), "boolean")
-            .when(lead.isin("{", "["), "nested")
-            .when(marked.try_cast("bigint").isNotNull(), "bigint")
-            .otherwise("double")
-        )
-        value = (
-            F.when(lead == "s", F.substr(marked, F.lit(2)))
-            .when(lead.isin("{", "["), _unmark_strings(marked))
-            .otherwise(marked)
-        )
-        return F.struct(F.substr(member["key"], F.lit(2)).alias("key"), kind.alias("kind"), value.alias("value"))
-
-    members = F.from_json(_mark_strings(text), "map<string,string>", _STANDARD_JSON)
-    return F.transform(F.map_entries(members), describe)
-
-
-def last_per_key(entries: Column) -> Column:
-    """An array of structs without those whose ``key`` comes again later in the array."""
-    keys = entries["key"]
-    last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(last)
+    return F.when(in_doubt, integer_of(parse_member(text, key))).otherwise(parsed[key])

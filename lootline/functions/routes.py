@@ -1,6 +1,5 @@
 """The game API's routes: which event a request path stands for, and with which argument."""
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -24,29 +23,29 @@ NAMED_ROUTES = {
 # The part of the price list that each kind of purchase is looked up in.
 ITEM_CATEGORIES = {PURCHASE_SWORD: "sword", PURCHASE_SHIELD: "shield"}
 
-_NAMED_PATH = rf"\A({'|'.join(NAMED_ROUTES)})([^/]+)\z"
 
-
-def _translated(text: Column, meanings: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values()))), text)
+def _is_named_route(path: Column, start: str) -> Column:
+    return path.startswith(start) & (path != start) & ~F.substr(path, F.lit(len(start) + 1)).contains("/")
 
 
 def fits_route(path: Column, *event_types: str) -> Column:
     """Whether a path is the route of one of ``event_types`` followed by a name without a slash."""
-    starts = [start for start, kind in NAMED_ROUTES.items() if kind in event_types]
-    return reduce(or_, map(path.startswith, starts)) & path.rlike(_NAMED_PATH)
+    return reduce(or_, (_is_named_route(path, start) for start, kind in NAMED_ROUTES.items() if kind in event_types))
 
 
 def route_event_type(path: Column) -> Column:
     """The event type of a path, or null unless the whole path fits a route exactly."""
-    return F.when(path == "/", DEFAULT).otherwise(_translated(F.regexp_extract(path, _NAMED_PATH, 1), NAMED_ROUTES))
+    event_type = F.when(path == "/", DEFAULT)
+    for start, kind in NAMED_ROUTES.items():
+        event_type = event_type.when(_is_named_route(path, start), kind)
+    return event_type
 
 
-def route_argument(path: Column) -> Column:
-    """The item or guild name in a routed path, unchanged; null for any other path."""
-    return F.nullif(F.regexp_extract(path, _NAMED_PATH, 2), F.lit(""))
+def route_argument(path: Column, event_type: Column) -> Column:
+    """The item or guild name in a path of that :func:`route_event_type`, unchanged; null if it has none."""
+    return F.when(event_type != DEFAULT, F.substring_index(path, "/", -1))
 
 
 def item_category(event_type: Column) -> Column:
     """The price list category that an event type buys from, or null if it buys from none."""
-    return _translated(event_type, ITEM_CATEGORIES)
+    return F.coalesce(*(F.when(event_type == kind, category) for kind, category in ITEM_CATEGORIES.items()))

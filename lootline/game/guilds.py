@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD, fits_route
 from lootline.game.requests import with_route
 from lootline.operators.joins import lookup
-from lootline.operators.ordered import Ordered
+from lootline.operators.ordered import Ordered, drop_copies
 
 REPLAY_ORDER = ("ts", "request_id")
 GUILD = ["guild_name"]
@@ -31,9 +31,9 @@ def _is_join() -> Column:
 
 
 def guild_requests(requests: DataFrame, *keep: str) -> DataFrame:
-    """Each join or leave once: ``request_id``, ``ts``, ``keep``, ``guild_name`` and ``event_type``."""
+    """``request_id``, ``ts``, ``keep``, ``guild_name`` and ``event_type`` of joins and leaves, copies included."""
     routed = with_route(requests.where(fits_route(F.col("url_path"), JOIN_GUILD, LEAVE_GUILD)))
-    return routed.select("request_id", "ts", *keep, F.col("route_arg").alias("guild_name"), "event_type").distinct()
+    return routed.select("request_id", "ts", *keep, F.col("route_arg").alias("guild_name"), "event_type")
 
 
 def starter_register(starters: DataFrame) -> DataFrame:
@@ -60,34 +60,37 @@ def with_existence(actions: DataFrame, register: DataFrame) -> DataFrame:
     return lookup(actions, register, GUILD).select(*actions.columns, existed.alias("existed"))
 
 
-def _with_counter(replay: Ordered, step: Column, opening: Column, **sums: Column) -> DataFrame:
-    """Add ``before``, where a counter with a floor of zero stands before each ``step``, and running ``sums``."""
-    level_before = F.col("_level") - step
-    scanned = replay.running_sum(_level=step, **sums).running_min(_low=level_before).rows
-    return scanned.withColumn("before", level_before + F.greatest(opening, -F.col("_low")))
+def _with_levels(replay: Ordered, step: Column, **sums: Column) -> DataFrame:
+    """Add what :func:`_counter_before` needs for a counter that moves by ``step``, and running ``sums``."""
+    return replay.running_sum(_level=step, **sums).running_min(_low=F.col("_level") - step).rows
+
+
+def _counter_before(step: Column, opening: Column) -> Column:
+    return F.col("_level") - step + F.greatest(opening, -F.col("_low"))
 
 
 def with_member_counts(actions: DataFrame, openings: DataFrame) -> DataFrame:
-    """Add ``count_before`` and ``guild_member_cnt`` (after), each null while the guild does not exist.
+    """Each action once, with ``count_before`` and ``guild_member_cnt`` (after), null while there is no such guild.
 
     ``openings`` gives the ``opening_cnt`` of the guilds that exist before their first action.
     """
     step, joined = F.when(_is_join(), 1).otherwise(-1), _is_join().cast("int")
-    replay = Ordered.by(lookup(actions, openings, GUILD), GUILD, REPLAY_ORDER)
-    counted = _with_counter(replay, step, F.coalesce("opening_cnt", F.lit(0)), joins=joined)
+    levels = _with_levels(Ordered.by(actions, GUILD, REPLAY_ORDER, drop_copies), step, joins=joined)
+    before = _counter_before(step, F.coalesce("opening_cnt", F.lit(0)))
     was_open = F.col("opening_cnt").isNotNull()
-    return counted.select(
+    return lookup(levels, openings, GUILD).select(
         *actions.columns,
-        F.when(was_open | (F.col("joins") > joined), F.col("before")).alias("count_before"),
-        F.when(was_open | (F.col("joins") > 0), F.greatest(F.col("before") + step, F.lit(0))).alias("guild_member_cnt"),
+        F.when(was_open | (F.col("joins") > joined), before).alias("count_before"),
+        F.when(was_open | (F.col("joins") > 0), F.greatest(before + step, F.lit(0))).alias("guild_member_cnt"),
     )
 
 
 def with_total(actions: DataFrame, opening: int = 0) -> DataFrame:
-    """Add ``tot_guild_member_cnt``, the game-wide total after each action. Needs the column ``existed``."""
+    """Add ``tot_guild_member_cnt``, the game-wide total after each action. Needs ``existed``, and no copies."""
     step = F.when(_is_join(), 1).when(F.col("existed"), -1).otherwise(0)
-    counted = _with_counter(Ordered.by(actions, [], REPLAY_ORDER), step, F.lit(opening))
-    return counted.select(*actions.columns, F.greatest(F.col("before") + step, F.lit(0)).alias("tot_guild_member_cnt"))
+    total = F.greatest(_counter_before(step, F.lit(opening)) + step, F.lit(0))
+    levels = _with_levels(Ordered.by(actions, [], REPLAY_ORDER), step)
+    return levels.select(*actions.columns, total.alias("tot_guild_member_cnt"))
 
 
 def _replay_members(requests: DataFrame, starters: DataFrame) -> DataFrame:
@@ -96,10 +99,10 @@ def _replay_members(requests: DataFrame, starters: DataFrame) -> DataFrame:
 
 
 def _replay_existence(requests: DataFrame, starters: DataFrame, *keep: str) -> DataFrame:
-    # Copies cannot move a first join, so the register is built without the shuffle that drops them.
-    logged = with_route(requests.where(fits_route(F.col("url_path"), JOIN_GUILD)))
-    register = extend_register(starter_register(starters), logged.withColumnRenamed("route_arg", "guild_name"))
-    return with_existence(guild_requests(requests, *keep), register)
+    """``request_id``, ``event_type``, ``existed`` and ``keep`` of each guild request, once."""
+    actions = guild_requests(requests, "host")
+    register = extend_register(starter_register(starters), actions)
+    return with_existence(actions, register).select("request_id", "event_type", "existed", *keep).distinct()
 
 
 def request_outcomes(requests: DataFrame, starters: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def request_outcomes(requests: DataFrame, starters: DataFrame) -> DataFrame:
         .when(existed, "left")
         .otherwise("no_such_guild")
     )
-    actions = _replay_existence(requests, starters, "host")
+    actions = _replay_existence(requests, starters, "host", "guild_name")
     return actions.select("request_id", "host", "guild_name", outcome.alias("outcome"))
 
 
@@ -122,8 +125,7 @@ def member_counts(requests: DataFrame, starters: DataFrame) -> DataFrame:
 
 def total_counts(requests: DataFrame, starters: DataFrame) -> DataFrame:
     """The game-wide member total after each guild request."""
-    actions = _replay_existence(requests, starters).drop("guild_name")
-    return with_total(actions).select("request_id", "ts", "tot_guild_member_cnt")
+    return with_total(_replay_existence(requests, starters, "ts")).select("request_id", "ts", "tot_guild_member_cnt")
 
 
 def both_counts(requests: DataFrame, starters: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootline.functions.json_text import last_per_key
+from lootline.functions.columns import last_per_key
 from lootline.functions.routes import ITEM_CATEGORIES, JOIN_GUILD, LEAVE_GUILD, fits_route, item_category
 from lootline.game.guilds import both_counts
 from lootline.game.requests import with_price, with_route
 from lootline.operators.lineage import checkpointed
+from lootline.operators.stacking import union_all
 from lootline.sinks.idempotent import UniqueTable
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import MESSAGE_SCHEMA, TOPIC_NAME, FileTopic
@@ -18,70 +19,79 @@ TOPIC_PARTITIONS = 8
 
 # The headers that the request log keeps in columns of their own, in the order they are applied.
 HEADER_COLUMNS = {"Host": "host", "User-Agent": "user_agent", "Accept": "accept"}
+GUILD_COUNTS = ("guild_member_cnt", "tot_guild_member_cnt")
 
 
-def _priced(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each routed request once, with the ``item_type``, ``cost`` and ``guild_name`` of its event."""
-    routed = with_route(requests).where(F.col("event_type").isNotNull()).drop("url_path").distinct()
-    event_type, name = F.col("event_type"), F.col("route_arg")
-    named = routed.withColumns(
-        {
-            "category": item_category(event_type),
-            "item_name": F.when(event_type.isin(*ITEM_CATEGORIES), name),
-            "guild_name": F.when(event_type.isin(JOIN_GUILD, LEAVE_GUILD), name),
-        }
-    )
-    return with_price(named, prices).withColumnRenamed("item_name", "item_type")
+def _routed(requests: DataFrame) -> DataFrame:
+    return with_route(requests.distinct()).drop("url_path")
 
 
-def _field(key: Column, value: Column) -> Column:
-    """One member of an event. A variant lets numbers and strings share an array and keep their JSON types."""
-    return F.struct(key.alias("key"), value.cast("variant").alias("value"))
+def _priced(routed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Purchases or visits, with their ``route_arg`` as ``item_type`` and its ``cost``."""
+    named = routed.withColumn("category", item_category(F.col("event_type"))).withColumnRenamed("route_arg", "item_name")
+    return with_price(named, prices).withColumnRenamed("item_name", "item_type")
 
 
 def _fields(**columns: str) -> Column:
-    return F.array(*(_field(F.lit(key), F.col(column)) for key, column in columns.items()))
+    """An array of ``(key, value)`` with the text of each named column."""
+    values = {key: F.col(column).cast("string") for key, column in columns.items()}
+    return F.array(*(F.struct(F.lit(key).alias("key"), value.alias("value")) for key, value in values.items()))
 
 
-def _purchase_fields() -> Column:
-    return _fields(event_type="event_type", type="item_type", cost="cost")
+def _headers() -> Column:
+    further = F.col("extra_headers").cast("array<struct<key: string, value: string>>")
+    return F.concat(_fields(**HEADER_COLUMNS), F.coalesce(further, F.array()))
 
 
-def _then_headers(fields: Column) -> Column:
-    """``fields`` followed by the headers that were sent, so that a header wins any clash of names."""
-    extra = F.transform(
-        F.coalesce("extra_headers", F.array()), lambda header: _field(header["header_name"], header["header_value"])
-    )
-    headers = F.concat(_fields(**HEADER_COLUMNS), extra)
-    return F.concat(fields, F.filter(headers, lambda header: header["key"].isNotNull() & header["value"].isNotNull()))
+def _present(fields: Column) -> Column:
+    return F.filter(fields, lambda field: field["key"].isNotNull() & field["value"].isNotNull())
 
 
 def merged_purchase_fields(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per purchase and field of its event, with the final value and whether a header overwrote it."""
-    purchases = _priced(requests.where(fits_route(F.col("url_path"), *ITEM_CATEGORIES)), prices)
-    final = purchases.select("request_id", _then_headers(_purchase_fields()).alias("fields")).select(
-        "request_id", F.col("fields.key").alias("names"), F.inline(last_per_key(F.col("fields")))
+    purchases = _priced(_routed(requests.where(fits_route(F.col("url_path"), *ITEM_CATEGORIES))), prices)
+    fields = F.concat(_fields(event_type="event_type", type="item_type", cost="cost"), _present(_headers()))
+    final = purchases.select("request_id", fields.alias("fields")).select(
+        "request_id", F.col("fields.key").alias("names"), F.inline_outer(last_per_key(F.col("fields")))
     )
     return final.select(
         "request_id",
         F.col("key").alias("field_name"),
-        F.col("value").cast("string").alias("field_value"),
+        F.col("value").alias("field_value"),
         (F.size("names") - F.size(F.array_remove("names", F.col("key"))) > 1).alias("overwritten"),
     )
 
 
+def _with_message(events: DataFrame) -> DataFrame:
+    """Add ``message``: the JSON object of an event's fields and headers, where a header wins a clash of names."""
+    texts = F.col("_texts")
+
+    def number(key: str, beside: str) -> Column:
+        is_written = F.col(beside).isNotNull() & ~F.array_contains(texts["key"], key)
+        return F.when(is_written, F.concat(F.lit(f',"{key}":'), F.coalesce(F.col(key).cast("string"), F.lit("null"))))
+
+    # The values of a map have one type, so the numbers are added to the JSON object of the texts.
+    unclosed = F.rtrim(F.to_json(F.map_from_entries(last_per_key(texts))), F.lit("}"))
+    numbers = [number("cost", "item_type"), *(number(count, "guild_name") for count in GUILD_COUNTS)]
+    own_texts = _fields(event_type="event_type", type="item_type", guild_name="guild_name")
+    return (
+        events.withColumn("_texts", _present(F.concat(own_texts, _headers())))
+        .withColumn("message", F.concat_ws("", unclosed, *numbers, F.lit("}")))
+        .drop("_texts")
+    )
+
+
 def request_events(requests: DataFrame, prices: DataFrame, starters: DataFrame) -> DataFrame:
     """One event per routed request: its ``host``, the fields the game's rules give it, and its JSON ``message``."""
-    events = _priced(requests, prices).join(both_counts(requests, starters), "request_id", "left")
-    guild_columns = ["guild_name", "guild_member_cnt", "tot_guild_member_cnt"]
-    own_fields = (
-        F.when(F.col("item_type").isNotNull(), _purchase_fields())
-        .when(F.col("guild_name").isNotNull(), _fields(**{name: name for name in ["event_type", *guild_columns]}))
-        .otherwise(_fields(event_type="event_type"))
+    path = F.col("url_path")
+    stateless = _priced(_routed(requests.where((path == "/") | fits_route(path, *ITEM_CATEGORIES))), prices)
+    counted = (
+        _routed(requests.where(fits_route(path, JOIN_GUILD, LEAVE_GUILD)))
+        .withColumnRenamed("route_arg", "guild_name")
+        .join(both_counts(requests, starters), "request_id")
     )
-    message = F.to_json(F.map_from_entries(last_per_key(F.col("fields"))))
-    return events.withColumn("fields", _then_headers(own_fields)).select(
-        "request_id", "ts", "host", "event_type", "item_type", "cost", *guild_columns, message.alias("message")
+    return _with_message(union_all([stateless, counted])).select(
+        "request_id", "ts", "host", "event_type", "item_type", "cost", "guild_name", *GUILD_COUNTS, "message"
     )
 
 

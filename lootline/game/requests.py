@@ -16,7 +16,8 @@ ITEM = ("category", "item_name")
 def with_route(requests: DataFrame) -> DataFrame:
     """Add ``event_type`` and ``route_arg``; both are null where the path fits no route."""
     path = F.col("url_path")
-    return requests.withColumns({"event_type": route_event_type(path), "route_arg": route_argument(path)})
+    routed = requests.withColumn("event_type", route_event_type(path))
+    return routed.withColumn("route_arg", route_argument(path, F.col("event_type")))
 
 
 def route_requests(requests: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What an event is, which tables it belongs in, and how those tables are laid out.
 
 An event is a message whose value is a UTF-8 JSON object with a non-null ``event_type``. Every other
-message is quarantined. These functions work alike on batch and streaming DataFrames and never shuffle.
+message is quarantined. These functions work row by row, alike on batch and streaming DataFrames.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.clock import time_text
+from lootline.functions.columns import evaluated_once
+from lootline.functions.json_members import member, parse_members, text_of, without_repeats
 from lootline.functions.json_text import declared_integer, is_json_object, parse_declared, utf8_text
 from lootline.functions.routes import PURCHASE_SWORD
+from lootline.operators.balance import spread
 from lootline.sources.topic import POSITION
 
 # The declared fields of events: column name -> (JSON key, type).
@@ -61,18 +64,35 @@ GUILDS = EventTable("guilds", "guild", ("guild_member_cnt", "guild_name", "tot_g
 EVENT_TABLES = (SWORD_PURCHASES, PURCHASES, GUILDS)
 
 
+def _with_text(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("raw_event", utf8_text(F.col("msg_value")))
+
+
 def parse_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add ``raw_event``, ``event_type`` and ``fields``. ``event_type`` is null if a message is no event."""
     wanted = {column: FIELDS[column] for column in ("event_type", *fields)}
     raw, parsed = F.col("raw_event"), F.col("_parsed")
-    # A generator is evaluated once per row. A plain column would be parsed again in every filter on it.
-    once = F.explode(F.array(parse_declared(raw, dict(wanted.values()))))
     columns = {
         column: declared_integer(parsed, raw, key) if kind == "bigint" else parsed[key]
         for column, (key, kind) in wanted.items()
     }
-    texts = messages.withColumn("raw_event", utf8_text(F.col("msg_value")))
-    return texts.withColumn("_parsed", once).withColumns(columns).drop("_parsed")
+    return (
+        _with_text(messages)
+        .withColumn("_parsed", evaluated_once(parse_declared(raw, dict(wanted.values()))))
+        .withColumns(columns)
+        .drop("_parsed")
+    )
+
+
+def with_members(messages: DataFrame) -> DataFrame:
+    """Like :func:`parse_messages`, but with all keys, declared or not, in the map ``members``."""
+    members = F.col("members")
+    return (
+        _with_text(spread(messages, POSITION))
+        .withColumn("members", evaluated_once(parse_members(F.col("raw_event"))))
+        .withColumn("members", without_repeats(members))
+        .withColumn("event_type", evaluated_once(text_of(member(members, "event_type"))))
+    )
 
 
 def all_events(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

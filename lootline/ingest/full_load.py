@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.clock import time_text
+from lootline.functions.json_members import integer_of, marked_key, member, text_of, unmarked
 from lootline.ingest.events import (
     FIELDS,
     GUILDS,
@@ -20,14 +21,15 @@ from lootline.ingest.events import (
     REJECTED,
     STORED_NAMES,
     EventTable,
-    events_of,
     from_stored,
     rejected_messages,
+    with_members,
 )
-from lootline.ingest.inspection import inferred_type, with_entries
+from lootline.ingest.inspection import inferred_type, key_usage
+from lootline.operators.lineage import checkpointed
 from lootline.session import side_by_side
 from lootline.sinks.warehouse import Warehouse
-from lootline.sources.topic import Topic, last_offsets
+from lootline.sources.topic import POSITION, Topic, last_offsets
 
 LOADED_TABLES = (PURCHASES, GUILDS)
 MAX_INFERRED_COLUMNS = 200
@@ -44,19 +46,25 @@ class KeyColumn:
     name: str
     data_type: str
 
+    def value(self) -> Column:
+        """The column's value in a row that has ``members``; null where the key's value does not fit."""
+        value = member(F.col("members"), self.key)
+        typed = integer_of(value) if self.data_type == "bigint" else text_of(value).try_cast(self.data_type)
+        return typed.alias(self.name)
+
 
 def infer_columns(events: DataFrame, table: EventTable, most: int = MAX_INFERRED_COLUMNS) -> list[KeyColumn]:
-    """The table's declared columns, then one for each of the ``most`` frequent further keys in ``entries``.
+    """The table's declared columns, then one for each of the ``most`` frequent further keys in ``members``.
 
     Column names ignore case, so a key whose name is taken gets a number: ``Type`` beside ``type`` becomes
     ``Type_2``.
     """
     columns = [KeyColumn(key, key, data_type) for key, data_type in map(FIELDS.get, table.fields)]
     further = (
-        events.select(F.inline_outer("entries"))
+        key_usage(events)
         .where(~F.col("key").isin([column.key for column in columns]))
         .groupBy("key")
-        .agg(inferred_type(F.col("kind")).alias("data_type"), F.count("*").alias("uses"))
+        .agg(inferred_type(F.col("kind")).alias("data_type"), F.sum("uses").alias("uses"))
         .orderBy(F.desc("uses"), "key")
         .limit(most)
     )
@@ -71,24 +79,25 @@ def infer_columns(events: DataFrame, table: EventTable, most: int = MAX_INFERRED
 
 
 def flatten(events: DataFrame, columns: list[KeyColumn]) -> DataFrame:
-    """Spread each event's ``entries`` over ``columns`` by key, between ``timestamp`` and ``other_fields``."""
-    integer_keys = [column.key for column in columns if column.data_type == "bigint"]
-
-    def fits(entry: Column) -> Column:
-        misfit = entry["key"].isin(integer_keys) & (entry["kind"] != "bigint")
-        return entry["key"].isin([column.key for column in columns]) & ~misfit
-
-    split = events.select(
+    """Spread each event's ``members`` over ``columns`` by key, between ``timestamp`` and ``other_fields``."""
+
+    def has_column(key: Column, *data_types: str) -> Column:
+        return key.isin([marked_key(column.key) for column in columns if column.data_type in data_types])
+
+    def is_left_over(key: Column, value: Column) -> Column:
+        return value.isNotNull() & (
+            F.when(has_column(key, "string", "boolean"), False)
+            .when(has_column(key, "bigint"), integer_of(value).isNull())
+            .when(has_column(key, "double"), value.try_cast("double").isNull())
+            .otherwise(True)
+        )
+
+    left_over = F.map_entries(F.map_filter("members", is_left_over))
+    others = F.transform(left_over, lambda entry: F.struct(unmarked(entry["key"]), text_of(entry["value"])))
+    return events.select(
         time_text("msg_timestamp").alias(TIMESTAMP),
-        F.filter("entries", fits).alias("fitting"),
-        F.filter("entries", lambda entry: ~fits(entry) & (entry["kind"] != "null")).alias("others"),
-    )
-    values = (
-        F.try_element_at("values", F.lit(column.key)).try_cast(column.data_type).alias(column.name)
-        for column in columns
-    )
-    return split.withColumn("values", F.map_from_arrays("fitting.key", "fitting.value")).select(
-        TIMESTAMP, *values, F.map_from_arrays("others.key", "others.value").alias(OTHER_FIELDS)
+        *(column.value() for column in columns),
+        F.map_from_entries(others).alias(OTHER_FIELDS),
     )
 
 
@@ -108,16 +117,22 @@ def quarantine(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_topic(topic: Topic, warehouse: Warehouse, preview: bool = True) -> None:
     """Replace ``purchases``, ``guilds`` and the quarantine with what the topic holds now.
 
-    The range is fixed first, so every pass sees the same messages while the topic keeps growing.
+    One fixed range is read and parsed, once, and all three tables are made from that.
     """
-    messages = topic.read(through=last_offsets(topic))
+    through, is_rejected = last_offsets(topic), F.col("event_type").isNull()
+    parsed = checkpointed(
+        with_members(topic.read(through=through))
+        .where(is_rejected | PURCHASES.takes() | GUILDS.takes())
+        .withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))
+        .select(*POSITION, "msg_timestamp", "msg_value", "event_type", "members")
+    )
 
     def load(table: EventTable) -> None:
-        events = with_entries(events_of(messages, table, fields=()))
-        warehouse.replace(table.name, flatten(events, infer_columns(events, table)))
+        events = parsed.where(table.takes())
+        warehouse.replace(table.name, flatten(events, infer_columns(events, table)), loaded_through=through)
 
     side_by_side(warehouse.spark, load, LOADED_TABLES)
-    quarantine(messages, warehouse)
+    quarantine(parsed.where(is_rejected), warehouse)
     if preview:
         for table in LOADED_TABLES:
             loaded = warehouse.table(table.name)

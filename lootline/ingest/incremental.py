@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lootline.functions.clock import utc_date
 from lootline.ingest.events import EVENT_TABLES, REJECTED, parse_messages, rejected_messages, table_rows
+from lootline.operators.balance import spread
 from lootline.operators.joins import lookup
 from lootline.operators.lineage import checkpointed
 from lootline.session import side_by_side
@@ -28,7 +29,7 @@ def load_gate(messages: DataFrame) -> DataFrame:
     """For each partition, how many messages are not events and where a strict load would stop."""
     bad_offset = F.when(F.col("event_type").isNull(), F.col("msg_offset"))
     findings = checkpointed(
-        parse_messages(messages)
+        parse_messages(spread(messages, POSITION))
         .groupBy("msg_partition")
         .agg(
             F.count("*").alias("num_messages"),
@@ -39,7 +40,7 @@ def load_gate(messages: DataFrame) -> DataFrame:
     clean = F.coalesce(F.col("msg_offset") < F.col("first_bad_offset"), F.lit(True))
     all_clean = findings.agg(F.sum("num_bad") == 0).scalar()
     # This second pass reads positions only.
-    return (
+    return checkpointed(
         lookup(messages.select(*POSITION), findings, ["msg_partition"], "inner")
         .groupBy(*findings.columns)
         .agg(F.count_if(clean).alias("clean_before"))

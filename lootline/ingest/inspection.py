@@ -1,11 +1,24 @@
 """Looking into the topic itself: what it holds, where that goes, and what is wrong with it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.clock import MILLISECOND, elapsed
-from lootline.functions.json_text import json_entries, last_per_key, utf8_text
-from lootline.ingest.events import EVENT_TABLES, FIELDS, GUILDS, HEADER_FIELDS, PURCHASES, all_events, parse_messages
+from lootline.functions.json_members import kind_of, marked_key, member, unmarked
+from lootline.functions.json_text import utf8_text
+from lootline.ingest.events import (
+    EVENT_TABLES,
+    FIELDS,
+    GUILDS,
+    HEADER_FIELDS,
+    PURCHASES,
+    all_events,
+    parse_messages,
+    with_members,
+)
+from lootline.operators.balance import spread
 from lootline.operators.ordered import Ordered
 from lootline.operators.ranking import top_places
 from lootline.sources.topic import POSITION, Topic
@@ -28,14 +41,14 @@ def route_counts(messages: DataFrame) -> DataFrame:
     tables = F.array_compact(F.array(*(F.when(table.takes(), table.name) for table in EVENT_TABLES)))
     nowhere = F.when(F.col("event_type").isNull(), "rejected").otherwise("unrouted")
     destinations = F.when(F.size(tables) > 0, tables).otherwise(F.array(nowhere))
-    counts = parse_messages(messages).groupBy("event_type").agg(F.count("*").alias("num_messages"))
+    counts = parse_messages(spread(messages, POSITION)).groupBy("event_type").agg(F.count("*").alias("num_messages"))
     return counts.select(F.explode(destinations).alias("destination"), "event_type", "num_messages")
 
 
 def user_agents(messages: DataFrame) -> DataFrame:
     """Events, players, purchases and spending by client software."""
     return (
-        all_events(messages, ["user_agent", "host", "cost"])
+        all_events(spread(messages, POSITION), ["user_agent", "host", "cost"])
         .groupBy("user_agent")
         .agg(
             F.count("*").alias("num_events"),
@@ -46,10 +59,14 @@ def user_agents(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_entries(events: DataFrame) -> DataFrame:
-    """Add ``entries``: the ``(key, kind, value)`` of every key in ``raw_event``, declared or not."""
-    parsed = events.withColumn("entries", F.explode(F.array(json_entries(F.col("raw_event")))))
-    return parsed.withColumn("entries", last_per_key(F.col("entries")))
+def key_usage(events: DataFrame) -> DataFrame:
+    """How many ``uses`` each ``key`` of the events' ``members`` has, by ``event_type`` and ``kind`` of value."""
+    return (
+        events.select("event_type", "msg_timestamp", F.explode_outer("members"))
+        .groupBy("event_type", "key", kind_of(F.col("value")).alias("kind"))
+        .agg(F.count("*").alias("uses"), F.min("msg_timestamp").alias("first_seen"))
+        .withColumn("key", unmarked(F.col("key")))
+    )
 
 
 def inferred_type(kind: Column) -> Column:
@@ -66,53 +83,57 @@ def inferred_type(kind: Column) -> Column:
     )
 
 
+def _events_with_members(messages: DataFrame) -> DataFrame:
+    return with_members(messages).where(F.col("event_type").isNotNull())
+
+
 def infer_event_schema(messages: DataFrame) -> DataFrame:
     """The keys of each event type: their type, how often they occur and when they first did."""
-    members = with_entries(all_events(messages)).select("event_type", "msg_timestamp", F.inline_outer("entries"))
-    return members.groupBy("event_type", F.col("key").alias("field_name")).agg(
-        inferred_type(F.col("kind")).alias("inferred_type"),
-        F.count("*").alias("num_present"),
-        F.count_if(F.col("kind") == "null").alias("num_null"),
-        F.min("msg_timestamp").alias("first_seen"),
+    kind, uses = F.col("kind"), F.col("uses")
+    return (
+        key_usage(_events_with_members(messages))
+        .groupBy("event_type", F.col("key").alias("field_name"))
+        .agg(
+            inferred_type(kind).alias("inferred_type"),
+            F.sum(uses).alias("num_present"),
+            F.sum(F.when(kind == "null", uses).otherwise(0)).alias("num_null"),
+            F.min("first_seen").alias("first_seen"),
+        )
     )
 
 
 def field_problems(messages: DataFrame) -> DataFrame:
     """The declared fields that an event lacks (``absent``) or holds as another JSON type (``wrong_type``)."""
-    expected = {
-        **{column: F.lit(True) for column in HEADER_FIELDS},
-        **{column: table.takes() for table in (PURCHASES, GUILDS) for column in table.own_fields},
-    }
 
-    def finding(column: str) -> Column:
-        key, declared = FIELDS[column]
-        kind = F.try_element_at("kinds", F.lit(key))
-        problem = F.when(kind.isNull(), "absent").when(~kind.isin(declared, "null"), "wrong_type")
-        return F.struct(F.lit(key).alias("field_name"), F.when(expected[column], problem).alias("problem"))
+    def declared(columns: Sequence[str]) -> Column:
+        return F.array(*(F.lit([marked_key(key), kind]) for key, kind in map(FIELDS.get, columns)))
 
+    own = (F.when(table.takes(), declared(table.own_fields)).otherwise(F.array()) for table in (PURCHASES, GUILDS))
+    key, kind = F.col("expected")[0], F.col("expected")[1]
+    value = F.try_element_at("members", key)
+    problem = (
+        F.when(value.isNotNull(), F.when(kind_of(value) != kind, "wrong_type"))
+        .when(~F.map_contains_key("members", key), "absent")
+    )
     return (
-        with_entries(all_events(messages))
-        .withColumn("kinds", F.map_from_arrays("entries.key", "entries.kind"))
-        .select(*POSITION, F.inline(F.array(*map(finding, expected))))
+        _events_with_members(messages)
+        .withColumn("expected", F.explode_outer(F.concat(declared(HEADER_FIELDS), *own)))
+        .select(*POSITION, unmarked(key).alias("field_name"), problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )
 
 
 def partition_health(messages: DataFrame) -> DataFrame:
     """Size, lost offsets and lateness of each partition. A message is late if a newer one came before it."""
-    scanned = (
-        Ordered.by(messages.select(*POSITION, "msg_timestamp"), ["msg_partition"], ["msg_offset"])
-        .running_max(newest=F.col("msg_timestamp"))
-        .with_previous("msg_offset")
-        .rows
-    )
-    offset, lateness = F.col("msg_offset"), elapsed("msg_timestamp", "newest")
+    offset, lateness = F.col("msg_offset"), F.greatest(elapsed("msg_timestamp", "newest"), F.lit(0))
+    arrivals = Ordered.by(messages.select(*POSITION, "msg_timestamp"), ["msg_partition"], ["msg_offset"])
+    scanned = arrivals.earlier_max(newest=F.col("msg_timestamp"), offset_before=offset).rows
     return scanned.groupBy("msg_partition").agg(
         F.count("*").alias("num_messages"),
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
         (F.max(offset) - F.min(offset) + 1 - F.count("*")).alias("missing_offsets"),
-        F.count_if(offset - F.col("previous.msg_offset") > 1).alias("num_gaps"),
+        F.count_if(offset - F.col("offset_before") > 1).alias("num_gaps"),
         F.count_if(lateness > 0).alias("num_late"),
         F.call_function("div", F.max(lateness), F.lit(MILLISECOND)).alias("max_late_ms"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootline.analytics.report import player_totals
 from lootline.ingest.events import PURCHASES, events_of
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import Topic, last_offsets, offsets_from_json
@@ -10,11 +11,6 @@ from lootline.sources.topic import Topic, last_offsets, offsets_from_json
 TOTALS = "player_totals"
 
 
-def player_totals(purchases: DataFrame) -> DataFrame:
-    """``num_purchases`` and ``money_spent`` by ``host``, of a batch or a stream."""
-    return purchases.groupBy("host").agg(F.count("*").alias("num_purchases"), F.sum("cost").alias("money_spent"))
-
-
 def seed_totals(history: DataFrame, warehouse: Warehouse) -> None:
     """Write the starting totals from landed purchases, unless the table exists already."""
     if warehouse.current(TOTALS) is None:

@@ -49,11 +49,12 @@ def guild_counter_audit(guilds: DataFrame) -> DataFrame:
     reports = (
         guilds.where(F.col("event_type").isin(JOIN_GUILD, LEAVE_GUILD))
         .where(F.col("guild_name").isNotNull() & count.isNotNull())
-        .groupBy("guild_name", "event_time", (F.col("event_type") == LEAVE_GUILD).alias("is_leave"), count)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("turn", F.when(is_leave, F.bitwise_not(count)).otherwise(count))
+        .select("guild_name", "event_time", (F.col("event_type") == LEAVE_GUILD).alias("is_leave"), count)
     )
-    in_order = Ordered.by(reports, ["guild_name"], ["event_time", "is_leave", "turn"])
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*reports.columns).agg(F.count("*").alias("copies"))
+        return counted.withColumn("turn", F.when(is_leave, F.bitwise_not(count)).otherwise(count))
 
     def jump_from(earlier: Column) -> Column:
         expected = F.when(~is_leave, earlier + 1).when(earlier > 0, earlier - 1).when(earlier <= 0, 0)
@@ -64,7 +65,8 @@ def guild_counter_audit(guilds: DataFrame) -> DataFrame:
     copy_jump = F.when(F.col("copies") > 1, jump_from(count))
     breaks = F.when(first_jump > 0, 1).otherwise(0) + F.when(copy_jump > 0, F.col("copies") - 1).otherwise(0)
     return (
-        in_order.with_previous("guild_member_cnt")
+        Ordered.by(reports, ["guild_name"], ["event_time", "is_leave", "turn"], count_copies)
+        .with_previous("guild_member_cnt")
         .rows.groupBy("guild_name")
         .agg(
             F.sum("copies").alias("num_events"),

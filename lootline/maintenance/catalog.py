@@ -1,14 +1,13 @@
 """Bringing landed data into the catalog, describing it there, and widening it later."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.functions.json_text import parse_declared
-from lootline.ingest.events import EVENT_TABLES, to_stored
+from lootline.ingest.events import EVENT_TABLES, STORED_NAMES, EventTable
 from lootline.operators.stacking import stacked
-from lootline.session import side_by_side
 from lootline.sinks.warehouse import TableVersion, Warehouse
 from lootline.sources.tables import read_table, table_path
 
@@ -18,15 +17,26 @@ def landed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, data_dir, f"landed_{table.name}") for table in EVENT_TABLES}
 
 
-def register_landed_tables(warehouse: Warehouse, data_dir: str) -> None:
-    """Catalogue the landed tables of a data folder where they lie, without copying them."""
-    for name, rows in landed_tables(warehouse.spark, data_dir).items():
-        warehouse.register_folder(TableVersion(name, table_path(data_dir, f"landed_{name}"), rows.schema))
+def register_landed_tables(
+    warehouse: Warehouse, data_dir: str, tables: Sequence[EventTable] = EVENT_TABLES, prefix: str = ""
+) -> None:
+    """Catalogue landed tables of a data folder as external tables, where they lie and as they are."""
+    for table in tables:
+        source = f"landed_{table.name}"
+        schema = read_table(warehouse.spark, data_dir, source).schema
+        warehouse.register_folder(TableVersion(prefix + table.name, table_path(data_dir, source), schema))
+
 
+def expose_landed_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """Catalogue a data folder's landed tables with the column names that landing gives, such as ``User-Agent``.
 
-def import_tables(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
-    """Store landed rows as external tables under the column names that landing gives them."""
-    side_by_side(warehouse.spark, lambda name: warehouse.replace(name, to_stored(tables[name])), tables)
+    Parquet columns are found by name, so the external table is ``landed_<name>`` and ``<name>`` is a view
+    that renames its columns. Nothing is copied.
+    """
+    register_landed_tables(warehouse, data_dir, prefix="landed_")
+    for name, rows in landed_tables(warehouse.spark, data_dir).items():
+        columns = ", ".join(f"{column} AS `{STORED_NAMES.get(column, column)}`" for column in rows.columns)
+        warehouse.define_view(name, f"SELECT {columns} FROM {{landed_{name}}}")
 
 
 def list_tables(warehouse: Warehouse) -> list[str]:
@@ -50,9 +60,11 @@ def describe_table(warehouse: Warehouse, name: str) -> DataFrame:
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def describe_tables(warehouse: Warehouse) -> DataFrame:
-    """:func:`describe_table` of everything that the catalog lists."""
-    return stacked({name: describe_table(warehouse, name) for name in list_tables(warehouse)}, "table_name")
+def describe_event_tables(warehouse: Warehouse) -> DataFrame:
+    """:func:`describe_table` of each event table that the catalog lists."""
+    listed = list_tables(warehouse)
+    names = [table.name for table in EVENT_TABLES if table.name in listed]
+    return stacked({name: describe_table(warehouse, name) for name in names}, "table_name")
 
 
 def with_header(rows: DataFrame, header: str) -> DataFrame:
@@ -60,11 +72,16 @@ def with_header(rows: DataFrame, header: str) -> DataFrame:
     return rows.withColumn(header, parse_declared(F.col("raw_event"), {header: "string"})[header])
 
 
-def add_header_column(warehouse: Warehouse, name: str, header: str) -> DataFrame:
-    """Widen a catalogued table by a header that its schema left out. A table that has it is left as it is."""
+def add_header_column(warehouse: Warehouse, name: str, header: str, into: str | None = None) -> DataFrame:
+    """Widen a catalogued table by a header that its schema left out. A table that has it is left as it is.
+
+    A table that a stream lands in can only be widened ``into`` one of another name.
+    """
     table, version = warehouse.table(name), warehouse.current(name)
     if header in table.columns:
         return table
     if header.lower() in map(str.lower, table.columns):
         raise ValueError(f"{name} already has a column that differs from {header!r} only in case")
-    return warehouse.replace(name, with_header(table, header), version.partition_by if version else ())
+    if into is None:
+        warehouse.require_unstreamed(name)
+    return warehouse.replace(into or name, with_header(table, header), version.partition_by if version else ())

@@ -1,21 +1,15 @@
-"""The files behind a table: how many and how small they are, which do not belong, and rewriting them."""
+"""The files behind a table: how many and how small they are, and which do not belong."""
 
-import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootline.functions.clock import parse_time, utc_date
-from lootline.ingest.events import from_stored, to_stored
 from lootline.operators.stacking import stacked
-from lootline.sinks.idempotent import DATE
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.literals import literal_table
 
-MEBIBYTE = 1 << 20
-SMALL_FILE_BYTES = MEBIBYTE
-TARGET_FILE_BYTES = 256 * MEBIBYTE
+SMALL_FILE_BYTES = 1 << 20
 FILE_LISTING = "file_listing"
 
 
@@ -63,49 +57,3 @@ def audit_streamed_tables(warehouse: Warehouse, names: list[str]) -> DataFrame:
     """:func:`uncommitted_files` of several streamed tables."""
     folders = {name: warehouse.current(name).folder for name in names}
     return stacked({name: uncommitted_files(warehouse.spark, folder) for name, folder in folders.items()}, "table_name")
-
-
-def _row_hash(columns: list[str]) -> Column:
-    # The hash skips nulls, so each value is preceded by whether it is one.
-    return F.xxhash64(*(part for name in columns for part in (F.isnull(f"`{name}`"), F.col(f"`{name}`"))))
-
-
-def fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and the sum of their hashes: equal for equal rows in any order, with no shuffle."""
-    total = F.sum(_row_hash(sorted(rows.columns)).cast("decimal(38,0)"))
-    return rows.agg(F.count("*").alias("num_rows"), total.alias("hash_sum")).first()
-
-
-def compact_table(warehouse: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite a catalogued table by ``event_date`` into files of about ``target_bytes``, sorted by time.
-
-    The catalog is switched only after the new rows prove equal to the old, and the old files stay where
-    they are. Stop whatever writes to the table first.
-    """
-    table = warehouse.table(name)
-    stored_bytes = data_files(table).agg(F.sum("num_bytes")).first()[0] or 0
-    # Where a row lay before tells even identical rows apart, so no run of copies can outgrow a file.
-    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_origin")
-    dated = from_stored(table.select("*", origin)).withColumn(DATE, utc_date(parse_time("event_time")))
-    arranged = (
-        dated.repartitionByRange(max(1, math.ceil(stored_bytes / target_bytes)), DATE, "event_time", "_origin")
-        .sortWithinPartitions(DATE, "event_time")
-        .drop("_origin")
-    )
-    staged = warehouse.stage(name, to_stored(arranged), [DATE])
-
-    before = fingerprint(to_stored(table).drop(DATE))
-    after = fingerprint(warehouse.spark.read.schema(staged.schema).parquet(staged.folder).drop(DATE))
-    if before != after:
-        raise RuntimeError(f"the rewrite of {name} in {staged.folder} differs from the table: {after} != {before}")
-    warehouse.publish(staged)
-    return warehouse.table(name)
-
-
-def daily_layout(table: DataFrame) -> DataFrame:
-    """Rows, bytes of raw text and data files for each ``event_date`` of a compacted table."""
-    return table.groupBy(DATE).agg(
-        F.count("*").alias("num_rows"),
-        F.sum(F.octet_length("raw_event")).alias("raw_bytes"),
-        F.count_distinct("_metadata.file_path").alias("num_files"),
-    )

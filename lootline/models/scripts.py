@@ -7,23 +7,28 @@ from lootline.functions.clock import DAY, HOUR, MINUTE, SECOND, bucket_start, el
 from lootline.models.evaluation import area_under_roc, report_quality
 from lootline.models.linear import LinearModel, fit_linear
 from lootline.operators.lineage import checkpointed
-from lootline.operators.ordered import Ordered
+from lootline.operators.ordered import Ordered, drop_copies
 from lootline.operators.sessions import SESSION_GAP
 from lootline.sinks.warehouse import Warehouse
 
 HELD_OUT_DAYS = 7
 SCRIPT_MODEL = "script_model"
-FEATURES = ("log_requests", "mean_pause", "pause_spread", "rapid", "in_session", "visits", "purchases", "small_hours")
+_HABITS = ("log_requests", "mean_pause", "pause_spread", "rapid", "in_session", "visits", "purchases", "small_hours")
+
+# Client programs are told apart by a hash of their name, so there is no list of them to keep.
+_CLIENTS = tuple(f"client_{bucket}" for bucket in range(16))
+FEATURES = (*_HABITS, *_CLIENTS)
 
 _UNDECIDED = LinearModel(0.0, {})
 
 
 def request_habits(requests: DataFrame) -> DataFrame:
-    """``FEATURES`` by ``host``: the length and regularity of its pauses, and shares of kinds of request."""
+    """``FEATURES`` by ``host``: the length and regularity of its pauses, and what it sends with which client."""
     path, pause = F.col("url_path"), F.col("pause")
-    kinds = [(path == "/").alias("is_visit"), path.startswith("/purchase").alias("is_purchase")]
-    sent = requests.where(F.col("host").isNotNull()).select("host", "ts", "request_id", *kinds).distinct()
-    paced = Ordered.by(sent, ["host"], ["ts", "request_id"]).with_previous("ts").rows
+    client = F.pmod(F.xxhash64(F.substring_index("user_agent", "/", 1)), len(_CLIENTS))
+    kinds = [(path == "/").alias("is_visit"), path.startswith("/purchase").alias("is_purchase"), client.alias("client")]
+    sent = requests.where(F.col("host").isNotNull()).select("host", "ts", "request_id", *kinds)
+    paced = Ordered.by(sent, ["host"], ["ts", "request_id"], drop_copies).with_previous("ts").rows
     log_pause = F.when(pause < SESSION_GAP, F.log1p(pause / SECOND))
 
     def share(condition: Column) -> Column:
@@ -42,6 +47,7 @@ def request_habits(requests: DataFrame) -> DataFrame:
             share(F.col("is_visit")).alias("visits"),
             share(F.col("is_purchase")).alias("purchases"),
             share(F.unix_micros("ts") - bucket_start("ts", DAY) < 6 * HOUR).alias("small_hours"),
+            *(share(F.col("client") == bucket).alias(name) for bucket, name in enumerate(_CLIENTS)),
         )
     )
 

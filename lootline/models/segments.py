@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.analytics.activity import player_activity
@@ -31,18 +31,23 @@ def player_measures(purchases: DataFrame, guilds: DataFrame) -> DataFrame:
     )
 
 
+def _mean_and_deviation(values: Column) -> Column:
+    return F.array(F.avg(values), F.when(F.min(values) < F.max(values), F.stddev_pop(values)).otherwise(0.0))
+
+
 def segment_players(purchases: DataFrame, guilds: DataFrame, warehouse: Warehouse, segments: int = 5) -> DataFrame:
     """Each player's measures and ``segment``, found by k-means on the standardised logarithms of the measures.
 
     ``SCALING`` and ``CENTRES`` are saved, which is all it takes to place a new player.
     """
     players = checkpointed(player_measures(purchases, guilds))
-    moments = players.agg(*(F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES)).first()
-    scaling = [(name, mean, deviation) for name, (mean, deviation) in zip(MEASURES, moments, strict=True)]
-    scaled = {name: (F.log1p(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in scaling}
+    moments = players.agg(*(_mean_and_deviation(F.log1p(name)) for name in MEASURES)).first()
+    scaling = [(name, mean, spread) for name, (mean, spread) in zip(MEASURES, moments, strict=True)]
+    scaled = {name: (F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scaling}
 
     points = players.withColumn("point", array_to_vector(F.array(*scaled.values())))
-    if players.isEmpty():
+    if not any(spread for _, _, spread in scaling):
+        # Spark's k-means needs two different points.
         placed = points.withColumn("segment", F.lit(0))
     else:
         clustering = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=_SEED, tol=1e-2)

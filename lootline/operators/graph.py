@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.operators.joins import lookup
-from lootline.operators.lineage import checkpointed, written
+from lootline.operators.lineage import written
+
+_ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -48,30 +50,38 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     """Each ``node`` with its ``score`` after ``iterations`` steps over ``edges`` (source, target, weight).
 
     Scores start even and always add up to 1: a node without outgoing edges shares its score with all nodes.
+
+    A score is what came in along edges plus a base that all nodes have alike: an even share of whatever did
+    not flow along edges. The base is kept as the amount of one extra node, null, so that a step is a single
+    join and sum, with no pause to add up all scores.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = checkpointed(
-        lookup(edges, outflow, ["source"], "inner").select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
-        )
-    )
-    senders = shares.select("node", F.lit(True).alias("sends"))
-    everyone = nodes.select("node", F.lit(False).alias("sends")).unionByName(senders)
-    nodes = checkpointed(everyone.groupBy("node").agg(F.bool_or("sends").alias("sends")))
+    nodes = written(nodes, "nodes")
     even = 1 / max(nodes.count(), 1)
+    transfers = written(_transfers(edges, damping, even), "transfers")
+    no_node = F.lit(None).cast(nodes.schema["node"].dataType)
+    start = nodes.sparkSession.range(0, 1, numPartitions=1).select(no_node.alias("node"), F.lit(even).alias("amount"))
+
+    amounts = start
+    for remaining in reversed(range(iterations)):
+        moved = lookup(transfers, amounts, ["node"], "inner").select("target", F.col("amount") * F.col("rate"))
+        amounts = start.union(moved).groupBy("node").agg(F.sum("amount").alias("amount"))
+        if remaining % _ITERATIONS_PER_WRITE == 0:
+            amounts = written(amounts, "amounts")
+    base = amounts.where(F.col("node").isNull()).select("amount").scalar()
+    return nodes.join(amounts, "node", "left").select("node", (F.coalesce("amount", F.lit(0.0)) + base).alias("score"))
 
-    scores = nodes.withColumn("score", F.lit(even))
-    for _ in range(iterations):
-        unsent = scores.agg(F.sum(F.when(F.col("sends"), 0.0).otherwise(F.col("score")))).scalar()
-        received = lookup(shares, scores, ["node"], "inner").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("amount")
-        )
-        scores = checkpointed(
-            nodes.withColumn("amount", F.lit(0.0))
-            .unionByName(received, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.bool_or("sends").alias("sends"), F.sum("amount").alias("amount"))
-            .withColumn("score", (1 - damping) * even + damping * (F.col("amount") + unsent * even))
-            .drop("amount")
-        )
-    return scores.select("node", "score")
+
+def _transfers(edges: DataFrame, damping: float, even: float) -> DataFrame:
+    """The ``rate`` at which a step moves each ``node``'s amount to a ``target``, the base being null.
+
+    The base flows along every edge, and what flows along any edge is missing from the next base. Those
+    rates are the subtotals of the edges' own.
+    """
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    return (
+        lookup(edges, outflows, ["source"], "inner")
+        .withColumnRenamed("source", "node")
+        .cube("node", "target")
+        .agg(F.sum(damping * F.col("weight") / F.col("outflow")).alias("rate"))
+        .withColumn("rate", F.col("rate") * F.when(F.col("target").isNull(), -even).otherwise(1))
+    )

@@ -17,3 +17,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     theirs = {key: f"_looked_up_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def without(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` that no row of ``known`` equals in all the columns that ``known`` has."""
+    return lookup(rows, known, known.columns, "left_anti")

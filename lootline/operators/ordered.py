@@ -1,69 +1,133 @@
 """Running aggregates and previous-row lookups over groups of any size.
 
-A window partitioned by key sends all rows of a hot key to one task. Here the rows are first cut into
-slices of about equal size by sampling their (key, order) values, so a hot key spans many slices, and
-windows run within a slice. Only a slice's first and last key can continue in another slice. What they
-carry over is worked out from one summary per slice and joined back: a two-level prefix scan.
+A window partitioned by key sends all rows of a key to one task. That suits ordinary groups, which get such
+a window and a single shuffle. Hot groups are instead cut into slices of about equal size along their order,
+and the window runs within a slice. What a slice takes over from those before it is worked out from one
+summary per slice and joined back: a two-level prefix scan.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lootline.operators.balance import hot_groups
 from lootline.operators.lineage import checkpointed
+from lootline.operators.stacking import union_all
+
+Fold = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
 
 
-def _group(keys: Sequence[str]) -> Column:
-    """All keys as one comparable value, in which null equals null."""
-    return F.struct(*keys) if keys else F.lit(0)
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """The fold for rows that tie only where they are equal."""
+    return rows.distinct()
+
 
+def _no_ties(rows: DataFrame) -> DataFrame:
+    return rows
 
-def _split_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The rows of the groups that lie in more than one slice, or None if there is no such group."""
-    if sliced.rdd.getNumPartitions() <= 1:
-        return None
-    if not keys:
-        return sliced
-    group = _group(keys)
-    # Two hashes per slice. A collision would only let a whole group more through, which does no harm.
-    ends = sorted(sliced.groupBy(_SLICE).agg(F.xxhash64(F.min(group)), F.xxhash64(F.max(group))).collect())
-    split = {last for (_, _, last), (_, first, _) in pairwise(ends) if last == first}
-    return sliced.where(F.xxhash64(group).isin(split)) if split else None
 
+@dataclass(frozen=True)
+class _Scan:
+    """How to compute one column: ``within`` a window, and for a slice of a hot group also as follows.
+
+    The ``summary`` of each earlier slice is accumulated with ``carry``, and ``merge`` joins the two results.
+    """
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    carry: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+@dataclass(frozen=True)
+class _WholeGroups:
+    """Groups that each fit in a task."""
+
+    rows: DataFrame
+
+    def scan(self, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, _Scan]) -> Self:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return replace(self, rows=self.rows.withColumns({name: scan.within(window) for name, scan in scans.items()}))
+
+
+@dataclass(frozen=True)
+class _SlicedGroups:
+    """Groups cut into slices. ``rows`` has a task per slice; ``unplaced`` is the same rows, wherever they lie."""
+
+    rows: DataFrame
+    unplaced: DataFrame
+    num_slices: int
+
+    @classmethod
+    def cut(cls, rows: DataFrame, along: Sequence[str]) -> Self:
+        # The slices are checkpointed because every later reader has to see the same cuts.
+        sliced = checkpointed(rows.repartitionByRange(*along).withColumn(_SLICE, F.spark_partition_id()))
+        num_slices = max(sliced.rdd.getNumPartitions(), 1)
+        return cls(sliced.repartitionById(num_slices, _SLICE), sliced, num_slices)
+
+    def scan(self, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, _Scan]) -> Self:
+        window = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+        own = {name: scan.within(window) for name, scan in scans.items()}
+        if self.num_slices == 1:
+            return replace(self, rows=self.rows.withColumns(own))
+
+        part = F.struct(_SLICE, *keys)
+        earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*(scan.carry(F.col(name)).over(earlier).alias(name) for name, scan in scans.items()))
+        # One row per slice and one more per hot group: at most three for each shuffle partition.
+        carries = (
+            self.unplaced.groupBy(_SLICE, *keys)
+            .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
+            .select(part.alias("_part"), carried.alias("_carried"))
+        )
+        scanned = (
+            self.rows.join(F.broadcast(carries), part == F.col("_part"), "left")
+            .withColumns({name: scan.merge(own[name], F.col("_carried")[name]) for name, scan in scans.items()})
+            .drop(*carries.columns)
+        )
+        return replace(self, rows=scanned, unplaced=scanned)
 
 
 @dataclass(frozen=True)
 class Ordered:
     """Rows in order within their keys. Make one with :meth:`by`, add columns, then take :attr:`rows`."""
 
-    _sliced: DataFrame
-    _split: DataFrame | None
+    _parts: tuple[_WholeGroups | _SlicedGroups, ...]
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
 
     @classmethod
-    def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold = _no_ties) -> Self:
         """Order ``rows`` ascending by ``order`` within ``keys``; with no keys all rows are one group.
 
-        Rows that tie in every one of these columns share a slice, so fold exact copies beforehand. The
-        slices are checkpointed, because every later reader has to see the same cuts.
+        ``fold`` is an aggregation within ``keys`` that leaves no two rows tied in ``order``. For ordinary
+        groups it shares the window's shuffle. For hot ones it comes first, since ties cannot be cut apart.
+        With keys, ``rows`` are read up to three times, so they should be a scan or a checkpoint.
         """
-        sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        return cls(sliced, _split_groups(sliced, keys), tuple(keys), tuple(order))
+
+        def whole(part: DataFrame) -> _WholeGroups:
+            return _WholeGroups(fold(part.repartition(*keys)))
+
+        def sliced(part: DataFrame) -> _SlicedGroups:
+            return _SlicedGroups.cut(fold(part), [*keys, *order])
+
+        if not keys:
+            parts = (sliced(rows),)
+        elif (is_hot := hot_groups(rows, keys)) is None:
+            parts = (whole(rows),)
+        else:
+            parts = (whole(rows.where(~is_hot)), sliced(rows.where(is_hot)))
+        return cls(parts, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self._sliced.drop(_SLICE)
+        """The folded rows with all columns added so far."""
+        return union_all(part.rows.drop(_SLICE) for part in self._parts)
 
     def running_sum(self, **values: Column) -> Self:
         """Add the sum of each non-null value from the group's first row up to and including this one."""
@@ -77,57 +141,28 @@ class Ordered:
         """Add the greatest of each value so far, ignoring nulls."""
         return self._running(values, F.max, F.greatest)
 
+    def earlier_max(self, **values: Column) -> Self:
+        """Add the greatest of each value in the rows before this one."""
+        return self._running(values, F.max, F.greatest, last_row=-1)
+
     def with_previous(self, *columns: str) -> Self:
         """Add ``previous``: a struct of ``columns`` from the row before, null on the group's first row."""
         value = F.struct(*columns)
-        return self._scan(
-            within={"previous": F.lag(value).over(self._slice_window)},
-            summaries={"previous": F.max_by(value, F.struct(*self._order))},
-            fold=F.last,
-            merge=F.coalesce,
-        )
-
-    @property
-    def _slice_window(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self._keys).orderBy(*self._order)
+        last = F.max_by(value, F.struct(*self._order))
+        return self._scan({"previous": _Scan(F.lag(value).over, last, F.last, F.coalesce)})
 
     def _running(
         self,
         values: Mapping[str, Column],
         aggregate: Callable[[Column], Column],
         merge: Callable[[Column, Column], Column],
+        last_row: int = Window.currentRow,
     ) -> Self:
-        so_far = self._slice_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        summaries = {name: aggregate(value) for name, value in values.items()}
-        within = {name: summary.over(so_far) for name, summary in summaries.items()}
-        return self._scan(within, summaries, aggregate, merge)
-
-    def _scan(
-        self,
-        within: Mapping[str, Column],
-        summaries: Mapping[str, Column],
-        fold: Callable[[Column], Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> Self:
-        """Merge each value ``within`` a slice with the ``fold`` of the group's ``summaries`` of earlier slices."""
-        if self._split is None:
-            return replace(self, _sliced=self._sliced.withColumns(dict(within)))
-        group = _group(self._keys)
-        earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carry = (
-            self._split.groupBy(_SLICE, *self._keys)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(
-                F.col(_SLICE).alias("_into_slice"),
-                group.alias("_into_group"),
-                *(fold(F.col(name)).over(earlier).alias(_carried(name)) for name in summaries),
-            )
-        )
-        continues = (F.col(_SLICE) == F.col("_into_slice")) & (group == F.col("_into_group"))
-        merged = {name: merge(own, F.col(_carried(name))) for name, own in within.items()}
+        def so_far(total: Column) -> Callable[[WindowSpec], Column]:
+            return lambda window: total.over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
-        def extend(rows: DataFrame) -> DataFrame:
-            # At most two rows per slice, so the broadcast is bounded by the number of shuffle partitions.
-            return rows.join(F.broadcast(carry), continues, "left").withColumns(merged).drop(*carry.columns)
+        totals = {name: aggregate(value) for name, value in values.items()}
+        return self._scan({name: _Scan(so_far(total), total, aggregate, merge) for name, total in totals.items()})
 
-        return replace(self, _sliced=extend(self._sliced), _split=extend(self._split))
+    def _scan(self, scans: Mapping[str, _Scan]) -> Self:
+        return replace(self, _parts=tuple(part.scan(self._keys, self._order, scans) for part in self._parts))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.ingest.events import EVENT_TABLES, PURCHASES
-from lootline.maintenance import audits, catalog, files
+from lootline.maintenance import audits, catalog, compaction, files
 from lootline.operators.stacking import stacked
 from lootline.plans.sql import LANDED_TABLES, text_field, timed, with_members
 from lootline.session import side_by_side
@@ -15,8 +15,8 @@ from lootline.sources.tables import read_table, read_tables
 def describe_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the landed tables; every column's name, type and number of values, as the catalog has them."""
     warehouse = Warehouse.scratch(spark, "catalog")
-    catalog.import_tables(catalog.landed_tables(spark, data_dir), warehouse)
-    return catalog.describe_tables(warehouse)
+    catalog.expose_landed_tables(warehouse, data_dir)
+    return catalog.describe_event_tables(warehouse)
 
 
 DESCRIBE_LANDED_TABLES_SQL = f"""
@@ -56,8 +56,8 @@ def compact_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "compaction")
     catalog.register_landed_tables(warehouse, data_dir)
     names = [table.name for table in EVENT_TABLES]
-    side_by_side(spark, lambda name: files.compact_table(warehouse, name), names)
-    return stacked({name: files.daily_layout(warehouse.table(name)) for name in names}, "table_name")
+    side_by_side(spark, lambda name: compaction.compact_table(warehouse, name), names)
+    return stacked({name: compaction.daily_layout(warehouse.table(name)) for name in names}, "table_name")
 
 
 # All of the above but the number of files, which depends on how the rows are stored.
@@ -71,7 +71,7 @@ FROM landed_tables LEFT JOIN {timed("(SELECT DISTINCT event_time FROM landed_tab
 def backfill_header_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the purchases table by the Accept-Language header, taken from the kept raw text."""
     warehouse = Warehouse.scratch(spark, "catalog")
-    catalog.register_landed_tables(warehouse, data_dir)
+    catalog.register_landed_tables(warehouse, data_dir, [PURCHASES])
     widened = catalog.add_header_column(warehouse, PURCHASES.name, "Accept-Language")
     language = F.col("Accept-Language").alias("accept_language")
     return widened.select("event_time", "host", "event_type", "item_type", "cost", language)

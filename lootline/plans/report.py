@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lootline.analytics import report
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
+from lootline.ingest.events import GUILDS, PURCHASES
 from lootline.maintenance.catalog import register_landed_tables
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_table
@@ -101,7 +102,7 @@ WHERE guild_member_cnt IS NOT NULL AND event_type = 'leave_guild' GROUP BY ALL O
 def report_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's six top-ten lists, read from the catalog and written as a table."""
     warehouse = Warehouse.scratch(spark, "report")
-    register_landed_tables(warehouse, data_dir)
+    register_landed_tables(warehouse, data_dir, [PURCHASES, GUILDS])
     return report.publish_leaderboards(warehouse)
 
 

@@ -7,12 +7,12 @@ so its cost follows how late its rows are and not how long the table is.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lootline.functions.clock import utc_date
-from lootline.operators.joins import lookup
+from lootline.operators.joins import without
 from lootline.operators.lineage import checkpointed
 from lootline.sinks.warehouse import Warehouse
 
@@ -31,6 +31,14 @@ def _dated(rows: DataFrame, dated_by: str | None) -> DataFrame:
     return rows.withColumn(DATE, utc_date(dated_by)) if dated_by else rows
 
 
+def _stored_rows(warehouse: Warehouse, name: str, since: date | None = None) -> DataFrame:
+    rows = warehouse.table(name)
+    if warehouse.is_empty(name):
+        # Knowing that there are no rows, the optimizer leaves out every join with them.
+        return rows.limit(0)
+    return rows.where(F.col(DATE) >= since) if since else rows
+
+
 class UniqueTable:
     """An append-only table that takes each key once. The table itself is the memory of what was seen."""
 
@@ -43,21 +51,25 @@ class UniqueTable:
 
     def read(self, since: date | None = None) -> DataFrame:
         """The rows, or those dated ``since`` or later."""
-        rows = self._warehouse.table(self._name)
-        return (rows.where(F.col(DATE) >= since) if since else rows).drop(DATE)
+        return _stored_rows(self._warehouse, self._name, since).drop(DATE)
 
     def add(self, rows: DataFrame) -> None:
         """Append those of ``rows``, which hold each key at most once, whose key the table lacks."""
         rows = _dated(rows, self._dated_by)
-        stored = self._warehouse.table(self._name)
         if not self._warehouse.is_empty(self._name):
+            stored = self._warehouse.table(self._name)
             if self._dated_by:
                 rows = checkpointed(rows)
-                # One value per calendar day in the batch.
-                stored = stored.where(F.col(DATE).isin([day for (day,) in rows.select(DATE).distinct().collect()]))
-            rows = lookup(rows, stored.select(*self._keys), self._keys, "left_anti")
+                stored = stored.where(self._at_times_of(rows))
+            rows = without(rows, stored.select(*self._keys))
         self._warehouse.append(self._name, rows)
 
+    def _at_times_of(self, rows: DataFrame) -> Column:
+        """A filter that skips the folders of other days, and the files of earlier and later times."""
+        micros = F.unix_micros(self._dated_by)
+        days, *ends = rows.agg(F.collect_set(DATE), F.min(micros), F.max(micros)).first()
+        return F.col(DATE).isin(days) & F.col(self._dated_by).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+
 
 class UpsertTable:
     """A keyed table on plain Parquet.
@@ -81,9 +93,7 @@ class UpsertTable:
 
         For ``since`` to be right, no revision may move a key to an earlier date.
         """
-        changes = self._warehouse.table(self._changes).where(F.col("revision") < before)
-        if since:
-            changes = changes.where(F.col(DATE) >= since)
+        changes = _stored_rows(self._warehouse, self._changes, since).where(F.col("revision") < before)
         return self._warehouse.spark.sql(self._latest_rows("changes"), changes=changes)
 
     def seed(self, rows: DataFrame) -> None:

@@ -7,6 +7,7 @@ schema, so a session without a lasting catalog can register the table again. Eac
 """
 
 import json
+import random
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -23,6 +24,7 @@ COMPRESSION = "snappy"
 VERSIONS_KEPT = 10
 _DEFINITION = "_table.json"
 _VIEW = "_view.sql"
+_COMMIT_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,13 @@ class Warehouse:
 
     def is_empty(self, name: str) -> bool:
         """Whether nothing was ever written to the table's current version."""
-        return all(child.startswith(("_", ".")) for child in self._storage.children(self.current(name).folder))
+        return not self._storage.holds_data(self.current(name).folder)
+
+    def require_unstreamed(self, name: str) -> None:
+        """Raise if the table is written by a file stream, which could not follow it to a new folder."""
+        version = self.current(name)
+        if version and self._storage.children(f"{version.folder}/{_COMMIT_LOG}"):
+            raise ValueError(f"a stream lands in {name}; write the result into a table of another name")
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = (), **notes: Any) -> TableVersion:
         """Publish a new, empty version of a table."""
@@ -136,7 +144,10 @@ class Warehouse:
         # A micro-batch has a session of its own, which may remember an older folder of the table.
         session, table = rows.sparkSession, self.qualified(name)
         session.catalog.refreshTable(table)
-        rows.select(*(f"`{column}`" for column in session.table(table).columns)).write.insertInto(table)
+        columns = ", ".join(f"`{column}`" for column in session.table(table).columns)
+        # Hadoop commits all task output under one attempt number, which would include that of a killed job.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{random.SystemRandom().randrange(1, 2**31)}'"
+        session.sql(f"INSERT INTO {table} WITH ({attempt}) SELECT {columns} FROM {{rows}}", rows=rows)
 
     def define_view(self, name: str, query: str) -> None:
         """Register a view. ``query`` names tables of this warehouse in braces: ``SELECT * FROM {guilds}``."""

@@ -33,6 +33,15 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(resolved))
 
+    def holds_data(self, folder: str) -> bool:
+        """Whether a folder has anything in it that Spark would read, which it does not if ``_`` or ``.`` leads."""
+        files, resolved = self._resolve(folder)
+        entries = files.listStatusIterator(resolved)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         files, resolved = self._resolve(path)

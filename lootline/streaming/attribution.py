@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lootline.functions.clock import MINUTE, bucket_start, elapsed, utc_date
 from lootline.functions.routes import JOIN_GUILD
 from lootline.ingest.events import PURCHASES, all_events
-from lootline.operators.joins import lookup
+from lootline.operators.joins import lookup, without
 from lootline.operators.lineage import checkpointed
 from lootline.operators.ordered import Ordered
-from lootline.operators.stacking import union_all
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import POSITION
@@ -34,11 +33,16 @@ def match_purchases(events: DataFrame, span: int = MATCH_SPAN) -> DataFrame:
     A row with a ``guild_name`` is a join, any other a purchase. Of joins at one instant the least name wins.
     """
     is_purchase = F.col("guild_name").isNull()
-    joins = events.where(~is_purchase).groupBy("host", "msg_timestamp").agg(F.min("guild_name").alias("guild_name"))
-    timeline = union_all([events.where(is_purchase), joins]).withColumn("is_purchase", is_purchase)
+    # Without a position, the joins of an instant fold into one row, which sorts ahead of the purchases.
+    timeline = events.withColumns({name: F.when(is_purchase, F.col(name)) for name in (*POSITION, "cost")})
+    order = ["msg_timestamp", *POSITION, "cost"]
+
+    def fold_ties(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("host", *order).agg(F.min("guild_name").alias("guild_name"))
+
     join = F.struct(F.col("msg_timestamp").alias("joined_at"), "guild_name")
     return (
-        Ordered.by(timeline, ["host"], ["msg_timestamp", "is_purchase", *POSITION])
+        Ordered.by(timeline, ["host"], order, fold_ties)
         .running_max(latest=F.when(~is_purchase, join))
         .rows.where(is_purchase & (elapsed("latest.joined_at", "msg_timestamp") <= span))
         .select(*POSITION, "msg_timestamp", "host", "cost", "latest.*")
@@ -59,14 +63,14 @@ def track_purchases_after_join(
         (first_day,) = arrived.agg(F.date_sub(F.min(utc_date("msg_timestamp")), 1)).first()
         if first_day is None:
             return
-        log.add(arrived)
         # A new event can only meet events of its own cell of time and the two beside it. A purchase at the
         # rim of that area may not see its join; it then finds none at all, and its stored match stands.
         around = F.explode(F.array(cell - MATCH_SPAN, cell, cell + MATCH_SPAN)).alias("cell")
         touched = arrived.select("host", around).distinct()
         nearby = lookup(log.read(since=first_day).withColumn("cell", cell), touched, ["host", "cell"], "left_semi")
-        stored = matches.read(before=batch_id, since=first_day)
-        matches.upsert(match_purchases(nearby.drop("cell")).subtract(stored), batch_id)
+        matched = match_purchases(arrived.unionByName(checkpointed(nearby.drop("cell"))))
+        matches.upsert(without(matched, matches.read(before=batch_id, since=first_day)), batch_id)
+        log.add(arrived)
 
     joined = F.when(F.col("event_type") == JOIN_GUILD, F.col("guild_name"))
     events = (

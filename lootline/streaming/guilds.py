@@ -23,7 +23,7 @@ from lootline.game.guilds import (
     with_member_counts,
     with_total,
 )
-from lootline.operators.joins import lookup
+from lootline.operators.joins import lookup, without
 from lootline.operators.lineage import checkpointed
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
 from lootline.sinks.warehouse import Warehouse
@@ -54,10 +54,10 @@ class MemberCounter:
             return
         rewinds = arrived.groupBy(*GUILD).agg(F.min(replay_position()).alias("rewind_to"))
         undone = self._events_from(rewinds, first_day, batch_id)
-        again = arrived.unionByName(undone.select(*arrived.columns)).distinct()
+        again = arrived.unionByName(undone.select(*arrived.columns))
         replayed = checkpointed(with_member_counts(again, self._openings(undone, batch_id)))
 
-        self._events.upsert(replayed.subtract(undone), batch_id)
+        self._events.upsert(without(replayed, undone), batch_id)
         closing = replayed.groupBy(*GUILD).agg(F.max_by("guild_member_cnt", replay_position()).alias("member_cnt"))
         self._counts.upsert(closing.where(F.col("member_cnt").isNotNull()), batch_id)
 
@@ -85,13 +85,13 @@ class TotalCounter:
         self._register.seed(register)
 
     def __call__(self, requests: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(guild_requests(requests))
+        arrived = checkpointed(guild_requests(requests).distinct())
         first_day, first_hour = arrived.agg(F.min(utc_date("ts")), F.min(bucket_start("ts", HOUR))).first()
         if first_day is None:
             return
         self._log.add(arrived)
         known = self._register.read(before=batch_id)
-        self._register.upsert(extend_register(known, arrived).subtract(known), batch_id)
+        self._register.upsert(without(extend_register(known, arrived), known), batch_id)
 
         rewind_to = F.timestamp_micros(F.lit(first_hour))
         settled = self._hours.read(before=batch_id).where(F.col("hour_start") < rewind_to)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lootline.functions.clock import elapsed, utc_date
 from lootline.ingest.events import PURCHASES, all_events
+from lootline.operators.joins import without
 from lootline.operators.lineage import checkpointed
 from lootline.operators.sessions import SESSION_GAP, merge_sessions
 from lootline.sinks.idempotent import UpsertTable
@@ -43,7 +44,7 @@ def track_sessions(messages: DataFrame, warehouse: Warehouse, trigger: Trigger =
             .drop("earliest")
         )
         merged = checkpointed(_merge(arrived.unionByName(within_reach)))
-        table.upsert(merged.subtract(within_reach), batch_id, removed=within_reach.join(merged, _KEY, "left_anti"))
+        table.upsert(without(merged, within_reach), batch_id, removed=without(within_reach, merged.select(*_KEY)))
 
     events = (
         all_events(messages, ["host", "cost"])

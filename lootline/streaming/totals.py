@@ -13,12 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lootline.analytics.activity import timed
-from lootline.analytics.report import latest_member_counts, purchases_by_item, valid_guild_events
+from lootline.analytics.report import latest_member_counts, player_totals, purchases_by_item, valid_guild_events
 from lootline.functions.clock import utc_hour
 from lootline.functions.distinct import distinct_sketch
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
 from lootline.ingest.events import GUILDS, PURCHASES, all_events, events_of
-from lootline.ingest.totals import player_totals
 from lootline.operators.ranking import top_places
 from lootline.sinks.idempotent import UpsertTable
 from lootline.sinks.warehouse import Warehouse
