@@ -92,6 +92,7 @@ def awkward_tables(seed=0, size=500):
 
     sent = with_copies([(value, seconds()) for value in [*NOT_EVENTS, *(payload() for _ in range(size))]])
     offsets = sorted(chance.sample(range(10**10, 10**10 + 2 * len(sent)), len(sent)))
+    asked = [request(turn, path(), seconds(), pick(HOSTS), headers(), pick(["app/1", None])) for turn in range(size)]
     bought = [
         purchase(pick(HOSTS), pick([*ITEMS, None]), pick([5, 5, 7, 9, 0, -20, None]), when(), pick(kinds))
         for kinds in [["purchase_sword", "purchase_sword", "purchase_shield", "repurchase_sword"]] * size
@@ -105,9 +106,7 @@ def awkward_tables(seed=0, size=500):
             message(offset, value, time, pick([0, 0, 0, 1, 5])) for offset, (value, time) in zip(offsets, sent)
         ]
         + [message(3, {"event_type": "join_guild"}, partition=9)],
-        "api_requests": with_copies(
-            [request(number, path(), seconds(), pick(HOSTS), headers(), pick(["app/1", None])) for number in range(size)]
-        ),
+        "api_requests": with_copies(asked),
         "landed_purchases": with_copies([row for row in bought if row[3] != "p3.example"]),
         "landed_sword_purchases": with_copies([row for row in bought[10:] if row[5] == "purchase_sword"]),
         "landed_guilds": with_copies(acted),

@@ -8,6 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lootline.sources.topic import archived_topic
+
 START = datetime(2025, 3, 3, tzinfo=UTC)
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
@@ -49,6 +51,11 @@ def message(offset, value, seconds=0, partition=0):
     return (offset, partition, "events", None, payload, at(seconds), 0)
 
 
+def event(event_type, host="ann.example", **fields):
+    """The value of a message."""
+    return {"event_type": event_type, "Host": host, "User-Agent": "app/1", "Accept": "*/*", **fields}
+
+
 def request(request_id, path, seconds=0, host="ann.example", headers=(), user_agent="app/1", accept="*/*"):
     return (request_id, at(seconds), path, host, user_agent, accept, headers)
 
@@ -79,3 +86,18 @@ def write_tables(folder, **tables):
         pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), draft)
         draft.rename(table / f"part{draft.name}")
     return str(folder)
+
+
+class Feed:
+    """A data folder that rows keep arriving in. Its ``topic`` exists from the start."""
+
+    def __init__(self, spark, folder):
+        self.folder = str(folder)
+        self.topic = archived_topic(spark, self.folder)
+        Path(self.topic.path).mkdir(parents=True)
+
+    def deliver(self, **tables):
+        write_tables(self.folder, **tables)
+
+    def send(self, *messages):
+        self.deliver(topic_messages=messages)

@@ -15,7 +15,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
-            if path.exists():
+            if path.is_file() or any(path.glob("*.parquet")):
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
@@ -23,8 +23,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     """A result as Arrow, with instants as UTC wall-clock times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.schema.names, types, strict=True)))
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:

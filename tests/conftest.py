@@ -4,14 +4,16 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
+from lootline.operators.balance import MIN_HOT_ROWS
 from lootline.sinks.warehouse import Warehouse
+from lootline.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.building import write_tables
+from tests.building import Feed, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that is not in UTC and never merges small partitions, so tiny inputs still span many tasks."""
+    """A session that is not in UTC, and in which tiny inputs still have hot groups and span many tasks."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.ui.enabled": "false",
@@ -23,6 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
+        MIN_HOT_ROWS: "4",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -58,6 +62,17 @@ def warehouse(open_warehouse):
     return open_warehouse()
 
 
+@pytest.fixture
+def table_of(spark, tmp_path):
+    """A function that makes one of the input tables out of rows."""
+    return lambda name, rows: read_table(spark, write_tables(tmp_path / uuid.uuid4().hex, **{name: rows}), name)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path / "feed")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
