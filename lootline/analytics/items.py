@@ -55,3 +55,23 @@ def item_upgrade_paths(purchases: DataFrame) -> DataFrame:
             F.avg(F.col("cost").cast("double") - F.col("previous.cost")).alias("avg_cost_change"),
         )
     )
+
+
+def price_history(purchases: DataFrame) -> DataFrame:
+    """Each item's prices over time, from the one charged most on each day; of tied prices the highest.
+
+    A price lasts from ``valid_from`` until the day before ``valid_until``, which is null for the latest.
+    """
+    item = ["event_type", "item_type"]
+    # The windows see one row per item and day.
+    by_date = Window.partitionBy(*item).orderBy("valid_from")
+    return (
+        timed(_gear(purchases).where(F.col("cost").isNotNull()))
+        .groupBy(*item, F.col("event_date").alias("valid_from"), "cost")
+        .count()
+        .groupBy(*item, "valid_from")
+        .agg(F.max(F.struct("count", "cost"))["cost"].alias("cost"))
+        .withColumn("is_new", ~F.col("cost").eqNullSafe(F.lag("cost").over(by_date)))
+        .where("is_new")
+        .select(*item, "cost", "valid_from", F.lead("valid_from").over(by_date).alias("valid_until"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lootline.analytics.activity import player_activity, timed
 from lootline.functions.clock import week_start
 from lootline.functions.routes import JOIN_GUILD
+from lootline.operators.joins import lookup
 
 ACTIVE_SPANS = (1, 7, 28)
 
@@ -88,3 +89,15 @@ def retention_cohorts(purchases: DataFrame, guilds: DataFrame) -> DataFrame:
         .withColumn("retention", F.col("active_players") / F.col("cohort_size"))
         .select("cohort_week", "week_number", "cohort_size", "active_players", "retention", "revenue")
     )
+
+
+def host_aliases(purchases: DataFrame, guilds: DataFrame) -> DataFrame:
+    """The hosts that differ from a busier one only in case, surrounding spaces or port.
+
+    Every report counts such a ``host`` as a player of its own, though it is probably its ``usual_host``.
+    """
+    name = F.regexp_replace(F.lower(F.trim("host")), r":\d+\z", "").alias("name")
+    hosts = player_activity(purchases, guilds).groupBy("host").agg(F.count("*").alias("num_events"), name)
+    usual = hosts.groupBy("name").agg(F.min(F.struct(-F.col("num_events"), "host"))["host"].alias("usual_host"))
+    aliases = lookup(hosts, usual, ["name"], "inner").where(F.col("host") != F.col("usual_host"))
+    return aliases.select("host", "usual_host", "num_events")

@@ -6,25 +6,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from lootline.analytics.report import publish_leaderboards, publish_player_report
-from lootline.chain import report_from_requests
 from lootline.game.publishing import message_log, publish_requests
 from lootline.ingest.full_load import load_topic
 from lootline.ingest.incremental import load_new_messages, load_strictly
 from lootline.ingest.inspection import peek
-from lootline.maintenance.compaction import compact_table, daily_layout
-from lootline.maintenance.files import audit_streamed_tables, take_inventory
-from lootline.plans.index import named_queries
+from lootline.maintenance.catalog import add_header_column, create_temp_views
+from lootline.maintenance.compaction import compact_table
+from lootline.maintenance.files import audit_streamed_tables, data_files, take_inventory
+from lootline.plans.index import named_queries, writes_tables
 from lootline.session import build_session
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_tables, stream_table
 from lootline.sources.topic import TOPIC_NAME, FileTopic, KafkaTopic, Topic, archived_topic
-from lootline.streaming.jobs import LIVE_JOBS
+from lootline.streaming.jobs import LIVE_JOBS, TOPIC
 from lootline.streaming.landing import Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
 from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, finish, for_each_batch
 
 SHOWN_ROWS = 100
-_GAME_INPUTS = ("api_requests", "item_prices", "starter_guilds")
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -44,7 +43,7 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Turn the request log into a message log, and send its new messages to Kafka if that is named."""
     warehouse = _warehouse(spark, args)
-    publish_requests(*read_tables(spark, args.data, *_GAME_INPUTS), warehouse)
+    publish_requests(*read_tables(spark, args.data, "api_requests", "item_prices", "starter_guilds"), warehouse)
     if args.kafka:
         kafka, messages = _topic(spark, args), message_log(warehouse).stream()
         finish(for_each_batch(messages, lambda batch, _: kafka.send(batch), warehouse, "to_kafka", UNTIL_CAUGHT_UP))
@@ -83,10 +82,9 @@ def _load_new(spark: SparkSession, args: Namespace) -> None:
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs."""
     job = LIVE_JOBS[args.job]
-    if job.streamed == "topic_messages":
-        stream = _topic(spark, args).stream()
-    else:
-        stream = stream_table(spark, args.data, job.streamed)
+    if not args.data and (job.static or job.streamed != TOPIC):
+        raise SystemExit(f"{args.job} needs --data")
+    stream = _topic(spark, args).stream() if job.streamed == TOPIC else stream_table(spark, args.data, job.streamed)
     trigger = UNTIL_CAUGHT_UP if args.once else EVERY_TEN_SECONDS
     finish(job.start(stream, *read_tables(spark, args.data, *job.static), _warehouse(spark, args), trigger))
 
@@ -98,11 +96,6 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     publish_leaderboards(warehouse).orderBy("board", "place").show(SHOWN_ROWS, truncate=False)
 
 
-def _chain(spark: SparkSession, args: Namespace) -> None:
-    """Go from the request log through messages and landed tables to the player report."""
-    report_from_requests(*read_tables(spark, args.data, *_GAME_INPUTS), _warehouse(spark, args)).show(SHOWN_ROWS)
-
-
 def _files(spark: SparkSession, args: Namespace) -> None:
     """Count the tables' files, or list those that their streams never committed."""
     warehouse = _warehouse(spark, args)
@@ -114,39 +107,63 @@ def _files(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite tables into few large files per day."""
-    for name in args.tables:
-        daily_layout(compact_table(_warehouse(spark, args), name)).orderBy("event_date").show(SHOWN_ROWS)
+    """Rewrite a table into few large files per day."""
+    compacted = compact_table(_warehouse(spark, args), args.table, into=args.into)
+    data_files(compacted).orderBy("path").show(SHOWN_ROWS, truncate=False)
+
+
+def _widen(spark: SparkSession, args: Namespace) -> None:
+    """Add a column for a header to a table, filled from its raw text."""
+    add_header_column(_warehouse(spark, args), args.table, args.header, args.into).printSchema()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL statement on the warehouse's tables."""
-    _warehouse(spark, args).register_all()
-    spark.catalog.setCurrentDatabase(args.database)
+    """Run a SQL statement on a warehouse's tables, or on the landed tables of a data folder."""
+    if args.warehouse:
+        _warehouse(spark, args).register_all()
+        spark.catalog.setCurrentDatabase(args.database)
+    if args.data:
+        create_temp_views(spark, args.data)
     spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a data folder."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    """Run a named query on a data folder. A warehouse keeps its tables, or else its result under its name."""
+    query = named_queries()[args.name]
+    if not args.warehouse:
+        result = query(spark, args.data)
+    elif writes_tables(query):
+        result = query(spark, args.data, _warehouse(spark, args))
     else:
-        result.show(SHOWN_ROWS)
+        result = _warehouse(spark, args).replace(args.name, query(spark, args.data))
+    result.show(SHOWN_ROWS)
+
+
+def _data_option(required: bool) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--data", required=required, help="folder of input tables")
+    return options
+
+
+def _warehouse_options(required: bool) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=required, help="root folder of the written tables")
+    options.add_argument("--database", default="default", help="catalog database of the written tables")
+    return options
 
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands and their options."""
-    data, warehouse, topic, streams, tables = (ArgumentParser(add_help=False) for _ in range(5))
-    data.add_argument("--data", required=True, help="folder of input tables")
-    warehouse.add_argument("--warehouse", required=True, help="root folder of the written tables")
-    warehouse.add_argument("--database", default="default", help="catalog database of the written tables")
+    data, any_data = _data_option(required=True), _data_option(required=False)
+    warehouse, any_warehouse = _warehouse_options(required=True), _warehouse_options(required=False)
+    topic, streams, rewrite = (ArgumentParser(add_help=False) for _ in range(3))
     topic.add_argument("--topic-files", help="folder of archived messages")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     topic.add_argument("--topic", default=TOPIC_NAME, help="name of the Kafka topic")
     topic.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
     streams.add_argument("--once", action="store_true", help="stop when caught up")
-    tables.add_argument("tables", nargs="+")
+    rewrite.add_argument("table")
+    rewrite.add_argument("--into", metavar="TABLE", help="write another table and leave this one as it is")
 
     parser = ArgumentParser(prog="lootline", description=__doc__)
     parser.add_argument("--hive", action="store_true", help="catalogue tables in the Hive metastore")
@@ -167,15 +184,17 @@ def build_parser() -> ArgumentParser:
     command("load", _load, topic, warehouse)
     load_new = command("load-new", _load_new, topic, warehouse)
     load_new.add_argument("--strict", action="store_true", help="refuse the load if any message is not an event")
-    command("live", _live, data, topic, warehouse, streams).add_argument("job", choices=LIVE_JOBS)
+    command("live", _live, any_data, topic, warehouse, streams).add_argument("job", choices=LIVE_JOBS)
     command("report", _report, warehouse)
-    command("chain", _chain, data, warehouse)
-    command("files", _files, warehouse, tables).add_argument("--uncommitted", action="store_true")
-    command("compact", _compact, warehouse, tables)
-    command("sql", _sql, warehouse).add_argument("statement")
-    query = command("query", _query, data)
-    query.add_argument("name", choices=named_queries())
-    query.add_argument("--output", help="new folder to write the result to as Parquet")
+    files = command("files", _files, warehouse)
+    files.add_argument("tables", nargs="+")
+    files.add_argument("--uncommitted", action="store_true", help="list the files that no stream committed")
+    command("compact", _compact, warehouse, rewrite)
+    command("widen", _widen, warehouse, rewrite).add_argument("header")
+    command("sql", _sql, any_data, any_warehouse).add_argument("statement")
+    names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in named_queries().items():
+        names.add_parser(name, parents=[data, any_warehouse], help=query.__doc__, description=query.__doc__)
     return parser
 
 

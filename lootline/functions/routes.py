@@ -30,7 +30,9 @@ def _is_named_route(path: Column, start: str) -> Column:
 
 def fits_route(path: Column, *event_types: str) -> Column:
     """Whether a path is the route of one of ``event_types`` followed by a name without a slash."""
-    return reduce(or_, (_is_named_route(path, start) for start, kind in NAMED_ROUTES.items() if kind in event_types))
+    starts = [start for start, kind in NAMED_ROUTES.items() if kind in event_types]
+    # The first test follows from the second, but is simple enough for Parquet to skip row groups with.
+    return reduce(or_, map(path.startswith, starts)) & reduce(or_, (_is_named_route(path, start) for start in starts))
 
 
 def route_event_type(path: Column) -> Column:

@@ -12,6 +12,7 @@ Both are running aggregates, so the replay is spread over all tasks even for a s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootline.functions.clock import utc_date
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD, fits_route
 from lootline.game.requests import with_route
 from lootline.operators.joins import lookup
@@ -128,12 +129,33 @@ def total_counts(requests: DataFrame, starters: DataFrame) -> DataFrame:
     return with_total(_replay_existence(requests, starters, "ts")).select("request_id", "ts", "tot_guild_member_cnt")
 
 
+def _replay_both(requests: DataFrame, starters: DataFrame) -> DataFrame:
+    members = _replay_members(requests, starters).drop("guild_name")
+    return with_total(members.withColumn("existed", F.col("count_before").isNotNull()))
+
+
 def both_counts(requests: DataFrame, starters: DataFrame) -> DataFrame:
     """``guild_member_cnt`` and ``tot_guild_member_cnt`` by ``request_id``, as a guild event reports them."""
-    members = _replay_members(requests, starters).select(
-        *REPLAY_ORDER, "event_type", "guild_member_cnt", F.col("count_before").isNotNull().alias("existed")
+    return _replay_both(requests, starters).select("request_id", "guild_member_cnt", "tot_guild_member_cnt")
+
+
+def total_drift(requests: DataFrame, starters: DataFrame) -> DataFrame:
+    """How far the game-wide total has fallen below the sum of the guilds' own counts at the end of each day.
+
+    The two part ways whenever someone leaves an empty guild, which lowers the total alone.
+    """
+    gained = F.coalesce("guild_member_cnt", F.lit(0)) - F.coalesce("count_before", F.lit(0))
+    days = (
+        _replay_both(requests, starters)
+        .groupBy(utc_date("ts").alias("event_date"))
+        .agg(
+            F.count_if(~_is_join() & (F.col("count_before") == 0)).alias("empty_guild_leaves"),
+            F.max_by("tot_guild_member_cnt", replay_position()).alias("closing_total"),
+            F.sum(gained).alias("gained"),
+        )
     )
-    return with_total(members).select("request_id", "guild_member_cnt", "tot_guild_member_cnt")
+    summed = Ordered.by(days, [], ["event_date"]).running_sum(sum_of_guilds=F.col("gained")).rows.drop("gained")
+    return summed.withColumn("drift", F.col("sum_of_guilds") - F.col("closing_total"))
 
 
 def snapshot(requests: DataFrame, starters: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def _routed(requests: DataFrame) -> DataFrame:
 
 def _priced(routed: DataFrame, prices: DataFrame) -> DataFrame:
     """Purchases or visits, with their ``route_arg`` as ``item_type`` and its ``cost``."""
-    named = routed.withColumn("category", item_category(F.col("event_type"))).withColumnRenamed("route_arg", "item_name")
+    named = routed.withColumns({"category": item_category(F.col("event_type")), "item_name": F.col("route_arg")})
     return with_price(named, prices).withColumnRenamed("item_name", "item_type")
 
 

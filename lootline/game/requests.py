@@ -4,7 +4,7 @@ The log may hold a request more than once. Copies are equal in every column, so
 rows to the columns it needs and then drops repeats, which Spark does on the map side first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.routes import ITEM_CATEGORIES, fits_route, item_category, route_argument, route_event_type
@@ -58,3 +58,39 @@ def unknown_items(requests: DataFrame, prices: DataFrame) -> DataFrame:
     return demand.join(listed_names, "item_name", "left").select(
         *demand.columns, F.col("in_other_category").isNotNull().alias("in_other_category")
     )
+
+
+def misspelt_items(requests: DataFrame, prices: DataFrame) -> DataFrame:
+    """The unlisted names that are a slip away from a listed one, and what those purchases would have cost.
+
+    A slip is other letter case, surrounding spaces, and one character more, less or different. Names that
+    are one character apart are equal once at most one character is taken from each, so they meet in an
+    equi-join on those shortened forms. The closest listed name wins, and then the least.
+    """
+    listed = prices.select("category", F.col("item_name").alias("meant_item"), "cost")
+    longest = listed.agg(F.max(F.length(_tidy("meant_item")))).scalar()
+    demand = (
+        lookup(purchase_requests(requests), prices.select(*ITEM), ITEM, "left_anti")
+        .groupBy(*ITEM)
+        .agg(F.count_distinct("request_id").alias("num_requests"))
+        .where(F.length(_tidy("item_name")) <= longest + 1)
+    )
+    return (
+        lookup(_with_forms(demand, "item_name"), _with_forms(listed, "meant_item"), ["category", "form"], "inner")
+        .withColumn("distance", F.levenshtein(_tidy("item_name"), _tidy("meant_item")))
+        .where(F.col("distance") <= 1)
+        .groupBy(*demand.columns)
+        .agg(F.min(F.struct("distance", "meant_item", "cost")).alias("best"))
+        .select(*demand.columns, "best.meant_item", (F.col("num_requests") * F.col("best.cost")).alias("uncharged"))
+    )
+
+
+def _tidy(name: str) -> Column:
+    return F.lower(F.trim(name))
+
+
+def _with_forms(rows: DataFrame, name: str) -> DataFrame:
+    """A row for the tidied ``name`` itself and for each ``form`` of it that lacks one character."""
+    tidy, cut = _tidy(name), F.col("_cut")
+    cuts = rows.withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(tidy))))
+    return cuts.withColumn("form", F.concat(F.left(tidy, cut), F.substr(tidy, cut + 2))).drop("_cut")

@@ -68,20 +68,21 @@ def _with_text(messages: DataFrame) -> DataFrame:
     return messages.withColumn("raw_event", utf8_text(F.col("msg_value")))
 
 
-def parse_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Add ``raw_event``, ``event_type`` and ``fields``. ``event_type`` is null if a message is no event."""
+def parse_texts(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Add ``event_type`` and ``fields`` from ``raw_event``. ``event_type`` is null if the text is no event."""
     wanted = {column: FIELDS[column] for column in ("event_type", *fields)}
     raw, parsed = F.col("raw_event"), F.col("_parsed")
     columns = {
         column: declared_integer(parsed, raw, key) if kind == "bigint" else parsed[key]
         for column, (key, kind) in wanted.items()
     }
-    return (
-        _with_text(messages)
-        .withColumn("_parsed", evaluated_once(parse_declared(raw, dict(wanted.values()))))
-        .withColumns(columns)
-        .drop("_parsed")
-    )
+    read = rows.withColumn("_parsed", evaluated_once(parse_declared(raw, dict(wanted.values()))))
+    return read.withColumns(columns).drop("_parsed")
+
+
+def parse_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Add each message's text as ``raw_event``, and what :func:`parse_texts` finds in it."""
+    return parse_texts(_with_text(messages), fields)
 
 
 def with_members(messages: DataFrame) -> DataFrame:

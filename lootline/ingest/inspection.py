@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lootline.functions.clock import MILLISECOND, elapsed
-from lootline.functions.json_members import kind_of, marked_key, member, unmarked
+from lootline.functions.clock import MILLISECOND, SECOND, elapsed, time_text
+from lootline.functions.json_members import kind_of, marked_key, unmarked
 from lootline.functions.json_text import utf8_text
 from lootline.ingest.events import (
     EVENT_TABLES,
@@ -23,6 +23,15 @@ from lootline.operators.ordered import Ordered
 from lootline.operators.ranking import top_places
 from lootline.sources.topic import POSITION, Topic
 
+# Watermark delays worth considering, in seconds: none, 10 seconds, 1 and 10 minutes, 1 and 6 hours, 1 and 3 days.
+WATERMARK_DELAYS = (0, 10, 60, 600, 3_600, 21_600, 86_400, 259_200)
+
+
+def message_texts(messages: DataFrame) -> DataFrame:
+    """Every message's position, with its time and value as the text that landed tables keep."""
+    text = utf8_text(F.col("msg_value")).alias("raw_event")
+    return messages.select(*POSITION, time_text("msg_timestamp").alias("event_time"), text)
+
 
 def peek(topic: Topic, per_partition: int = 20) -> DataFrame:
     """The first messages of each partition, as text.
@@ -123,12 +132,18 @@ def field_problems(messages: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(messages: DataFrame) -> DataFrame:
+    """Each position with the ``offset_before`` it, and its ``lateness`` behind the newest message before it."""
+    in_order = Ordered.by(messages.select(*POSITION, "msg_timestamp"), ["msg_partition"], ["msg_offset"])
+    scanned = in_order.earlier_max(newest=F.col("msg_timestamp"), offset_before=F.col("msg_offset")).rows
+    return scanned.withColumn("lateness", F.greatest(elapsed("msg_timestamp", "newest"), F.lit(0)))
+
+
 def partition_health(messages: DataFrame) -> DataFrame:
     """Size, lost offsets and lateness of each partition. A message is late if a newer one came before it."""
-    offset, lateness = F.col("msg_offset"), F.greatest(elapsed("msg_timestamp", "newest"), F.lit(0))
-    arrivals = Ordered.by(messages.select(*POSITION, "msg_timestamp"), ["msg_partition"], ["msg_offset"])
-    scanned = arrivals.earlier_max(newest=F.col("msg_timestamp"), offset_before=offset).rows
-    return scanned.groupBy("msg_partition").agg(
+    offset, lateness = F.col("msg_offset"), F.col("lateness")
+    by_partition = _arrivals(messages).groupBy("msg_partition")
+    return by_partition.agg(
         F.count("*").alias("num_messages"),
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
@@ -137,3 +152,14 @@ def partition_health(messages: DataFrame) -> DataFrame:
         F.count_if(lateness > 0).alias("num_late"),
         F.call_function("div", F.max(lateness), F.lit(MILLISECOND)).alias("max_late_ms"),
     )
+
+
+def lateness_profile(messages: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
+    """For each of ``delays``, in seconds, the messages that a watermark of that length could lose."""
+
+    def beyond(delay: int) -> Column:
+        later = F.count_if(F.col("lateness") > delay * SECOND)
+        share = F.try_divide(later, F.count("*"))
+        return F.struct(F.lit(delay).alias("delay_seconds"), later.alias("num_later"), share.alias("share_later"))
+
+    return _arrivals(messages).agg(F.array(*map(beyond, delays)).alias("delays")).select(F.inline("delays"))

@@ -1,11 +1,62 @@
 """Consistency checks of the landed tables against each other, the price list and the game's rules."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootline.analytics.activity import timed
+from lootline.functions.clock import MINUTE, bucket_start
 from lootline.functions.routes import ITEM_CATEGORIES, JOIN_GUILD, LEAVE_GUILD, PURCHASE_SWORD, item_category
+from lootline.ingest.events import EventTable, parse_texts
 from lootline.operators.joins import lookup
 from lootline.operators.ordered import Ordered
+from lootline.operators.stacking import stacked
+
+
+def column_audit(rows: DataFrame, table: EventTable) -> DataFrame:
+    """For each field of a landed table, the rows whose stored value is not the one in their ``raw_event``."""
+
+    def findings(field: str) -> Column:
+        differs = ~F.col(field).eqNullSafe(F.col("stored")[field])
+        return F.struct(
+            F.lit(field).alias("column_name"),
+            F.count("*").alias("num_rows"),
+            F.count_if(differs).alias("num_different"),
+            F.min(F.when(differs, F.col("event_time"))).alias("first_time"),
+        )
+
+    stored = rows.select("raw_event", "event_time", F.struct(*table.fields).alias("stored"))
+    compared = parse_texts(stored, table.fields).agg(F.array(*map(findings, table.fields)).alias("fields"))
+    return compared.select(F.inline("fields"))
+
+
+def landing_gaps(tables: Mapping[str, DataFrame], min_minutes: int = 30) -> DataFrame:
+    """Stretches in which a table took no row while the others took rows in ``min_minutes`` different minutes.
+
+    All tables are fed by one topic, so the others tell a stream's outage or lost files from a quiet night.
+    """
+    sightings = timed(stacked({name: rows.select("event_time") for name, rows in tables.items()}, "table_name"))
+    minute = F.timestamp_micros(bucket_start("at", MINUTE)).alias("minute")
+    minutes = sightings.groupBy(minute).agg(*(F.some(F.col("table_name") == name).alias(name) for name in tables))
+    sighting = F.struct("number", "minute")
+    scanned = (
+        Ordered.by(minutes, [], ["minute"])
+        .running_sum(number=F.lit(1))
+        .earlier_max(**{f"last_in_{name}": F.when(F.col(name), sighting) for name in tables})
+        .rows
+    )
+    returns = [F.when(F.col(name), F.col(f"last_in_{name}")).alias(name) for name in tables]
+    return (
+        scanned.unpivot(["number", "minute"], returns, "table_name", "last")
+        .select(
+            "table_name",
+            F.col("last.minute").alias("last_minute"),
+            F.col("minute").alias("next_minute"),
+            (F.col("number") - F.col("last.number") - 1).alias("minutes_missed"),
+        )
+        .where(F.col("minutes_missed") >= min_minutes)
+    )
 
 
 def reconcile_swords(purchases: DataFrame, sword_purchases: DataFrame) -> DataFrame:

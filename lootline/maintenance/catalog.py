@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.functions.json_text import parse_declared
-from lootline.ingest.events import EVENT_TABLES, STORED_NAMES, EventTable
+from lootline.ingest.events import EVENT_TABLES, STORED_NAMES, EventTable, to_stored
 from lootline.operators.stacking import stacked
 from lootline.sinks.warehouse import TableVersion, Warehouse
 from lootline.sources.tables import read_table, table_path
@@ -17,6 +17,12 @@ def landed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, data_dir, f"landed_{table.name}") for table in EVENT_TABLES}
 
 
+def create_temp_views(spark: SparkSession, data_dir: str) -> None:
+    """Let this session's SQL read a data folder's landed tables by the names and columns that landing gives."""
+    for name, rows in landed_tables(spark, data_dir).items():
+        to_stored(rows).createOrReplaceTempView(name)
+
+
 def register_landed_tables(
     warehouse: Warehouse, data_dir: str, tables: Sequence[EventTable] = EVENT_TABLES, prefix: str = ""
 ) -> None:

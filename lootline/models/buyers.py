@@ -57,6 +57,18 @@ def _examples(daily: DataFrame) -> DataFrame:
     return buyers_as_of(daily.where(F.col("days_ago") >= HORIZON_DAYS), 2 * HORIZON_DAYS)
 
 
+def _train_churn(daily: DataFrame, warehouse: Warehouse) -> LinearModel:
+    model = fit_linear(_examples(daily), FEATURES, F.col("churned"), "binomial", _IDLE_LEAVE)
+    model.save(warehouse, CHURN_MODEL)
+    return model
+
+
+def _train_spend(daily: DataFrame, warehouse: Warehouse) -> LinearModel:
+    model = fit_linear(_examples(daily), FEATURES, F.log1p("actual_spend"), "gaussian", _AS_BEFORE)
+    model.save(warehouse, SPEND_MODEL)
+    return model
+
+
 def _spend(model: LinearModel) -> Column:
     return F.expm1(F.greatest(model.value(), F.lit(0.0)))
 
@@ -64,10 +76,7 @@ def _spend(model: LinearModel) -> Column:
 def predict_churn(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train and save ``CHURN_MODEL``, and give each buyer's chance of buying nothing in the held-out days."""
     daily = daily_spend(purchases)
-    model = fit_linear(_examples(daily), FEATURES, F.col("churned"), "binomial", _IDLE_LEAVE)
-    model.save(warehouse, CHURN_MODEL)
-
-    probability = model.probability().alias("churn_probability")
+    probability = _train_churn(daily, warehouse).probability().alias("churn_probability")
     tested = checkpointed(buyers_as_of(daily, HORIZON_DAYS).select("host", "idle_days", "churned", probability))
     quality, by_idleness = (area_under_roc(tested, score, "churned") for score in ("churn_probability", "idle_days"))
     report_quality(warehouse, CHURN_MODEL, "area_under_roc", tested.count(), quality, idle_days=by_idleness)
@@ -77,10 +86,7 @@ def predict_churn(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
 def predict_spend(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train and save ``SPEND_MODEL``, and give each buyer's predicted spend in the held-out days."""
     daily, actual = daily_spend(purchases), F.log1p("actual_spend")
-    model = fit_linear(_examples(daily), FEATURES, actual, "gaussian", _AS_BEFORE)
-    model.save(warehouse, SPEND_MODEL)
-
-    predicted = _spend(model).alias("predicted_spend")
+    predicted = _spend(_train_spend(daily, warehouse)).alias("predicted_spend")
     tested = checkpointed(buyers_as_of(daily, HORIZON_DAYS).select("host", "actual_spend", predicted))
     squared_error = (F.log1p("predicted_spend") - actual) ** 2
     size, error, variance = tested.agg(F.count("*"), F.avg(squared_error), F.var_pop(actual)).first()
@@ -89,8 +95,12 @@ def predict_spend(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def buyer_outlook(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Score every buyer for the two weeks after the last purchase, with the two saved models."""
-    churn, spend = LinearModel.load(warehouse, CHURN_MODEL), LinearModel.load(warehouse, SPEND_MODEL)
-    return buyers_as_of(daily_spend(purchases), 0).select(
+    """Score every buyer for the two weeks after the last purchase. A model that is not saved yet is trained."""
+    daily = daily_spend(purchases)
+    churn, spend = (
+        LinearModel.load(warehouse, name) if warehouse.current(name) else train(daily, warehouse)
+        for name, train in [(CHURN_MODEL, _train_churn), (SPEND_MODEL, _train_spend)]
+    )
+    return buyers_as_of(daily, 0).select(
         "host", "idle_days", churn.probability().alias("churn_probability"), _spend(spend).alias("predicted_spend")
     )

@@ -1,6 +1,7 @@
 """Named queries: each is a function of ``(spark, data_dir)`` that runs one job on a data folder.
 
-A query that writes tables does so in a fresh warehouse under ``spark.checkpoint.dir`` and returns what it
-wrote; one that streams runs until it has caught up. Where SQL can say what a query returns, the constant
-``<QUERY>_SQL`` beside it does, in DuckDB's dialect, and the tests hold the two against each other.
+A query that writes tables also takes a ``warehouse``, in which a later run replaces or resumes its work.
+Without one it starts afresh under ``spark.checkpoint.dir``. A query that streams runs until it has caught
+up. Where SQL can say what a query returns, the constant ``<QUERY>_SQL`` beside it does, in DuckDB's
+dialect, and the tests hold the two against each other.
 """

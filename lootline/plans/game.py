@@ -38,6 +38,27 @@ FROM purchase_requests WHERE cost IS NULL GROUP BY category, item_name
 """
 
 
+def misspelt_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted item names that are a slip away from a listed one, and the coins that went uncharged."""
+    return requests.misspelt_items(*read_tables(spark, data_dir, "api_requests", "item_prices"))
+
+
+MISSPELT_ITEMS_SQL = f"""
+WITH {REQUESTS},
+unlisted AS (SELECT category, item_name, count(*) AS n FROM purchase_requests WHERE cost IS NULL GROUP BY ALL),
+compared AS (
+    SELECT category, u.item_name, n AS num_requests, p.item_name AS meant_item, n * cost AS uncharged,
+           lower(trim(u.item_name)) AS a, lower(trim(p.item_name)) AS b
+    FROM unlisted u JOIN item_prices p USING (category)
+)
+SELECT * EXCLUDE (a, b) FROM compared
+WHERE list_bool_or([
+    a[:i] = b[:i] AND (a[i + 2:] IN (b[i + 1:], b[i + 2:]) OR a[i + 1:] = b[i + 2:]) FOR i IN range(length(b) + 1)
+])
+QUALIFY row_number() OVER (PARTITION BY category, item_name ORDER BY a <> b, meant_item) = 1
+"""
+
+
 def merge_event_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each purchase event after its headers are merged in, and which ones they overwrote."""
     return publishing.merged_purchase_fields(*read_tables(spark, data_dir, "api_requests", "item_prices"))
@@ -92,10 +113,37 @@ def guild_total_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 GUILD_TOTAL_COUNTS_SQL = f"WITH {REQUESTS} SELECT request_id, ts, tot_guild_member_cnt FROM replayed"
 
 
-def guild_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def guild_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By day, how far leaves of empty guilds have pushed the game-wide total below the sum of the guilds."""
+    return guilds.total_drift(*read_tables(spark, data_dir, "api_requests", "starter_guilds"))
+
+
+GUILD_TOTAL_DRIFT_SQL = f"""
+WITH {REQUESTS},
+days AS (
+    SELECT ts::DATE AS event_date, count(*) FILTER (step = -1 AND earlier = 0) AS empty_guild_leaves,
+           last(tot_guild_member_cnt ORDER BY ts, request_id) AS closing_total
+    FROM (
+        SELECT *, lag(guild_member_cnt, 1, 0) OVER (PARTITION BY guild_name ORDER BY ts, request_id) AS earlier
+        FROM replayed
+    )
+    GROUP BY ALL
+),
+closings AS (
+    SELECT days.*, guild_name, coalesce(last(guild_member_cnt ORDER BY ts, request_id), 0) AS members
+    FROM days JOIN replayed ON ts::DATE <= event_date GROUP BY ALL
+)
+SELECT event_date, empty_guild_leaves, closing_total, sum(members)::BIGINT AS sum_of_guilds,
+       sum_of_guilds - closing_total AS drift
+FROM closings GROUP BY event_date, empty_guild_leaves, closing_total
+"""
+
+
+def guild_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """All guilds after the last request, written as the table that a restarting server would load."""
+    warehouse = warehouse or Warehouse.scratch(spark, "game")
     snapshot = guilds.snapshot(*read_tables(spark, data_dir, "api_requests", "starter_guilds"))
-    return Warehouse.scratch(spark, "game").replace("guild_snapshot", snapshot)
+    return warehouse.replace("guild_snapshot", snapshot)
 
 
 GUILD_SNAPSHOT_SQL = f"""
@@ -107,16 +155,18 @@ FROM (FROM replayed WHERE step <> 0) FULL JOIN starter_guilds USING (guild_name)
 """
 
 
-def publish_request_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_request_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One JSON event per routed request, published to a message log."""
+    warehouse = warehouse or Warehouse.scratch(spark, "game")
     inputs = read_tables(spark, data_dir, "api_requests", "item_prices", "starter_guilds")
-    return publishing.publish_requests(*inputs, Warehouse.scratch(spark, "game")).drop("host")
+    return publishing.publish_requests(*inputs, warehouse).drop("host")
 
 
-def requests_to_player_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_to_player_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The report's figures for each player, computed the long way: requests, messages, landed tables."""
+    warehouse = warehouse or Warehouse.scratch(spark, "game")
     inputs = read_tables(spark, data_dir, "api_requests", "item_prices", "starter_guilds")
-    return chain.report_from_requests(*inputs, Warehouse.scratch(spark, "game"))
+    return chain.report_from_requests(*inputs, warehouse)
 
 
 REQUESTS_TO_PLAYER_REPORT_SQL = f"""

@@ -8,10 +8,11 @@ from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_table
 
 
-def guild_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def guild_membership_spells(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Who was in which guild from when to when, written as a history table."""
+    warehouse = warehouse or Warehouse.scratch(spark, "guilds")
     spells = membership.membership_spells(read_table(spark, data_dir, "landed_guilds"))
-    return Warehouse.scratch(spark, "guilds").replace("membership_history", spells)
+    return warehouse.replace("membership_history", spells)
 
 
 GUILD_MEMBERSHIP_SPELLS_SQL = f"""

@@ -23,3 +23,8 @@ def named_queries() -> dict[str, Query]:
 def statement_of(query: Query) -> str | None:
     """The SQL that says what a query returns, if SQL can."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def writes_tables(query: Query) -> bool:
+    """Whether a query takes a warehouse to keep its tables and progress in."""
+    return "warehouse" in inspect.signature(query).parameters

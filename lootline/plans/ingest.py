@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.ingest import full_load, incremental, inspection, totals
-from lootline.ingest.events import EVENT_TABLES, FIELDS
+from lootline.ingest.events import EVENT_TABLES, FIELDS, GUILDS, PURCHASES, SWORD_PURCHASES, from_stored, table_rows
 from lootline.operators.stacking import stacked
 from lootline.plans.sql import MESSAGES, is_integer
 from lootline.sinks.warehouse import Warehouse
@@ -12,9 +12,52 @@ from lootline.sources.tables import read_table
 from lootline.sources.topic import archived_topic
 
 
-def batch_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the topic, from the earliest to the latest, with its value and time as text."""
+    return inspection.message_texts(archived_topic(spark, data_dir).read())
+
+
+SCAN_MESSAGES_SQL = f"""
+WITH {MESSAGES} SELECT msg_partition, msg_offset, msg_timestamp::VARCHAR AS event_time, raw_event FROM messages
+"""
+
+
+def extract_sword_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's sword purchases as flat rows, without landing them."""
+    return from_stored(table_rows(archived_topic(spark, data_dir).read(), SWORD_PURCHASES))
+
+
+_SHARED_COLUMNS = "raw_event, msg_timestamp::VARCHAR AS event_time, accept, host, user_agent, event_type"
+
+EXTRACT_SWORD_PURCHASES_SQL = f"""
+WITH {MESSAGES} SELECT {_SHARED_COLUMNS}, item_type, cost FROM landed WHERE table_name = 'sword_purchases'
+"""
+
+
+def extract_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's purchases of every kind as flat rows, without landing them."""
+    return from_stored(table_rows(archived_topic(spark, data_dir).read(), PURCHASES))
+
+
+EXTRACT_PURCHASES_SQL = f"""
+WITH {MESSAGES} SELECT {_SHARED_COLUMNS}, item_type, cost FROM landed WHERE table_name = 'purchases'
+"""
+
+
+def extract_guilds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's guild events as flat rows, without landing them."""
+    return from_stored(table_rows(archived_topic(spark, data_dir).read(), GUILDS))
+
+
+EXTRACT_GUILDS_SQL = f"""
+WITH {MESSAGES}
+SELECT {_SHARED_COLUMNS}, guild_member_cnt, guild_name, tot_guild_member_cnt FROM landed WHERE table_name = 'guilds'
+"""
+
+
+def batch_load_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the topic into tables with inferred columns; their declared fields and each event's field count."""
-    warehouse = Warehouse.scratch(spark, "load")
+    warehouse = warehouse or Warehouse.scratch(spark, "load")
     full_load.load_topic(archived_topic(spark, data_dir), warehouse)
     loaded = {table.name: full_load.declared_fields(warehouse, table) for table in full_load.LOADED_TABLES}
     return stacked(loaded, "table_name").select("table_name", "event_time", *FIELDS, "num_fields")
@@ -32,9 +75,9 @@ FROM landed JOIN sizes USING (msg_partition, msg_offset) WHERE table_name <> 'sw
 """
 
 
-def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_batch_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the topic in three runs; how many rows each run added to each table and date."""
-    warehouse = Warehouse.scratch(spark, "load")
+    warehouse = warehouse or Warehouse.scratch(spark, "load")
     incremental.catch_up(archived_topic(spark, data_dir), warehouse, runs=3)
     loaded = stacked({table.name: warehouse.table(table.name) for table in EVENT_TABLES}, "table_name")
     return loaded.groupBy("table_name", "run_number", "event_date").agg(F.count("*").alias("num_rows"))
@@ -48,9 +91,10 @@ FROM landed JOIN extents USING (msg_partition) GROUP BY ALL
 """
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The messages that are not events, written to the quarantine table with their bytes and the reason."""
-    return full_load.quarantine(read_table(spark, data_dir, "topic_messages"), Warehouse.scratch(spark, "load"))
+    warehouse = warehouse or Warehouse.scratch(spark, "load")
+    return full_load.quarantine(read_table(spark, data_dir, "topic_messages"), warehouse)
 
 
 QUARANTINE_BAD_MESSAGES_SQL = f"""
@@ -62,10 +106,11 @@ FROM messages WHERE event_type IS NULL
 """
 
 
-def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_load_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Attempt a strict load; whether it was allowed, and where each partition would have stopped it."""
+    warehouse = warehouse or Warehouse.scratch(spark, "load")
     try:
-        return incremental.load_strictly(archived_topic(spark, data_dir), Warehouse.scratch(spark, "load"))
+        return incremental.load_strictly(archived_topic(spark, data_dir), warehouse)
     except incremental.LoadRefused as refusal:
         return refusal.gate
 
@@ -83,9 +128,9 @@ FROM marked GROUP BY msg_partition, first_bad_offset
 """
 
 
-def merge_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_player_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Totals per player from the landed history, with the topic's purchases merged in."""
-    warehouse = Warehouse.scratch(spark, "totals")
+    warehouse = warehouse or Warehouse.scratch(spark, "totals")
     totals.seed_totals(read_table(spark, data_dir, "landed_purchases"), warehouse)
     return totals.merge_new_purchases(archived_topic(spark, data_dir), warehouse)
 
@@ -187,14 +232,32 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.partition_health(read_table(spark, data_dir, "topic_messages"))
 
 
-TOPIC_PARTITION_HEALTH_SQL = """
-WITH steps AS (
+_STEPS = """
+steps AS (
     SELECT *, msg_offset - lag(msg_offset) OVER arrival - 1 AS skipped,
            epoch_us(max(msg_timestamp) OVER arrival) - epoch_us(msg_timestamp) AS late_by
     FROM topic_messages WINDOW arrival AS (PARTITION BY msg_partition ORDER BY msg_offset)
 )
+"""
+
+TOPIC_PARTITION_HEALTH_SQL = f"""
+WITH {_STEPS}
 SELECT msg_partition, count(*) AS num_messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
        coalesce(sum(skipped), 0)::BIGINT AS missing_offsets, count(*) FILTER (skipped > 0) AS num_gaps,
        count(*) FILTER (late_by > 0) AS num_late, max(late_by) // 1000 AS max_late_ms
 FROM steps GROUP BY msg_partition
 """
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages are later than each of several delays, to choose a consumer's watermark by."""
+    return inspection.lateness_profile(read_table(spark, data_dir, "topic_messages"))
+
+
+LATENESS_PROFILE_SQL = f"""
+WITH {_STEPS}
+SELECT delay_seconds, count(*) FILTER (late_by > delay_seconds * 1e6) AS num_later,
+       num_later / nullif(count(late_by), 0) AS share_later
+FROM (SELECT unnest({list(inspection.WATERMARK_DELAYS)}) AS delay_seconds) LEFT JOIN steps ON true
+GROUP BY delay_seconds
+"""

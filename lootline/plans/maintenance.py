@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootline.ingest.events import EVENT_TABLES, PURCHASES
+from lootline.ingest.events import EVENT_TABLES, FIELDS, PURCHASES
 from lootline.maintenance import audits, catalog, compaction, files
 from lootline.operators.stacking import stacked
-from lootline.plans.sql import LANDED_TABLES, text_field, timed, with_members
+from lootline.plans.sql import LANDED_TABLES, integer_field, text_field, timed, with_members
 from lootline.session import side_by_side
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_table, read_tables
 
 
-def describe_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_landed_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Catalogue the landed tables; every column's name, type and number of values, as the catalog has them."""
-    warehouse = Warehouse.scratch(spark, "catalog")
+    warehouse = warehouse or Warehouse.scratch(spark, "catalog")
     catalog.expose_landed_tables(warehouse, data_dir)
     return catalog.describe_event_tables(warehouse)
 
@@ -46,14 +46,15 @@ USING (table_name, column_name)
 """
 
 
-def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_file_inventory(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rows, files, bytes and small files of each landed table, from a written listing of its files."""
-    return files.take_inventory(catalog.landed_tables(spark, data_dir), Warehouse.scratch(spark, "inventory"))
+    warehouse = warehouse or Warehouse.scratch(spark, "inventory")
+    return files.take_inventory(catalog.landed_tables(spark, data_dir), warehouse)
 
 
-def compact_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_landed_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rewrite the landed tables into few large files per day; each day's rows, text bytes and files."""
-    warehouse = Warehouse.scratch(spark, "compaction")
+    warehouse = warehouse or Warehouse.scratch(spark, "compaction")
     catalog.register_landed_tables(warehouse, data_dir)
     names = [table.name for table in EVENT_TABLES]
     side_by_side(spark, lambda name: compaction.compact_table(warehouse, name), names)
@@ -68,9 +69,9 @@ FROM landed_tables LEFT JOIN {timed("(SELECT DISTINCT event_time FROM landed_tab
 """
 
 
-def backfill_header_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_header_column(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Widen the purchases table by the Accept-Language header, taken from the kept raw text."""
-    warehouse = Warehouse.scratch(spark, "catalog")
+    warehouse = warehouse or Warehouse.scratch(spark, "catalog")
     catalog.register_landed_tables(warehouse, data_dir, [PURCHASES])
     widened = catalog.add_header_column(warehouse, PURCHASES.name, "Accept-Language")
     language = F.col("Accept-Language").alias("accept_language")
@@ -134,3 +135,41 @@ jumps AS (
 SELECT guild_name, count(*) AS num_events, count(*) FILTER (jump > 0) AS num_breaks, max(jump) AS largest_jump
 FROM jumps GROUP BY guild_name
 """
+
+
+def landed_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every column of the landed tables, how many rows disagree with their own raw text."""
+    landed = catalog.landed_tables(spark, data_dir)
+    return stacked({table.name: audits.column_audit(landed[table.name], table) for table in EVENT_TABLES}, "table_name")
+
+
+LANDED_COLUMN_AUDIT_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS num_rows,
+           count(*) FILTER (differs) AS num_different, min(event_time) FILTER (differs) AS first_time
+    FROM (
+        SELECT *, {column} IS DISTINCT FROM {(text_field if kind == "string" else integer_field)(key)} AS differs
+        FROM {with_members(f"landed_{table.name}")}
+    )
+    """
+    for table in EVENT_TABLES
+    for column, (key, kind) in FIELDS.items()
+    if column in table.fields
+)
+
+
+def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which one landed table took no rows while the others did, a sign of lost data."""
+    return audits.landing_gaps(catalog.landed_tables(spark, data_dir))
+
+
+LANDING_GAPS_SQL = f"""
+WITH {LANDED_TABLES},
+minutes AS (
+    SELECT DISTINCT table_name, date_trunc('minute', moment) AS minute, dense_rank() OVER (ORDER BY minute) AS number
+    FROM {timed("landed_tables")}
+)
+SELECT table_name, lag(minute) OVER own AS last_minute, minute AS next_minute,
+       number - lag(number) OVER own - 1 AS minutes_missed
+FROM minutes WINDOW own AS (PARTITION BY table_name ORDER BY minute) QUALIFY minutes_missed >= 30
+"""

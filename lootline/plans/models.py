@@ -7,35 +7,47 @@ from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_table, read_tables
 
 
-def predict_buyer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_buyer_churn(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each buyer's chance of stopping, beside whether they did stop in the last two weeks."""
-    return buyers.predict_churn(read_table(spark, data_dir, "landed_purchases"), Warehouse.scratch(spark, "churn"))
+    warehouse = warehouse or Warehouse.scratch(spark, "churn")
+    return buyers.predict_churn(read_table(spark, data_dir, "landed_purchases"), warehouse)
 
 
-def predict_player_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_player_spend(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each buyer's predicted spend for the last two weeks, beside what they did spend."""
-    return buyers.predict_spend(read_table(spark, data_dir, "landed_purchases"), Warehouse.scratch(spark, "spend"))
+    warehouse = warehouse or Warehouse.scratch(spark, "spend")
+    return buyers.predict_spend(read_table(spark, data_dir, "landed_purchases"), warehouse)
 
 
-def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_outlook(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each buyer's chance of stopping and likely spend in the two weeks to come, from the saved models."""
+    warehouse = warehouse or Warehouse.scratch(spark, "outlook")
+    return buyers.buyer_outlook(read_table(spark, data_dir, "landed_purchases"), warehouse)
+
+
+def recommend_items(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Five listed items for each buyer that they had not bought before the last two weeks."""
+    warehouse = warehouse or Warehouse.scratch(spark, "recommender")
     inputs = read_tables(spark, data_dir, "landed_purchases", "item_prices")
-    return recommender.recommend_items(*inputs, Warehouse.scratch(spark, "recommender"))
+    return recommender.recommend_items(*inputs, warehouse)
 
 
-def segment_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_players(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Players in five segments by how they buy and use guilds."""
+    warehouse = warehouse or Warehouse.scratch(spark, "segments")
     inputs = read_tables(spark, data_dir, "landed_purchases", "landed_guilds")
-    return segments.segment_players(*inputs, Warehouse.scratch(spark, "segments"))
+    return segments.segment_players(*inputs, warehouse)
 
 
-def detect_scripted_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_scripted_players(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every host in the request log, scored by how much it behaves like those that moderators found scripted."""
+    warehouse = warehouse or Warehouse.scratch(spark, "scripts")
     inputs = read_tables(spark, data_dir, "api_requests", "player_reviews")
-    return scripts.detect_scripts(*inputs, Warehouse.scratch(spark, "scripts"))
+    return scripts.detect_scripts(*inputs, warehouse)
 
 
-def forecast_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_item_demand(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each listed item's forecast purchases for every day of the last week, beside the actual ones."""
+    warehouse = warehouse or Warehouse.scratch(spark, "demand")
     inputs = read_tables(spark, data_dir, "landed_purchases", "item_prices")
-    return demand.forecast_demand(*inputs, Warehouse.scratch(spark, "demand"))
+    return demand.forecast_demand(*inputs, warehouse)

@@ -8,10 +8,11 @@ from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_table, read_tables
 
 
-def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_profiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One profile per player from purchases and guild activity, written as a table."""
+    warehouse = warehouse or Warehouse.scratch(spark, "players")
     profiles = players.player_profiles(*read_tables(spark, data_dir, "landed_purchases", "landed_guilds"))
-    return Warehouse.scratch(spark, "players").replace("player_profiles", profiles)
+    return warehouse.replace("player_profiles", profiles)
 
 
 PLAYER_PROFILES_SQL = f"""
@@ -27,6 +28,21 @@ FROM activity LEFT JOIN favourites USING (host) GROUP BY ALL
 """
 
 
+def host_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that are probably another spelling of a busier one, and so inflate the count of players."""
+    return players.host_aliases(*read_tables(spark, data_dir, "landed_purchases", "landed_guilds"))
+
+
+HOST_ALIASES_SQL = """
+SELECT host,
+       first(host) OVER (PARTITION BY regexp_replace(lower(trim(host)), ':[0-9]+$', '') ORDER BY count(*) DESC, host)
+       AS usual_host,
+       count(*) AS num_events
+FROM (SELECT host FROM landed_purchases UNION ALL SELECT host FROM landed_guilds)
+GROUP BY host QUALIFY host <> usual_host
+"""
+
+
 def active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active players, and new players, for each day."""
     return players.active_players(*read_tables(spark, data_dir, "landed_purchases", "landed_guilds"))
@@ -42,10 +58,11 @@ FROM (SELECT DISTINCT event_date FROM activity) JOIN seen ON day BETWEEN event_d
 """
 
 
-def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_players(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimated players per day, per week and overall, answered from stored daily sketches."""
+    warehouse = warehouse or Warehouse.scratch(spark, "players")
     daily = sketches.daily_player_sketches(*read_tables(spark, data_dir, "landed_purchases", "landed_guilds"))
-    return sketches.estimate_active_players(Warehouse.scratch(spark, "players").replace("daily_player_sketches", daily))
+    return sketches.estimate_active_players(warehouse.replace("daily_player_sketches", daily))
 
 
 # The true numbers that the query above estimates.

@@ -54,6 +54,17 @@ SELECT item_type, count(*) AS num_purchases FROM landed_purchases GROUP BY item_
 """
 
 
+def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one item that was bought most; of tied items the first by name."""
+    items = report.purchases_by_item(read_table(spark, data_dir, "landed_purchases")).dropna()
+    return items.orderBy(F.desc("num_purchases"), "item_type").limit(1)
+
+
+TOP_ITEM_SQL = f"""
+FROM ({MOST_PURCHASED_ITEMS_SQL}) WHERE item_type IS NOT NULL ORDER BY num_purchases DESC, item_type LIMIT 1
+"""
+
+
 def guild_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of guild events, and of those that carry a member count."""
     return report.guild_event_counts(read_table(spark, data_dir, "landed_guilds"))
@@ -99,9 +110,9 @@ WHERE guild_member_cnt IS NOT NULL AND event_type = 'leave_guild' GROUP BY ALL O
 """
 
 
-def report_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_leaderboards(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The report's six top-ten lists, read from the catalog and written as a table."""
-    warehouse = Warehouse.scratch(spark, "report")
+    warehouse = warehouse or Warehouse.scratch(spark, "report")
     register_landed_tables(warehouse, data_dir, [PURCHASES, GUILDS])
     return report.publish_leaderboards(warehouse)
 

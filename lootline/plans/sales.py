@@ -142,3 +142,22 @@ SELECT event_type, from_item, to_item, count(*) AS num_moves, count(DISTINCT hos
        avg(change) AS avg_cost_change
 FROM moves WHERE from_item <> to_item GROUP BY ALL
 """
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price each sword and shield had from when to when, which the price list does not record."""
+    return items.price_history(read_table(spark, data_dir, "landed_purchases"))
+
+
+PRICE_HISTORY_SQL = f"""
+WITH daily AS (
+    SELECT event_type, item_type, cost, event_date AS valid_from FROM {timed("landed_purchases")}
+    WHERE event_type IN ('purchase_sword', 'purchase_shield') AND item_type IS NOT NULL AND cost IS NOT NULL
+    GROUP BY event_type, item_type, cost, event_date
+    QUALIFY row_number() OVER (PARTITION BY event_type, item_type, event_date ORDER BY count(*) DESC, cost DESC) = 1
+),
+changes AS (
+    FROM daily QUALIFY cost IS DISTINCT FROM lag(cost) OVER (PARTITION BY event_type, item_type ORDER BY valid_from)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY event_type, item_type ORDER BY valid_from) AS valid_until FROM changes
+"""

@@ -15,7 +15,8 @@ def is_integer(value: str) -> str:
     return f"(regexp_full_match({value}::VARCHAR, '-?[0-9]+') AND try_cast({value}::VARCHAR AS BIGINT) IS NOT NULL)"
 
 
-def _integer_field(key: str) -> str:
+def integer_field(key: str) -> str:
+    """The last value of a JSON key if it is a 64-bit integer, on a row that has ``keys`` and ``vals``."""
     return f"CASE WHEN {is_integer(_member(key))} THEN try_cast({_member(key)}::VARCHAR AS BIGINT) END"
 
 
@@ -43,9 +44,9 @@ messages AS (
            make_timestamp(epoch_us(msg_timestamp)) AS msg_timestamp,
            {text_field("Accept")} AS accept, {text_field("Host")} AS host,
            {text_field("User-Agent")} AS user_agent, {text_field("event_type")} AS event_type,
-           {text_field("type")} AS item_type, {_integer_field("cost")} AS cost,
-           {_integer_field("guild_member_cnt")} AS guild_member_cnt, {text_field("guild_name")} AS guild_name,
-           {_integer_field("tot_guild_member_cnt")} AS tot_guild_member_cnt
+           {text_field("type")} AS item_type, {integer_field("cost")} AS cost,
+           {integer_field("guild_member_cnt")} AS guild_member_cnt, {text_field("guild_name")} AS guild_name,
+           {integer_field("tot_guild_member_cnt")} AS tot_guild_member_cnt
     FROM {with_members("(SELECT *, try(decode(msg_value)) AS raw_event FROM topic_messages)")}
 ),
 game_events AS (SELECT * FROM messages WHERE event_type IS NOT NULL),

@@ -7,16 +7,14 @@ from lootline.operators.stacking import stacked
 from lootline.plans.game import GUILD_MEMBER_COUNTS_SQL
 from lootline.plans.sql import MESSAGES, REQUESTS, timed
 from lootline.sinks.warehouse import Warehouse
-from lootline.sources.tables import read_table, stream_table
 from lootline.sources.topic import archived_topic
-from lootline.streaming import attribution, guilds, once, sessions, totals
+from lootline.streaming import jobs
 from lootline.streaming.landing import Landing
-from lootline.streaming.runner import catch_up
 
 
-def stream_land_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the whole topic into the three catalogued tables; all their rows."""
-    warehouse = Warehouse.scratch(spark, "landing")
+    warehouse = warehouse or Warehouse.scratch(spark, "landing")
     Landing(archived_topic(spark, data_dir), warehouse, starting="earliest").catch_up()
     return stacked({table.name: from_stored(warehouse.table(table.name)) for table in EVENT_TABLES}, "table_name")
 
@@ -29,10 +27,9 @@ FROM landed
 """
 
 
-def stream_price_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_enrichment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Purchase requests, priced as they arrive."""
-    requests, prices = stream_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "item_prices")
-    return catch_up(once.land_priced_purchases, requests, prices).table(once.PRICED_PURCHASES).drop("event_date")
+    return jobs.PRICED_PURCHASES.catch_up(spark, data_dir, warehouse).drop("event_date")
 
 
 STREAM_PRICE_ENRICHMENT_SQL = f"""
@@ -40,20 +37,17 @@ WITH {REQUESTS} SELECT request_id, ts, host, category, item_name, cost FROM purc
 """
 
 
-def stream_guild_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guild_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every join and leave with its guild's live member count."""
-    requests, starters = stream_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "starter_guilds")
-    counted = catch_up(guilds.track_member_counts, requests, starters).table(guilds.COUNTED_EVENTS)
-    return counted.drop("ts", "count_before")
+    return jobs.MEMBER_COUNTS.catch_up(spark, data_dir, warehouse).drop("ts", "count_before")
 
 
 STREAM_GUILD_COUNTS_SQL = GUILD_MEMBER_COUNTS_SQL
 
 
-def stream_guild_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guild_total(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The level of the live game-wide member total in each hour."""
-    requests, starters = stream_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "starter_guilds")
-    return catch_up(guilds.track_member_total, requests, starters).table(guilds.HOURLY_TOTALS)
+    return jobs.MEMBER_TOTAL.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_GUILD_TOTAL_SQL = f"""
@@ -64,10 +58,9 @@ FROM replayed GROUP BY ALL
 """
 
 
-def stream_spend_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spend_by_player(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each player's live number of purchases and money spent."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return catch_up(totals.track_player_spend, messages).table(totals.PLAYER_SPEND)
+    return jobs.PLAYER_SPEND.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_SPEND_BY_PLAYER_SQL = f"""
@@ -77,10 +70,9 @@ FROM landed WHERE table_name = 'purchases' GROUP BY host
 """
 
 
-def stream_item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_ranking(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The live top ten of the most purchased items."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return catch_up(totals.track_item_ranking, messages).table(totals.ITEM_RANKING)
+    return jobs.ITEM_RANKING.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_ITEM_RANKING_SQL = f"""
@@ -90,10 +82,9 @@ FROM landed WHERE table_name = 'purchases' AND item_type IS NOT NULL GROUP BY it
 """
 
 
-def stream_current_guilds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_guilds(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each guild's latest reported member count: the landed history, kept current from the topic."""
-    messages, history = stream_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "landed_guilds")
-    return catch_up(totals.track_current_guilds, messages, history).table(totals.CURRENT_GUILDS)
+    return jobs.CURRENT_GUILDS.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_CURRENT_GUILDS_SQL = f"""
@@ -107,10 +98,9 @@ QUALIFY row_number() OVER (PARTITION BY guild_name ORDER BY as_of DESC, guild_me
 """
 
 
-def stream_guilds_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guilds_per_player(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The exact live count of the different guilds that each player joined and left."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return catch_up(totals.track_guilds_per_player, messages).table(totals.GUILDS_PER_PLAYER)
+    return jobs.GUILDS_PER_PLAYER.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_GUILDS_PER_PLAYER_SQL = f"""
@@ -120,10 +110,9 @@ WHERE event_type IN ('join_guild', 'leave_guild') AND guild_member_cnt IS NOT NU
 """
 
 
-def stream_approx_guild_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_guild_reach(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each guild's joins, and a live estimate of how many different players made them."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return catch_up(totals.track_guild_reach, messages).table(totals.GUILD_REACH)
+    return jobs.GUILD_REACH.catch_up(spark, data_dir, warehouse)
 
 
 # The true numbers that the query above estimates.
@@ -134,10 +123,9 @@ WHERE event_type = 'join_guild' AND host IS NOT NULL AND guild_name IS NOT NULL
 """
 
 
-def stream_new_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_buyers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The players whose first purchase ever is in the topic, each announced once."""
-    messages, history = stream_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "landed_purchases")
-    return catch_up(once.announce_new_buyers, messages, history).table(once.NEW_BUYERS)
+    return jobs.NEW_BUYERS.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_NEW_BUYERS_SQL = f"""
@@ -146,10 +134,9 @@ SELECT host FROM landed WHERE table_name = 'purchases' AND host IS NOT NULL EXCE
 """
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Events and revenue per hour and event type, corrected for late messages."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return catch_up(totals.track_hourly_activity, messages).table(totals.HOURLY_ACTIVITY)
+    return jobs.HOURLY_ACTIVITY.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_HOURLY_ACTIVITY_SQL = f"""
@@ -160,18 +147,17 @@ FROM game_events GROUP BY ALL
 """
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The topic's events without the copies that senders resent."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return catch_up(once.land_without_resends, messages).table(once.UNIQUE_EVENTS).drop("digest", "event_date")
+    return jobs.DROP_RESENDS.catch_up(spark, data_dir, warehouse).drop("digest", "event_date")
 
 
 STREAM_DROP_RESENDS_SQL = f"WITH {MESSAGES} SELECT DISTINCT msg_timestamp, raw_event, event_type FROM game_events"
 
 
-def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Play sessions and their spending, tracked live from the topic."""
-    return catch_up(sessions.track_sessions, stream_table(spark, data_dir, "topic_messages")).table(sessions.SESSIONS)
+    return jobs.SESSIONS.catch_up(spark, data_dir, warehouse)
 
 
 STREAM_PLAYER_SESSIONS_SQL = f"""
@@ -188,10 +174,9 @@ FROM numbered GROUP BY host, session
 """
 
 
-def stream_purchases_after_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchases_after_join(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Live purchases, each matched with the guild join that its player made in the ten minutes before."""
-    messages = stream_table(spark, data_dir, "topic_messages")
-    return catch_up(attribution.track_purchases_after_join, messages).table(attribution.MATCHES).drop("msg_timestamp")
+    return jobs.PURCHASES_AFTER_JOIN.catch_up(spark, data_dir, warehouse).drop("msg_timestamp")
 
 
 STREAM_PURCHASES_AFTER_JOIN_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lootline.functions.clock import utc_date
-from lootline.operators.joins import without
+from lootline.operators.joins import lookup, without
 from lootline.operators.lineage import checkpointed
 from lootline.sinks.warehouse import Warehouse
 
@@ -57,11 +57,12 @@ class UniqueTable:
         """Append those of ``rows``, which hold each key at most once, whose key the table lacks."""
         rows = _dated(rows, self._dated_by)
         if not self._warehouse.is_empty(self._name):
-            stored = self._warehouse.table(self._name)
+            rows, stored = checkpointed(rows), self._warehouse.table(self._name)
             if self._dated_by:
-                rows = checkpointed(rows)
                 stored = stored.where(self._at_times_of(rows))
-            rows = without(rows, stored.select(*self._keys))
+            # A semi-join first lets Spark broadcast a small batch and leave the stored keys unshuffled.
+            seen = lookup(stored.select(*self._keys), rows.select(*self._keys), self._keys, "left_semi")
+            rows = without(rows, seen)
         self._warehouse.append(self._name, rows)
 
     def _at_times_of(self, rows: DataFrame) -> Column:

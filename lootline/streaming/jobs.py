@@ -1,11 +1,18 @@
-"""The streaming jobs that keep a result table up to date, by name."""
+"""The streaming jobs that keep a result table up to date, each with the tables it reads and writes."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lootline.sinks.warehouse import Warehouse
+from lootline.sources.tables import read_tables, stream_table
 from lootline.streaming import attribution, guilds, once, sessions, totals
+from lootline.streaming.runner import UNTIL_CAUGHT_UP, finish
+
+TOPIC = "topic_messages"
+REQUESTS = "api_requests"
 
 
 @dataclass(frozen=True)
@@ -13,22 +20,44 @@ class LiveJob:
     """``start`` takes the ``streamed`` table as a stream, then the ``static`` tables, a warehouse and a trigger."""
 
     start: Callable[..., StreamingQuery]
-    streamed: str = "topic_messages"
+    result: str
+    streamed: str = TOPIC
     static: tuple[str, ...] = ()
 
+    def catch_up(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+        """Stream what a data folder holds beyond the warehouse's saved progress, and return the result table."""
+        warehouse = warehouse or Warehouse.scratch(spark, self.result)
+        inputs = [stream_table(spark, data_dir, self.streamed), *read_tables(spark, data_dir, *self.static)]
+        finish(self.start(*inputs, warehouse, UNTIL_CAUGHT_UP))
+        return warehouse.table(self.result)
+
+
+PRICED_PURCHASES = LiveJob(once.land_priced_purchases, once.PRICED_PURCHASES, REQUESTS, ("item_prices",))
+MEMBER_COUNTS = LiveJob(guilds.track_member_counts, guilds.COUNTED_EVENTS, REQUESTS, ("starter_guilds",))
+MEMBER_TOTAL = LiveJob(guilds.track_member_total, guilds.HOURLY_TOTALS, REQUESTS, ("starter_guilds",))
+PLAYER_SPEND = LiveJob(totals.track_player_spend, totals.PLAYER_SPEND)
+ITEM_RANKING = LiveJob(totals.track_item_ranking, totals.ITEM_RANKING)
+HOURLY_ACTIVITY = LiveJob(totals.track_hourly_activity, totals.HOURLY_ACTIVITY)
+GUILDS_PER_PLAYER = LiveJob(totals.track_guilds_per_player, totals.GUILDS_PER_PLAYER)
+GUILD_REACH = LiveJob(totals.track_guild_reach, totals.GUILD_REACH)
+CURRENT_GUILDS = LiveJob(totals.track_current_guilds, totals.CURRENT_GUILDS, TOPIC, ("landed_guilds",))
+NEW_BUYERS = LiveJob(once.announce_new_buyers, once.NEW_BUYERS, TOPIC, ("landed_purchases",))
+DROP_RESENDS = LiveJob(once.land_without_resends, once.UNIQUE_EVENTS)
+SESSIONS = LiveJob(sessions.track_sessions, sessions.SESSIONS)
+PURCHASES_AFTER_JOIN = LiveJob(attribution.track_purchases_after_join, attribution.MATCHES)
 
 LIVE_JOBS = {
-    "priced-purchases": LiveJob(once.land_priced_purchases, "api_requests", ("item_prices",)),
-    "member-counts": LiveJob(guilds.track_member_counts, "api_requests", ("starter_guilds",)),
-    "member-total": LiveJob(guilds.track_member_total, "api_requests", ("starter_guilds",)),
-    "player-spend": LiveJob(totals.track_player_spend),
-    "item-ranking": LiveJob(totals.track_item_ranking),
-    "hourly-activity": LiveJob(totals.track_hourly_activity),
-    "guilds-per-player": LiveJob(totals.track_guilds_per_player),
-    "guild-reach": LiveJob(totals.track_guild_reach),
-    "current-guilds": LiveJob(totals.track_current_guilds, static=("landed_guilds",)),
-    "new-buyers": LiveJob(once.announce_new_buyers, static=("landed_purchases",)),
-    "drop-resends": LiveJob(once.land_without_resends),
-    "sessions": LiveJob(sessions.track_sessions),
-    "purchases-after-join": LiveJob(attribution.track_purchases_after_join),
+    "priced-purchases": PRICED_PURCHASES,
+    "member-counts": MEMBER_COUNTS,
+    "member-total": MEMBER_TOTAL,
+    "player-spend": PLAYER_SPEND,
+    "item-ranking": ITEM_RANKING,
+    "hourly-activity": HOURLY_ACTIVITY,
+    "guilds-per-player": GUILDS_PER_PLAYER,
+    "guild-reach": GUILD_REACH,
+    "current-guilds": CURRENT_GUILDS,
+    "new-buyers": NEW_BUYERS,
+    "drop-resends": DROP_RESENDS,
+    "sessions": SESSIONS,
+    "purchases-after-join": PURCHASES_AFTER_JOIN,
 }

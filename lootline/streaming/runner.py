@@ -46,10 +46,3 @@ def finish(*queries: StreamingQuery) -> None:
             query.awaitTermination()
     finally:
         stop_all(queries)
-
-
-def catch_up(job: Callable[..., StreamingQuery], stream: DataFrame, *tables: DataFrame) -> Warehouse:
-    """Run a streaming job in a scratch warehouse until it has read all there is, and return the warehouse."""
-    warehouse = Warehouse.scratch(stream.sparkSession, job.__name__)
-    finish(job(stream, *tables, warehouse, UNTIL_CAUGHT_UP))
-    return warehouse

@@ -49,15 +49,20 @@ def track_player_spend(
 def track_item_ranking(
     messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_SECONDS, places: int = 10
 ) -> StreamingQuery:
-    """Replace ``ITEM_RANKING`` after every batch with the most purchased items so far."""
+    """Replace ``ITEM_RANKING`` after every batch with the most purchased items so far.
+
+    Counts only rise, so the new list is drawn from the old one and the items that the batch changed.
+    """
     warehouse.ensure(ITEM_RANKING, StructType.fromDDL("place int, item_type string, num_purchases bigint"))
     counts = purchases_by_item(events_of(messages, PURCHASES, ["item_type"]).where(F.col("item_type").isNotNull()))
 
-    def publish(all_items: DataFrame, _batch_id: int) -> None:
-        top = top_places(all_items, places, [F.desc("num_purchases"), "item_type"])
+    def publish(changed: DataFrame, _batch_id: int) -> None:
+        contenders = changed.unionByName(warehouse.table(ITEM_RANKING).drop("place"))
+        latest = contenders.groupBy("item_type").agg(F.max("num_purchases").alias("num_purchases"))
+        top = top_places(latest, places, [F.desc("num_purchases"), "item_type"])
         warehouse.replace(ITEM_RANKING, top.select("place", "item_type", "num_purchases"))
 
-    return for_each_batch(counts, publish, warehouse, ITEM_RANKING, trigger, mode="complete")
+    return for_each_batch(counts, publish, warehouse, ITEM_RANKING, trigger, mode="update")
 
 
 def track_hourly_activity(

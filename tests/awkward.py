@@ -12,6 +12,7 @@ from tests.building import DAY, MINUTE, at, guild_event, message, purchase, requ
 # The last two sort differently as UTF-8 and as UTF-16.
 _ODD_NAMES = ["Moth", "moth ", "caf\u00e9", "cafe\u0301", 'a "b" \\c', "line\n", "\uff5e", "\U0001f989"]
 HOSTS = ["gate.example"] * 12 + [f"p{number}.example" for number in range(16)] + [None, None, "", *_ODD_NAMES[2:]]
+HOSTS += ["GATE.example", "p1.example:80"]
 GUILDS = ["moth"] * 12 + [f"guild_{number}" for number in range(16)] + _ODD_NAMES
 ITEMS = ["edge"] * 6 + ["fang", "wall", "ward", "both", "Edge", "404", *_ODD_NAMES[2:]]
 PRICES = [
@@ -101,6 +102,7 @@ def awkward_tables(seed=0, size=500):
         guild_event(pick(HOSTS), pick([*GUILDS, None]), when(), pick(kinds), pick([0, 0, 1, 1, 2, 3, -1, None]))
         for kinds in [["join_guild", "leave_guild"] * 4 + ["guild_chat"]] * size
     ]
+    acted += [guild_event("p0.example", "moth", 3 * DAY + minute * MINUTE) for minute in range(35)]
     return {
         "topic_messages": [
             message(offset, value, time, pick([0, 0, 0, 1, 5])) for offset, (value, time) in zip(offsets, sent)

@@ -8,6 +8,7 @@ from lootline.maintenance.files import audit_streamed_tables
 from lootline.streaming import landing as landing_module
 from lootline.streaming.landing import DESTINATIONS, Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
+from lootline.streaming.runner import stop_all
 from tests.building import event, message
 from tests.comparing import records, rows_of
 from tests.failures import forget_last_commits, local
@@ -29,7 +30,8 @@ def test_events_land_in_snappy_files_with_the_declared_columns(feed, warehouse):
     Landing(feed.topic, warehouse, "earliest").catch_up()
 
     shared = ["raw_event", "timestamp", "Accept", "Host", "User-Agent", "event_type"]
-    assert warehouse.table("sword_purchases").columns == warehouse.table("purchases").columns == [*shared, "type", "cost"]
+    for name in ("sword_purchases", "purchases"):
+        assert warehouse.table(name).columns == [*shared, "type", "cost"]
     assert warehouse.table("guilds").columns == [*shared, "guild_member_cnt", "guild_name", "tot_guild_member_cnt"]
     assert rows_of(warehouse.table("guilds").drop("raw_event")) == [
         ("2025-03-03 00:00:00.25", "*/*", "ann.example", "app/1", "guild_purchase", 2, "owl", None)
@@ -119,12 +121,12 @@ def test_the_monitor_counts_lag_across_restarts_and_flags_an_ended_stream(feed,
             for query in queries.values():
                 query.processAllAvailable()
             report = LagMonitor(landing).report(queries)
-            batches = rows_of(report.where("table_name = 'purchases' AND num_messages > 0").select("num_messages", "num_landed"))
-            latest = {row["table_name"]: (row["messages_behind"], row["status"]) for row in records(latest_batches(report))}
         finally:
-            for query in queries.values():
-                query.stop()
-    assert batches == [(1, 1), (2, 1)]
+            stop_all(queries.values())
+
+    batches = report.where("table_name = 'purchases' AND num_messages > 0").select("num_messages", "num_landed")
+    latest = {row["table_name"]: (row["messages_behind"], row["status"]) for row in records(latest_batches(report))}
+    assert rows_of(batches) == [(1, 1), (2, 1)]
     assert (latest["purchases"], latest["guilds"]) == ((0, "keeping_up"), (3, "ended"))
 
 
@@ -139,5 +141,4 @@ def test_the_monitor_flags_a_stream_that_trails_by_more_than_is_tolerated(feed,
             report = LagMonitor(landing, tolerated_lag).report(queries)
             assert rows_of(report.select("messages_behind", "status").distinct()) == [(2, status)]
     finally:
-        for query in queries.values():
-            query.stop()
+        stop_all(queries.values())

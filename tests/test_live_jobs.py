@@ -4,30 +4,27 @@ import pytest
 
 from lootline.plans import streaming as stated
 from lootline.session import SETTINGS
-from lootline.sources.tables import read_tables, stream_table
-from lootline.streaming import attribution, guilds, once, sessions, totals
 from lootline.streaming.jobs import LIVE_JOBS
-from lootline.streaming.runner import UNTIL_CAUGHT_UP, finish
 from tests.awkward import awkward_tables
 from tests.building import DAY, MINUTE, event, guild_event, message, purchase, request
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.failures import forget_last_commits
 
-RESULTS = {
-    "priced-purchases": (once.PRICED_PURCHASES, stated.STREAM_PRICE_ENRICHMENT_SQL),
-    "member-counts": (guilds.COUNTED_EVENTS, stated.STREAM_GUILD_COUNTS_SQL),
-    "member-total": (guilds.HOURLY_TOTALS, stated.STREAM_GUILD_TOTAL_SQL),
-    "player-spend": (totals.PLAYER_SPEND, stated.STREAM_SPEND_BY_PLAYER_SQL),
-    "item-ranking": (totals.ITEM_RANKING, stated.STREAM_ITEM_RANKING_SQL),
-    "hourly-activity": (totals.HOURLY_ACTIVITY, stated.STREAM_HOURLY_ACTIVITY_SQL),
-    "guilds-per-player": (totals.GUILDS_PER_PLAYER, stated.STREAM_GUILDS_PER_PLAYER_SQL),
+STATEMENTS = {
+    "priced-purchases": stated.STREAM_PRICE_ENRICHMENT_SQL,
+    "member-counts": stated.STREAM_GUILD_COUNTS_SQL,
+    "member-total": stated.STREAM_GUILD_TOTAL_SQL,
+    "player-spend": stated.STREAM_SPEND_BY_PLAYER_SQL,
+    "item-ranking": stated.STREAM_ITEM_RANKING_SQL,
+    "hourly-activity": stated.STREAM_HOURLY_ACTIVITY_SQL,
+    "guilds-per-player": stated.STREAM_GUILDS_PER_PLAYER_SQL,
     # A sketch of so few players is exact.
-    "guild-reach": (totals.GUILD_REACH, f"SELECT * RENAME (players AS est_players) FROM ({stated.GUILD_JOINERS_SQL})"),
-    "current-guilds": (totals.CURRENT_GUILDS, stated.STREAM_CURRENT_GUILDS_SQL),
-    "new-buyers": (once.NEW_BUYERS, stated.STREAM_NEW_BUYERS_SQL),
-    "drop-resends": (once.UNIQUE_EVENTS, stated.STREAM_DROP_RESENDS_SQL),
-    "sessions": (sessions.SESSIONS, stated.STREAM_PLAYER_SESSIONS_SQL),
-    "purchases-after-join": (attribution.MATCHES, stated.STREAM_PURCHASES_AFTER_JOIN_SQL),
+    "guild-reach": f"SELECT * RENAME (players AS est_players) FROM ({stated.GUILD_JOINERS_SQL})",
+    "current-guilds": stated.STREAM_CURRENT_GUILDS_SQL,
+    "new-buyers": stated.STREAM_NEW_BUYERS_SQL,
+    "drop-resends": stated.STREAM_DROP_RESENDS_SQL,
+    "sessions": stated.STREAM_PLAYER_SESSIONS_SQL,
+    "purchases-after-join": stated.STREAM_PURCHASES_AFTER_JOIN_SQL,
 }
 
 
@@ -36,11 +33,8 @@ def run_job(spark, feed, open_warehouse):
     """A function that delivers rows, runs a job as a new process would until it has caught up, and gives its table."""
 
     def run(name, rows):
-        job, warehouse = LIVE_JOBS[name], open_warehouse()
-        feed.deliver(**{job.streamed: rows})
-        inputs = [stream_table(spark, feed.folder, job.streamed), *read_tables(spark, feed.folder, *job.static)]
-        finish(job.start(*inputs, warehouse, UNTIL_CAUGHT_UP))
-        return warehouse.table(RESULTS[name][0])
+        feed.deliver(**{LIVE_JOBS[name].streamed: rows})
+        return LIVE_JOBS[name].catch_up(spark, feed.folder, open_warehouse())
 
     return run
 
@@ -51,7 +45,7 @@ def test_result_is_right_after_every_restart_and_replay(feed, run_job, open_ware
     feed.deliver(**{table: tables[table] for table in job.static})
     rows = tables[job.streamed]
     for part in (rows[0::3], rows[1::3], rows[2::3]):
-        actual, expected = run_job(name, part), run_sql(RESULTS[name][1], feed.folder)
+        actual, expected = run_job(name, part), run_sql(STATEMENTS[name], feed.folder)
         assert_same(actual.select(*expected.column_names), expected)
         if part == rows[1::3]:
             forget_last_commits(open_warehouse())
@@ -73,7 +67,8 @@ def test_a_late_join_corrects_the_counts_after_it(feed, run_job):
     feed.deliver(starter_guilds=[])
     assert counts_after(request(1, "/leave_guild/owl", 30 * DAY)) == [(1, None)]
     assert counts_after(request(2, "/join_guild/owl", 31 * DAY)) == [(1, None), (2, 1)]
-    assert counts_after(request(3, "/join_guild/owl"), request(4, "/join_guild/owl")) == [(1, 1), (2, 2), (3, 1), (4, 2)]
+    a_month_late = [request(3, "/join_guild/owl"), request(4, "/join_guild/owl")]
+    assert counts_after(*a_month_late) == [(1, 1), (2, 2), (3, 1), (4, 2)]
     assert counts_after(request(5, "/join_guild/owl", 90 * DAY))[-1] == (5, 3)
 
 

@@ -45,7 +45,11 @@ def test_the_inventory_counts_the_files_that_hold_rows(spark, warehouse, tmp_pat
 
     inventory = files.take_inventory(catalog.landed_tables(spark, folder), warehouse)
     assert inventory.columns == ["table_name", "num_rows", "num_files", "total_bytes", "num_small_files"]
-    assert rows_of(inventory) == [("guilds", 0, 0, 0, 0), ("purchases", 4, 2, num_bytes, 2), ("sword_purchases", 0, 0, 0, 0)]
+    assert rows_of(inventory) == [
+        ("guilds", 0, 0, 0, 0),
+        ("purchases", 4, 2, num_bytes, 2),
+        ("sword_purchases", 0, 0, 0, 0),
+    ]
     assert rows_of(warehouse.table(files.FILE_LISTING).select("num_rows")) == [(1,), (3,)]
 
 

@@ -36,10 +36,14 @@ def area_under_roc(scores, labels):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def in_last_days(purchases, days):
+    last_day = pd.Timestamp(purchases.agg(F.max("event_time")).first()[0]).date()
+    return F.col("event_time") >= str(last_day - timedelta(days - 1))
+
+
 def with_other_last_days(purchases, days):
     """The same history with other buyers, items and prices in its last days."""
-    last_day = pd.Timestamp(purchases.agg(F.max("event_time")).first()[0]).date()
-    is_late = F.col("event_time") >= str(last_day - timedelta(days - 1))
+    is_late = in_last_days(purchases, days)
     others = purchases.where(is_late & (F.col("event_type") == "purchase_shield"))
     return purchases.where(~is_late).union(others.withColumns({"host": F.lit("other"), "cost": F.lit(999)}))
 
@@ -72,6 +76,13 @@ def test_spend_is_predicted_better_than_by_any_constant(spark, large_data, wareh
     assert warehouse.table("spend_model_quality").first().model_value == pytest.approx(error)
 
 
+def test_saved_models_score_as_they_did_when_they_were_tested(spark, sample_data, open_warehouse):
+    purchases = read_table(spark, sample_data, "landed_purchases")
+    churn, spend = (predict(purchases, open_warehouse()) for predict in (buyers.predict_churn, buyers.predict_spend))
+    outlook = buyers.buyer_outlook(purchases.where(~in_last_days(purchases, 14)), open_warehouse())
+    assert_same(outlook, churn.join(spend, "host").select(*outlook.columns))
+
+
 def test_recommendations_hit_more_often_than_the_best_sellers(spark, large_data, warehouse):
     inputs = read_tables(spark, large_data, "landed_purchases", "item_prices")
     result = recommender.recommend_items(*inputs, warehouse).toPandas().sort_values(["host", "place"])

@@ -1,8 +1,9 @@
-"""Every named query that SQL can state returns what its statement does."""
+"""Every named query returns what its SQL statement does, and can be run again."""
 
 import pytest
 
-from lootline.plans.index import named_queries, statement_of
+from lootline.operators.balance import DEFAULT_MIN_HOT_ROWS, MIN_HOT_ROWS
+from lootline.plans.index import named_queries, statement_of, writes_tables
 from tests.comparing import assert_same, records, run_sql
 
 QUERIES = named_queries()
@@ -34,3 +35,10 @@ def test_sample_is_five_rows_of_the_table(spark, sample_data):
     table = records(run_sql("FROM landed_purchases", sample_data))
     assert len(sample) == 5
     assert all(sample.count(row) <= table.count(row) for row in sample)
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if writes_tables(query)])
+def test_a_second_run_in_the_same_warehouse_gives_the_same_result(spark, awkward_data, open_warehouse, setting, name):
+    setting(MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS)
+    setting("spark.sql.shuffle.partitions", 2)
+    assert_same(*(QUERIES[name](spark, awkward_data, open_warehouse()).toArrow() for _ in range(2)))

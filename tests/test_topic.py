@@ -41,7 +41,8 @@ def test_kafka_ranges_count_from_the_first_offset_in_to_the_first_one_out(spark)
 
 
 def test_kafka_records_get_the_message_columns(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    columns = "key binary, value binary, topic string, partition int, offset long"
+    columns += ", timestamp timestamp, timestampType int"
     messages = from_kafka(literal_table(spark, [(None, b"{}", "events", 2, 7, at(0), 0)], columns))
     assert ", ".join(f"{name} {kind}" for name, kind in messages.dtypes) == MESSAGE_SCHEMA
     assert rows_of(messages.select("msg_partition", "msg_offset", "msg_value")) == [(2, 7, b"{}")]
