@@ -118,7 +118,7 @@ def publish_requests(requests: DataFrame, prices: DataFrame, starters: DataFrame
     Requests that fit no route are set aside in ``UNROUTED``. Returns the events of all routed requests.
     """
     events = checkpointed(request_events(requests, prices, starters))
-    UniqueTable(warehouse, MESSAGE_LOG, MESSAGE_SCHEMA, ["msg_offset"]).add(as_messages(events))
+    UniqueTable(warehouse, MESSAGE_LOG, MESSAGE_SCHEMA, ["msg_offset"], is_streamed=True).add(as_messages(events))
     unrouted = with_route(requests).where(F.col("event_type").isNull()).select(*requests.columns)
     warehouse.replace(UNROUTED, unrouted.distinct())
     return events

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.operators.stacking import stacked
-from lootline.sinks.warehouse import Warehouse
+from lootline.sinks.warehouse import SMALL_FILE_BYTES, Warehouse
 from lootline.sources.literals import literal_table
 
-SMALL_FILE_BYTES = 1 << 20
 FILE_LISTING = "file_listing"
 
 

@@ -19,6 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def matching(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` that some row of ``known`` equals in all the columns that ``known`` has."""
+    return lookup(rows, known, known.columns, "left_semi")
+
+
 def without(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The ``rows`` that no row of ``known`` equals in all the columns that ``known`` has."""
     return lookup(rows, known, known.columns, "left_anti")

@@ -6,70 +6,102 @@ so its cost follows how late its rows are and not how long the table is.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lootline.functions.clock import utc_date
-from lootline.operators.joins import lookup, without
+from lootline.operators.joins import matching, without
 from lootline.operators.lineage import checkpointed
 from lootline.sinks.warehouse import Warehouse
 
 DATE = "event_date"
-REVISIONS_PER_COMPACTION = 50
+APPENDS_PER_TIDYING = 50
 
 
-def _stored_by_date(warehouse: Warehouse, name: str, schema: str, dated_by: str | None) -> None:
-    if dated_by:
-        warehouse.ensure(name, StructType.fromDDL(f"{schema}, {DATE} date"), [DATE])
-    else:
-        warehouse.ensure(name, StructType.fromDDL(schema))
+class _AppendedTable:
+    """A table that grows by small appends, and merges their files now and then if it may ``move_rows``."""
 
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, dated_by: str | None, move_rows: bool = True):
+        self._warehouse = warehouse
+        self.name = name
+        self._dated_by = dated_by
+        self._partition_by = [DATE] if dated_by else []
+        self._move_rows = move_rows
+        self._appends = count()
+        warehouse.ensure(name, StructType.fromDDL(f"{schema}, {DATE} date" if dated_by else schema), self._partition_by)
+
+    def is_empty(self) -> bool:
+        return self._warehouse.is_empty(self.name)
+
+    def num_bytes(self) -> int:
+        return self._warehouse.num_bytes(self.name)
+
+    def read(self, since: date | None = None) -> DataFrame:
+        rows = self._warehouse.table(self.name)
+        if self.is_empty():
+            # Knowing that there are no rows, the optimizer leaves out every join with them.
+            rows = rows.limit(0)
+        return (rows.where(F.col(DATE) >= since) if since else rows).drop(DATE)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, without the folders of days and the files of times that ``rows`` do not reach."""
+        if not self._dated_by:
+            return self.read()
+        micros = F.unix_micros(self._dated_by)
+        days, first, last = rows.agg(F.collect_set(utc_date(self._dated_by)), F.min(micros), F.max(micros)).first()
+        in_reach = F.col(DATE).isin(days) & F.col(self._dated_by).between(_instant(first), _instant(last))
+        return self._warehouse.table(self.name).where(in_reach).drop(DATE)
+
+    def append(self, rows: DataFrame) -> None:
+        self._warehouse.append(self.name, self._dated(rows))
+        if self._move_rows and next(self._appends) % APPENDS_PER_TIDYING == 0:
+            self._warehouse.merge_small_files(self.name)
 
-def _dated(rows: DataFrame, dated_by: str | None) -> DataFrame:
-    return rows.withColumn(DATE, utc_date(dated_by)) if dated_by else rows
+    def replace(self, rows: DataFrame) -> None:
+        by_date = self._dated(rows).hint("rebalance", DATE) if self._dated_by else rows
+        self._warehouse.replace(self.name, by_date, self._partition_by)
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DATE, utc_date(self._dated_by)) if self._dated_by else rows
 
-def _stored_rows(warehouse: Warehouse, name: str, since: date | None = None) -> DataFrame:
-    rows = warehouse.table(name)
-    if warehouse.is_empty(name):
-        # Knowing that there are no rows, the optimizer leaves out every join with them.
-        return rows.limit(0)
-    return rows.where(F.col(DATE) >= since) if since else rows
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 class UniqueTable:
-    """An append-only table that takes each key once. The table itself is the memory of what was seen."""
+    """An append-only table that takes each key once. The table itself is the memory of what was seen.
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], dated_by: str | None = None):
-        self._warehouse = warehouse
-        self._name = name
+    Say that it ``is_streamed`` if a file stream reads it, which would take merged files for new ones.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        is_streamed: bool = False,
+    ):
+        self._table = _AppendedTable(warehouse, name, schema, dated_by, move_rows=not is_streamed)
         self._keys = list(keys)
-        self._dated_by = dated_by
-        _stored_by_date(warehouse, name, schema, dated_by)
 
     def read(self, since: date | None = None) -> DataFrame:
         """The rows, or those dated ``since`` or later."""
-        return _stored_rows(self._warehouse, self._name, since).drop(DATE)
+        return self._table.read(since)
 
     def add(self, rows: DataFrame) -> None:
         """Append those of ``rows``, which hold each key at most once, whose key the table lacks."""
-        rows = _dated(rows, self._dated_by)
-        if not self._warehouse.is_empty(self._name):
-            rows, stored = checkpointed(rows), self._warehouse.table(self._name)
-            if self._dated_by:
-                stored = stored.where(self._at_times_of(rows))
+        if not self._table.is_empty():
+            rows = checkpointed(rows)
             # A semi-join first lets Spark broadcast a small batch and leave the stored keys unshuffled.
-            seen = lookup(stored.select(*self._keys), rows.select(*self._keys), self._keys, "left_semi")
+            seen = matching(self._table.read_around(rows).select(*self._keys), rows.select(*self._keys))
             rows = without(rows, seen)
-        self._warehouse.append(self._name, rows)
-
-    def _at_times_of(self, rows: DataFrame) -> Column:
-        """A filter that skips the folders of other days, and the files of earlier and later times."""
-        micros = F.unix_micros(self._dated_by)
-        days, *ends = rows.agg(F.collect_set(DATE), F.min(micros), F.max(micros)).first()
-        return F.col(DATE).isin(days) & F.col(self._dated_by).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+        self._table.append(rows)
 
 
 class UpsertTable:
@@ -81,48 +113,48 @@ class UpsertTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], dated_by: str | None = None):
-        self._warehouse = warehouse
-        self._changes = f"{name}_changes"
+        stamped = f"{schema}, revision bigint, removed boolean"
+        self._changes = _AppendedTable(warehouse, f"{name}_changes", stamped, dated_by)
         self._keys = list(keys)
         self._columns = StructType.fromDDL(schema).names
-        self._dated_by = dated_by
-        _stored_by_date(warehouse, self._changes, f"{schema}, revision bigint, removed boolean", dated_by)
-        warehouse.define_view(name, self._latest_rows(self._changes))
+        self._folded_bytes = 0
+        warehouse.define_view(name, self._latest_rows(self._changes.name))
 
-    def read(self, before: int, since: date | None = None) -> DataFrame:
-        """The table as the revisions below ``before`` left it, or its rows dated ``since`` or later.
+    def read(self, before: int, since: date | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as the revisions below ``before`` left it.
 
-        For ``since`` to be right, no revision may move a key to an earlier date.
+        ``since`` keeps the rows of that date or later, and relies on no revision moving a key to an earlier
+        date. ``among``, which has key columns only, keeps the rows that match one of its own.
         """
-        changes = _stored_rows(self._warehouse, self._changes, since).where(F.col("revision") < before)
-        return self._warehouse.spark.sql(self._latest_rows("changes"), changes=changes)
+        changes = self._changes.read(since).where(F.col("revision") < before)
+        if among is not None:
+            changes = matching(changes, among)
+        return changes.sparkSession.sql(self._latest_rows("changes"), changes=changes)
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table with ``rows`` ahead of revision 0, all at once, unless it has content already."""
-        if self._warehouse.is_empty(self._changes):
-            self._rewrite(self._stamped(rows.select(*self._columns, F.lit(False).alias("removed")), -1))
+        if self._changes.is_empty():
+            self._changes.replace(self._stamped(rows, -1))
 
     def upsert(self, rows: DataFrame, revision: int, removed: DataFrame | None = None) -> None:
         """Insert or update ``rows``, and take the stored rows ``removed`` out."""
-        changes = rows.select(*self._columns, F.lit(False).alias("removed"))
+        changes = self._stamped(rows, revision)
         if removed is not None:
-            changes = changes.unionByName(removed.select(*self._columns, F.lit(True).alias("removed")))
-        self._warehouse.append(self._changes, self._stamped(changes, revision))
-        # Dated tables hold events, which are seldom revised; the others hold totals, which always are.
-        if not self._dated_by and revision > 0 and revision % REVISIONS_PER_COMPACTION == 0:
-            self.compact(before=revision)
+            changes = changes.unionByName(self._stamped(removed, revision, removed=True))
+        self._changes.append(changes)
+        # Waiting for the changes to double keeps the cost of folding in proportion to that of appending.
+        if revision and revision % APPENDS_PER_TIDYING == 0 and self._changes.num_bytes() >= 2 * self._folded_bytes:
+            self.fold(before=revision)
 
-    def compact(self, before: int) -> None:
+    def fold(self, before: int) -> None:
         """Fold the revisions below ``before``, none of which may be repeated any more, into one."""
-        folded = self._stamped(self.read(before).withColumn("removed", F.lit(False)), before - 1)
-        recent = self._warehouse.table(self._changes).where(F.col("revision") >= before)
-        self._rewrite(recent.unionByName(folded))
-
-    def _rewrite(self, changes: DataFrame) -> None:
-        self._warehouse.replace(self._changes, changes, [DATE] if self._dated_by else [])
+        recent = self._changes.read().where(F.col("revision") >= before)
+        self._changes.replace(recent.unionByName(self._stamped(self.read(before), before - 1)))
+        self._folded_bytes = self._changes.num_bytes()
 
-    def _stamped(self, changes: DataFrame, revision: int) -> DataFrame:
-        return _dated(changes.withColumn("revision", F.lit(revision).cast("bigint")), self._dated_by)
+    def _stamped(self, rows: DataFrame, revision: int, removed: bool = False) -> DataFrame:
+        stamps = {"revision": F.lit(revision).cast("bigint"), "removed": F.lit(removed)}
+        return rows.select(*self._columns).withColumns(stamps)
 
     def _latest_rows(self, source: str) -> str:
         keys = ", ".join(self._keys)

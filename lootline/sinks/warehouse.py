@@ -22,6 +22,8 @@ from lootline.storage import Storage
 
 COMPRESSION = "snappy"
 VERSIONS_KEPT = 10
+SMALL_FILE_BYTES = 1 << 20
+SPARE_FILES = 200
 _DEFINITION = "_table.json"
 _VIEW = "_view.sql"
 _COMMIT_LOG = "_spark_metadata"
@@ -149,6 +151,21 @@ class Warehouse:
         attempt = f"'mapreduce.job.application.attempt.id' = '{random.SystemRandom().randrange(1, 2**31)}'"
         session.sql(f"INSERT INTO {table} WITH ({attempt}) SELECT {columns} FROM {{rows}}", rows=rows)
 
+    def num_bytes(self, name: str) -> int:
+        """The size of the table's current version."""
+        return self._storage.usage(self.current(name).folder).num_bytes
+
+    def merge_small_files(self, name: str) -> None:
+        """Rewrite a table if it has many more files than its size calls for.
+
+        That takes a small file for every ``SMALL_FILE_BYTES`` of the table, so the work never outgrows its gain.
+        """
+        version = self.current(name)
+        usage = self._storage.usage(version.folder)
+        if usage.num_files > SPARE_FILES + usage.num_folders + usage.num_bytes // SMALL_FILE_BYTES:
+            merged = self.table(name).hint("rebalance", *version.partition_by)
+            self.replace(name, merged, version.partition_by, **version.notes)
+
     def define_view(self, name: str, query: str) -> None:
         """Register a view. ``query`` names tables of this warehouse in braces: ``SELECT * FROM {guilds}``."""
         if self._view_text(name) is None:

@@ -1,10 +1,19 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """The size of a folder."""
+
+    num_folders: int
+    num_files: int
+    num_bytes: int
+
+
 class Storage:
     """Small-file and folder access through the session's Hadoop configuration."""
 
@@ -42,6 +51,12 @@ class Storage:
                 return True
         return False
 
+    def usage(self, folder: str) -> Usage:
+        """What a folder holds, at any depth."""
+        files, resolved = self._resolve(folder)
+        summary = files.getContentSummary(resolved)
+        return Usage(summary.getDirectoryCount(), summary.getFileCount(), summary.getLength())
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         files, resolved = self._resolve(path)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lootline.functions.clock import MINUTE, bucket_start, elapsed, utc_date
 from lootline.functions.routes import JOIN_GUILD
 from lootline.ingest.events import PURCHASES, all_events
-from lootline.operators.joins import lookup, without
+from lootline.operators.joins import matching, without
 from lootline.operators.lineage import checkpointed
 from lootline.operators.ordered import Ordered
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
@@ -67,9 +67,9 @@ def track_purchases_after_join(
         # rim of that area may not see its join; it then finds none at all, and its stored match stands.
         around = F.explode(F.array(cell - MATCH_SPAN, cell, cell + MATCH_SPAN)).alias("cell")
         touched = arrived.select("host", around).distinct()
-        nearby = lookup(log.read(since=first_day).withColumn("cell", cell), touched, ["host", "cell"], "left_semi")
-        matched = match_purchases(arrived.unionByName(checkpointed(nearby.drop("cell"))))
-        matches.upsert(without(matched, matches.read(before=batch_id, since=first_day)), batch_id)
+        nearby = checkpointed(matching(log.read(since=first_day).withColumn("cell", cell), touched).drop("cell"))
+        stored = matches.read(before=batch_id, since=first_day, among=nearby.select(*POSITION))
+        matches.upsert(without(match_purchases(arrived.unionByName(nearby)), stored), batch_id)
         log.add(arrived)
 
     joined = F.when(F.col("event_type") == JOIN_GUILD, F.col("guild_name"))

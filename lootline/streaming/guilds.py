@@ -53,9 +53,10 @@ class MemberCounter:
         if first_day is None:
             return
         rewinds = arrived.groupBy(*GUILD).agg(F.min(replay_position()).alias("rewind_to"))
+        present = self._counts.read(before=batch_id, among=rewinds.select(*GUILD))
         undone = self._events_from(rewinds, first_day, batch_id)
         again = arrived.unionByName(undone.select(*arrived.columns))
-        replayed = checkpointed(with_member_counts(again, self._openings(undone, batch_id)))
+        replayed = checkpointed(with_member_counts(again, _openings(undone, present)))
 
         self._events.upsert(without(replayed, undone), batch_id)
         closing = replayed.groupBy(*GUILD).agg(F.max_by("guild_member_cnt", replay_position()).alias("member_cnt"))
@@ -66,11 +67,11 @@ class MemberCounter:
         recent = lookup(self._events.read(before=batch_id, since=first_day), rewinds, GUILD, "inner")
         return checkpointed(recent.where(replay_position() >= F.col("rewind_to")).drop("rewind_to"))
 
-    def _openings(self, undone: DataFrame, batch_id: int) -> DataFrame:
-        """Each guild's count before its first ``undone`` event or, if it has none, its present count."""
-        rewound = undone.groupBy(*GUILD).agg(F.min_by("count_before", replay_position()).alias("opening_cnt"))
-        present = self._counts.read(before=batch_id).withColumnRenamed("member_cnt", "opening_cnt")
-        return rewound.unionByName(present.join(rewound, GUILD, "left_anti"))
+
+def _openings(undone: DataFrame, present: DataFrame) -> DataFrame:
+    """Each guild's count before its first ``undone`` event or, if it has none, its ``present`` count."""
+    rewound = undone.groupBy(*GUILD).agg(F.min_by("count_before", replay_position()).alias("opening_cnt"))
+    return rewound.unionByName(without(present, rewound.select(*GUILD)).withColumnRenamed("member_cnt", "opening_cnt"))
 
 
 class TotalCounter:
@@ -90,7 +91,7 @@ class TotalCounter:
         if first_day is None:
             return
         self._log.add(arrived)
-        known = self._register.read(before=batch_id)
+        known = self._register.read(before=batch_id, among=arrived.select(*GUILD).distinct())
         self._register.upsert(without(extend_register(known, arrived), known), batch_id)
 
         rewind_to = F.timestamp_micros(F.lit(first_hour))

@@ -38,7 +38,7 @@ def track_sessions(messages: DataFrame, warehouse: Warehouse, trigger: Trigger =
             return
         earliest = arrived.groupBy("host").agg(F.min("session_start").alias("earliest"))
         within_reach = (
-            table.read(before=batch_id, since=first_day)
+            table.read(before=batch_id, since=first_day, among=earliest.select("host"))
             .join(earliest, "host")
             .where(elapsed("session_end", "earliest") < SESSION_GAP)
             .drop("earliest")

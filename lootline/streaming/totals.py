@@ -18,6 +18,7 @@ from lootline.functions.clock import utc_hour
 from lootline.functions.distinct import distinct_sketch
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
 from lootline.ingest.events import GUILDS, PURCHASES, all_events, events_of
+from lootline.operators.lineage import checkpointed
 from lootline.operators.ranking import top_places
 from lootline.sinks.idempotent import UpsertTable
 from lootline.sinks.warehouse import Warehouse
@@ -122,10 +123,10 @@ def track_current_guilds(
     table.seed(latest_member_counts(timed(history.where(named)).withColumnRenamed("at", "as_of"), "as_of"))
 
     def upsert(reports: DataFrame, batch_id: int) -> None:
-        recency = F.struct("as_of", "guild_member_cnt")
-        stored = table.read(before=batch_id).select("guild_name", recency.alias("stored"))
-        latest = latest_member_counts(reports, "as_of").join(stored, "guild_name", "left")
-        table.upsert(latest.where(F.col("stored").isNull() | (recency > F.col("stored"))), batch_id)
+        recency, latest = F.struct("as_of", "guild_member_cnt"), checkpointed(latest_member_counts(reports, "as_of"))
+        stored = table.read(before=batch_id, among=latest.select("guild_name"))
+        both = latest.join(stored.select("guild_name", recency.alias("stored")), "guild_name", "left")
+        table.upsert(both.where(F.col("stored").isNull() | (recency > F.col("stored"))), batch_id)
 
     events = events_of(messages, GUILDS, ["guild_name", "guild_member_cnt"]).where(named)
     reports = events.select("guild_name", "guild_member_cnt", F.col("msg_timestamp").alias("as_of"))

@@ -40,7 +40,8 @@ def run_job(spark, feed, open_warehouse):
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_result_is_right_after_every_restart_and_replay(feed, run_job, open_warehouse, name):
+def test_result_is_right_after_every_restart_and_replay(feed, run_job, open_warehouse, monkeypatch, name):
+    monkeypatch.setattr("lootline.sinks.idempotent.APPENDS_PER_TIDYING", 1)
     job, tables = LIVE_JOBS[name], awkward_tables(seed=5)
     feed.deliver(**{table: tables[table] for table in job.static})
     rows = tables[job.streamed]

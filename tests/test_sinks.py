@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from lootline.maintenance.files import data_files
 from lootline.sinks import idempotent
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
 from lootline.sinks.run_log import Run, RunLog
@@ -89,6 +90,17 @@ def test_a_dated_unique_table_knows_late_copies(spark, warehouse):
     assert rows_of(table.read(since=date(2025, 3, 12)).select("id")) == [(9,), (10,)]
 
 
+@pytest.mark.parametrize(("is_streamed", "num_files"), [(False, 2), (True, 8)])
+def test_small_files_are_merged_unless_a_stream_reads_them(spark, warehouse, monkeypatch, is_streamed, num_files):
+    monkeypatch.setattr(idempotent, "APPENDS_PER_TIDYING", 3)
+    monkeypatch.setattr("lootline.sinks.warehouse.SPARE_FILES", 2)
+    table = UniqueTable(warehouse, "seen", TIMED, ["id"], "ts", is_streamed)
+    for batch in range(4):
+        table.add(literal_table(spark, [(2 * batch + day, at(day * DAY)) for day in (0, 1)], TIMED))
+    assert data_files(warehouse.table("seen")).count() == num_files
+    assert rows_of(table.read().select("id")) == [(number,) for number in range(8)]
+
+
 def test_upserts_insert_update_remove_and_bear_repeats(spark, warehouse):
     def totals(*rows):
         return literal_table(spark, rows, TOTALS)
@@ -103,7 +115,7 @@ def test_upserts_insert_update_remove_and_bear_repeats(spark, warehouse):
 
 
 def test_old_revisions_are_folded_away(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(idempotent, "REVISIONS_PER_COMPACTION", 3)
+    monkeypatch.setattr(idempotent, "APPENDS_PER_TIDYING", 3)
     table = UpsertTable(warehouse, "totals", TOTALS, ["name"])
     for revision in range(4):
         table.upsert(literal_table(spark, [("a", revision)], TOTALS), revision)
