@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lootline.functions.clock import parse_time, utc_date
 from lootline.functions.columns import evaluated_once
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
-from lootline.game.requests import ITEM
 from lootline.operators.joins import lookup
 from lootline.operators.stacking import union_all
 
@@ -35,8 +34,8 @@ def guild_actions(guilds: DataFrame) -> DataFrame:
     )
 
 
-def listed_purchases(purchases: DataFrame, prices: DataFrame) -> DataFrame:
-    """``host``, ``event_date``, ``category`` and ``item_name`` of the purchases of items on the price list."""
+def listed_purchases(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """``host`` and ``event_date`` of each purchase of one of ``items``, with that item's columns."""
     sold_as = {"event_type": F.concat(F.lit("purchase_"), "category"), "item_type": F.col("item_name")}
-    listed = lookup(timed(purchases), prices.select(*ITEM).withColumns(sold_as), list(sold_as), "inner")
-    return listed.select("host", "event_date", *ITEM)
+    bought = timed(purchases).select("host", "event_date", *sold_as)
+    return lookup(bought, items.withColumns(sold_as), list(sold_as), "inner").drop(*sold_as)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lootline.analytics.activity import timed
 from lootline.functions.clock import week_start
 from lootline.functions.routes import ITEM_CATEGORIES
+from lootline.operators.cooccurrence import common_members
 from lootline.operators.ordered import Ordered, drop_copies
-from lootline.operators.overlap import overlapping_sets
 from lootline.operators.ranking import top_places
 
 
@@ -36,7 +36,7 @@ def item_pair_affinity(purchases: DataFrame, min_buyers: int = 2) -> DataFrame:
     """Pairs of items with common buyers, and their lift: how many more those are than chance would give."""
     paid = _paid(purchases)
     all_buyers = paid.agg(F.count_distinct("host")).scalar()
-    pairs = overlapping_sets(paid.select(F.col("item_type").alias("name"), F.col("host").alias("member")), min_buyers)
+    pairs = common_members(paid.select(F.col("item_type").alias("name"), F.col("host").alias("member")), min_buyers)
     lift = F.col("shared").cast("double") * all_buyers / (F.col("size_a").cast("double") * F.col("size_b"))
     return pairs.withColumn("lift", lift).toDF("item_a", "item_b", "buyers_a", "buyers_b", "buyers_both", "lift")
 

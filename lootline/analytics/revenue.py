@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lootline.analytics.activity import guild_actions, timed
 from lootline.analytics.report import spend_by_player
 from lootline.functions.clock import WEEK, elapsed
-from lootline.operators.joins import lookup
+from lootline.operators.balance import hot_groups
+from lootline.operators.joins import lookup, salted_lookup
 from lootline.operators.lineage import checkpointed
 from lootline.operators.ordered import Ordered
 from lootline.operators.stacking import union_all
@@ -104,9 +105,10 @@ def spend_around_first_join(purchases: DataFrame, guilds: DataFrame) -> DataFram
         spend = F.coalesce(F.sum(F.when(inside, F.col("cost"))), F.lit(0))
         return [F.count_if(inside).alias(f"purchases_{side}"), spend.alias(f"spend_{side}")]
 
-    bought = lookup(timed(purchases).select("host", "at", "cost"), first_joins, ["host"], "inner")
+    bought = timed(purchases.where(F.col("host").isNotNull())).select("host", "at", "cost")
+    by_joiners = salted_lookup(bought, first_joins, ["host"], hot_groups(purchases, ["host"]), "inner")
     return (
-        union_all([bought, first_joins])
+        union_all([by_joiners, first_joins])
         .groupBy("host", "first_join")
         .agg(*figures("before", -WEEK), *figures("after", 0))
     )

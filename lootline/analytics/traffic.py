@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lootline.functions.clock import SECOND, WEEK, bucket_start, elapsed, utc_date
 from lootline.functions.routes import JOIN_GUILD, PURCHASE_SWORD, fits_route
-from lootline.operators.joins import lookup
+from lootline.operators.balance import hot_groups
+from lootline.operators.joins import salted_lookup
 from lootline.operators.sessions import merge_sessions
 from lootline.operators.stacking import stacked
 
@@ -38,10 +39,11 @@ def purchase_guild_funnel(requests: DataFrame, within: int = WEEK) -> DataFrame:
     """By date of first visit: the visitors, those who then bought a sword, and those who then joined a guild."""
     path = F.col("url_path")
     steps = _of_players(requests).select("host", "url_path", F.struct("ts", "request_id").alias("position"))
+    is_hot = hot_groups(steps, ["host"])
 
     def advance(players: DataFrame, event_type: str) -> DataFrame:
         return (
-            lookup(steps.where(fits_route(path, event_type)), players, ["host"], "inner")
+            salted_lookup(steps.where(fits_route(path, event_type)), players, ["host"], is_hot, "inner")
             .where((F.col("position") > F.col("reached")) & (elapsed("visited", "position.ts") < within))
             .groupBy("host", "visited")
             .agg(F.min("position").alias("reached"))

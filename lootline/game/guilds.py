@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lootline.functions.clock import utc_date
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD, fits_route
 from lootline.game.requests import with_route
-from lootline.operators.joins import lookup
+from lootline.operators.balance import hot_groups
+from lootline.operators.joins import lookup, salted_lookup
 from lootline.operators.ordered import Ordered, drop_copies
 
 REPLAY_ORDER = ("ts", "request_id")
@@ -58,7 +59,8 @@ def extend_register(register: DataFrame, actions: DataFrame) -> DataFrame:
 def with_existence(actions: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``existed``: whether the guild was there just before the request."""
     existed = F.coalesce(F.col("is_starter") | (F.col("first_join") < replay_position()), F.lit(False))
-    return lookup(actions, register, GUILD).select(*actions.columns, existed.alias("existed"))
+    registered = salted_lookup(actions, register, GUILD, hot_groups(actions, GUILD))
+    return registered.select(*actions.columns, existed.alias("existed"))
 
 
 def _with_levels(replay: Ordered, step: Column, **sums: Column) -> DataFrame:

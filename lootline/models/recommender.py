@@ -6,19 +6,19 @@ of their buyers' baskets, that small matrix is inverted once, and tasks multiply
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.analytics.activity import listed_purchases
 from lootline.game.requests import ITEM
 from lootline.models.evaluation import report_quality, with_days_ago
-from lootline.operators.joins import lookup
 from lootline.operators.lineage import checkpointed
 from lootline.sinks.warehouse import Warehouse
+from lootline.sources.literals import literal_table
 
 HELD_OUT_DAYS = 14
 RECOMMENDATIONS = "recommendations"
@@ -30,15 +30,45 @@ MAX_ITEMS = 2_000
 _PENALTY = 5.0
 
 
+def _dense(num_items: int) -> Callable[[pd.DataFrame], np.ndarray]:
+    """A function from baskets to their buyer-by-item matrix. As a closure, it is sent along with the tasks."""
+
+    def matrix(baskets: pd.DataFrame) -> np.ndarray:
+        owned = np.zeros((len(baskets), num_items))
+        buyers = np.repeat(np.arange(len(baskets)), baskets["items"].map(len))
+        owned[buyers, np.concatenate(baskets["items"].values)] = np.concatenate(baskets["strengths"].values)
+        return owned
+
+    return matrix
+
+
+def _baskets(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Each buyer's ``items`` and their ``strengths`` before the held-out days, and the ``new_items`` of those."""
+    bought = listed_purchases(purchases.where(F.col("host").isNotNull()), items)
+    earlier = F.sum(F.when(F.col("days_ago") >= HELD_OUT_DAYS, F.col("count")))
+    is_new = F.col("strength").isNull()
+    # A basket has at most one entry per listed item.
+    return (
+        with_days_ago(bought.groupBy("host", "item", "event_date").count())
+        .groupBy("host", "item")
+        .agg(F.log1p(earlier).alias("strength"))
+        .groupBy("host")
+        .agg(
+            F.collect_list(F.when(~is_new, F.struct("item", "strength"))).alias("owned"),
+            F.collect_list(F.when(is_new, F.col("item"))).alias("new_items"),
+        )
+        .where(F.size("owned") > 0)
+        .select("host", F.col("owned.item").alias("items"), F.col("owned.strength").alias("strengths"), "new_items")
+    )
+
+
 def _gram_matrix(baskets: DataFrame, num_items: int) -> np.ndarray:
     """The item-by-item sums of products of ``strengths`` over all baskets."""
+    dense = _dense(num_items)
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((num_items, num_items))
-        for batch in batches:
-            owned = np.zeros((len(batch), num_items))
-            buyers = np.repeat(np.arange(len(batch)), batch["items"].map(len))
-            owned[buyers, np.concatenate(batch["items"].values)] = np.concatenate(batch["strengths"].values)
+        for owned in map(dense, batches):
             total += owned.T @ owned
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "value": total.flat[cells]})
@@ -56,29 +86,29 @@ def _item_weights(gram: np.ndarray, num_buyers: int) -> np.ndarray:
     return np.eye(len(gram)) - inverse / np.diag(inverse)
 
 
-def _best_unowned(baskets: DataFrame, weights: np.ndarray, bias: np.ndarray, places: int) -> DataFrame:
-    """``host``, ``place``, ``item`` and ``score`` of each basket's best other items; the lower number wins ties."""
-    model = baskets.sparkSession.sparkContext.broadcast((weights, bias))
+def _buyers_per_item(baskets: DataFrame, num_items: int) -> np.ndarray:
+    counts = dict(baskets.select(F.explode("items").alias("item")).groupBy("item").count().collect())
+    return np.array([counts.get(item, 0) for item in range(num_items)], dtype=float)
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        item_weights, item_bias = model.value
-        for batch in batches:
-            owned = np.zeros((len(batch), len(item_bias)))
-            buyers = np.repeat(np.arange(len(batch)), batch["items"].map(len))
-            owned[buyers, np.concatenate(batch["items"].values)] = np.concatenate(batch["strengths"].values)
-            scores = np.where(owned > 0, -np.inf, owned @ item_weights + item_bias)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            buyer, place = np.nonzero(np.take_along_axis(owned, best, axis=1) == 0)
-            item = best[buyer, place]
-            hosts = batch["host"].values[buyer]
-            yield pd.DataFrame({"host": hosts, "place": place + 1, "item": item, "score": scores[buyer, item]})
 
-    return baskets.mapInPandas(choose, "host string, place int, item int, score double")
+def _choose(baskets: DataFrame, weights: np.ndarray, popularity: np.ndarray, places: int) -> DataFrame:
+    """The ``best`` items that each basket lacks, their ``scores``, and the most ``popular`` ones that it lacks."""
+    model, dense = baskets.sparkSession.sparkContext.broadcast(weights), _dense(len(weights))
 
+    def top(scores: np.ndarray, owned: np.ndarray) -> list[np.ndarray]:
+        ranked = np.argsort(np.where(owned > 0, np.inf, -scores), axis=1, kind="stable")[:, :places]
+        return [items[strengths[items] == 0] for items, strengths in zip(ranked, owned, strict=True)]
 
-def _buyers_per_item(baskets: DataFrame, num_items: int) -> np.ndarray:
-    counts = dict(baskets.select(F.explode("items").alias("item")).groupBy("item").count().collect())
-    return np.array([counts.get(item, 0) for item in range(num_items)], dtype=float)
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            owned = dense(batch)
+            scores = owned @ model.value
+            best = top(scores, owned)
+            best_scores = [row[items] for row, items in zip(scores, best, strict=True)]
+            yield batch[["host", "new_items"]].assign(best=best, scores=best_scores, popular=top(popularity, owned))
+
+    schema = "host string, new_items array<int>, best array<int>, scores array<double>, popular array<int>"
+    return baskets.mapInPandas(choose, schema)
 
 
 def recommend_items(purchases: DataFrame, prices: DataFrame, warehouse: Warehouse, places: int = 5) -> DataFrame:
@@ -89,31 +119,18 @@ def recommend_items(purchases: DataFrame, prices: DataFrame, warehouse: Warehous
     num_items = prices.count()
     if num_items > MAX_ITEMS:
         raise ValueError(f"the price list has {num_items} items, but this model takes at most {MAX_ITEMS}")
-    items = checkpointed(prices.select(*ITEM, (F.row_number().over(Window.orderBy(*ITEM)) - 1).alias("item")))
-
-    bought = lookup(listed_purchases(purchases.where(F.col("host").isNotNull()), prices), items, ITEM, "inner")
-    daily = with_days_ago(bought.groupBy("host", "item", "event_date").count())
-    earlier = F.sum(F.when(F.col("days_ago") >= HELD_OUT_DAYS, F.col("count")))
-    owned = checkpointed(daily.groupBy("host", "item").agg(F.log1p(earlier).alias("strength")))
-    # A basket has at most one entry per listed item.
-    baskets = checkpointed(
-        owned.where(F.col("strength").isNotNull())
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("item", "strength")).alias("basket"))
-        .select("host", F.col("basket.item").alias("items"), F.col("basket.strength").alias("strengths"))
-    )
+    numbered = [(*item, number) for number, item in enumerate(sorted(prices.select(*ITEM).collect()))]
+    items = literal_table(warehouse.spark, numbered, "category string, item_name string, item int")
 
+    baskets = checkpointed(_baskets(purchases, items))
     weights = _item_weights(_gram_matrix(baskets, num_items), baskets.count())
-    chosen = checkpointed(_best_unowned(baskets, weights, np.zeros(num_items), places))
-    popular = _best_unowned(baskets, np.zeros_like(weights), _buyers_per_item(baskets, num_items), places)
-
-    new_to_buyer = owned.where(F.col("strength").isNull()).join(baskets, "host", "left_semi")
-    testers, hits, popular_hits = (
-        new_to_buyer.join(chosen.withColumn("hit", F.col("host")), ["host", "item"], "left")
-        .join(popular.withColumn("popular_hit", F.col("host")), ["host", "item"], "left")
-        .agg(*map(F.count_distinct, ["host", "hit", "popular_hit"]))
-        .first()
-    )
+    chosen = checkpointed(_choose(baskets, weights, _buyers_per_item(baskets, num_items), places))
+
+    scored = (F.count_if(F.arrays_overlap("new_items", offer)) for offer in ("best", "popular"))
+    testers, hits, popular_hits = chosen.agg(F.count_if(F.size("new_items") > 0), *scored).first()
     report_quality(warehouse, RECOMMENDATIONS, "hits", testers, hits, most_bought=popular_hits)
-    named = lookup(chosen, items, ["item"], "inner").select("host", "place", *ITEM, "score")
-    return warehouse.replace(RECOMMENDATIONS, named)
+
+    offers = chosen.select("host", "scores", F.posexplode("best").alias("index", "item"))
+    place, score = (F.col("index") + 1).alias("place"), F.get("scores", "index").alias("score")
+    named = offers.join(F.broadcast(items), "item")
+    return warehouse.replace(RECOMMENDATIONS, named.select("host", place, *ITEM, score))

@@ -13,14 +13,18 @@ _DRAWS_PER_HOT_GROUP = 16
 _SEED = 1
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` would have."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Whether a row's group would fill half a shuffle partition alone; None if no group would.
 
     Sizes are estimated from a sample, so use the answer to choose between ways to one and the same result.
     """
-    settings = rows.sparkSession.conf
-    most = 2 * int(settings.get("spark.sql.shuffle.partitions"))
-    min_rows = int(settings.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
+    most = 2 * shuffle_partitions(rows)
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
     min_draws = min(_DRAWS_PER_HOT_GROUP, min_rows)
     # Groups that share a hash are treated alike, which does no harm.
     group = F.xxhash64(*keys)

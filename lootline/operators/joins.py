@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lootline.operators.balance import shuffle_partitions
+
+_SALT = "_salt"
+_SALTS_PER_TASK = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, where null matches null, without piling a hot key on one task.
@@ -19,6 +24,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "left"
+) -> DataFrame:
+    """:func:`lookup` for freshly scanned rows, which spreads the keys that ``is_hot`` picks over all tasks.
+
+    Such rows may hold masses of copies, which compress too well for adaptive execution to notice them.
+    The salt is a row's place in the scan, so it tells copies apart and is the same when a task is retried.
+    """
+    if is_hot is None:
+        return lookup(rows, table, keys, how)
+    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_partitions(rows)).otherwise(1)
+    salted = rows.withColumn(_SALT, F.monotonically_increasing_id() % salts)
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
 def matching(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The ``rows`` that some row of ``known`` equals in all the columns that ``known`` has."""
     return lookup(rows, known, known.columns, "left_semi")

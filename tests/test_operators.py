@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lootline.operators.balance import MIN_HOT_ROWS, hot_groups, spread
+from lootline.operators.cooccurrence import common_members
 from lootline.operators.graph import connected_components, pagerank
-from lootline.operators.joins import lookup, without
+from lootline.operators.joins import lookup, salted_lookup, without
 from lootline.operators.lineage import checkpointed, shared_folder, written
 from lootline.operators.ordered import Ordered, drop_copies
 from lootline.operators.overlap import overlapping_sets
@@ -94,6 +95,15 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(skewed
     assert largest_share(lookup(skewed, skewed.groupBy("key").count(), ["key"])) < 0.25
 
 
+def test_salting_spreads_even_exact_copies(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(0, 6_000, numPartitions=2).selectExpr("if(id % 3 = 0, id % 500, null) AS key")
+    table = rows.groupBy("key").count().where("key IS NULL OR key > 9")
+    salted = salted_lookup(rows, table, ["key"], hot_groups(rows, ["key"]))
+    assert rows_of(salted) == rows_of(lookup(rows, table, ["key"]))
+    assert largest_share(salted) < 0.25
+
+
 def test_null_matches_null_in_lookups(spark):
     rows = literal_table(spark, [["a"], [""], [None]], "key string")
     table = literal_table(spark, [("a", 1), (None, 2)], "key string, value int")
@@ -121,22 +131,33 @@ def test_sessions_break_at_exactly_the_gap_and_swallow_enclosed_spans(spark):
     ]
 
 
-@pytest.mark.parametrize(("min_shared", "similarity"), [(1, "0"), (2, "0"), (2, "1/10"), (2, "1/4"), (3, "1/2")])
-def test_overlapping_sets_equal_all_pairs(spark, min_shared, similarity):
+def random_sets(spark, num_sets, min_shared, similarity):
+    """Repeated memberships of random sets, and the overlapping pairs that comparing all of them finds."""
     chance = random.Random(2)
     sets = {
-        f"set_{number:02d}": {"everywhere", *(f"m{int(chance.expovariate(0.1))}" for _ in range(number % 25))}
-        for number in range(60)
+        f"set_{number:03d}": {"everywhere", *(f"m{int(chance.expovariate(0.1))}" for _ in range(number % 25))}
+        for number in range(num_sets)
     }
-    expected = [
+    pairs = [
         (a, b, len(sets[a]), len(sets[b]), shared)
         for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= max(min_shared, Fraction(similarity) * len(sets[a] | sets[b]))
+        if (shared := len(sets[a] & sets[b])) >= max(min_shared, similarity * len(sets[a] | sets[b]))
     ]
     memberships = [(name, member) for name, members in sets.items() for member in members]
-    rows = literal_table(spark, memberships * 2, "name string, member string")
-    assert expected
-    assert rows_of(overlapping_sets(rows, min_shared, Fraction(similarity), tile=4)) == expected
+    assert pairs
+    return literal_table(spark, memberships * 2, "name string, member string"), pairs
+
+
+@pytest.mark.parametrize(("min_shared", "similarity"), [(1, "0"), (2, "0"), (2, "1/10"), (2, "1/4"), (3, "1/2")])
+def test_overlapping_sets_equal_all_pairs(spark, min_shared, similarity):
+    memberships, pairs = random_sets(spark, 60, min_shared, Fraction(similarity))
+    assert rows_of(overlapping_sets(memberships, min_shared, Fraction(similarity), tile=4)) == pairs
+
+
+@pytest.mark.parametrize("max_sets", [130, 129])
+def test_common_members_are_the_same_on_either_side_of_the_size_check(spark, max_sets):
+    memberships, pairs = random_sets(spark, 130, min_shared=2, similarity=0)
+    assert rows_of(common_members(memberships, 2, max_sets)) == pairs
 
 
 def test_a_member_of_every_set_pairs_nothing_up(spark):
