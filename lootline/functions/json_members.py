@@ -4,6 +4,8 @@ Spark reads an object into a map of texts, in which ``"12"`` and ``12`` look ali
 is first given a leading space as a mark. The map stays marked; read it with the functions here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ def parse_members(text: Column) -> Column:
     return F.from_json(_marked_json(text), "map<string,string>", STANDARD_JSON)
 
 
-def parse_member(text: Column, key: str) -> Column:
-    """The last value of one key, as :func:`member` would give it."""
-    return F.from_json(_marked_json(text), f"`{marked_key(key)}` string", STANDARD_JSON)[marked_key(key)]
+def parse_values(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with the last value of each of ``keys``, as :func:`member` would give it but at less cost."""
+    marked, plain = (", ".join(f"`{name}`: string" for name in names) for names in (map(marked_key, keys), keys))
+    return F.from_json(_marked_json(text), f"struct<{marked}>", STANDARD_JSON).cast(f"struct<{plain}>")
 
 
 def without_repeats(members: Column) -> Column:
@@ -53,16 +56,21 @@ def member(members: Column, key: str) -> Column:
     return F.try_element_at(members, F.lit(marked_key(key)))
 
 
+def is_string(value: Column) -> Column:
+    """Whether the value is a JSON string."""
+    return value.startswith(_MARK)
+
+
 def integer_of(value: Column) -> Column:
     """The number, if the value is a 64-bit JSON integer."""
-    return F.when(~value.startswith(_MARK), value.try_cast("bigint"))
+    return F.when(~is_string(value), value.try_cast("bigint"))
 
 
 def kind_of(value: Column) -> Column:
     """The value's JSON type: ``null``, ``string``, ``boolean``, ``nested``, ``bigint`` or ``double``."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_MARK), "string")
+        .when(is_string(value), "string")
         .when(value.isin("true", "false"), "boolean")
         .when(_is_nested(value), "nested")
         .when(integer_of(value).isNotNull(), "bigint")
@@ -73,7 +81,7 @@ def kind_of(value: Column) -> Column:
 def text_of(value: Column) -> Column:
     """The decoded string, or the JSON text of any other value."""
     return (
-        F.when(value.startswith(_MARK), unmarked(value))
+        F.when(is_string(value), unmarked(value))
         .when(_is_nested(value), F.regexp_replace(value, f'"{_MARK}{_STRING_BODY}"', '"$1"'))
         .otherwise(value)
     )

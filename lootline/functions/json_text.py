@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lootline.functions.json_members import STANDARD_JSON, integer_of, parse_member
+from lootline.functions.json_members import STANDARD_JSON, integer_of, parse_values
 
 _MISFIT = "_misfit"
 
@@ -38,4 +38,4 @@ def declared_integer(parsed: Column, text: Column, key: str) -> Column:
     in which some value did not fit are therefore read a second time.
     """
     in_doubt = parsed[_MISFIT].isNotNull() & parsed[key].isNotNull()
-    return F.when(in_doubt, integer_of(parse_member(text, key))).otherwise(parsed[key])
+    return F.when(in_doubt, integer_of(parse_values(text, [key])[key])).otherwise(parsed[key])

@@ -38,9 +38,8 @@ def _fields(**columns: str) -> Column:
     return F.array(*(F.struct(F.lit(key).alias("key"), value.alias("value")) for key, value in values.items()))
 
 
-def _headers() -> Column:
-    further = F.col("extra_headers").cast("array<struct<key: string, value: string>>")
-    return F.concat(_fields(**HEADER_COLUMNS), F.coalesce(further, F.array()))
+def _further_headers() -> Column:
+    return F.col("extra_headers").cast("array<struct<key: string, value: string>>")
 
 
 def _present(fields: Column) -> Column:
@@ -50,7 +49,8 @@ def _present(fields: Column) -> Column:
 def merged_purchase_fields(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per purchase and field of its event, with the final value and whether a header overwrote it."""
     purchases = _priced(_routed(requests.where(fits_route(F.col("url_path"), *ITEM_CATEGORIES))), prices)
-    fields = F.concat(_fields(event_type="event_type", type="item_type", cost="cost"), _present(_headers()))
+    headers = F.concat(_fields(**HEADER_COLUMNS), F.coalesce(_further_headers(), F.array()))
+    fields = F.concat(_fields(event_type="event_type", type="item_type", cost="cost"), _present(headers))
     final = purchases.select("request_id", fields.alias("fields")).select(
         "request_id", F.col("fields.key").alias("names"), F.inline_outer(last_per_key(F.col("fields")))
     )
@@ -64,20 +64,28 @@ def merged_purchase_fields(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 def _with_message(events: DataFrame) -> DataFrame:
     """Add ``message``: the JSON object of an event's fields and headers, where a header wins a clash of names."""
-    texts = F.col("_texts")
+    further = F.col("_further")
+
+    def unless_overwritten(key: str, value: Column) -> Column:
+        return F.when(F.try_element_at(further, F.lit(key)).isNull(), value)
+
+    def members(values: Column) -> Column:
+        return F.btrim(F.to_json(values, {"ignoreNullFields": "true"}), F.lit("{}"))
 
     def number(key: str, beside: str) -> Column:
-        is_written = F.col(beside).isNotNull() & ~F.array_contains(texts["key"], key)
-        return F.when(is_written, F.concat(F.lit(f',"{key}":'), F.coalesce(F.col(key).cast("string"), F.lit("null"))))
+        """Unlike a text, a number is written even if it is null."""
+        member = F.concat(F.lit(f'"{key}":'), F.coalesce(F.col(key).cast("string"), F.lit("null")))
+        return F.when(F.col(beside).isNotNull(), unless_overwritten(key, member))
 
-    # The values of a map have one type, so the numbers are added to the JSON object of the texts.
-    unclosed = F.rtrim(F.to_json(F.map_from_entries(last_per_key(texts))), F.lit("}"))
+    columns = {"event_type": "event_type", "type": "item_type", "guild_name": "guild_name", **HEADER_COLUMNS}
+    texts = F.struct(*(unless_overwritten(key, F.col(column)).alias(key) for key, column in columns.items()))
     numbers = [number("cost", "item_type"), *(number(count, "guild_name") for count in GUILD_COUNTS)]
-    own_texts = _fields(event_type="event_type", type="item_type", guild_name="guild_name")
+    body = F.btrim(F.concat_ws(",", members(texts), *numbers, members(further)), F.lit(","))
     return (
-        events.withColumn("_texts", _present(F.concat(own_texts, _headers())))
-        .withColumn("message", F.concat_ws("", unclosed, *numbers, F.lit("}")))
-        .drop("_texts")
+        events.withColumn("_further", _present(_further_headers()))
+        .withColumn("_further", F.when(F.size(further) > 0, F.map_from_entries(last_per_key(further))))
+        .withColumn("message", F.concat(F.lit("{"), body, F.lit("}")))
+        .drop("_further")
     )
 
 

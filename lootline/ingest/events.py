@@ -64,7 +64,8 @@ GUILDS = EventTable("guilds", "guild", ("guild_member_cnt", "guild_name", "tot_g
 EVENT_TABLES = (SWORD_PURCHASES, PURCHASES, GUILDS)
 
 
-def _with_text(messages: DataFrame) -> DataFrame:
+def with_text(messages: DataFrame) -> DataFrame:
+    """Add ``raw_event``: the value as text, or null if it is not UTF-8."""
     return messages.withColumn("raw_event", utf8_text(F.col("msg_value")))
 
 
@@ -82,14 +83,14 @@ def parse_texts(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 
 def parse_messages(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Add each message's text as ``raw_event``, and what :func:`parse_texts` finds in it."""
-    return parse_texts(_with_text(messages), fields)
+    return parse_texts(with_text(messages), fields)
 
 
 def with_members(messages: DataFrame) -> DataFrame:
     """Like :func:`parse_messages`, but with all keys, declared or not, in the map ``members``."""
     members = F.col("members")
     return (
-        _with_text(spread(messages, POSITION))
+        with_text(spread(messages, POSITION))
         .withColumn("members", evaluated_once(parse_members(F.col("raw_event"))))
         .withColumn("members", without_repeats(members))
         .withColumn("event_type", evaluated_once(text_of(member(members, "event_type"))))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lootline.functions.clock import utc_date
 from lootline.ingest.events import EVENT_TABLES, REJECTED, parse_messages, rejected_messages, table_rows
 from lootline.operators.balance import spread
-from lootline.operators.joins import lookup
 from lootline.operators.lineage import checkpointed
 from lootline.session import side_by_side
 from lootline.sinks.idempotent import DATE
@@ -39,9 +38,10 @@ def load_gate(messages: DataFrame) -> DataFrame:
     )
     clean = F.coalesce(F.col("msg_offset") < F.col("first_bad_offset"), F.lit(True))
     all_clean = findings.agg(F.sum("num_bad") == 0).scalar()
-    # This second pass reads positions only.
+    # This second pass reads positions only. The findings are one row per topic partition.
     return checkpointed(
-        lookup(messages.select(*POSITION), findings, ["msg_partition"], "inner")
+        messages.select(*POSITION)
+        .join(F.broadcast(findings), "msg_partition")
         .groupBy(*findings.columns)
         .agg(F.count_if(clean).alias("clean_before"))
         .withColumn("may_load", all_clean)

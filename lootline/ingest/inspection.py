@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.clock import MILLISECOND, SECOND, elapsed, time_text
-from lootline.functions.json_members import kind_of, marked_key, unmarked
-from lootline.functions.json_text import utf8_text
+from lootline.functions.columns import evaluated_once
+from lootline.functions.json_members import integer_of, is_string, kind_of, parse_values, text_of, unmarked
 from lootline.ingest.events import (
     EVENT_TABLES,
     FIELDS,
@@ -17,6 +17,7 @@ from lootline.ingest.events import (
     all_events,
     parse_messages,
     with_members,
+    with_text,
 )
 from lootline.operators.balance import spread
 from lootline.operators.ordered import Ordered
@@ -25,24 +26,28 @@ from lootline.sources.topic import POSITION, Topic
 
 # Watermark delays worth considering, in seconds: none, 10 seconds, 1 and 10 minutes, 1 and 6 hours, 1 and 3 days.
 WATERMARK_DELAYS = (0, 10, 60, 600, 3_600, 21_600, 86_400, 259_200)
+_PEEK_GROWTH = 16
 
 
 def message_texts(messages: DataFrame) -> DataFrame:
     """Every message's position, with its time and value as the text that landed tables keep."""
-    text = utf8_text(F.col("msg_value")).alias("raw_event")
-    return messages.select(*POSITION, time_text("msg_timestamp").alias("event_time"), text)
+    return with_text(messages).select(*POSITION, time_text("msg_timestamp").alias("event_time"), "raw_event")
 
 
 def peek(topic: Topic, per_partition: int = 20) -> DataFrame:
     """The first messages of each partition, as text.
 
-    They are found by position alone, so that only their own payloads have to be read.
+    Offsets have gaps, so the range that is read starts short and grows until it holds enough messages.
     """
-    first = top_places(topic.read().select(*POSITION), per_partition, ["msg_offset"], within=["msg_partition"])
-    # One row per topic partition.
-    through = dict(first.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
-    text = utf8_text(F.col("msg_value")).alias("raw_event")
-    return topic.read(through=through).select(*POSITION, "msg_timestamp", text).orderBy(*POSITION)
+    extent, span = topic.extent(), per_partition
+    while True:
+        span *= _PEEK_GROWTH
+        messages = topic.read(through={part: min(first + span, last) for part, (first, last) in extent.items()})
+        found = dict(messages.groupBy("msg_partition").count().collect())
+        if all(found.get(part, 0) >= per_partition or first + span >= last for part, (first, last) in extent.items()):
+            break
+    first_few = top_places(messages, per_partition, ["msg_offset"], within=["msg_partition"])
+    return with_text(first_few).select(*POSITION, "msg_timestamp", "raw_event").orderBy(*POSITION)
 
 
 def route_counts(messages: DataFrame) -> DataFrame:
@@ -92,15 +97,11 @@ def inferred_type(kind: Column) -> Column:
     )
 
 
-def _events_with_members(messages: DataFrame) -> DataFrame:
-    return with_members(messages).where(F.col("event_type").isNotNull())
-
-
 def infer_event_schema(messages: DataFrame) -> DataFrame:
     """The keys of each event type: their type, how often they occur and when they first did."""
     kind, uses = F.col("kind"), F.col("uses")
     return (
-        key_usage(_events_with_members(messages))
+        key_usage(with_members(messages).where(F.col("event_type").isNotNull()))
         .groupBy("event_type", F.col("key").alias("field_name"))
         .agg(
             inferred_type(kind).alias("inferred_type"),
@@ -113,21 +114,29 @@ def infer_event_schema(messages: DataFrame) -> DataFrame:
 
 def field_problems(messages: DataFrame) -> DataFrame:
     """The declared fields that an event lacks (``absent``) or holds as another JSON type (``wrong_type``)."""
-
-    def declared(columns: Sequence[str]) -> Column:
-        return F.array(*(F.lit([marked_key(key), kind]) for key, kind in map(FIELDS.get, columns)))
-
-    own = (F.when(table.takes(), declared(table.own_fields)).otherwise(F.array()) for table in (PURCHASES, GUILDS))
-    key, kind = F.col("expected")[0], F.col("expected")[1]
-    value = F.try_element_at("members", key)
-    problem = (
-        F.when(value.isNotNull(), F.when(kind_of(value) != kind, "wrong_type"))
-        .when(~F.map_contains_key("members", key), "absent")
-    )
+    expected = {
+        **{column: F.lit(True) for column in HEADER_FIELDS},
+        **{column: table.takes() for table in (PURCHASES, GUILDS) for column in table.own_fields},
+    }
+
+    def doubt(column: str) -> Column:
+        """Null if the field is in order, and otherwise whether it has a value at all."""
+        key, declared = FIELDS[column]
+        value = F.col("values")[key]
+        fits = is_string(value) if declared == "string" else integer_of(value).isNotNull()
+        return F.when(expected[column] & (value.isNull() | ~fits), value.isNotNull()).alias(key)
+
+    # Telling a missing key from a JSON null takes a second look at the text, which few events need.
+    is_absent = ~F.array_contains(F.json_object_keys("raw_event"), F.col("field_name"))
+    problem = F.when(F.col("has_value"), "wrong_type").when(is_absent, "absent")
     return (
-        _events_with_members(messages)
-        .withColumn("expected", F.explode_outer(F.concat(declared(HEADER_FIELDS), *own)))
-        .select(*POSITION, unmarked(key).alias("field_name"), problem.alias("problem"))
+        with_text(spread(messages, POSITION))
+        .withColumn("values", evaluated_once(parse_values(F.col("raw_event"), [key for key, _ in FIELDS.values()])))
+        .withColumn("event_type", evaluated_once(text_of(F.col("values.event_type"))))
+        .where(F.col("event_type").isNotNull())
+        .unpivot([*POSITION, "raw_event"], list(map(doubt, expected)), "field_name", "has_value")
+        .where(F.col("has_value").isNotNull())
+        .select(*POSITION, "field_name", evaluated_once(problem).alias("problem"))
         .where(F.col("problem").isNotNull())
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lootline.functions.json_text import parse_declared
 from lootline.ingest.events import EVENT_TABLES, STORED_NAMES, EventTable, to_stored
 from lootline.operators.stacking import stacked
-from lootline.sinks.warehouse import TableVersion, Warehouse
+from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_table, table_path
 
 
@@ -30,7 +30,7 @@ def register_landed_tables(
     for table in tables:
         source = f"landed_{table.name}"
         schema = read_table(warehouse.spark, data_dir, source).schema
-        warehouse.register_folder(TableVersion(prefix + table.name, table_path(data_dir, source), schema))
+        warehouse.adopt(prefix + table.name, table_path(data_dir, source), schema)
 
 
 def expose_landed_tables(warehouse: Warehouse, data_dir: str) -> None:

@@ -46,12 +46,12 @@ def segment_players(purchases: DataFrame, guilds: DataFrame, warehouse: Warehous
     scaled = {name: (F.log1p(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scaling}
 
     points = players.withColumn("point", array_to_vector(F.array(*scaled.values())))
-    if not any(spread for _, _, spread in scaling):
-        # Spark's k-means needs two different points.
+    if players.isEmpty():
         placed = points.withColumn("segment", F.lit(0))
     else:
-        clustering = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=_SEED, tol=1e-2)
-        placed = clustering.fit(points).transform(points)
+        # The block solver fails if there are fewer different points than segments.
+        kmeans = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=_SEED, tol=1e-2, solver="row")
+        placed = kmeans.fit(points).transform(points)
 
     centre = (F.avg(value).alias(f"scaled_{name}") for name, value in scaled.items())
     warehouse.replace(CENTRES, placed.groupBy("segment").agg(F.count("*").alias("num_players"), *centre))

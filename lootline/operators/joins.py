@@ -48,3 +48,11 @@ def matching(rows: DataFrame, known: DataFrame) -> DataFrame:
 def without(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The ``rows`` that no row of ``known`` equals in all the columns that ``known`` has."""
     return lookup(rows, known, known.columns, "left_anti")
+
+
+def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """:func:`without` for a checkpointed ``batch`` and a far longer ``history``.
+
+    A semi-join comes first, so that Spark can broadcast a small batch and leave the history unshuffled.
+    """
+    return without(batch, matching(history, batch.select(*history.columns)))

@@ -1,5 +1,11 @@
 """Common table expressions that the queries' SQL statements share."""
 
+# DuckDB also accepts trailing commas, NaN and Infinity, which JSON does not allow outside strings.
+_IS_OBJECT = r"""
+try(json_type(raw_event)) = 'OBJECT'
+AND NOT regexp_matches(regexp_replace(raw_event, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}]|nan|inf')
+"""
+
 
 def _member(key: str) -> str:
     return f"vals[list_position(keys, '{key}')]"
@@ -24,7 +30,7 @@ def with_members(rows: str) -> str:
     """``rows`` with the ``keys`` and ``vals`` of the object in ``raw_event``, last first; null for a non-object."""
     return f"""(
     SELECT *, list_reverse(json_keys(doc)) AS keys, list_reverse(json_extract(doc, '$.*')) AS vals
-    FROM (SELECT *, CASE WHEN try(json_type(raw_event)) = 'OBJECT' THEN raw_event END AS doc FROM {rows})
+    FROM (SELECT *, CASE WHEN {_IS_OBJECT} THEN raw_event END AS doc FROM {rows})
 )"""
 
 

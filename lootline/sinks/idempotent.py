@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lootline.functions.clock import utc_date
-from lootline.operators.joins import matching, without
+from lootline.operators.joins import matching, unseen
 from lootline.operators.lineage import checkpointed
 from lootline.sinks.warehouse import Warehouse
 
@@ -98,9 +98,7 @@ class UniqueTable:
         """Append those of ``rows``, which hold each key at most once, whose key the table lacks."""
         if not self._table.is_empty():
             rows = checkpointed(rows)
-            # A semi-join first lets Spark broadcast a small batch and leave the stored keys unshuffled.
-            seen = matching(self._table.read_around(rows).select(*self._keys), rows.select(*self._keys))
-            rows = without(rows, seen)
+            rows = unseen(rows, self._table.read_around(rows).select(*self._keys))
         self._table.append(rows)
 
 

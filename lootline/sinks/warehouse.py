@@ -72,7 +72,7 @@ class Warehouse:
             if self._storage.is_file(f"{folder}/{_DEFINITION}"):
                 saved = json.loads(self._storage.read_text(f"{folder}/{_DEFINITION}"))
                 schema = StructType.fromJson(saved["schema"])
-                return TableVersion(name, folder, schema, saved["partition_by"], saved["notes"])
+                return TableVersion(name, saved.get("location", folder), schema, saved["partition_by"], saved["notes"])
         return None
 
     def table(self, name: str) -> DataFrame:
@@ -99,6 +99,16 @@ class Warehouse:
         self.publish(version)
         return version
 
+    def adopt(self, name: str, location: str, schema: StructType) -> None:
+        """Make Parquet files outside the root a table, without copying them.
+
+        A table that has since been rewritten under the root stays as it is.
+        """
+        adopted, version = TableVersion(name, self._storage.qualified(location), schema), self.current(name)
+        if version is None or not (version.folder == adopted.folder or self._lies_under_root(version)):
+            self._save_definition(adopted, self._next_folder(name), location=adopted.folder)
+        self.register(name)
+
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> TableVersion:
         """Write a new version that readers do not see until it is published."""
         folder = self._next_folder(name)
@@ -107,8 +117,7 @@ class Warehouse:
 
     def publish(self, version: TableVersion) -> None:
         """Make a staged version the current one."""
-        saved = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "notes": version.notes}
-        self._storage.create_text(f"{version.folder}/{_DEFINITION}", json.dumps(saved))
+        self._save_definition(version, version.folder)
         table = self.qualified(version.name)
         if (
             not version.partition_by
@@ -117,7 +126,7 @@ class Warehouse:
         ):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(version.folder)}")
         else:
-            self.register_folder(version)
+            self._register_version(version)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the table's content, and return the table.
@@ -134,12 +143,14 @@ class Warehouse:
         return self.table(name)
 
     def ensure(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Register the table, as an empty one if it does not exist yet."""
+        """Register a table to append to, as an empty one if it does not exist yet."""
         version = self.current(name)
         if version is None:
             self.create(name, schema, partition_by)
+        elif version.schema.names == schema.names and self._lies_under_root(version):
+            self._register_version(version)
         else:
-            self.register_folder(version)
+            raise ValueError(f"{name} under {self.root} belongs to another job; use a different warehouse")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a registered table, matching columns by name."""
@@ -181,7 +192,7 @@ class Warehouse:
                     self.register(source)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query.format(**sources)}")
         elif version := self.current(name):
-            self.register_folder(version)
+            self._register_version(version)
         else:
             raise LookupError(f"there is no table {name!r} under {self.root}")
 
@@ -191,19 +202,25 @@ class Warehouse:
             if self._view_text(name) or self.current(name):
                 self.register(name)
 
-    def register_folder(self, version: TableVersion) -> None:
-        """Point a catalog name at Parquet files, which may also lie outside the root."""
+    def _register_version(self, version: TableVersion) -> None:
         table = self.qualified(version.name)
         partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
             f"CREATE EXTERNAL TABLE {table} ({version.schema.toNullable().toDDL()})"
             f" USING parquet OPTIONS (compression '{COMPRESSION}') {partitions}"
-            f" LOCATION {_quoted(self._storage.qualified(version.folder))}"
+            f" LOCATION {_quoted(version.folder)}"
         )
         if version.partition_by:
             self.spark.catalog.recoverPartitions(table)
 
+    def _save_definition(self, version: TableVersion, folder: str, **more: str) -> None:
+        saved = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "notes": version.notes}
+        self._storage.create_text(f"{folder}/{_DEFINITION}", json.dumps(saved | more))
+
+    def _lies_under_root(self, version: TableVersion) -> bool:
+        return version.folder.startswith(f"{self.root}/{version.name}/")
+
     def _view_text(self, name: str) -> str | None:
         path = f"{self.root}/{name}/{_VIEW}"
         return self._storage.read_text(path) if self._storage.is_file(path) else None

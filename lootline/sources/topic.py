@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootline.sources.literals import literal_table
 from lootline.sources.tables import FILES_PER_BATCH, SCHEMAS, stream_files, table_path
 
 TOPIC_NAME = "events"
@@ -146,6 +147,8 @@ class KafkaTopic:
         return {**self._connection, **span}
 
     def read(self, after: Offsets | None = None, through: Offsets | None = None) -> DataFrame:
+        if through == {}:
+            return literal_table(self.spark, [], MESSAGE_SCHEMA)
         return from_kafka(self.spark.read.format("kafka").options(**self.source_options(after, through)).load())
 
     def stream(self, after: Offsets | None = None) -> DataFrame:

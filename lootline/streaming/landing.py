@@ -70,7 +70,7 @@ class Landing:
             if version is None:
                 fresh[name] = schema
             elif "handover" in version.notes and version.schema.names == schema.names:
-                self.warehouse.register_folder(version)
+                self.warehouse.register(name)
             else:
                 raise ValueError(f"{name} was not landed by a stream with these columns; reset the landing")
         handover = last_offsets(self.topic) if fresh and self.starting == "latest" else {}

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lootline.analytics.report import distinct_players
 from lootline.game.requests import purchase_requests, with_price
 from lootline.ingest.events import PURCHASES, all_events, events_of
+from lootline.operators.joins import unseen
+from lootline.operators.lineage import checkpointed
 from lootline.sinks.idempotent import UniqueTable
 from lootline.sinks.warehouse import Warehouse
 from lootline.streaming.runner import EVERY_TEN_SECONDS, Trigger, for_each_batch
@@ -61,7 +63,7 @@ def announce_new_buyers(
     table = UniqueTable(warehouse, NEW_BUYERS, "host string", ["host"])
 
     def announce(buyers: DataFrame, _batch_id: int) -> None:
-        table.add(buyers.distinct().join(warehouse.table(EARLIER_BUYERS), "host", "left_anti"))
+        table.add(unseen(checkpointed(buyers.distinct()), warehouse.table(EARLIER_BUYERS)))
 
     buyers = events_of(messages, PURCHASES, ["host"]).select("host").where(F.col("host").isNotNull())
     return for_each_batch(buyers, announce, warehouse, NEW_BUYERS, trigger)

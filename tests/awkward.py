@@ -39,6 +39,18 @@ NOT_EVENTS = [
     b"{}",
     b'{"Event_Type": "join_guild"}',
     b'{"event_type": "join_guild", "event_type": null}',
+    b'{"event_type": "purchase_sword",}',
+    b'{"event_type": "purchase_sword", "cost": NaN}',
+    b'{"event_type": "purchase_sword", "Host": "raw\ttab"}',
+    b'\xef\xbb\xbf{"event_type": "purchase_sword"}',
+]
+ODD_EVENTS = [
+    b'{"event_type": true}',
+    b'{"event_type": {"purchase":"guild"}, "cost": -0, "type": 1.5, "Host": false}',
+    b'\t\r\n {"event_type" : "join_guild", "guild_name": "moth", "guild_member_cnt": 4000000000000000000} \n',
+    rb'{"event\u005ftype": "purchase_sword", "Host": "a\/b\u0000c\\", "type": "\ud83e\udd89", "cost": 1e2}',
+    b'{"cost": [{"event_type": "guild"}], "event_type": "purchase_x", "bag": {"a": {"type": "inner"}}}',
+    b'{"event_type": "purchase_sword", "_misfit": "x", "cost": 3, "other_fields": 1, "num_fields": 4, "host": "h"}',
 ]
 _TYPES = ["purchase_sword", "purchase_shield", "join_guild", "leave_guild"] * 5 + [
     *("default", "repurchase_sword", "guild_purchase", "PURCHASE_SWORD", "purchase_sword ", "", 7, ["guild"])
@@ -91,7 +103,7 @@ def awkward_tables(seed=0, size=500):
     def headers():
         return pick([None, [], chance.choices(_HEADERS, k=3)])
 
-    sent = with_copies([(value, seconds()) for value in [*NOT_EVENTS, *(payload() for _ in range(size))]])
+    sent = with_copies([(value, seconds()) for value in [*NOT_EVENTS, *ODD_EVENTS, *(payload() for _ in range(size))]])
     offsets = sorted(chance.sample(range(10**10, 10**10 + 2 * len(sent)), len(sent)))
     asked = [request(turn, path(), seconds(), pick(HOSTS), headers(), pick(["app/1", None])) for turn in range(size)]
     bought = [

@@ -62,7 +62,8 @@ def events_one_by_one(requests):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_events_equal_those_of_a_plain_loop(game_inputs, seed):
-    requests = awkward_tables(seed)["api_requests"]
+    all_overwritten = request(-1, "/", host=None, headers=[("event_type", "{x},")], user_agent=None, accept=None)
+    requests = [*awkward_tables(seed)["api_requests"], all_overwritten]
     expected, events = events_one_by_one(requests), records(request_events(*game_inputs(requests)))
     assert sorted(event["request_id"] for event in events) == sorted(expected)
     for event in events:

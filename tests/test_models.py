@@ -189,7 +189,9 @@ def test_five_segments_explain_most_of_the_spread(spark, large_data, warehouse):
     assert list(centres.index) == [0, 1, 2, 3, 4]
 
 
-def test_players_who_are_all_alike_share_a_segment(table_of, warehouse):
-    purchases = table_of("landed_purchases", [purchase(host, "edge", 5) for host in "abc"])
+@pytest.mark.parametrize("costs", [[], [5, 5, 5], [5, 5, 90]])
+def test_players_who_are_alike_share_a_segment(table_of, warehouse, costs):
+    purchases = table_of("landed_purchases", [purchase(f"p{n}", "edge", cost) for n, cost in enumerate(costs)])
     placed = segments.segment_players(purchases, table_of("landed_guilds", []), warehouse)
-    assert rows_of(placed.select("segment")) == [(0,)] * 3
+    pairs = set(rows_of(placed.select("money_spent", "segment")))
+    assert len(pairs) == len({segment for _, segment in pairs}) == len(set(costs))

@@ -58,6 +58,26 @@ def test_tables_are_external_and_can_be_registered_again(spark, warehouse, open_
         reopened.table("letters")
 
 
+def test_adopted_files_are_remembered_but_never_written_to(spark, open_warehouse, tmp_path):
+    schema = spark.range(0).schema
+    for size in (1, 2):
+        spark.range(size).write.parquet(str(tmp_path / f"outside_{size}"))
+        open_warehouse().adopt("numbers", str(tmp_path / f"outside_{size}"), schema)
+        assert open_warehouse().table("numbers").count() == size
+    with pytest.raises(ValueError, match="belongs to another job"):
+        open_warehouse().ensure("numbers", schema)
+
+    open_warehouse().replace("numbers", spark.range(5))
+    open_warehouse().adopt("numbers", str(tmp_path / "outside_2"), schema)
+    assert open_warehouse().table("numbers").count() == 5
+
+
+def test_a_table_with_other_columns_is_not_appended_to(spark, warehouse):
+    warehouse.replace("seen", spark.range(1))
+    with pytest.raises(ValueError, match="belongs to another job"):
+        UniqueTable(warehouse, "seen", TOTALS, ["name"])
+
+
 def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "ann's tables"), "quoted_root")
     for size in (1, 2):

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from lootline.ingest.inspection import peek
 from lootline.sources.literals import literal_table
 from lootline.sources.topic import MESSAGE_SCHEMA, KafkaTopic, from_kafka, last_offsets
 from tests.building import at, message
@@ -26,11 +27,18 @@ def test_a_range_is_exact_for_any_number_of_partitions(feed, num_partitions):
     assert last_offsets(feed.topic) == dict.fromkeys(range(num_partitions), 10**10 + 18)
 
 
+def test_peeking_reaches_across_wide_gaps(feed):
+    sent = [(0, 5), (0, 6), (0, 10**6), (0, 10**7), (1, 3)]
+    feed.send(*(message(offset, b"hello", partition=partition) for partition, offset in sent))
+    assert rows_of(peek(feed.topic, 3).select("msg_partition", "msg_offset")) == [(0, 5), (0, 6), (0, 10**6), (1, 3)]
+
+
 def test_kafka_ranges_count_from_the_first_offset_in_to_the_first_one_out(spark):
     topic = KafkaTopic(spark, "broker.example:9092", options={"minPartitions": "64"})
     connection = {"kafka.bootstrap.servers": "broker.example:9092", "minPartitions": "64"}
     assert topic.source_options() == {**connection, "subscribe": "events", "startingOffsets": "earliest"}
     assert json.loads(topic.source_options(after={0: 4})["startingOffsets"]) == {"events": {"0": 5}}
+    assert topic.read(through={}).isEmpty()
 
     bounded = topic.source_options(after={0: 4}, through={0: 9, 1: 2})
     assert [json.loads(bounded[option])["events"] for option in ("assign", "startingOffsets", "endingOffsets")] == [
