@@ -18,6 +18,7 @@ from lootline.session import build_session
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_tables, stream_table
 from lootline.sources.topic import TOPIC_NAME, FileTopic, KafkaTopic, Topic, archived_topic
+from lootline.streaming.archive import archive_table
 from lootline.streaming.jobs import LIVE_JOBS, TOPIC
 from lootline.streaming.landing import Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
@@ -112,6 +113,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     data_files(compacted).orderBy("path").show(SHOWN_ROWS, truncate=False)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add what a stream has landed since the last run to each table's compact archive."""
+    for name in args.tables:
+        archive_table(_warehouse(spark, args), name)
+
+
 def _widen(spark: SparkSession, args: Namespace) -> None:
     """Add a column for a header to a table, filled from its raw text."""
     add_header_column(_warehouse(spark, args), args.table, args.header, args.into).printSchema()
@@ -120,7 +127,7 @@ def _widen(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on a warehouse's tables, or on the landed tables of a data folder."""
     if args.warehouse:
-        _warehouse(spark, args).register_all()
+        _warehouse(spark, args).open_all()
         spark.catalog.setCurrentDatabase(args.database)
     if args.data:
         create_temp_views(spark, args.data)
@@ -190,6 +197,7 @@ def build_parser() -> ArgumentParser:
     files.add_argument("tables", nargs="+")
     files.add_argument("--uncommitted", action="store_true", help="list the files that no stream committed")
     command("compact", _compact, warehouse, rewrite)
+    command("archive", _archive, warehouse).add_argument("tables", nargs="+")
     command("widen", _widen, warehouse, rewrite).add_argument("header")
     command("sql", _sql, any_data, any_warehouse).add_argument("statement")
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")

@@ -7,7 +7,6 @@ from lootline.functions.columns import last_per_key
 from lootline.functions.routes import ITEM_CATEGORIES, JOIN_GUILD, LEAVE_GUILD, fits_route, item_category
 from lootline.game.guilds import both_counts
 from lootline.game.requests import with_price, with_route
-from lootline.operators.lineage import checkpointed
 from lootline.operators.stacking import union_all
 from lootline.sinks.idempotent import UniqueTable
 from lootline.sinks.warehouse import Warehouse
@@ -120,18 +119,21 @@ def as_messages(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFr
     )
 
 
-def publish_requests(requests: DataFrame, prices: DataFrame, starters: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append each request's event to the warehouse's message log, unless it is there already.
+def publish_events(events: DataFrame, requests: DataFrame, warehouse: Warehouse) -> None:
+    """Append to the warehouse's message log those :func:`request_events` that it lacks.
 
-    Requests that fit no route are set aside in ``UNROUTED``. Returns the events of all routed requests.
+    The ``requests`` that gave no event, as they fit no route, are set aside in ``UNROUTED``.
     """
-    events = checkpointed(request_events(requests, prices, starters))
     UniqueTable(warehouse, MESSAGE_LOG, MESSAGE_SCHEMA, ["msg_offset"], is_streamed=True).add(as_messages(events))
     unrouted = with_route(requests).where(F.col("event_type").isNull()).select(*requests.columns)
     warehouse.replace(UNROUTED, unrouted.distinct())
-    return events
+
+
+def publish_requests(requests: DataFrame, prices: DataFrame, starters: DataFrame, warehouse: Warehouse) -> None:
+    """Go from the request log to the message log. No request is ever published twice."""
+    publish_events(request_events(requests, prices, starters), requests, warehouse)
 
 
 def message_log(warehouse: Warehouse) -> FileTopic:
     """What :func:`publish_requests` has published, as a topic."""
-    return FileTopic(warehouse.spark, warehouse.current(MESSAGE_LOG).folder)
+    return FileTopic(warehouse.spark, warehouse.require(MESSAGE_LOG).folder)

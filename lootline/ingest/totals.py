@@ -23,7 +23,7 @@ def merge_new_purchases(topic: Topic, warehouse: Warehouse) -> DataFrame:
 
     Rows and merged offsets are published in one step, so no purchase is ever merged twice.
     """
-    merged_through = offsets_from_json(warehouse.current(TOTALS).notes["merged_offsets"])
+    merged_through = offsets_from_json(warehouse.require(TOTALS).notes["merged_offsets"])
     through = {**merged_through, **last_offsets(topic)}
     stored = warehouse.table(TOTALS)
     if through == merged_through:

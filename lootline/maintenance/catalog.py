@@ -45,12 +45,6 @@ def expose_landed_tables(warehouse: Warehouse, data_dir: str) -> None:
         warehouse.define_view(name, f"SELECT {columns} FROM {{landed_{name}}}")
 
 
-def list_tables(warehouse: Warehouse) -> list[str]:
-    """The names that the catalog holds in the warehouse's database."""
-    listed = warehouse.spark.sql(f"SHOW TABLES IN `{warehouse.database}`").collect()
-    return sorted(row.tableName for row in listed if not row.isTemporary)
-
-
 def describe_table(warehouse: Warehouse, name: str) -> DataFrame:
     """A table's columns as the catalog reports them, each with its number of non-null values."""
     table = warehouse.table(name)
@@ -68,7 +62,7 @@ def describe_table(warehouse: Warehouse, name: str) -> DataFrame:
 
 def describe_event_tables(warehouse: Warehouse) -> DataFrame:
     """:func:`describe_table` of each event table that the catalog lists."""
-    listed = list_tables(warehouse)
+    listed = warehouse.database.list_tables()
     names = [table.name for table in EVENT_TABLES if table.name in listed]
     return stacked({name: describe_table(warehouse, name) for name in names}, "table_name")
 
@@ -83,11 +77,11 @@ def add_header_column(warehouse: Warehouse, name: str, header: str, into: str |
 
     A table that a stream lands in can only be widened ``into`` one of another name.
     """
-    table, version = warehouse.table(name), warehouse.current(name)
+    table = warehouse.table(name)
     if header in table.columns:
         return table
     if header.lower() in map(str.lower, table.columns):
         raise ValueError(f"{name} already has a column that differs from {header!r} only in case")
     if into is None:
         warehouse.require_unstreamed(name)
-    return warehouse.replace(into or name, with_header(table, header), version.partition_by if version else ())
+    return warehouse.replace(into or name, with_header(table, header), warehouse.require(name).partition_by)

@@ -54,5 +54,5 @@ def uncommitted_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_streamed_tables(warehouse: Warehouse, names: list[str]) -> DataFrame:
     """:func:`uncommitted_files` of several streamed tables."""
-    folders = {name: warehouse.current(name).folder for name in names}
+    folders = {name: warehouse.require(name).folder for name in names}
     return stacked({name: uncommitted_files(warehouse.spark, folder) for name, folder in folders.items()}, "table_name")

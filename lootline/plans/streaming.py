@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with the data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lootline.ingest.events import EVENT_TABLES, from_stored
 from lootline.operators.stacking import stacked
@@ -9,6 +10,7 @@ from lootline.plans.sql import MESSAGES, REQUESTS, timed
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import archived_topic
 from lootline.streaming import jobs
+from lootline.streaming.archive import archive_table
 from lootline.streaming.landing import Landing
 
 
@@ -27,6 +29,19 @@ FROM landed
 """
 
 
+def stream_archive_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land the topic, then add the new rows to each table's compact archive; the archived rows per day."""
+    warehouse = warehouse or Warehouse.scratch(spark, "landing")
+    Landing(archived_topic(spark, data_dir), warehouse, starting="earliest").catch_up()
+    archives = stacked({table.name: archive_table(warehouse, table.name) for table in EVENT_TABLES}, "table_name")
+    return archives.groupBy("table_name", "event_date").agg(F.count("*").alias("num_rows"))
+
+
+STREAM_ARCHIVE_TABLES_SQL = f"""
+WITH {MESSAGES} SELECT table_name, msg_timestamp::DATE AS event_date, count(*) AS num_rows FROM landed GROUP BY ALL
+"""
+
+
 def stream_price_enrichment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Purchase requests, priced as they arrive."""
     return jobs.PRICED_PURCHASES.catch_up(spark, data_dir, warehouse).drop("event_date")

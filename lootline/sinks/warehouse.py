@@ -10,17 +10,16 @@ import json
 import random
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lootline.operators.lineage import fresh_folder
+from lootline.sinks.database import COMPRESSION, Database, TableVersion
 from lootline.storage import Storage
 
-COMPRESSION = "snappy"
 VERSIONS_KEPT = 10
 SMALL_FILE_BYTES = 1 << 20
 SPARE_FILES = 200
@@ -29,27 +28,16 @@ _VIEW = "_view.sql"
 _COMMIT_LOG = "_spark_metadata"
 
 
-@dataclass(frozen=True)
-class TableVersion:
-    """One folder of a table. ``notes`` are small facts, such as offsets, published together with the rows."""
-
-    name: str
-    folder: str
-    schema: StructType
-    partition_by: Sequence[str] = ()
-    notes: Mapping[str, Any] = field(default_factory=dict)
-
-
 class Warehouse:
     """The tables of one catalog database, stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "default"):
         self.spark = spark
-        self.database = database
         self._storage = Storage(spark)
         self.root = self._storage.qualified(root)
+        self.database = Database(spark, database, self.root)
         self._replaced_here: dict[str, list[str]] = defaultdict(list)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.root)}")
+        self._shown: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -57,10 +45,6 @@ class Warehouse:
         root = fresh_folder(spark, label)
         return cls(spark, root, database=root.rpartition("/")[2])
 
-    def qualified(self, name: str) -> str:
-        """A table's name as SQL spells it."""
-        return f"`{self.database}`.`{name}`"
-
     def progress_folder(self, job: str) -> str:
         """Where a job keeps its progress."""
         return f"{self.root}/_progress/{job}"
@@ -75,22 +59,31 @@ class Warehouse:
                 return TableVersion(name, saved.get("location", folder), schema, saved["partition_by"], saved["notes"])
         return None
 
+    def require(self, name: str) -> TableVersion:
+        """The latest published version of a table that has to exist."""
+        version = self.current(name)
+        if version is None:
+            raise LookupError(f"there is no table {name!r} under {self.root}")
+        return version
+
     def table(self, name: str) -> DataFrame:
         """A table or view as it is now, read through the catalog."""
-        if not self.spark.catalog.tableExists(self.qualified(name)):
+        query = self._view_text(name)
+        for source in _view_sources(query) if query else [name]:
+            self._show(self.require(source))
+            self.spark.catalog.refreshTable(self.database.qualified(source))
+        if query and not self.database.holds(name):
             self.register(name)
-        for source in (name, *_view_sources(self._view_text(name) or "")):
-            self.spark.catalog.refreshTable(self.qualified(source))
-        return self.spark.table(self.qualified(name))
+        return self.spark.table(self.database.qualified(name))
 
     def is_empty(self, name: str) -> bool:
         """Whether nothing was ever written to the table's current version."""
-        return not self._storage.holds_data(self.current(name).folder)
+        return not self._storage.holds_data(self.require(name).folder)
 
     def require_unstreamed(self, name: str) -> None:
         """Raise if the table is written by a file stream, which could not follow it to a new folder."""
         version = self.current(name)
-        if version and self._storage.children(f"{version.folder}/{_COMMIT_LOG}"):
+        if version and self._storage.exists(f"{version.folder}/{_COMMIT_LOG}"):
             raise ValueError(f"a stream lands in {name}; write the result into a table of another name")
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = (), **notes: Any) -> TableVersion:
@@ -118,15 +111,7 @@ class Warehouse:
     def publish(self, version: TableVersion) -> None:
         """Make a staged version the current one."""
         self._save_definition(version, version.folder)
-        table = self.qualified(version.name)
-        if (
-            not version.partition_by
-            and self.spark.catalog.tableExists(table)
-            and self.spark.table(table).schema.simpleString() == version.schema.simpleString()
-        ):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(version.folder)}")
-        else:
-            self._register_version(version)
+        self._show(version)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the table's content, and return the table.
@@ -148,14 +133,14 @@ class Warehouse:
         if version is None:
             self.create(name, schema, partition_by)
         elif version.schema.names == schema.names and self._lies_under_root(version):
-            self._register_version(version)
+            self.database.register(version)
         else:
-            raise ValueError(f"{name} under {self.root} belongs to another job; use a different warehouse")
+            raise self._clash(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a registered table, matching columns by name."""
         # A micro-batch has a session of its own, which may remember an older folder of the table.
-        session, table = rows.sparkSession, self.qualified(name)
+        session, table = rows.sparkSession, self.database.qualified(name)
         session.catalog.refreshTable(table)
         columns = ", ".join(f"`{column}`" for column in session.table(table).columns)
         # Hadoop commits all task output under one attempt number, which would include that of a killed job.
@@ -164,14 +149,14 @@ class Warehouse:
 
     def num_bytes(self, name: str) -> int:
         """The size of the table's current version."""
-        return self._storage.usage(self.current(name).folder).num_bytes
+        return self._storage.usage(self.require(name).folder).num_bytes
 
     def merge_small_files(self, name: str) -> None:
         """Rewrite a table if it has many more files than its size calls for.
 
         That takes a small file for every ``SMALL_FILE_BYTES`` of the table, so the work never outgrows its gain.
         """
-        version = self.current(name)
+        version = self.require(name)
         usage = self._storage.usage(version.folder)
         if usage.num_files > SPARE_FILES + usage.num_folders + usage.num_bytes // SMALL_FILE_BYTES:
             merged = self.table(name).hint("rebalance", *version.partition_by)
@@ -179,40 +164,37 @@ class Warehouse:
 
     def define_view(self, name: str, query: str) -> None:
         """Register a view. ``query`` names tables of this warehouse in braces: ``SELECT * FROM {guilds}``."""
-        if self._view_text(name) is None:
+        stored = self._view_text(name)
+        if stored is None and self.current(name) is None:
             self._storage.create_text(f"{self.root}/{name}/{_VIEW}", query)
+        elif stored != query:
+            raise self._clash(name)
         self.register(name)
 
     def register(self, name: str) -> None:
         """Drop a table or view from the catalog and register it again. Its files stay."""
         if query := self._view_text(name):
-            sources = {source: self.qualified(source) for source in _view_sources(query)}
-            for source, table in sources.items():
-                if not self.spark.catalog.tableExists(table):
-                    self.register(source)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query.format(**sources)}")
-        elif version := self.current(name):
-            self._register_version(version)
+            sources = {source: self.database.qualified(source) for source in _view_sources(query)}
+            for source in sources:
+                self._show(self.require(source))
+            self.database.create_view(name, query.format(**sources))
         else:
-            raise LookupError(f"there is no table {name!r} under {self.root}")
+            self.database.register(self.require(name))
 
-    def register_all(self) -> None:
-        """Register every table and view that lies under the root."""
+    def open_all(self) -> None:
+        """Have the catalog show every table and view that lies under the root."""
         for name in self._storage.children(self.root):
             if self._view_text(name) or self.current(name):
-                self.register(name)
-
-    def _register_version(self, version: TableVersion) -> None:
-        table = self.qualified(version.name)
-        partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(
-            f"CREATE EXTERNAL TABLE {table} ({version.schema.toNullable().toDDL()})"
-            f" USING parquet OPTIONS (compression '{COMPRESSION}') {partitions}"
-            f" LOCATION {_quoted(version.folder)}"
-        )
-        if version.partition_by:
-            self.spark.catalog.recoverPartitions(table)
+                self.table(name)
+
+    def _show(self, version: TableVersion) -> None:
+        """Bring the catalog up to date, which a new session or a writer's crash may have left behind."""
+        if self._shown.get(version.name) != version.folder or not self.database.holds(version.name):
+            self.database.switch_to(version)
+            self._shown[version.name] = version.folder
+
+    def _clash(self, name: str) -> ValueError:
+        return ValueError(f"{name} under {self.root} belongs to another job; use a different warehouse")
 
     def _save_definition(self, version: TableVersion, folder: str, **more: str) -> None:
         saved = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "notes": version.notes}
@@ -233,12 +215,10 @@ class Warehouse:
         return f"{self.root}/{name}/v{number:06d}"
 
     def _next_folder(self, name: str) -> str:
+        if self._view_text(name):
+            raise self._clash(name)
         return self._folder(name, max(self._version_numbers(name), default=0) + 1)
 
 
 def _view_sources(query: str) -> list[str]:
     return re.findall(r"\{(\w+)}", query)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

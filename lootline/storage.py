@@ -30,6 +30,11 @@ class Storage:
         files, resolved = self._resolve(path)
         return files.makeQualified(resolved).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether a file or a folder lies at ``path``."""
+        files, resolved = self._resolve(path)
+        return files.exists(resolved)
+
     def is_file(self, path: str) -> bool:
         """Whether a plain file lies at ``path``."""
         files, resolved = self._resolve(path)
@@ -81,6 +86,6 @@ class Storage:
             raise OSError(f"could not create {path}")
 
     def remove_folder(self, folder: str) -> None:
-        """Delete a folder with everything in it."""
+        """Delete a folder that the caller itself has made in this run, with everything in it."""
         files, resolved = self._resolve(folder)
         files.delete(resolved, True)

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lootline.ingest.events import EVENT_TABLES, REJECTED, rejected_messages, table_rows
 from lootline.session import side_by_side
-from lootline.sinks.warehouse import COMPRESSION, Warehouse
+from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import POSITION, Offsets, Topic, last_offsets, offsets_from_json
-from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, Trigger, finish, stop_all, writer
+from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, Trigger, append_files, finish, stop_all
 
 Start = Literal["latest", "earliest"]
 Watcher = Callable[[Mapping[str, StreamingQuery]], object]
@@ -54,7 +54,7 @@ class Landing:
 
     def handover(self, destination: str) -> Offsets:
         """The last offset of each partition that a table's stream skipped when it first started."""
-        return offsets_from_json(self.warehouse.current(destination + self.suffix).notes["handover"])
+        return offsets_from_json(self.warehouse.require(destination + self.suffix).notes["handover"])
 
     def prepare(self, reset: bool = False) -> None:
         """Drop and register the tables, keeping their files, and make those that do not exist yet.
@@ -111,13 +111,11 @@ class Landing:
         finish(*self.start(UNTIL_CAUGHT_UP).values())
 
     def _start_stream(self, destination: str, trigger: Trigger) -> StreamingQuery:
-        version = self.warehouse.current(destination + self.suffix)
         messages = self.topic.stream(self.handover(destination)).observe(
             READ_METRICS, F.count("*").alias("messages"), F.max(F.unix_micros("msg_timestamp")).alias("newest")
         )
         rows = self.rows(messages, destination).observe(LANDED_METRICS, F.count("*").alias("rows"))
-        job = version.folder.removeprefix(f"{self.warehouse.root}/")
-        return writer(rows, self.warehouse, job, trigger).start(version.folder, "parquet", compression=COMPRESSION)
+        return append_files(rows, self.warehouse, self.warehouse.require(destination + self.suffix), trigger)
 
 
 def live_landing(topic: Topic, warehouse: Warehouse, starting: Start = "latest") -> Landing:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lootline.sinks.database import COMPRESSION, TableVersion
 from lootline.sinks.warehouse import Warehouse
 
 Trigger = Mapping[str, object]
@@ -12,15 +13,21 @@ EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
-def writer(rows: DataFrame, warehouse: Warehouse, job: str, trigger: Trigger) -> DataStreamWriter:
+def _writer(rows: DataFrame, warehouse: Warehouse, job: str, trigger: Trigger) -> DataStreamWriter:
     """A stream writer whose progress is kept in the warehouse under the name ``job``."""
     return (
-        rows.writeStream.queryName(f"{warehouse.database}.{job}")
+        rows.writeStream.queryName(f"{warehouse.database.name}.{job}")
         .option("checkpointLocation", warehouse.progress_folder(job))
         .trigger(**trigger)
     )
 
 
+def append_files(rows: DataFrame, warehouse: Warehouse, table: TableVersion, trigger: Trigger) -> StreamingQuery:
+    """Start a stream that appends to one version of a table, exactly once. Its progress belongs to that version."""
+    writer = _writer(rows, warehouse, table.folder.removeprefix(f"{warehouse.root}/"), trigger)
+    return writer.start(table.folder, "parquet", partitionBy=list(table.partition_by) or None, compression=COMPRESSION)
+
+
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], object],
@@ -30,7 +37,7 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that hands every micro-batch and its id to ``handle``, which must bear a repeat."""
-    return writer(rows, warehouse, job, trigger).outputMode(mode).foreachBatch(handle).start()
+    return _writer(rows, warehouse, job, trigger).outputMode(mode).foreachBatch(handle).start()
 
 
 def stop_all(queries: Iterable[StreamingQuery]) -> None:

@@ -35,6 +35,8 @@ def test_from_requests_to_a_compacted_archive(lootline, warehouse, tmp_path):
     assert "num_small_files" in lootline("files", "purchases", "guilds")
     assert ".parquet" not in lootline("files", "purchases", "--uncommitted")
     assert "event_date=2025-03-03" in lootline("compact", "purchases", "--into", "archive")
+    lootline("archive", "guilds")
+    assert "owl" in lootline("sql", "SELECT guild_name FROM guilds_archive WHERE event_date = '2025-03-03'")
     lootline("widen", "archive", "Via")
     assert "proxy-7" in lootline("sql", "SELECT via FROM archive")
 

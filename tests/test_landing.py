@@ -6,10 +6,11 @@ import pytest
 
 from lootline.maintenance.files import audit_streamed_tables
 from lootline.streaming import landing as landing_module
+from lootline.streaming.archive import archive_table
 from lootline.streaming.landing import DESTINATIONS, Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
 from lootline.streaming.runner import stop_all
-from tests.building import event, message
+from tests.building import DAY, event, message
 from tests.comparing import records, rows_of
 from tests.failures import forget_last_commits, local
 
@@ -87,6 +88,33 @@ def test_backfill_and_stream_meet_without_gap_or_overlap(feed, warehouse):
     assert warehouse.table("purchases").count() == 6
 
 
+def test_the_archive_takes_each_landed_row_once_into_few_files(feed, open_warehouse):
+    for offset in (1, 2, 3):
+        feed.send(sword(offset))
+    landing = Landing(replace(feed.topic, files_per_batch=1), open_warehouse(), "earliest")
+    landing.catch_up()
+    assert len(open_warehouse().table("purchases").inputFiles()) == 3
+    assert len(archive_table(open_warehouse(), "purchases").inputFiles()) == 1
+
+    forget_last_commits(open_warehouse())
+    feed.send(sword(DAY))
+    landing.catch_up()
+    archived = archive_table(open_warehouse(), "purchases").selectExpr("cost", "day(event_date)")
+    assert rows_of(archived) == [(1, 3), (2, 3), (3, 3), (DAY, 4)]
+
+    landing.prepare(reset=True)
+    landing.catch_up()
+    assert archive_table(open_warehouse(), "purchases").count() == 4
+
+
+def test_a_large_day_is_archived_by_several_tasks(feed, warehouse, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    for start in range(0, 2_000, 500):
+        feed.send(*map(sword, range(start, start + 500)))
+    Landing(feed.topic, warehouse, "earliest").catch_up()
+    assert len(archive_table(warehouse, "purchases").inputFiles()) > 1
+
+
 def test_all_streams_stop_when_one_ends(spark, feed, warehouse, monkeypatch):
     monkeypatch.setattr(landing_module, "WATCH_SECONDS", 1)
     Landing(feed.topic, warehouse).run(QUICKLY, watch=lambda queries: queries["guilds"].stop())

@@ -15,12 +15,12 @@ from tests.comparing import assert_same, rows_of, run_sql
 
 def test_exposed_tables_can_be_dropped_and_registered_again(spark, warehouse, awkward_data):
     catalog.expose_landed_tables(warehouse, awkward_data)
-    spark.sql(f"DROP TABLE {warehouse.qualified('landed_purchases')}")
+    spark.sql(f"DROP TABLE {warehouse.database.qualified('landed_purchases')}")
     catalog.expose_landed_tables(warehouse, awkward_data)
 
-    assert {"guilds", "purchases", "sword_purchases"} <= set(catalog.list_tables(warehouse))
+    assert {"guilds", "purchases", "sword_purchases"} <= set(warehouse.database.list_tables())
     assert all(awkward_data in path for path in warehouse.table("purchases").inputFiles())
-    actual = spark.sql(f"SELECT `User-Agent`, type FROM {warehouse.qualified('purchases')}")
+    actual = spark.sql(f"SELECT `User-Agent`, type FROM {warehouse.database.qualified('purchases')}")
     assert rows_of(actual) == rows_of(run_sql("SELECT user_agent, item_type FROM landed_purchases", awkward_data))
 
 

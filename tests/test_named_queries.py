@@ -1,5 +1,8 @@
 """Every named query returns what its SQL statement does, and can be run again."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lootline.operators.balance import DEFAULT_MIN_HOT_ROWS, MIN_HOT_ROWS
@@ -20,8 +23,10 @@ SORTED_BY = {
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["awkward_data", "sample_data"])
-def test_query_equals_its_statement(spark, request, data, name):
+@pytest.mark.parametrize(("data", "min_hot_rows"), [("awkward_data", 4), ("sample_data", DEFAULT_MIN_HOT_ROWS)])
+def test_query_equals_its_statement(spark, request, setting, data, min_hot_rows, name):
+    """Once with hot groups split off, and once without."""
+    setting(MIN_HOT_ROWS, min_hot_rows)
     folder = request.getfixturevalue(data)
     actual, expected = QUERIES[name](spark, folder).toArrow(), run_sql(statement_of(QUERIES[name]), folder)
     assert expected.num_rows > 0
@@ -42,3 +47,8 @@ def test_a_second_run_in_the_same_warehouse_gives_the_same_result(spark, awkward
     setting(MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS)
     setting("spark.sql.shuffle.partitions", 2)
     assert_same(*(QUERIES[name](spark, awkward_data, open_warehouse()).toArrow() for _ in range(2)))
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.M)
+    assert dict(listed) == {name: query.__doc__ for name, query in QUERIES.items()}

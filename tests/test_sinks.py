@@ -29,6 +29,39 @@ def test_a_staged_version_shows_only_once_it_is_published(spark, warehouse, open
     assert warehouse.table("numbers").count() == open_warehouse().table("numbers").count() == 5
 
 
+def test_a_catalog_that_missed_a_switch_catches_up(spark, warehouse, open_warehouse):
+    warehouse.replace("numbers", spark.range(2))
+    open_warehouse().replace("numbers", spark.range(5))
+    assert Warehouse(spark, warehouse.root, warehouse.database.name).table("numbers").count() == 5
+    open_warehouse().replace("numbers", spark.range(7))
+    assert warehouse.table("numbers").count() == 7
+
+
+def test_reading_leaves_a_catalog_that_is_up_to_date_alone(spark, warehouse, monkeypatch):
+    warehouse.replace("numbers", spark.range(4).selectExpr("id", "id % 2 AS odd"), ["odd"])
+    reader = Warehouse(spark, warehouse.root, warehouse.database.name)
+    monkeypatch.setattr(reader.database, "register", lambda _: pytest.fail("the table was registered again"))
+    assert reader.table("numbers").count() == 4
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    theirs = warehouse.database.qualified("numbers")
+    spark.sql(f"ALTER DATABASE {warehouse.database.name} SET LOCATION '{warehouse.root}_managed'")
+    spark.range(3).write.saveAsTable(theirs)
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.replace("numbers", spark.range(5))
+    assert spark.table(theirs).count() == 3
+
+
+def test_a_view_and_a_table_cannot_share_a_name(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    warehouse.define_view("shown", "TABLE {numbers}")
+    with pytest.raises(ValueError, match="belongs to another job"):
+        warehouse.replace("shown", spark.range(1))
+    with pytest.raises(ValueError, match="belongs to another job"):
+        warehouse.define_view("numbers", "SELECT 1 AS id")
+
+
 def test_a_failed_replacement_changes_nothing(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
     with pytest.raises(Exception, match="broken"):
@@ -48,12 +81,12 @@ def test_only_versions_of_this_run_are_cleaned_up(spark, warehouse, open_warehou
 def test_tables_are_external_and_can_be_registered_again(spark, warehouse, open_warehouse):
     warehouse.replace("numbers", spark.range(4).selectExpr("id", "id % 2 AS odd"), ["odd"])
     warehouse.define_view("odd_numbers", "SELECT id FROM {numbers} WHERE odd = 1")
-    assert spark.catalog.getTable(warehouse.qualified("numbers")).tableType == "EXTERNAL"
-    spark.sql(f"DROP TABLE {warehouse.qualified('numbers')}")
+    assert spark.catalog.getTable(warehouse.database.qualified("numbers")).tableType == "EXTERNAL"
+    spark.sql(f"DROP TABLE {warehouse.database.qualified('numbers')}")
 
     reopened = open_warehouse()
-    reopened.register_all()
-    assert rows_of(spark.table(reopened.qualified("odd_numbers"))) == [(1,), (3,)]
+    reopened.open_all()
+    assert rows_of(spark.table(reopened.database.qualified("odd_numbers"))) == [(1,), (3,)]
     with pytest.raises(LookupError, match="letters"):
         reopened.table("letters")
 
