@@ -1,9 +1,12 @@
-"""An exact set-similarity join with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+"""An exact set-similarity join with prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
 
 Pairing all sets that share a member is quadratic in the member's *degree*, its number of sets, and one
 gateway host may be in every set. But a set that needs k shared members still meets each of its partners
 after any k - 1 of its members are put aside. So every set puts its highest-degree members in a *tail* and
 finds candidates through the remaining *head* alone. Tails are only probed to complete candidates' counts.
+
+A set needs more shared members with a larger partner than with a smaller one. It is therefore split twice:
+once for the pairs in which it is the ``small`` set, and once for those in which it is the ``large`` one.
 """
 
 from fractions import Fraction
@@ -11,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lootline.operators.joins import lookup
+from lootline.operators.joins import lookup, matching
 from lootline.operators.lineage import checkpointed
 
 SETS_PER_TILE = 256
@@ -27,37 +30,46 @@ def overlapping_sets(
     """
 
     def enough(shared: Column) -> Column:
-        either = F.col("a.size") + F.col("b.size") - shared
-        return (shared >= min_shared) & (shared * min_similarity.denominator >= either * min_similarity.numerator)
+        return _reaches(shared, min_shared, min_similarity, F.col("small.size") + F.col("large.size") - shared)
 
     members = _split_members(memberships, min_shared, min_similarity)
-    in_head = F.col("degree") <= F.col("set.cutoff")
 
     # Common members outside either head all lie in the tail of the set with the lower cutoff.
-    a_is_lower = F.col("a.cutoff") <= F.col("b.cutoff")
-    lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
-    higher = F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
+    small_is_lower = F.col("small.cutoff") <= F.col("large.cutoff")
+    lower = F.when(small_is_lower, F.col("small")).otherwise(F.col("large"))
+    higher = F.when(small_is_lower, F.col("large")).otherwise(F.col("small"))
     candidates = (
-        _meetings(members.where(in_head), tile)
-        .where(enough(F.least("a.size", "b.size")))
-        .groupBy("a", "b")
+        _meetings(members, tile)
+        .where(enough(F.col("small.size")))
+        .groupBy("small", "large")
         .agg(F.count("*").alias("in_heads"))
         .where(enough(F.col("in_heads") + lower["tail_size"]))
         .withColumns({"lower": lower["name"], "higher": higher["name"]})
     )
-    tails = members.where(~in_head).select(F.col("set.name").alias("lower"), "member")
-    present = members.select(F.col("set.name").alias("higher"), "member", F.lit(True).alias("in_both"))
+    tails = members.where(~_in_head("small")).select(F.col("small.name").alias("lower"), "member", "degree")
+    probes = lookup(tails, candidates, ["lower"], "inner").where(F.col("degree") > lower["cutoff"])
+    found = matching(probes, members.select(F.col("small.name").alias("higher"), "member"))
     return (
-        lookup(lookup(candidates, tails, ["lower"]), present, ["higher", "member"])
-        .groupBy("a", "b", "in_heads")
-        .agg((F.col("in_heads") + F.count("in_both")).alias("shared"))
+        candidates.select("small", "large", F.col("in_heads").alias("shared"))
+        .union(found.select("small", "large", F.lit(1)))
+        .groupBy("small", "large")
+        .agg(F.sum("shared").alias("shared"))
         .where(enough(F.col("shared")))
+        .withColumns({"a": F.least("small", "large"), "b": F.greatest("small", "large")})
         .selectExpr("a.name AS name_a", "b.name AS name_b", "a.size AS size_a", "b.size AS size_b", "shared")
     )
 
 
+def _reaches(count: Column, min_count: int, min_share: Fraction, whole: Column) -> Column:
+    return (count >= min_count) & (count * min_share.denominator >= whole * min_share.numerator)
+
+
+def _in_head(role: str) -> Column:
+    return F.col("degree") <= F.col(f"{role}.cutoff")
+
+
 def _split_members(memberships: DataFrame, min_shared: int, min_similarity: Fraction) -> DataFrame:
-    """Each shareable ``member`` with its ``degree`` and its ``set``: name, size, head cutoff and tail size."""
+    """Each shareable ``member`` with its ``degree``, and its set's name, size, cutoff and tail size in each role."""
     distinct = memberships.select("name", "member").distinct()
     degrees = distinct.groupBy("member").agg(F.count("*").alias("degree"))
     graded = checkpointed(lookup(distinct, degrees, ["member"], "inner"))
@@ -70,21 +82,25 @@ def _split_members(memberships: DataFrame, min_shared: int, min_similarity: Frac
         .withColumn("from_top", F.sum("count").over(whole_set.orderBy(F.desc("degree"))))
         .withColumn("size", F.sum("count").over(whole_set))
     )
-    from_top = F.col("from_top")
-    too_few = (from_top < min_shared) | (
-        from_top * min_similarity.denominator < F.col("size") * min_similarity.numerator
-    )
+
+    def split(needed_share: Fraction) -> Column:
+        in_head = _reaches(F.col("from_top"), min_shared, needed_share, F.col("size"))
+        cutoff = F.max(F.when(in_head, F.col("degree")))
+        tail_size = F.max(F.when(in_head, 0).otherwise(F.col("from_top")))
+        return F.struct("name", "size", cutoff.alias("cutoff"), tail_size.alias("tail_size"))
+
     sets = histogram.groupBy("name", "size").agg(
-        F.max(F.when(~too_few, F.col("degree"))).alias("cutoff"),
-        F.max(F.when(too_few, from_top).otherwise(0)).alias("tail_size"),
+        split(2 * min_similarity / (1 + min_similarity)).alias("small"), split(min_similarity).alias("large")
     )
-    shareable = lookup(graded.where(F.col("degree") > 1), sets.where(F.col("cutoff") > 1), ["name"], "inner")
-    return checkpointed(shareable.select("member", "degree", F.struct(*sets.columns).alias("set")))
+    shareable = lookup(graded.where(F.col("degree") > 1), sets.where(F.col("large.cutoff") > 1), ["name"], "inner")
+    return checkpointed(shareable.select("member", "degree", "small", "large"))
 
 
-def _meetings(heads: DataFrame, tile: int) -> DataFrame:
-    """Sets ``a`` and ``b`` once for each member that both heads hold. A wide member is spread over tiles."""
+def _meetings(members: DataFrame, tile: int) -> DataFrame:
+    """A ``small`` and a ``large`` set once for each member in both heads. A wide member is spread over tiles."""
     tiles = F.ceil(F.col("degree") / tile)
-    left = heads.select("member", F.pmod(F.xxhash64("set.name"), tiles).alias("tile"), F.col("set").alias("a"))
-    right = heads.select("member", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.col("set").alias("b"))
-    return left.join(right, ["member", "tile"]).where(F.col("a.name") < F.col("b.name"))
+    one_tile, every_tile = F.pmod(F.xxhash64("large.name"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    small = members.where(_in_head("small")).select("member", every_tile.alias("tile"), "small")
+    large = members.where(_in_head("large")).select("member", one_tile.alias("tile"), "large")
+    is_smaller = F.struct("small.size", "small.name") < F.struct("large.size", "large.name")
+    return small.join(large, ["member", "tile"]).where(is_smaller)

@@ -68,12 +68,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table or view as it is now, read through the catalog."""
-        query = self._view_text(name)
-        for source in _view_sources(query) if query else [name]:
-            self._show(self.require(source))
-            self.spark.catalog.refreshTable(self.database.qualified(source))
-        if query and not self.database.holds(name):
-            self.register(name)
+        self._refresh(name)
         return self.spark.table(self.database.qualified(name))
 
     def is_empty(self, name: str) -> bool:
@@ -176,7 +171,7 @@ class Warehouse:
         if query := self._view_text(name):
             sources = {source: self.database.qualified(source) for source in _view_sources(query)}
             for source in sources:
-                self._show(self.require(source))
+                self._refresh(source)
             self.database.create_view(name, query.format(**sources))
         else:
             self.database.register(self.require(name))
@@ -185,7 +180,18 @@ class Warehouse:
         """Have the catalog show every table and view that lies under the root."""
         for name in self._storage.children(self.root):
             if self._view_text(name) or self.current(name):
-                self.table(name)
+                self._refresh(name)
+
+    def _refresh(self, name: str) -> None:
+        query = self._view_text(name)
+        if query is None:
+            self._show(self.require(name))
+            self.spark.catalog.refreshTable(self.database.qualified(name))
+        elif self.database.holds(name):
+            for source in _view_sources(query):
+                self._refresh(source)
+        else:
+            self.register(name)
 
     def _show(self, version: TableVersion) -> None:
         """Bring the catalog up to date, which a new session or a writer's crash may have left behind."""

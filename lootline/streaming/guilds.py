@@ -23,7 +23,7 @@ from lootline.game.guilds import (
     with_member_counts,
     with_total,
 )
-from lootline.operators.joins import lookup, without
+from lootline.operators.joins import without
 from lootline.operators.lineage import checkpointed
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
 from lootline.sinks.warehouse import Warehouse
@@ -43,7 +43,8 @@ class MemberCounter:
 
     def __init__(self, starters: DataFrame, warehouse: Warehouse):
         counted = f"{_REQUEST}, count_before bigint, guild_member_cnt bigint"
-        self._events = UpsertTable(warehouse, COUNTED_EVENTS, counted, ["request_id"], dated_by="ts")
+        # With guild and time in the key, Spark can pick the events to undo before it looks for their revisions.
+        self._events = UpsertTable(warehouse, COUNTED_EVENTS, counted, ["request_id", "ts", *GUILD], dated_by="ts")
         self._counts = UpsertTable(warehouse, MEMBER_COUNTS, "guild_name string, member_cnt bigint", GUILD)
         self._counts.seed(starters.withColumn("member_cnt", F.lit(0).cast("bigint")))
 
@@ -64,8 +65,9 @@ class MemberCounter:
 
     def _events_from(self, rewinds: DataFrame, first_day: date, batch_id: int) -> DataFrame:
         """The counted events at or after their guild's ``rewind_to``."""
-        recent = lookup(self._events.read(before=batch_id, since=first_day), rewinds, GUILD, "inner")
-        return checkpointed(recent.where(replay_position() >= F.col("rewind_to")).drop("rewind_to"))
+        is_undone = F.col("guild_name").eqNullSafe(F.col("rewound")) & (replay_position() >= F.col("rewind_to"))
+        recent = self._events.read(before=batch_id, since=first_day)
+        return checkpointed(recent.join(rewinds.withColumnRenamed("guild_name", "rewound"), is_undone, "left_semi"))
 
 
 def _openings(undone: DataFrame, present: DataFrame) -> DataFrame:

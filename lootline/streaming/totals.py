@@ -89,12 +89,12 @@ def track_guilds_per_player(
     keys, seen = ["host", "event_type", "guild_name"], f"{GUILDS_PER_PLAYER}_seen"
     actions = valid_guild_events(events_of(messages, GUILDS, ["host", "guild_name", "guild_member_cnt"]))
     times = actions.where(F.col("event_type").isin(JOIN_GUILD, LEAVE_GUILD)).groupBy(*keys).count()
-    query = _keep_upserted(times, keys, warehouse, seen, trigger)
+    table = UpsertTable(warehouse, seen, times.schema.toNullable().toDDL(), keys)
     warehouse.define_view(
         GUILDS_PER_PLAYER,
         f"SELECT host, event_type, count(guild_name) AS num_times FROM {{{seen}}} GROUP BY host, event_type",
     )
-    return query
+    return for_each_batch(times, table.upsert, warehouse, seen, trigger, mode="update")
 
 
 def track_guild_reach(

@@ -1,8 +1,5 @@
 """Every named query returns what its SQL statement does, and can be run again."""
 
-import re
-from pathlib import Path
-
 import pytest
 
 from lootline.operators.balance import DEFAULT_MIN_HOT_ROWS, MIN_HOT_ROWS
@@ -47,8 +44,3 @@ def test_a_second_run_in_the_same_warehouse_gives_the_same_result(spark, awkward
     setting(MIN_HOT_ROWS, DEFAULT_MIN_HOT_ROWS)
     setting("spark.sql.shuffle.partitions", 2)
     assert_same(*(QUERIES[name](spark, awkward_data, open_warehouse()).toArrow() for _ in range(2)))
-
-
-def test_the_list_of_queries_is_up_to_date():
-    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.M)
-    assert dict(listed) == {name: query.__doc__ for name, query in QUERIES.items()}

@@ -167,6 +167,13 @@ def test_a_member_of_every_set_pairs_nothing_up(spark):
     assert overlapping_sets(memberships, 2).count() == 50_000
 
 
+def test_two_such_members_pair_nothing_up_in_sets_that_need_more(spark):
+    own = (F.col("id") * 20 + number for number in range(14))
+    members = F.explode(F.array(F.lit(-1), F.lit(-2), *own))
+    memberships = spark.range(50_000).select(F.col("id").alias("name"), members.alias("member"))
+    assert overlapping_sets(memberships, 2, Fraction(1, 10)).count() == 0
+
+
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = random.Random(3).sample(range(100), 100)
     links = [sorted(pair) for pair in zip(chain, chain[1:])] + [[leaf, 150] for leaf in range(100, 150)]

@@ -91,6 +91,15 @@ def test_tables_are_external_and_can_be_registered_again(spark, warehouse, open_
         reopened.table("letters")
 
 
+def test_a_view_of_a_view_shows_new_rows(spark, warehouse, open_warehouse):
+    warehouse.replace("numbers", spark.range(2))
+    warehouse.define_view("inner_view", "TABLE {numbers}")
+    warehouse.define_view("outer_view", "TABLE {inner_view}")
+    assert warehouse.table("outer_view").count() == 2
+    open_warehouse().replace("numbers", spark.range(3))
+    assert warehouse.table("outer_view").count() == open_warehouse().table("outer_view").count() == 3
+
+
 def test_adopted_files_are_remembered_but_never_written_to(spark, open_warehouse, tmp_path):
     schema = spark.range(0).schema
     for size in (1, 2):
