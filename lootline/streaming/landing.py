@@ -128,13 +128,16 @@ def backfill(landing: Landing) -> None:
 
     The backlog gets tables of its own because a stream's commit log would hide files that a batch job put
     in its folder. It ends exactly at the recorded handover, so the parts neither overlap nor leave a gap.
+    A loaded backlog is not read again, as the topic may have let go of it since.
     """
     warehouse = landing.warehouse
     in_batch = replace(landing, tags={**landing.tags, "loaded_by": "batch"})
 
     def load(name: str) -> None:
-        backlog = landing.topic.read(through=landing.handover(name))
-        warehouse.replace(f"{name}_backlog", in_batch.rows(backlog, name))
+        stream_folder, loaded = warehouse.require(name + landing.suffix).folder, warehouse.current(f"{name}_backlog")
+        if loaded is None or loaded.notes.get("completes") != stream_folder:
+            backlog = landing.topic.read(through=landing.handover(name))
+            warehouse.replace(f"{name}_backlog", in_batch.rows(backlog, name), completes=stream_folder)
         warehouse.define_view(name, f"TABLE {{{name}_backlog}} UNION ALL TABLE {{{name}{landing.suffix}}}")
 
     side_by_side(warehouse.spark, load, DESTINATIONS)

@@ -40,6 +40,14 @@ def for_each_batch(
     return _writer(rows, warehouse, job, trigger).outputMode(mode).foreachBatch(handle).start()
 
 
+def drain(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until running queries have processed all that has arrived by now."""
+    for query in queries:
+        # The first wait may end with a look at the source that began before the latest arrivals.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
     """Stop the queries that still run."""
     for query in queries:

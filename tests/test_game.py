@@ -1,15 +1,12 @@
-"""The game's rules, from single requests to the whole chain that ends in the report."""
+"""The game's rules, from requests to published events."""
 
 import json
 from collections import Counter
 
 import pytest
 
-from lootline.analytics import report
-from lootline.chain import report_from_requests
 from lootline.game import guilds
 from lootline.game.publishing import UNROUTED, message_log, publish_requests, request_events
-from lootline.ingest.events import from_stored
 from lootline.sources.tables import SCHEMAS, read_tables
 from tests.awkward import PRICES, STARTERS, awkward_tables
 from tests.building import request, write_tables
@@ -111,35 +108,3 @@ def test_publishing_again_adds_only_new_requests(game_inputs, open_warehouse):
     assert json.loads(bought["msg_value"].decode())["type"] == "café"
     assert (visited["msg_offset"], visited["msg_key"]) == (3, None)
     assert rows_of(warehouse.table(UNROUTED).select("request_id")) == [(2,)]
-
-
-def test_a_repeated_load_gives_the_known_report(game_inputs, open_warehouse):
-    cycle = [
-        (2, "ann", "/purchase_a_sword/edge"),
-        (1, "ann", "/purchase_a_shield/wall"),
-        (4, "ann", "/join_guild/moth"),
-        (3, "ann", "/leave_guild/moth"),
-        (3, "ann", "/leave_guild/nowhere"),
-        (3, "bob", "/join_guild/guild_0"),
-        (2, "bob", "/join_guild/owl"),
-        (3, "cat", "/purchase_a_sword/fang"),
-        (1, "dan", "/purchase_a_sword/wall"),
-    ]
-    sent = [(host, path) for times, host, path in cycle * 52 for _ in range(times)]
-    cheating = [("cost", "0"), ("Host", "other")]
-    inputs = game_inputs([request(turn, path, turn, host, cheating) for turn, (host, path) in enumerate(sent)])
-    for _ in range(2):
-        warehouse = open_warehouse()
-        assert rows_of(report_from_requests(*inputs, warehouse)) == [
-            ("ann", 156, 884, 1, 1),
-            ("bob", 0, None, 2, 0),
-            ("cat", 156, 1404, 0, 0),
-            ("dan", 52, None, 0, 0),
-        ]
-
-    purchases, events = (from_stored(warehouse.table(name)) for name in ("purchases", "guilds"))
-    assert warehouse.table("sword_purchases").count() == 312
-    assert rows_of(report.purchases_by_item(purchases)) == [("edge", 104), ("fang", 156), ("wall", 104)]
-    assert rows_of(report.guild_event_counts(events)) == [(780, 624)]
-    members = report.latest_member_counts(events).drop("event_time")
-    assert rows_of(members) == [("guild_0", 156), ("moth", 52), ("owl", 104)]

@@ -9,8 +9,8 @@ from lootline.streaming import landing as landing_module
 from lootline.streaming.archive import archive_table
 from lootline.streaming.landing import DESTINATIONS, Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
-from lootline.streaming.runner import stop_all
-from tests.building import DAY, event, message
+from lootline.streaming.runner import drain, stop_all
+from tests.building import DAY, Feed, event, message
 from tests.comparing import records, rows_of
 from tests.failures import forget_last_commits, local
 
@@ -88,6 +88,17 @@ def test_backfill_and_stream_meet_without_gap_or_overlap(feed, warehouse):
     assert warehouse.table("purchases").count() == 6
 
 
+def test_a_backlog_outlives_the_topics_retention_until_a_reset(spark, feed, warehouse, tmp_path):
+    feed.send(sword(1))
+    expired = Feed(spark, tmp_path / "expired")
+    expired.send(sword(2))
+    for topic, reset, costs in [(feed.topic, False, [1]), (expired.topic, False, [1]), (expired.topic, True, [2])]:
+        landing = live_landing(topic, warehouse)
+        landing.prepare(reset)
+        backfill(landing)
+        assert landed_costs(warehouse) == costs
+
+
 def test_the_archive_takes_each_landed_row_once_into_few_files(feed, open_warehouse):
     for offset in (1, 2, 3):
         feed.send(sword(offset))
@@ -146,8 +157,7 @@ def test_the_monitor_counts_lag_across_restarts_and_flags_an_ended_stream(feed,
         try:
             queries["guilds"].stop()
             feed.send(*arrivals)
-            for query in queries.values():
-                query.processAllAvailable()
+            drain(queries.values())
             report = LagMonitor(landing).report(queries)
         finally:
             stop_all(queries.values())
