@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lootline.operators.joins import lookup
 from lootline.operators.lineage import written
+from lootline.sources.literals import literal_table
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -55,11 +56,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     not flow along edges. The base is kept as the amount of one extra node, null, so that a step is a single
     join and sum, with no pause to add up all scores.
     """
-    nodes = written(nodes, "nodes")
+    nodes = written(nodes.select("node"), "nodes")
     even = 1 / max(nodes.count(), 1)
     transfers = written(_transfers(edges, damping, even), "transfers")
-    no_node = F.lit(None).cast(nodes.schema["node"].dataType)
-    start = nodes.sparkSession.range(0, 1, numPartitions=1).select(no_node.alias("node"), F.lit(even).alias("amount"))
+    start = literal_table(nodes.sparkSession, [(None, even)], f"{nodes.schema.toNullable().toDDL()}, amount double")
 
     amounts = start
     for remaining in reversed(range(iterations)):

@@ -67,13 +67,13 @@ class _SlicedGroups:
     def cut(cls, rows: DataFrame, along: Sequence[str]) -> Self:
         # The slices are checkpointed because every later reader has to see the same cuts.
         sliced = checkpointed(rows.repartitionByRange(*along).withColumn(_SLICE, F.spark_partition_id()))
-        num_slices = max(sliced.rdd.getNumPartitions(), 1)
-        return cls(sliced.repartitionById(num_slices, _SLICE), sliced, num_slices)
+        num_slices = sliced.rdd.getNumPartitions()
+        return cls(sliced.repartitionById(num_slices, _SLICE) if num_slices > 1 else sliced, sliced, num_slices)
 
     def scan(self, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, _Scan]) -> Self:
         window = Window.partitionBy(_SLICE, *keys).orderBy(*order)
         own = {name: scan.within(window) for name, scan in scans.items()}
-        if self.num_slices == 1:
+        if self.num_slices <= 1:
             return replace(self, rows=self.rows.withColumns(own))
 
         part = F.struct(_SLICE, *keys)

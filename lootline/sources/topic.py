@@ -175,7 +175,7 @@ class KafkaTopic:
         return sum(last - (after or {}).get(part, first - 1) for part, (first, last) in self.extent().items())
 
     def send(self, messages: DataFrame) -> None:
-        """Produce ``messages`` to the topic. Kafka delivers each at least once."""
+        """Produce ``messages`` to the topic. Kafka delivers each at least once, stamped with the time of sending."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**self._connection, topic=self.name).save()
 
