@@ -73,13 +73,17 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a small UTF-8 file that appears whole or not at all."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Make a small file that appears whole or not at all."""
         files, resolved = self._resolve(path)
         if files.exists(resolved):
             raise FileExistsError(path)
         draft = resolved.suffix(f".{uuid.uuid4().hex}.draft")
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not files.rename(draft, resolved):
