@@ -3,21 +3,39 @@
 Where SQL can say what a query returns, the constant ``<QUERY>_SQL`` beside it does, in DuckDB's dialect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.llm import warc
 from lootline.llm.content_archive import ContentArchive
 from lootline.llm.corpus import read_corpus
 from lootline.llm.decontamination import contamination, find_passages
+from lootline.llm.encoding import encode
 from lootline.llm.exact_duplicates import exact_duplicates
+from lootline.llm.language_model import LanguageModel
+from lootline.llm.main_text import extract_main_text
+from lootline.llm.near_duplicates import near_duplicates
+from lootline.llm.page_templates import deduce_templates
+from lootline.llm.personal_data import find_personal_data, train_tagger
+from lootline.llm.pii_patterns import KINDS
 from lootline.llm.postings import write_index
 from lootline.llm.sharding import shard_documents
+from lootline.llm.toxicity import DEFAULT_THRESHOLD, judge, toxicity_scores, train_classifier
 from lootline.operators.lineage import fresh_folder
 
 SHARDS = 16
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to one of some folds, which its id alone decides."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of near copies, at a similarity of 0.8 in shingles of five words."""
+    return near_duplicates(read_corpus(spark, data_dir))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes that keep equal texts together."""
     return shard_documents(read_corpus(spark, data_dir), SHARDS).select(
@@ -32,6 +50,40 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of two thirds of the documents."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(1, 3)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    return judge(toxicity_scores(docs, train_classifier(docs, labels)), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "rejected",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns match, and all spans."""
+    docs = read_corpus(spark, data_dir)
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
+
+    return find_personal_data(docs, train_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, and describe the records that are read back."""
     archive = ContentArchive(spark, fresh_folder(spark, "archive"))
@@ -63,6 +115,33 @@ WINDOW same AS (PARTITION BY text)
 """
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode(read_corpus(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(2, 7)
+    model = LanguageModel.train(docs.where(~held_out), fresh_folder(spark, "language_model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without what its host's template puts around it."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return extract_main_text(pages, deduce_templates(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of benchmark items, and of which items."""
     index = write_index(read_corpus(spark, data_dir), fresh_folder(spark, "postings"))
