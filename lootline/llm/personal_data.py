@@ -44,8 +44,11 @@ def fit_tagger(lines: Sequence[tuple[str, Sequence[Span]]]) -> SemiCRF:
     kinds = np.array([truth.get(place, -1) for place in places])
 
     order = np.argsort(line_of, kind="stable")
-    by_line = np.split(order, run_starts(line_of[order]))[1:]
-    tagger.fit([Example(Candidates(*(column[rows] for column in candidates)), kinds[rows]) for rows in by_line])
+    examples = []
+    for rows in np.split(order, run_starts(line_of[order]))[1:]:
+        starts, lengths, features = (column[rows] for column in candidates)
+        examples.append(Example(Candidates(starts - starts.min(), lengths, features), kinds[rows]))
+    tagger.fit(examples)
     return tagger
 
 
