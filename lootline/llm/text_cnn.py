@@ -40,25 +40,32 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return features, [np.append(codes, blank) for codes in np.split(words.codes, offsets_of(words.lengths)[1:])[:-1]]
 
 
-def _single_cause_chances(bags: Sequence[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
-    """Each feature's chance of making a text positive on its own, fitted to bags of features as a noisy OR.
+def _evidence(bags: Sequence[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+    """How strongly each feature speaks for label 1, from 0 to about 1, judged by bags of features.
 
     Max pooling learns only from the one window that a filter picks, and from a random start that is rarely the
-    telling one. These chances point a first filter to it.
+    telling one. This evidence points a first filter to it.
     """
+    if labels.all() or not labels.any():
+        return np.zeros(features)
     texts_with = np.zeros(features)
     for bag in bags:
         texts_with[bag] += 1
     positives = [bag for bag, label in zip(bags, labels, strict=True) if label]
-    if not positives:
-        return np.zeros(features)
     text, feature = owners(np.array([len(bag) for bag in positives])), np.concatenate(positives)
+
+    # A feature's chance of making a text positive on its own, fitted as a noisy OR. One text may be mere chance.
     chances = np.full(features, 1e-3)
     for _ in range(40):
         explained = -np.expm1(np.bincount(text, np.log1p(-chances)[feature]) - 1e-3)
         chances *= np.bincount(feature, 1 / explained[text], features) / (texts_with + 1)
-    # A feature that explains no more than one text has probably just memorised it.
-    return np.maximum(chances - 1 / (texts_with + 1), 0)
+    chances -= 1 / (texts_with + 1)
+
+    # That credits only a few of the features that go together, so a surely high precision (Wilson) counts too.
+    hits = np.bincount(feature, minlength=features)
+    precision = (hits + 2 - 2 * np.sqrt(hits * (1 - hits / texts_with) + 1)) / (texts_with + 4)
+    lift = np.maximum(precision - labels.mean(), 0) / (1 - labels.mean())
+    return np.maximum(chances, 1.5 * lift**3)
 
 
 class TextCNN:
@@ -87,7 +94,7 @@ class TextCNN:
         rows = places_in(model._keys, features.ravel()).reshape(features.shape).astype(np.int32)
 
         bags = [np.unique(found[found >= 0]) for found in (rows[words] for words in sequences)]
-        model.embeddings[:-1, 0] = _single_cause_chances(bags, labels, len(model._keys))
+        model.embeddings[:-1, 0] = _evidence(bags, labels, len(model._keys))
         model.filters[0, 0], model.output[0] = np.eye(DIMENSIONS)[0], 12
 
         dense = [model.filters, model.filter_biases, model.output, model.output_bias]
