@@ -17,6 +17,7 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_BREAK = "\N{LINE SEPARATOR}"
 
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,6 +53,7 @@ class Element:
     place: int
     furniture: bool = False
     suspect: bool = False
+    is_bare: bool = False
     in_link: bool = False
     characters: int = 0
     holds_title: bool = False
@@ -115,13 +117,20 @@ class _Reader:
             self.blocks.append(Block(element, text, _token(text, element.role), place, max(len(text) - self._linked, 0)))
         self._parts, self._linked = [], 0
 
+    def _line_break(self) -> None:
+        """One break is a space, and two in a row end the block."""
+        last = next((part for part in reversed(self._parts) if part == _BREAK or part.strip()), None)
+        if last == _BREAK:
+            self.end_block()
+        self._parts.append(_BREAK)
+
     def start(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self.end_block()
             while name in _CLOSED_BY.get(self._open[-1].block.name, ()):
                 self.end(self._open[-1].block.name)
         elif name == "br":
-            self._parts.append(" ")
+            self._line_break()
         if name in _VOID or name in ("html", "head", "body") or (name == "svg" and attributes.endswith("/")):
             return
 
@@ -134,7 +143,7 @@ class _Reader:
             if not label and name in ("div", "td"):
                 # Nameless containers are told apart by their order.
                 self._siblings[outer.block, name] += 1
-                label = f"#{self._siblings[outer.block, name]}"
+                label, element.is_bare = f"#{self._siblings[outer.block, name]}", name == "div"
             element.role, element.suspect = _token(f"<{name} {label}", outer.block.role), suspect or name == "form"
             element.block, element.holds_title = element, name in ("h1", "main")
             element.container = element if name in _CONTAINERS else outer.block.container

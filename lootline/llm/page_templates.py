@@ -39,9 +39,9 @@ def host() -> Column:
 
 
 def holder(block: Block) -> Element:
-    """The container that a block counts for. Text that stands directly in a container counts for the one around it."""
+    """The container that a block counts for. A bare div with text of its own is taken for a paragraph."""
     element = block.element
-    return element.parent.container if element.name == "div" else element.container
+    return element.parent.container if element.is_bare else element.container
 
 
 def prose(block: Block) -> int:
