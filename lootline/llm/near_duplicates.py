@@ -3,13 +3,16 @@
 Documents that agree on a band share a bucket. The groups are those that comparing every pair in every bucket would
 give, but far fewer pairs are compared. Equal vectors count once. Each bucket's members are first compared with
 its most typical one, which links nearly all near copies. Only members that this leaves outside the bucket's
-largest group are then compared with the rest.
+largest group are then compared with the rest, in tiles of bounded size, and only until they are linked.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.llm.arrays import mix
@@ -28,7 +31,9 @@ THRESHOLD = 0.8
 BANDS = 25
 BAND_ROWS = 5
 
-_MEMBERS_PER_SALT = 512
+# One side of a tile holds about this much weight, where each document counts for an extra thousand.
+_TILE_WEIGHT = 500_000
+_DOCUMENT_WEIGHT = 1_000
 _ROUNDING = 1e-9
 
 
@@ -54,65 +59,110 @@ def _sketches(vectors: DataFrame, bands: int, band_rows: int) -> DataFrame:
     return map_batches(vectors, sketch, schema)
 
 
-def _links(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs of ``doc_id`` and ``other`` that are similar enough, as ``low`` and ``high``."""
+class _Vector(NamedTuple):
+    shingles: np.ndarray
+    weights: np.ndarray
+    total: float
+
+    def similarity(self, other: "_Vector") -> float:
+        common = common_weight(self.shingles, self.weights, other.shingles, other.weights)
+        return common / (self.total + other.total - common)
+
+
+def _with_vector(rows: DataFrame, vectors: DataFrame, key: str, name: str) -> DataFrame:
     vector = F.struct("shingles", "weights", (F.col("shared") + F.col("private")).alias("total"))
-    pairs = lookup(pairs, vectors.select("doc_id", vector.alias("ours")), ["doc_id"], "inner")
-    pairs = lookup(pairs, vectors.select(F.col("doc_id").alias("other"), vector.alias("theirs")), ["other"], "inner")
+    return lookup(rows, vectors.select(F.col("doc_id").alias(key), vector.alias(name)), [key], "inner")
+
+
+def _unpacked(vectors: pa.StructArray) -> Iterator[_Vector]:
+    for shingles, weights, total in zip(*vectors.flatten(), strict=True):
+        yield _Vector(shingles.values.to_numpy(), weights.values.to_numpy(), total.as_py())
 
-    def similarity(ours: pa.StructScalar, theirs: pa.StructScalar) -> float:
-        lists = (side[name].values.to_numpy() for side in (ours, theirs) for name in ("shingles", "weights"))
-        common = common_weight(*lists)
-        return common / (ours["total"].as_py() + theirs["total"].as_py() - common)
+
+def _leader_links(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a ``doc_id`` and the ``other`` that leads one of its buckets, where they are similar enough."""
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            similarities = np.fromiter(map(similarity, batch["ours"], batch["theirs"]), float)
-            yield batch.select(["doc_id", "other"]).filter(similarities >= threshold)
+            similarities = map(_Vector.similarity, _unpacked(batch["ours"]), _unpacked(batch["theirs"]))
+            yield batch.select(["doc_id", "other"]).filter(np.fromiter(similarities, float) >= threshold)
+
+    pairs = _with_vector(members.select("doc_id", "other").distinct(), vectors, "doc_id", "ours")
+    return map_batches(_with_vector(pairs, vectors, "other", "theirs"), verify, "doc_id long, other long")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal out the buckets that hold several components, so that each stray meets each member in exactly one tile."""
+    weight = F.sum(F.col("shared") + _DOCUMENT_WEIGHT).alias("weight")
+    divided = (
+        members.groupBy("bucket", "component")
+        .agg(weight)
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("weight", "component"))["component"].alias("largest"),
+            F.ceil((F.sum("weight") - F.max("weight")) / _TILE_WEIGHT).alias("rows"),
+            F.ceil(F.sum("weight") / _TILE_WEIGHT).alias("columns"),
+        )
+        .where(F.col("rows") > 0)
+    )
 
-    similar = map_batches(pairs, verify, "doc_id long, other long")
-    return similar.select(F.least("doc_id", "other").alias("low"), F.greatest("doc_id", "other").alias("high"))
+    def own(side: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(side))
 
+    def tile(row: Column, column: Column) -> Column:
+        return row * F.col("columns") + column
 
-def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a bucket's members that lie in different components and whose weights allow a link."""
-    sizes = members.groupBy("bucket", "component").count()
-    divided = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil(F.sum("count") / _MEMBERS_PER_SALT).alias("salts"),
-        F.count("*").alias("components"),
+    is_stray = F.col("component") != F.col("largest")
+    as_partner = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own("columns")))
+    as_stray = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: tile(own("rows"), column))
+    return (
+        lookup(members, stored(divided, "divided_buckets"), ["bucket"], "inner")
+        .withColumn("tile", F.explode(F.when(is_stray, F.array_union(as_partner, as_stray)).otherwise(as_partner)))
+        .withColumn("is_stray", is_stray & (F.floor(F.col("tile") / F.col("columns")) == own("rows")))
+        .withColumn("is_partner", F.col("tile") % F.col("columns") == own("columns"))
     )
-    members = stored(lookup(members, divided.where(F.col("components") > 1), ["bucket"], "inner"), "open_members")
 
-    member = F.struct("doc_id", "component", "shared", "private")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    own_salt = F.pmod(F.xxhash64("doc_id"), F.col("salts")).alias("salt")
-    strays = members.where(F.col("component") != F.col("largest")).select("bucket", every_salt, member.alias("a"))
-    partners = members.select("bucket", own_salt, "largest", member.alias("b"))
 
-    apart = (F.col("b.component") == F.col("largest")) | (F.col("a.component") < F.col("b.component"))
-    least_union = F.greatest("a.shared", "b.shared") + F.col("a.private") + F.col("b.private")
-    possible = F.least("a.shared", "b.shared") >= threshold * least_union
-    pairs = strays.join(partners, ["bucket", "salt"]).where(apart & possible)
-    ids = "a.doc_id", "b.doc_id"
-    return pairs.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other")).distinct()
+def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """Links that connect a tile's components as far as all its similar pairs would."""
+    names = "doc_id", "component", "shared", "private", "is_stray", "is_partner"
+    ids, components, shared, private, is_stray, is_partner = (tile[name].to_numpy() for name in names)
+    earlier = tile["earlier_buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    in_largest, vectors = components == tile["largest"][0].as_py(), list(_unpacked(tile["vector"].combine_chunks()))
+
+    links, merged = [], components.copy()
+    for stray in np.flatnonzero(is_stray):
+        at_best = np.minimum(shared, shared[stray]) / (np.maximum(shared, shared[stray]) + private + private[stray])
+        # A pair is compared in one direction, and in the first bucket that it shares.
+        due = is_partner & (in_largest | (components < components[stray])) & (earlier != earlier[stray]).all(axis=1)
+        partners = np.flatnonzero(due & (at_best >= threshold))
+        for partner in partners[np.argsort(-at_best[partners])]:
+            if merged[partner] != merged[stray] and vectors[stray].similarity(vectors[partner]) >= threshold:
+                merged[merged == merged[stray]] = merged[partner]
+                links.append((ids[stray], ids[partner]))
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["doc_id", "other"])
+
+
+def _connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    ordered = links.select(F.least("doc_id", "other").alias("low"), F.greatest("doc_id", "other").alias("high"))
+    return stored(connected_components(nodes, stored(ordered, "near_links")), "near_components")
 
 
 def _components(distinct: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Each ``node`` of some distinct sketches with its ``component``."""
-    members = distinct.select("doc_id", "shared", "private", "rarity", F.explode("buckets").alias("bucket"))
+    members = distinct.select("doc_id", "rarity", F.posexplode("buckets").alias("band", "bucket"))
     members = with_leader(members, "bucket", F.struct("rarity", "doc_id")).withColumn("other", F.col("leader.doc_id"))
-    members = members.where(F.col("doc_id") != F.col("other")).select("bucket", "doc_id", "other", "shared", "private")
+    members = members.where(F.col("doc_id") != F.col("other")).select("band", "bucket", "doc_id", "other")
     members = stored(members, "bucket_members")
 
     nodes = distinct.select(F.col("doc_id").alias("node"))
-    links = stored(_links(members.select("doc_id", "other").distinct(), vectors, threshold), "near_links")
-    components = stored(connected_components(nodes, links), "near_components")
+    first = _connected(nodes, _leader_links(members, vectors, threshold)).withColumnRenamed("node", "doc_id")
 
-    labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
-    pairs = stored(_open_pairs(labelled, threshold), "open_pairs")
-    known = components.where(F.col("node") != F.col("component")).select("component", "node")
-    return connected_components(nodes, stored(_links(pairs, vectors, threshold).union(known), "near_links"))
+    described = members.join(first.join(distinct.select("doc_id", "shared", "private", "buckets"), "doc_id"), "doc_id")
+    tiles = _tiles(described.withColumn("earlier_buckets", F.slice("buckets", 1, F.col("band"))).drop("buckets"))
+    by_tile = _with_vector(tiles, vectors, "doc_id", "vector").groupBy("bucket", "tile")
+    further = by_tile.applyInArrow(lambda tile: _tile_links(tile, threshold), "doc_id long, other long")
+    return _connected(nodes, further.union(first.where(F.col("doc_id") != F.col("component"))))
 
 
 def near_duplicates(
