@@ -44,6 +44,11 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(F.max("text").alias("text")) if has_repeated_ids(docs) else named
 
 
+def corpus_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes of their ``text`` with one more for each."""
+    return tuple(rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first())
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose :func:`document_id` is no ``doc_id`` of ``unwanted``."""
     ids = stored(unwanted.select(F.col("doc_id").alias("unwanted")), "unwanted")

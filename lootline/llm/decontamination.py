@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.llm.arrays import offsets_of, ranges, sort_order
-from lootline.llm.corpus import whole_text, without_documents
+from lootline.llm.corpus import corpus_size, whole_text, without_documents
 from lootline.llm.execution import Batches, map_batches, stored
 from lootline.llm.postings import Hits, Segment, write_index
 from lootline.llm.words import BY_PUNCTUATION, split_words
@@ -72,8 +72,7 @@ def find_passages(
     among them. Positions count words from 0, the end is exclusive, and stretches may overlap. Item ids are text.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
-    total = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    blocks = -(-total // block_bytes)
+    blocks = corpus_size(items)[1] // block_bytes + 1
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = (_search(index, items.where(block_of == block).distinct(), window, slop) for block in range(blocks))
     return reduce(DataFrame.union, found)

@@ -10,17 +10,15 @@ sends trigrams to the shards and sums the answers, and no task ever holds more o
 
 import json
 import math
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootline.llm.arrays import bucket_of, mix, sort_order, tally
-from lootline.llm.corpus import texts_by_id
-from lootline.llm.execution import Batches, map_batches, releasing_shuffles, text_slices
+from lootline.llm.arrays import bucket_of, mix, offsets_of, sort_order, tally
+from lootline.llm.corpus import corpus_size, texts_by_id
+from lootline.llm.execution import Batches, map_batches, stored, text_slices
 from lootline.llm.ngram_counts import BOUNDARY, CommonWords, common_words, shard_of, trigram_counts, word_counts
 from lootline.llm.ngram_trie import Trie, encode_trie, map_arrays, nodes_by_level, save_arrays
 from lootline.llm.parcels import PARCELS, block_bytes, bucket_count, by_bucket, loads, parcels_of, scatter, summed
@@ -110,8 +108,8 @@ class LanguageModel:
         storage = Storage(spark)
         self._folder = storage.qualified(folder)
         facts = json.loads(storage.read_text(f"{self._folder}/model.json"))
-        self.tokens, self.types, self.shards = facts["tokens"], facts["types"], facts["shards"]
-        self._empty_shards = frozenset(facts["empty_shards"])
+        self.tokens, self.types = facts["tokens"], facts["types"]
+        self._shard_tokens = np.array(facts["shard_tokens"])
 
     @classmethod
     def train(cls, docs: DataFrame, folder: str, most_common: int = COMMON_WORDS) -> "LanguageModel":
@@ -119,8 +117,8 @@ class LanguageModel:
         spark, storage = docs.sparkSession, Storage(docs.sparkSession)
         folder = storage.qualified(folder)
         texts = texts_by_id(docs)
-        documents, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-        texts, shards = spread(texts, ["doc_id"]).select("text"), bucket_count(texts, text_bytes or 0)
+        documents, text_bytes = corpus_size(texts)
+        texts, shards = spread(texts, ["doc_id"]).select("text"), bucket_count(texts, text_bytes)
 
         words = word_counts(texts, shards)
         word_types, word_tokens = words.agg(F.count("*"), F.sum("count")).first()
@@ -132,14 +130,14 @@ class LanguageModel:
             for columns in loads(parcels_of(batches)):
                 shard = shard_of(columns[0][:1], columns[1][:1], shards)
                 save_arrays(_encode_shard(columns, common.value, tokens + types + 1), _trie_file(folder, shard[0]))
-                yield pa.record_batch({"shard": shard, "trigrams": [len(columns[0])]})
+                yield pa.record_batch({"shard": shard, "tokens": [columns[3].sum()]})
 
-        schema = "shard long, trigrams long"
-        with releasing_shuffles(spark):
-            map_batches(trigram_counts(texts, common, shards), build, schema).write.parquet(f"{folder}/shards")
+        built = map_batches(trigram_counts(texts, common, shards), build, "shard long, tokens long")
+        sizes = stored(built, "shard_sizes").toArrow()
         common.unpersist()
-        empty = spark.range(shards).subtract(spark.read.schema(schema).parquet(f"{folder}/shards").select("shard"))
-        facts = {"tokens": tokens, "types": types, "shards": shards, "empty_shards": [n for n, in empty.collect()]}
+        shard_tokens = np.zeros(shards, np.int64)
+        shard_tokens[sizes["shard"].to_numpy()] = sizes["tokens"].to_numpy()
+        facts = {"tokens": tokens, "types": types, "shard_tokens": shard_tokens.tolist()}
         save_arrays(ranked._asdict(), f"{folder}/common_words.arrow")
         storage.create_text(f"{folder}/model.json", json.dumps(facts))
         return cls(spark, folder)
@@ -150,31 +148,34 @@ class LanguageModel:
         ``score`` is the text's log10 probability, and ``base_score`` that under add-one unigrams alone. All unknown
         words count as one outcome. A null or blank text is just an end.
         """
-        spark, folder, shards, empty = docs.sparkSession, self._folder, self.shards, self._empty_shards
+        spark, folder, shard_tokens = docs.sparkSession, self._folder, self._shard_tokens
         texts, outcomes, block = texts_by_id(docs), self.tokens + self.types + 1, block_bytes(spark)
+        shards, buckets = len(shard_tokens), bucket_count(texts, corpus_size(texts)[1])
         common = spark.sparkContext.broadcast(CommonWords(**map_arrays(f"{folder}/common_words.arrow")))
+        # Any number of tasks can map one shard, so each gets as many as its share of the tokens calls for.
+        tasks = np.maximum(np.rint(buckets * (shard_tokens / max(self.tokens, 1))).astype(np.int64), 1)
+        first_tasks = offsets_of(tasks)
 
         def ask(batches: Batches) -> Batches:
             for batch in text_slices(batches, block):
                 lengths, path = common.value.trigrams(batch["text"])
-                yield scatter(shard_of(*path[:2], shards), np.repeat(batch["doc_id"].to_numpy(), lengths), *path)
+                ids, shard = batch["doc_id"].to_numpy(), shard_of(*path[:2], shards)
+                salts = np.repeat(bucket_of(mix(ids), buckets), lengths) * tasks[shard] // buckets
+                yield scatter(first_tasks[shard] + salts, np.repeat(ids, lengths), *path)
 
         def answer(batches: Batches) -> Batches:
-            rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), parcels_of([batch])))
-            for shard, its_rows in groupby(rows, itemgetter(0)):
-                trie = None if shard in empty else Trie(map_arrays(_trie_file(folder, shard)))
-                for queries in loads(map(itemgetter(1), its_rows), _QUERIES_PER_LOAD):
-                    totals = _answer(trie, queries, common.value, outcomes)
-                    yield scatter(bucket_of(mix(totals[0]), buckets), *totals)
+            for queries in loads(parcels_of(batches), _QUERIES_PER_LOAD):
+                (shard,) = shard_of(queries[1][:1], queries[2][:1], shards)
+                trie = Trie(map_arrays(_trie_file(folder, shard))) if shard_tokens[shard] else None
+                totals = _answer(trie, queries, common.value, outcomes)
+                yield scatter(bucket_of(mix(totals[0]), buckets), *totals)
 
         def add_up(batches: Batches) -> Batches:
             if totals := summed(parcels_of(batches), keys=1):
                 yield pa.record_batch(totals, names=_TOTALS)
 
-        buckets = bucket_count(texts, 0)
-        # Any number of tasks can map one shard, so Spark is free to split the queries of a busy one.
-        queries = map_batches(spread(texts, ["doc_id"]), ask, PARCELS).hint("rebalance", "bucket")
-        answers = by_bucket(map_batches(queries.sortWithinPartitions("bucket"), answer, PARCELS), buckets)
+        queries = by_bucket(map_batches(spread(texts, ["doc_id"]), ask, PARCELS), int(first_tasks[-1]))
+        answers = by_bucket(map_batches(queries, answer, PARCELS), buckets)
         totals = map_batches(answers, add_up, ", ".join(f"{name} long" for name in _TOTALS))
         return totals.select(
             "doc_id",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.llm.arrays import bucket_of, mix, offsets_of, places_in, ranges, run_starts, sort_order, tally
+from lootline.llm.corpus import corpus_size
 from lootline.llm.execution import Batches, map_batches, text_slices
 from lootline.llm.parcels import PARCELS, block_bytes, bucket_count, by_bucket, loads, parcels_of, scatter
 from lootline.llm.words import BY_SPACE, hash_words, padded, split_words
@@ -79,7 +80,7 @@ def shingle_vectors(texts: DataFrame, size: int, min_shared: float) -> DataFrame
     lists the sorted ``shingles`` that other documents have too, with their ``weights``, which add up to ``shared``.
     ``private`` is the weight of the rest, and ``rarity`` the mean IDF.
     """
-    documents, text_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0))).first()
+    documents, text_bytes = corpus_size(texts)
     block, buckets = block_bytes(texts.sparkSession), bucket_count(texts, text_bytes)
     hot = _hot_shingles(texts, size, buckets, text_bytes)
 
