@@ -8,20 +8,24 @@ the one path that survives is the model's own encoding.
 
 import math
 import re
+import string
 from array import array
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 from itertools import pairwise
 
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 _PIECE = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
+# In a search, a character that is no piece goes by the complement of its code point, and this is the text's start.
+_START = ~0x110000
+_PAIR_BASE = 1 << 24
 _REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED_WORD = 48
 
 
 class _Memo(dict):
-    """A function's recent results. It forgets them all when it is full."""
+    """A function's results. When full it forgets the later half, as common arguments tend to turn up first."""
 
     def __init__(self, function: Callable, worth_keeping: Callable[[Hashable], bool] = bool):
         self._function, self._worth_keeping = function, worth_keeping
@@ -29,12 +33,25 @@ class _Memo(dict):
     def __missing__(self, key: Hashable):
         value = self._function(key)
         if len(self) >= _REMEMBERED:
-            self.clear()
+            for _ in range(_REMEMBERED // 2):
+                self.popitem()
         if self._worth_keeping(key):
             self[key] = value
         return value
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """A pattern for stretches that no piece reaches out of. All paths meet at their ends, so they are independent."""
+    joints = {pair for piece in pieces for pair in pairwise(piece.lstrip(" "))}
+    if any(" " in pair for pair in joints):
+        return re.compile(r"(?s).+")
+    signs = set(string.punctuation + string.digits + "\t\r\n")
+    while joined := {character for pair in joints if not signs.isdisjoint(pair) for character in pair} - signs:
+        signs |= joined
+    listed = re.escape("".join(sorted(signs)))
+    return re.compile(f" *+[^ {listed}]++| *+[{listed}]++| +")
+
+
 class PieceModel:
     """A lossless SentencePiece model: one with byte fallback that does not rewrite its input.
 
@@ -49,15 +66,15 @@ class PieceModel:
             raise ValueError("the model must have byte fallback and must not normalise text")
         if training.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM) or training.user_defined_symbols:
             raise ValueError("the model must be a BPE or unigram model without user-defined symbols")
+        self._texts = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
         self._merges = training.model_type == TrainerSpec.BPE
         self.prefix = " " if rules.add_dummy_prefix else ""
         self.surfaces: list[bytes] = []
         self._ids: dict[str, int] = {}
         self._scores: dict[str, float] = {}
         self._byte_ids: dict[int, int] = {}
-        for number, piece in enumerate(model.pieces):
+        for number, (piece, text) in enumerate(zip(model.pieces, self._texts, strict=True)):
             if piece.type == _PIECE.NORMAL:
-                text = piece.piece.replace(_SPACE_MARK, " ")
                 self._ids[text], self._scores[text] = number, piece.score
                 self.surfaces.append(text.encode())
             elif piece.type == _PIECE.BYTE:
@@ -69,42 +86,44 @@ class PieceModel:
         self.longest = max(map(len, self._ids))
         self._unknown_score = min(self._scores.values()) - 10
         self._beginnings = {text[:length] for text in self._ids for length in range(len(text))}
-        self._joints = {pair for text in self._ids for pair in pairwise(text)}
-        spans_words = any(left != " " and right == " " for left, right in self._joints)
-        self._word = re.compile(r"(?s).+" if spans_words else r" *[^ ]+| +")
+        self._word = _word_pattern(self._ids)
 
         self.steps = _Memo(self._step)
         self.gains = _Memo(self._gain)
         self._encoded = _Memo(self._encode_word, lambda word: len(word) <= _LONGEST_REMEMBERED_WORD)
 
-    def _step(self, window: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of ``window`` that may yet grow into a piece, and the pieces that it ends with."""
+    def _step(self, window: str) -> tuple[str, tuple[tuple[int, int, int], ...]]:
+        """The longest end of ``window`` that may yet grow into a piece, and the pieces that it ends with.
+
+        Each comes as its id, the step back to its start, and what gives its key in ``gains`` when added to an id.
+        """
         ends = [window[start:] for start in range(len(window) + 1)]
-        pieces = tuple(end for end in ends if end in self._ids or len(end) == 1)
-        return next(end for end in ends if end in self._beginnings), pieces
+        pieces = {self._ids.get(end, ~ord(end[0])): -len(end) for end in ends if end in self._ids or len(end) == 1}
+        endings = tuple((piece, back, piece * _PAIR_BASE - _START) for piece, back in pieces.items())
+        return next(end for end in ends if end in self._beginnings), endings
 
-    def _gain(self, pieces: tuple[str, str]) -> float:
-        """What the second piece scores after the first."""
+    def _text(self, piece: int) -> str:
+        return self._texts[piece] if piece >= 0 else "" if piece == _START else chr(~piece)
+
+    def _gain(self, pair: int) -> float:
+        """What a piece scores after another."""
+        before, piece = self._text(pair % _PAIR_BASE + _START), self._text(pair // _PAIR_BASE)
         if not self._merges:
-            return self._scores.get(pieces[1], self._unknown_score)
-        parts = list("".join(pieces))
+            return self._scores.get(piece, self._unknown_score)
+        parts = list(before + piece)
         while len(parts) > 1:
             priorities = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
             best = priorities.index(max(priorities))
             if priorities[best] == -math.inf:
                 break
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return 0.0 if parts[-1] == pieces[1] else -math.inf
+        return 0.0 if parts[-1] == piece else -math.inf
 
-    def ids_of(self, piece: str) -> list[int]:
-        """A piece's id, or the byte ids of a character that is no piece."""
-        return [self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()]
+    def spelt(self, piece: int) -> list[int]:
+        """The byte ids of a character that is no piece."""
+        return [self._byte_ids[byte] for byte in self._text(piece).encode()]
 
     def _encode_word(self, word: str) -> bytes:
-        # All paths meet between two characters that no piece joins, so the parts can be remembered on their own.
-        cuts = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self._joints]
-        if cuts:
-            return b"".join(self._encoded[word[start:end]] for start, end in pairwise([0, *cuts, len(word)]))
         stream = ViterbiStream(self)
         return array("i", stream.feed(word) + stream.finish()).tobytes()
 
@@ -123,53 +142,62 @@ class ViterbiStream:
     def __init__(self, model: PieceModel):
         self._model = model
         self._window = ""
-        # For each boundary since the last commit, the score and the last piece of the best path to it.
-        self._scores, self._pieces = [0.0], [""]
+        # For each boundary since the last commit, the best path to it: its score, last piece, and step back.
+        self._paths = [(0.0, _START, 0)]
         self._next_commit = 2 * model.longest
 
     @property
     def pending(self) -> int:
         """How many characters are not committed yet."""
-        return len(self._pieces) - 1
+        return len(self._paths) - 1
 
     def feed(self, text: str) -> list[int]:
         """Take more text, and return the ids that have become certain."""
-        steps, gains, scores, pieces = self._model.steps, self._model.gains, self._scores, self._pieces
-        committed = []
-        for character in text:
-            self._window, endings = steps[self._window + character]
-            best, best_score = character, -math.inf
-            for piece in endings:
-                score = scores[-len(piece)] + gains[pieces[-len(piece)], piece]
-                if score > best_score:
-                    best, best_score = piece, score
-                    if score == 0:
-                        break
-            scores.append(best_score)
-            pieces.append(best)
-            if len(pieces) > self._next_commit:
+        committed, stride = [], self._model.longest
+        for start in range(0, len(text), stride):
+            self._extend(text[start : start + stride])
+            if len(self._paths) > self._next_commit:
                 committed += self._commit(self._convergence())
-                self._next_commit = 2 * max(self._model.longest, self.pending)
+                self._next_commit = 2 * max(stride, self.pending)
         return committed
 
     def finish(self) -> list[int]:
         """End the text, and return its remaining ids."""
         ids = self._commit(self.pending)
-        self._window, self._pieces[0] = "", ""
+        self._window, self._paths = "", [(0.0, _START, 0)]
         return ids
 
+    def _extend(self, text: str) -> None:
+        steps, gains, paths, window, lowest = self._model.steps, self._model.gains, self._paths, self._window, -math.inf
+        for character in text:
+            window, endings = steps[window + character]
+            best_score = lowest
+            for piece, back, key in endings:
+                score, before, _ = paths[back]
+                score += gains[key + before]
+                if score > best_score:
+                    best_score, best = score, (score, piece, back)
+                    if not score:
+                        break
+            paths.append(best)
+        self._window = window
+
     def _convergence(self) -> int:
         """The last boundary that the paths to all boundaries of the window have in common."""
         heads = set(range(self.pending - len(self._window), self.pending + 1))
         while len(heads) > 1:
             heads.remove(latest := max(heads))
-            heads.add(latest - len(self._pieces[latest]))
+            heads.add(latest + self._paths[latest][2])
         return heads.pop()
 
     def _commit(self, boundary: int) -> list[int]:
-        path, place = [], boundary
+        ids, paths, place = [], self._paths, boundary
         while place:
-            path.append(self._pieces[place])
-            place -= len(path[-1])
-        del self._pieces[:boundary], self._scores[:boundary]
-        return [number for piece in reversed(path) for number in self._model.ids_of(piece)]
+            _, piece, back = paths[place]
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids.extend(reversed(self._model.spelt(piece)))
+            place += back
+        del paths[:boundary]
+        return ids[::-1]
