@@ -26,7 +26,6 @@ from lootline.sources.topic import POSITION, Topic
 
 # Watermark delays worth considering, in seconds: none, 10 seconds, 1 and 10 minutes, 1 and 6 hours, 1 and 3 days.
 WATERMARK_DELAYS = (0, 10, 60, 600, 3_600, 21_600, 86_400, 259_200)
-_PEEK_GROWTH = 16
 
 
 def message_texts(messages: DataFrame) -> DataFrame:
@@ -35,18 +34,8 @@ def message_texts(messages: DataFrame) -> DataFrame:
 
 
 def peek(topic: Topic, per_partition: int = 20) -> DataFrame:
-    """The first messages of each partition, as text.
-
-    Offsets have gaps, so the range that is read starts short and grows until it holds enough messages.
-    """
-    extent, span = topic.extent(), per_partition
-    while True:
-        span *= _PEEK_GROWTH
-        messages = topic.read(through={part: min(first + span, last) for part, (first, last) in extent.items()})
-        found = dict(messages.groupBy("msg_partition").count().collect())
-        if all(found.get(part, 0) >= per_partition or first + span >= last for part, (first, last) in extent.items()):
-            break
-    first_few = top_places(messages, per_partition, ["msg_offset"], within=["msg_partition"])
+    """The first messages of each partition, as text."""
+    first_few = top_places(topic.head(per_partition), per_partition, ["msg_offset"], within=["msg_partition"])
     return with_text(first_few).select(*POSITION, "msg_timestamp", "raw_event").orderBy(*POSITION)
 
 

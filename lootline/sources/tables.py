@@ -1,11 +1,15 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (one file or a folder of files)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lootline.storage import Storage
 
 FILES_PER_BATCH = 1_000
 
+# By default Spark skips a file that is dated a week before the newest, as a restored one may be.
+_ANY_AGE = "365000d"
+
 _LANDED = "raw_event string, event_time string, accept string, host string, user_agent string, event_type string"
 
 SCHEMAS = {
@@ -41,15 +45,25 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files at ``path``, present and future, as a stream of bounded batches."""
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    **options: object,
+) -> DataFrame:
+    """The Parquet files at ``path``, present and future and however old, in batches of so many files; None is all."""
     if Storage(spark).is_file(path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """A table as a stream."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)

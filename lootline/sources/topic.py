@@ -2,18 +2,21 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import chain
+from itertools import chain, islice
 from operator import or_
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootline.operators.ranking import top_places
 from lootline.sources.literals import literal_table
 from lootline.sources.tables import FILES_PER_BATCH, SCHEMAS, stream_files, table_path
+from lootline.storage import Storage
 
 TOPIC_NAME = "events"
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
@@ -31,6 +34,7 @@ KAFKA_COLUMNS = {
 }
 _KAFKA_EARLIEST = -2
 _PUSHED_BANDS = 16
+_HEAD_GROWTH = 16
 
 Offsets = Mapping[int, int]
 """One offset per topic partition."""
@@ -49,16 +53,22 @@ class Topic(Protocol):
     def stream(self, after: Offsets | None = None) -> DataFrame:
         """The messages past ``after``, present and future."""
 
-    def extent(self) -> dict[int, tuple[int, int]]:
-        """The first and the last offset of each partition."""
+    def head(self, count: int) -> DataFrame:
+        """A short range that includes the first ``count`` messages of each partition."""
+
+    def extent(self, after: Offsets | None = None) -> dict[int, tuple[int, int]]:
+        """The first and the last offset past ``after`` of each partition. One with nothing there may be left out."""
 
     def count(self, after: Offsets | None = None) -> int:
         """How many messages lie past ``after``."""
 
+    def reached(self, files: Collection[str], end_offset: Mapping) -> Offsets:
+        """The last offsets that a stream has read, from the ``files`` it took and its source's ``end_offset``."""
+
 
-def last_offsets(topic: Topic) -> dict[int, int]:
-    """Where each partition ends at this moment."""
-    return {partition: last for partition, (_, last) in topic.extent().items()}
+def last_offsets(topic: Topic, after: Offsets | None = None) -> dict[int, int]:
+    """Where each partition ends at this moment. Nothing up to ``after`` is read to find that out."""
+    return {**(after or {}), **{partition: last for partition, (_, last) in topic.extent(after).items()}}
 
 
 def offsets_from_json(saved: Mapping[str, int]) -> dict[int, int]:
@@ -95,25 +105,45 @@ def _in_range(messages: DataFrame, after: Offsets | None, through: Offsets | Non
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic whose messages are Parquet files at ``path``; new files may keep arriving."""
+    """A topic whose messages are Parquet files at ``path``, or ``nested`` in its folders; more may keep arriving."""
 
     spark: SparkSession
     path: str
     files_per_batch: int = FILES_PER_BATCH
+    nested: bool = False
 
     def read(self, after: Offsets | None = None, through: Offsets | None = None) -> DataFrame:
-        return _in_range(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), after, through)
+        files = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=self.nested)
+        return _in_range(files, after, through)
 
     def stream(self, after: Offsets | None = None) -> DataFrame:
-        return _in_range(stream_files(self.spark, self.path, MESSAGE_SCHEMA, self.files_per_batch), after, None)
-
-    def extent(self) -> dict[int, tuple[int, int]]:
-        ends = self.read().groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
+        options = {"recursiveFileLookup": self.nested}
+        files = stream_files(self.spark, self.path, MESSAGE_SCHEMA, self.files_per_batch, **options)
+        return _in_range(files, after, None)
+
+    def head(self, count: int) -> DataFrame:
+        # Any messages of a partition bound where its first ones end, so the start of each file is enough to look at.
+        positions = self.read().select(*POSITION)
+        starts = positions.mapInArrow(lambda batches: islice(batches, 1), positions.schema)
+        last = top_places(starts, count, ["msg_offset"], within=["msg_partition"]).where(F.col("place") == count)
+        bounds = dict(last.select(*POSITION).collect())
+        return self.read(through=bounds).union(self.read().where(~F.col("msg_partition").isin(list(bounds))))
+
+    def extent(self, after: Offsets | None = None) -> dict[int, tuple[int, int]]:
+        ends = self.read(after).groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
         return {partition: (first, last) for partition, first, last in ends.collect()}
 
     def count(self, after: Offsets | None = None) -> int:
         return self.read(after).count()
 
+    def reached(self, files: Collection[str], end_offset: Mapping) -> Offsets:
+        # A file that has expired tells nothing, but then all that came before it has expired too.
+        retained = list(filter(Storage(self.spark).exists, map(unquote, files)))
+        if not retained:
+            return {}
+        read = self.spark.read.schema(MESSAGE_SCHEMA).parquet(*retained)
+        return dict(read.groupBy("msg_partition").max("msg_offset").collect())
+
 
 def archived_topic(spark: SparkSession, data_dir: str) -> FileTopic:
     """The ``topic_messages`` table of a data folder, as a topic."""
@@ -154,7 +184,32 @@ class KafkaTopic:
     def stream(self, after: Offsets | None = None) -> DataFrame:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.source_options(after)).load())
 
-    def extent(self) -> dict[int, tuple[int, int]]:
+    def head(self, count: int) -> DataFrame:
+        # Offsets have gaps, so the range starts short and grows until it holds enough messages.
+        extent, span = self.extent(), count
+        while True:
+            span *= _HEAD_GROWTH
+            messages = self.read(through={part: min(first + span, last) for part, (first, last) in extent.items()})
+            found = dict(messages.groupBy("msg_partition").count().collect())
+            if all(found.get(part, 0) >= count or first + span >= last for part, (first, last) in extent.items()):
+                return messages
+
+    def extent(self, after: Offsets | None = None) -> dict[int, tuple[int, int]]:
+        ends = self._retained().items()
+        return {part: (max(first, (after or {}).get(part, -1) + 1), last) for part, (first, last) in ends}
+
+    def count(self, after: Offsets | None = None) -> int:
+        return sum(max(last - first + 1, 0) for first, last in self.extent(after).values())
+
+    def reached(self, files: Collection[str], end_offset: Mapping) -> Offsets:
+        return {partition: offset - 1 for partition, offset in offsets_from_json(end_offset[self.name]).items()}
+
+    def send(self, messages: DataFrame) -> None:
+        """Produce ``messages`` to the topic. Kafka delivers each at least once, stamped with the time of sending."""
+        records = to_kafka(messages, len(self._retained()))
+        records.write.format("kafka").options(**self._connection, topic=self.name).save()
+
+    def _retained(self) -> dict[int, tuple[int, int]]:
         kafka = self.spark._jvm.org.apache.kafka
         settings = self.spark._jvm.java.util.Properties()
         for option, value in self._connection.items():
@@ -171,14 +226,6 @@ class KafkaTopic:
         finally:
             consumer.close()
 
-    def count(self, after: Offsets | None = None) -> int:
-        return sum(last - (after or {}).get(part, first - 1) for part, (first, last) in self.extent().items())
-
-    def send(self, messages: DataFrame) -> None:
-        """Produce ``messages`` to the topic. Kafka delivers each at least once, stamped with the time of sending."""
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self._connection, topic=self.name).save()
-
     @property
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -190,3 +237,9 @@ class KafkaTopic:
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source under the column names of ``MESSAGE_SCHEMA``."""
     return records.select(*(F.col(theirs).alias(ours) for theirs, ours in KAFKA_COLUMNS.items()))
+
+
+def to_kafka(messages: DataFrame, partitions: int) -> DataFrame:
+    """Records for Spark's Kafka sink. They name their partition, since by key a busy host would swamp one."""
+    partition = F.pmod("msg_partition", F.lit(partitions)).alias("partition")
+    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), partition)

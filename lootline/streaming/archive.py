@@ -11,6 +11,7 @@ from lootline.functions.clock import parse_time, utc_date
 from lootline.ingest.events import STORED_NAMES
 from lootline.sinks.idempotent import DATE
 from lootline.sinks.warehouse import Warehouse
+from lootline.sources.tables import stream_files
 from lootline.streaming.runner import UNTIL_CAUGHT_UP, append_files, finish
 
 
@@ -21,7 +22,7 @@ def archive_table(warehouse: Warehouse, name: str) -> DataFrame:
     landing is reset.
     """
     landed, into = warehouse.require(name), f"{name}_archive"
-    rows = warehouse.spark.readStream.schema(landed.schema).parquet(landed.folder)
+    rows = stream_files(warehouse.spark, landed.folder, landed.schema, files_per_batch=None)
     dated = rows.withColumn(DATE, utc_date(parse_time(STORED_NAMES["event_time"])))
     archive = warehouse.current(into)
     if archive is None or archive.notes.get("source") != landed.folder:

@@ -7,7 +7,7 @@ import pytest
 
 from lootline.ingest.inspection import peek
 from lootline.sources.literals import literal_table
-from lootline.sources.topic import MESSAGE_SCHEMA, KafkaTopic, from_kafka, last_offsets
+from lootline.sources.topic import MESSAGE_SCHEMA, KafkaTopic, from_kafka, last_offsets, to_kafka
 from tests.building import at, message
 from tests.comparing import rows_of
 
@@ -33,6 +33,22 @@ def test_peeking_reaches_across_wide_gaps(feed):
     assert rows_of(peek(feed.topic, 3).select("msg_partition", "msg_offset")) == [(0, 5), (0, 6), (0, 10**6), (1, 3)]
 
 
+def test_the_head_of_a_long_topic_is_short_and_misses_no_partition(feed):
+    feed.send(*(message(offset, None) for offset in range(100, 60_000)), message(7, None), message(9, None, partition=1))
+    assert rows_of(feed.topic.head(2).select("msg_partition", "msg_offset")) == [(0, 7), (0, 100), (0, 101), (1, 9)]
+
+
+def test_a_busy_host_is_sent_to_all_kafka_partitions(table_of):
+    messages = table_of("topic_messages", [message(0, b"{}", partition=partition) for partition in range(4)])
+    assert rows_of(to_kafka(messages, 3).select("partition")) == [(0,), (0,), (1,), (2,)]
+
+
+def test_kafka_lag_leaves_out_what_has_expired(spark, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "_retained", lambda _: {0: (90, 149), 1: (30, 39)})
+    topic = KafkaTopic(spark, "broker.example:9092")
+    assert topic.count(topic.reached([], {"events": {"0": 100, "1": 5}})) == 60
+
+
 def test_kafka_ranges_count_from_the_first_offset_in_to_the_first_one_out(spark):
     topic = KafkaTopic(spark, "broker.example:9092", options={"minPartitions": "64"})
     connection = {"kafka.bootstrap.servers": "broker.example:9092", "minPartitions": "64"}
