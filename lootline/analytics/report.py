@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lootline.functions.columns import safe_sum
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
 from lootline.ingest.events import GUILDS, PURCHASES, from_stored
 from lootline.operators.ranking import top_places
@@ -30,7 +31,7 @@ def spend_by_player(purchases: DataFrame) -> DataFrame:
 
 def player_totals(purchases: DataFrame) -> DataFrame:
     """``num_purchases`` and ``money_spent`` by ``host``, of a batch or a stream."""
-    return purchases.groupBy("host").agg(F.count("*").alias("num_purchases"), F.sum("cost").alias("money_spent"))
+    return purchases.groupBy("host").agg(F.count("*").alias("num_purchases"), safe_sum("cost").alias("money_spent"))
 
 
 def purchases_by_item(purchases: DataFrame) -> DataFrame:

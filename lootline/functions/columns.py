@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WIDE = "decimal(38,0)"
+_LARGEST = 2**63 - 1
+
 
 def evaluated_once(costly: Column) -> Column:
     """The same value, for a column that is filtered on. Spark would repeat a plain expression in the filter."""
@@ -19,3 +22,18 @@ def last_per_key(entries: Column) -> Column:
     keys = entries["key"]
     last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
     return F.when(has_repeats(keys), last).otherwise(entries)
+
+
+def wide(number: Column | str) -> Column:
+    """A bigint as a decimal in which no sum of them can overflow."""
+    return (F.col(number) if isinstance(number, str) else number).cast(WIDE)
+
+
+def saturated(number: Column) -> Column:
+    """A :func:`wide` number as the nearest bigint. Null stays null."""
+    return F.when(number > _LARGEST, _LARGEST).when(number < ~_LARGEST, ~_LARGEST).otherwise(number.try_cast("bigint"))
+
+
+def safe_sum(number: Column | str) -> Column:
+    """An aggregate that sums exactly, and shows a total beyond the range of a bigint as the end of that range."""
+    return saturated(F.sum(wide(number)))

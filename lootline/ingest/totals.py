@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.analytics.report import player_totals
+from lootline.functions.columns import safe_sum
 from lootline.ingest.events import PURCHASES, events_of
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import Topic, last_offsets, offsets_from_json
@@ -24,7 +25,7 @@ def merge_new_purchases(topic: Topic, warehouse: Warehouse) -> DataFrame:
     Rows and merged offsets are published in one step, so no purchase is ever merged twice.
     """
     merged_through = offsets_from_json(warehouse.require(TOTALS).notes["merged_offsets"])
-    through = {**merged_through, **last_offsets(topic)}
+    through = last_offsets(topic, merged_through)
     stored = warehouse.table(TOTALS)
     if through == merged_through:
         return stored
@@ -36,7 +37,7 @@ def merge_new_purchases(topic: Topic, warehouse: Warehouse) -> DataFrame:
     action = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated").otherwise("unchanged")
     merged = both.groupBy("host").agg(
         F.sum("num_purchases").alias("num_purchases"),
-        F.sum("money_spent").alias("money_spent"),
+        safe_sum("money_spent").alias("money_spent"),
         action.alias("merge_action"),
     )
     return warehouse.replace(TOTALS, merged, merged_offsets=through)

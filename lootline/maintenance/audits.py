@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lootline.analytics.activity import timed
 from lootline.functions.clock import MINUTE, bucket_start
+from lootline.functions.columns import saturated
 from lootline.functions.routes import ITEM_CATEGORIES, JOIN_GUILD, LEAVE_GUILD, PURCHASE_SWORD, item_category
 from lootline.ingest.events import EventTable, parse_texts
 from lootline.operators.joins import lookup
 from lootline.operators.ordered import Ordered
 from lootline.operators.stacking import stacked
+from lootline.sources.literals import literal_table
 
 
 def column_audit(rows: DataFrame, table: EventTable) -> DataFrame:
@@ -35,18 +37,23 @@ def landing_gaps(tables: Mapping[str, DataFrame], min_minutes: int = 30) -> Data
     """Stretches in which a table took no row while the others took rows in ``min_minutes`` different minutes.
 
     All tables are fed by one topic, so the others tell a stream's outage or lost files from a quiet night.
+    ``last_minute`` is null if the table had no row before the stretch, and ``next_minute`` if it has had none since.
     """
     sightings = timed(stacked({name: rows.select("event_time") for name, rows in tables.items()}, "table_name"))
-    minute = F.timestamp_micros(bucket_start("at", MINUTE)).alias("minute")
-    minutes = sightings.groupBy(minute).agg(*(F.some(F.col("table_name") == name).alias(name) for name in tables))
+    sightings = sightings.select("table_name", F.timestamp_micros(bucket_start("at", MINUTE)).alias("minute"))
+    # Every table is seen once more at the end of time, which closes the gaps that are still open.
+    ends = literal_table(sightings.sparkSession, [(name, None) for name in tables], "name string, minute timestamp")
+    seen = (F.some(F.col("table_name") == name).alias(name) for name in tables)
+    minutes = sightings.union(ends).groupBy("minute").agg(*seen).withColumn("is_end", F.isnull("minute"))
     sighting = F.struct("number", "minute")
     scanned = (
-        Ordered.by(minutes, [], ["minute"])
+        Ordered.by(minutes, [], ["is_end", "minute"])
         .running_sum(number=F.lit(1))
         .earlier_max(**{f"last_in_{name}": F.when(F.col(name), sighting) for name in tables})
         .rows
     )
-    returns = [F.when(F.col(name), F.col(f"last_in_{name}")).alias(name) for name in tables]
+    never = F.struct(F.lit(0).alias("number"), F.lit(None).alias("minute"))
+    returns = [F.when(F.col(name), F.coalesce(f"last_in_{name}", never)).alias(name) for name in tables]
     return (
         scanned.unpivot(["number", "minute"], returns, "table_name", "last")
         .select(
@@ -94,7 +101,7 @@ def guild_counter_audit(guilds: DataFrame) -> DataFrame:
     """For each guild, how often and how far a reported member count departs from the one before it.
 
     Reports of the same instant are put in the order that a working counter would give them: joins
-    counting up, then leaves counting down.
+    counting up, then leaves counting down. A jump beyond the range of a bigint shows as the largest one.
     """
     count, is_leave = F.col("guild_member_cnt"), F.col("is_leave")
     reports = (
@@ -108,6 +115,7 @@ def guild_counter_audit(guilds: DataFrame) -> DataFrame:
         return counted.withColumn("turn", F.when(is_leave, F.bitwise_not(count)).otherwise(count))
 
     def jump_from(earlier: Column) -> Column:
+        earlier = earlier.cast("decimal(20,0)")
         expected = F.when(~is_leave, earlier + 1).when(earlier > 0, earlier - 1).when(earlier <= 0, 0)
         return F.abs(count - expected)
 
@@ -122,6 +130,6 @@ def guild_counter_audit(guilds: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("num_events"),
             F.sum(breaks).alias("num_breaks"),
-            F.max(F.greatest(first_jump, copy_jump, F.lit(0))).alias("largest_jump"),
+            saturated(F.max(F.greatest(first_jump, copy_jump, F.lit(0)))).alias("largest_jump"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lootline.functions.clock import elapsed, utc_date
+from lootline.functions.columns import WIDE, saturated, wide
 from lootline.ingest.events import PURCHASES, all_events
 from lootline.operators.joins import without
 from lootline.operators.lineage import checkpointed
@@ -18,12 +19,16 @@ from lootline.sinks.warehouse import Warehouse
 from lootline.streaming.runner import EVERY_TEN_SECONDS, Trigger, for_each_batch
 
 SESSIONS = "live_sessions"
-_SCHEMA = "host string, session_start timestamp, session_end timestamp, num_events bigint, money_spent bigint"
+_SCHEMA = (
+    "host string, session_start timestamp, session_end timestamp, num_events bigint, money_spent bigint,"
+    f" exactly_spent {WIDE}"
+)
 _KEY = ["host", "session_start"]
 
 
 def _merge(spans: DataFrame) -> DataFrame:
-    return merge_sessions(spans, "host", [F.sum(total).alias(total) for total in ("num_events", "money_spent")])
+    merged = merge_sessions(spans, "host", [F.sum(total).alias(total) for total in ("num_events", "exactly_spent")])
+    return merged.withColumn("money_spent", saturated(F.col("exactly_spent")))
 
 
 def track_sessions(messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
@@ -54,7 +59,7 @@ def track_sessions(messages: DataFrame, warehouse: Warehouse, trigger: Trigger =
             F.col("msg_timestamp").alias("session_start"),
             F.col("msg_timestamp").alias("session_end"),
             F.lit(1).alias("num_events"),
-            F.when(PURCHASES.takes(), F.col("cost")).alias("money_spent"),
+            F.when(PURCHASES.takes(), wide("cost")).alias("exactly_spent"),
         )
     )
     return for_each_batch(events, absorb, warehouse, SESSIONS, trigger)

@@ -35,6 +35,24 @@ def test_an_outage_of_one_table_is_told_from_a_quiet_night(table_of):
     assert rows_of(gaps) == [("guilds", datetime(2025, 3, 3, 0, 2), datetime(2025, 3, 3, 0, 7), 4)]
 
 
+def test_gaps_at_either_end_and_a_table_without_rows_are_reported(table_of):
+    def busy(minutes):
+        return table_of("landed_purchases", [purchase("ann", "edge", 5, minute * MINUTE) for minute in minutes])
+
+    tables = {"sound": busy(range(600)), "died": busy(range(60)), "late": busy(range(300, 600)), "absent": busy([])}
+    assert rows_of(audits.landing_gaps(tables)) == [
+        ("absent", None, None, 600),
+        ("died", datetime(2025, 3, 3, 0, 59), None, 540),
+        ("late", None, datetime(2025, 3, 3, 5), 300),
+    ]
+
+
+def test_extreme_counts_give_a_jump_and_no_overflow(table_of):
+    counts = [("owl", 0, 2**63 - 1), ("owl", 1, 5), ("wren", 0, 2**63 - 1), ("wren", 1, -(2**63))]
+    guilds = table_of("landed_guilds", [guild_event("ann", name, when, count=count) for name, when, count in counts])
+    assert rows_of(audits.guild_counter_audit(guilds)) == [("owl", 2, 1, 2**63 - 5), ("wren", 2, 1, 2**63 - 1)]
+
+
 def test_a_restarted_counter_and_a_repeated_report_are_breaks(table_of):
     counts = [(0, 8), (1, 9), (1, 9), (2, 1), (3, 2)]
     guilds = table_of("landed_guilds", [guild_event("ann", "owl", when, count=count) for when, count in counts])
