@@ -2,24 +2,30 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 COMPRESSION = "snappy"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One folder of a table. ``notes`` are small facts, such as offsets, published together with the rows."""
+    """One folder of a table. ``notes`` are small facts, such as offsets, published together with the rows.
+
+    Partitions that it left as they were in the version it ``follows`` are ``inherited``: their folders, by value.
+    """
 
     name: str
     folder: str
     schema: StructType
     partition_by: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    inherited: Mapping[str, str] = field(default_factory=dict)
+    follows: str | None = None
 
 
 class Database:
@@ -46,23 +52,29 @@ class Database:
     def register(self, version: TableVersion) -> None:
         """Drop a table and register it again over the version's folder."""
         table = self.qualified(version.name)
-        if self._external_table(version.name):
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
-        self._spark.sql(
-            f"CREATE EXTERNAL TABLE {table} ({version.schema.toNullable().toDDL()})"
-            f" USING parquet OPTIONS (compression '{COMPRESSION}') {partitions}"
-            f" LOCATION {_quoted(version.folder)}"
-        )
-        self._recover_partitions(version)
-
-    def switch_to(self, version: TableVersion) -> None:
-        """Have a table show the version's folder. If its columns stay the same, readers never miss the table."""
+        if not self._external_table(version.name):
+            self._create(version)
+            return
+        # The new table is made ready under another name, so nobody finds it without its partitions.
+        draft = replace(version, name=f"{version.name}__draft")
+        if self._external_table(draft.name):
+            self._spark.sql(f"DROP TABLE {self.qualified(draft.name)}")
+        self._create(draft)
+        self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._spark.sql(f"ALTER TABLE {self.qualified(draft.name)} RENAME TO {table}")
+
+    def switch_to(self, version: TableVersion, parts: Mapping[str, str]) -> None:
+        """Have a table show a version, whose partitions lie in ``parts``.
+
+        If its columns stay the same, readers never miss the table, and find each partition either old or new.
+        """
         table, details = self.qualified(version.name), self._external_table(version.name)
-        is_flat = details and not version.partition_by and "partition_columns" not in details
+        is_alike = details and details.get("partition_columns", []) == list(version.partition_by)
         if details.get("location") == version.folder:
             self._recover_partitions(version)
-        elif is_flat and self._spark.table(table).schema.simpleString() == version.schema.simpleString():
+        elif is_alike and self._spark.table(table).schema.simpleString() == version.schema.simpleString():
+            if version.partition_by:
+                self._move_partitions(version, parts, only_own=details["location"] == version.follows)
             self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(version.folder)}")
         else:
             self.register(version)
@@ -71,9 +83,32 @@ class Database:
         """Create or replace a view."""
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def _create(self, version: TableVersion) -> None:
+        partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
+        self._spark.sql(
+            f"CREATE EXTERNAL TABLE {self.qualified(version.name)} ({version.schema.toNullable().toDDL()})"
+            f" USING parquet OPTIONS (compression '{COMPRESSION}') {partitions}"
+            f" LOCATION {_quoted(version.folder)}"
+        )
+        self._recover_partitions(version)
+
+    def _move_partitions(self, version: TableVersion, parts: Mapping[str, str], only_own: bool) -> None:
+        table = self.qualified(version.name)
+        known = {row[0].partition("=")[2] for row in self._spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        self._add_partitions(version, {value: folder for value, folder in parts.items() if value not in known})
+        for value in known.difference(version.inherited if only_own else ()):
+            partition = _partition(version, value)
+            change = f"{partition} SET LOCATION {_quoted(parts[value])}" if value in parts else f"DROP {partition}"
+            self._spark.sql(f"ALTER TABLE {table} {change}")
+
+    def _add_partitions(self, version: TableVersion, parts: Mapping[str, str]) -> None:
+        if added := [f"{_partition(version, value)} LOCATION {_quoted(folder)}" for value, folder in parts.items()]:
+            self._spark.sql(f"ALTER TABLE {self.qualified(version.name)} ADD IF NOT EXISTS {' '.join(added)}")
+
     def _recover_partitions(self, version: TableVersion) -> None:
         # The catalog tracks no partitions for a streamed table, whose commit log names them.
         if version.partition_by and "partition_columns" in self._external_table(version.name):
+            self._add_partitions(version, version.inherited)
             self._spark.catalog.recoverPartitions(self.qualified(version.name))
 
     def _external_table(self, name: str) -> dict[str, Any]:
@@ -87,5 +122,10 @@ class Database:
         return details | {"location": details["location"].replace(":///", ":/", 1)}
 
 
+def _partition(version: TableVersion, value: str) -> str:
+    (column,) = version.partition_by
+    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else _quoted(value)})"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

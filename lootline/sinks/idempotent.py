@@ -1,10 +1,12 @@
 """Two kinds of table for writers that may repeat themselves, such as a replayed micro-batch.
 
-Both can be stored by the date of one timestamp column. A batch then consults only the days it touches,
-so its cost follows how late its rows are and not how long the table is.
+Both can be stored by the date of one timestamp column, and their files are sorted by a hidden ``slot``: a row's
+minute, or a hash of its key. A batch names its days and slots, and Parquet skips the rest. Tidying rewrites only the
+days that have grown. So a batch's cost follows the batch, and not how long the table is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -12,64 +14,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lootline.functions.clock import utc_date
+from lootline.functions.clock import MINUTE, bucket_start, utc_date
 from lootline.operators.joins import matching, unseen
 from lootline.operators.lineage import checkpointed
-from lootline.sinks.warehouse import Warehouse
+from lootline.sinks.warehouse import Warehouse, is_fragmented
 
 DATE = "event_date"
 APPENDS_PER_TIDYING = 50
+KEY_SLOTS = 1 << 14
+
+_SLOT = "slot"
+# The note that has each part's size when it was last rewritten.
+_TIDY_BYTES = "tidy_bytes"
+
+
+def _key_slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 
 
 class _AppendedTable:
-    """A table that grows by small appends, and merges their files now and then if it may ``move_rows``."""
+    """A table that grows by small appends, and whose parts can be rewritten one by one."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, dated_by: str | None, move_rows: bool = True):
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, dated_by: str | None, slot: Column):
         self._warehouse = warehouse
         self.name = name
         self._dated_by = dated_by
         self._partition_by = [DATE] if dated_by else []
-        self._move_rows = move_rows
-        self._appends = count()
-        warehouse.ensure(name, StructType.fromDDL(f"{schema}, {DATE} date" if dated_by else schema), self._partition_by)
+        self._placing = {_SLOT: slot, DATE: utc_date(dated_by)} if dated_by else {_SLOT: slot}
+        stored = f"{schema}, {_SLOT} bigint, {DATE} date" if dated_by else f"{schema}, {_SLOT} bigint"
+        warehouse.ensure(name, StructType.fromDDL(stored), self._partition_by)
 
     def is_empty(self) -> bool:
         return self._warehouse.is_empty(self.name)
 
-    def num_bytes(self) -> int:
-        return self._warehouse.num_bytes(self.name)
-
-    def read(self, since: date | None = None) -> DataFrame:
+    def read(self, since: date | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or those dated ``since`` or later, or those in the days and slots of the rows ``near``."""
         rows = self._warehouse.table(self.name)
         if self.is_empty():
             # Knowing that there are no rows, the optimizer leaves out every join with them.
             rows = rows.limit(0)
-        return (rows.where(F.col(DATE) >= since) if since else rows).drop(DATE)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, without the folders of days and the files of times that ``rows`` do not reach."""
-        if not self._dated_by:
-            return self.read()
-        micros = F.unix_micros(self._dated_by)
-        days, first, last = rows.agg(F.collect_set(utc_date(self._dated_by)), F.min(micros), F.max(micros)).first()
-        in_reach = F.col(DATE).isin(days) & F.col(self._dated_by).between(_instant(first), _instant(last))
-        return self._warehouse.table(self.name).where(in_reach).drop(DATE)
+        elif near is not None:
+            known = self._placing if self._dated_by in near.columns else {_SLOT: self._placing[_SLOT]}
+            # There are no more values than KEY_SLOTS, or than the rows span minutes.
+            slots, *days = near.agg(*map(F.collect_set, known.values())).first()
+            rows = rows.where(f"{_SLOT} IN ({', '.join(map(str, slots))})" if slots else "false")
+            rows = rows.where(F.col(DATE).isin(*days)) if days else rows
+        return (rows.where(F.col(DATE) >= since) if since else rows).drop(*self._placing)
 
     def append(self, rows: DataFrame) -> None:
-        self._warehouse.append(self.name, self._dated(rows))
-        if self._move_rows and next(self._appends) % APPENDS_PER_TIDYING == 0:
-            self._warehouse.merge_small_files(self.name)
-
-    def replace(self, rows: DataFrame) -> None:
-        by_date = self._dated(rows).hint("rebalance", DATE) if self._dated_by else rows
-        self._warehouse.replace(self.name, by_date, self._partition_by)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(DATE, utc_date(self._dated_by)) if self._dated_by else rows
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros))
+        placed = rows.withColumns(self._placing)
+        gathered = placed.hint("rebalance", DATE) if self._dated_by else placed
+        self._warehouse.append(self.name, gathered.sortWithinPartitions(*self._partition_by, _SLOT))
+
+    def untidy_parts(self, if_doubled: bool = False) -> list[str]:
+        """The parts with too many small files and, if asked, those that have doubled since they were last rewritten."""
+        version = self._warehouse.require(self.name)
+        tidy_bytes = version.notes.get(_TIDY_BYTES, {})
+        return [
+            part
+            for part, usage in self._warehouse.usage(version).items()
+            if is_fragmented(usage) or (if_doubled and usage.num_bytes >= 2 * tidy_bytes.get(part, 0))
+        ]
+
+    def rewrite(self, parts: Sequence[str], tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace some parts with what ``tidy`` makes of their rows."""
+        if parts:
+            rows = self._warehouse.table(self.name)
+            rows = rows.where(F.col(DATE).isin(list(map(date.fromisoformat, parts)))) if self._dated_by else rows
+            self.replace(tidy(rows.drop(*self._placing)), parts)
+
+    def replace(self, rows: DataFrame, parts: Sequence[str] | None = None) -> None:
+        warehouse, order = self._warehouse, [*self._partition_by, _SLOT]
+        arranged = rows.withColumns(self._placing).repartitionByRange(*order).sortWithinPartitions(*order)
+        staged = warehouse.stage(self.name, arranged, self._partition_by)
+        sizes = {part: usage.num_bytes for part, usage in warehouse.usage(staged).items()}
+        notes = {_TIDY_BYTES: warehouse.require(self.name).notes.get(_TIDY_BYTES, {}) | sizes}
+        warehouse.commit(replace(staged, notes=notes), parts)
 
 
 class UniqueTable:
@@ -87,19 +107,28 @@ class UniqueTable:
         dated_by: str | None = None,
         is_streamed: bool = False,
     ):
-        self._table = _AppendedTable(warehouse, name, schema, dated_by, move_rows=not is_streamed)
+        slot = bucket_start(dated_by, MINUTE) if dated_by else _key_slot(keys)
+        self._table = _AppendedTable(warehouse, name, schema, dated_by, slot)
         self._keys = list(keys)
+        self._is_streamed = is_streamed
+        self._appends = count()
 
     def read(self, since: date | None = None) -> DataFrame:
         """The rows, or those dated ``since`` or later."""
         return self._table.read(since)
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """Stored rows among which are any copies of ``rows``. In a dated table, just those of the same minutes."""
+        return self._table.read(near=rows)
+
     def add(self, rows: DataFrame) -> None:
         """Append those of ``rows``, which hold each key at most once, whose key the table lacks."""
         if not self._table.is_empty():
             rows = checkpointed(rows)
-            rows = unseen(rows, self._table.read_around(rows).select(*self._keys))
+            rows = unseen(rows, self.around(rows).select(*self._keys))
         self._table.append(rows)
+        if not self._is_streamed and next(self._appends) % APPENDS_PER_TIDYING == 0:
+            self._table.rewrite(self._table.untidy_parts())
 
 
 class UpsertTable:
@@ -112,10 +141,10 @@ class UpsertTable:
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], dated_by: str | None = None):
         stamped = f"{schema}, revision bigint, removed boolean"
-        self._changes = _AppendedTable(warehouse, f"{name}_changes", stamped, dated_by)
+        self._changes = _AppendedTable(warehouse, f"{name}_changes", stamped, dated_by, _key_slot(keys))
         self._keys = list(keys)
+        self._dated_by = dated_by
         self._columns = StructType.fromDDL(schema).names
-        self._folded_bytes = 0
         warehouse.define_view(name, self._latest_rows(self._changes.name))
 
     def read(self, before: int, since: date | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -124,7 +153,8 @@ class UpsertTable:
         ``since`` keeps the rows of that date or later, and relies on no revision moving a key to an earlier
         date. ``among``, which has key columns only, keeps the rows that match one of its own.
         """
-        changes = self._changes.read(since).where(F.col("revision") < before)
+        has_whole_keys = among is not None and set(among.columns) == set(self._keys)
+        changes = self._changes.read(since, among if has_whole_keys else None).where(F.col("revision") < before)
         if among is not None:
             changes = matching(changes, among)
         return changes.sparkSession.sql(self._latest_rows("changes"), changes=changes)
@@ -140,15 +170,17 @@ class UpsertTable:
         if removed is not None:
             changes = changes.unionByName(self._stamped(removed, revision, removed=True))
         self._changes.append(changes)
-        # Waiting for the changes to double keeps the cost of folding in proportion to that of appending.
-        if revision and revision % APPENDS_PER_TIDYING == 0 and self._changes.num_bytes() >= 2 * self._folded_bytes:
-            self.fold(before=revision)
-
-    def fold(self, before: int) -> None:
-        """Fold the revisions below ``before``, none of which may be repeated any more, into one."""
-        recent = self._changes.read().where(F.col("revision") >= before)
-        self._changes.replace(recent.unionByName(self._stamped(self.read(before), before - 1)))
-        self._folded_bytes = self._changes.num_bytes()
+        if revision and revision % APPENDS_PER_TIDYING == 0:
+            # Waiting for a part to double keeps the cost of folding in proportion to that of appending.
+            self._changes.rewrite(self._changes.untidy_parts(if_doubled=True), lambda old: self._folded(old, revision))
+
+    def _folded(self, changes: DataFrame, before: int) -> DataFrame:
+        """Of the revisions below ``before``, none of which may be repeated any more, each key's latest of each day."""
+        day = [utc_date(self._dated_by)] if self._dated_by else []
+        latest = F.max_by(F.struct(*changes.columns), "revision").alias("latest")
+        settled = changes.where(F.col("revision") < before).groupBy(*self._keys, *day).agg(latest).select("latest.*")
+        # A removal has to stay where it may still hide a row of an earlier day.
+        return (settled if day else settled.where("NOT removed")).union(changes.where(F.col("revision") >= before))
 
     def _stamped(self, rows: DataFrame, revision: int, removed: bool = False) -> DataFrame:
         stamps = {"revision": F.lit(revision).cast("bigint"), "removed": F.lit(removed)}

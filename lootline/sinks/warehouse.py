@@ -4,13 +4,15 @@ A table is never overwritten in place. Replacing it writes a new folder, ``<root
 which counts only once ``_table.json`` lies in it, and then points the catalog there. Readers thus see
 the old table or the new one, and a job that dies half way has changed nothing. That file also holds the
 schema, so a session without a lasting catalog can register the table again. Each table has one writer.
+A table may be partitioned by one column; then a new version need only hold the partitions that changed.
 """
 
 import json
 import random
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lootline.operators.lineage import fresh_folder
 from lootline.sinks.database import COMPRESSION, Database, TableVersion
-from lootline.storage import Storage
+from lootline.storage import Storage, Usage
 
 VERSIONS_KEPT = 10
 SMALL_FILE_BYTES = 1 << 20
@@ -36,7 +38,7 @@ class Warehouse:
         self._storage = Storage(spark)
         self.root = self._storage.qualified(root)
         self.database = Database(spark, database, self.root)
-        self._replaced_here: dict[str, list[str]] = defaultdict(list)
+        self._replaced_here: dict[str, list[TableVersion]] = defaultdict(list)
         self._shown: dict[str, str] = {}
 
     @classmethod
@@ -55,8 +57,8 @@ class Warehouse:
             folder = self._folder(name, number)
             if self._storage.is_file(f"{folder}/{_DEFINITION}"):
                 saved = json.loads(self._storage.read_text(f"{folder}/{_DEFINITION}"))
-                schema = StructType.fromJson(saved["schema"])
-                return TableVersion(name, saved.get("location", folder), schema, saved["partition_by"], saved["notes"])
+                location, schema = saved.pop("location", folder), StructType.fromJson(saved.pop("schema"))
+                return TableVersion(name, location, schema, **saved)
         return None
 
     def require(self, name: str) -> TableVersion:
@@ -73,7 +75,19 @@ class Warehouse:
 
     def is_empty(self, name: str) -> bool:
         """Whether nothing was ever written to the table's current version."""
-        return not self._storage.holds_data(self.require(name).folder)
+        version = self.require(name)
+        return not version.inherited and not self._storage.holds_data(version.folder)
+
+    def parts(self, version: TableVersion) -> dict[str, str]:
+        """The folder of each partition, by its value as text. A table without partitions has the one part ``""``."""
+        if not version.partition_by:
+            return {"": version.folder}
+        own = (child for child in self._storage.children(version.folder) if "=" in child)
+        return {child.partition("=")[2]: f"{version.folder}/{child}" for child in own} | dict(version.inherited)
+
+    def usage(self, version: TableVersion) -> dict[str, Usage]:
+        """The size of each of a version's :meth:`parts`."""
+        return {part: self._storage.usage(folder) for part, folder in self.parts(version).items()}
 
     def require_unstreamed(self, name: str) -> None:
         """Raise if the table is written by a file stream, which could not follow it to a new folder."""
@@ -109,18 +123,27 @@ class Warehouse:
         self._show(version)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
-        """Make ``rows`` the table's content, and return the table.
+        """Make ``rows`` the table's content, and return the table."""
+        return self.commit(self.stage(name, rows, partition_by, **notes))
 
-        A job that replaces a table again and again drops its own versions beyond the last few. Versions
-        from other runs are left alone.
+    def commit(self, version: TableVersion, parts: Collection[str] | None = None) -> DataFrame:
+        """Publish a staged version in place of the whole table, or only of some ``parts``, and return the table.
+
+        A job that replaces a table again and again drops the folders that it made itself and that its last few
+        versions no longer use. Versions from other runs are left alone.
         """
-        version = self.stage(name, rows, partition_by, **notes)
+        if parts is not None and (before := self.current(version.name)):
+            kept = {part: folder for part, folder in self.parts(before).items() if part not in parts}
+            version = replace(version, inherited=kept, follows=before.folder)
         self.publish(version)
-        own = self._replaced_here[name]
-        own.append(version.folder)
-        if len(own) > VERSIONS_KEPT:
-            self._storage.remove_folder(own.pop(0))
-        return self.table(name)
+        own = self._replaced_here[version.name]
+        own.append(version)
+        in_use = {folder.rpartition("/")[0] for recent in own[-VERSIONS_KEPT:] for folder in recent.inherited.values()}
+        for old in own[:-VERSIONS_KEPT]:
+            if old.folder not in in_use:
+                self._storage.remove_folder(old.folder)
+                own.remove(old)
+        return self.table(version.name)
 
     def ensure(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Register a table to append to, as an empty one if it does not exist yet."""
@@ -128,7 +151,7 @@ class Warehouse:
         if version is None:
             self.create(name, schema, partition_by)
         elif version.schema.names == schema.names and self._lies_under_root(version):
-            self.database.register(version)
+            self._show(version)
         else:
             raise self._clash(name)
 
@@ -142,21 +165,6 @@ class Warehouse:
         attempt = f"'mapreduce.job.application.attempt.id' = '{random.SystemRandom().randrange(1, 2**31)}'"
         session.sql(f"INSERT INTO {table} WITH ({attempt}) SELECT {columns} FROM {{rows}}", rows=rows)
 
-    def num_bytes(self, name: str) -> int:
-        """The size of the table's current version."""
-        return self._storage.usage(self.require(name).folder).num_bytes
-
-    def merge_small_files(self, name: str) -> None:
-        """Rewrite a table if it has many more files than its size calls for.
-
-        That takes a small file for every ``SMALL_FILE_BYTES`` of the table, so the work never outgrows its gain.
-        """
-        version = self.require(name)
-        usage = self._storage.usage(version.folder)
-        if usage.num_files > SPARE_FILES + usage.num_folders + usage.num_bytes // SMALL_FILE_BYTES:
-            merged = self.table(name).hint("rebalance", *version.partition_by)
-            self.replace(name, merged, version.partition_by, **version.notes)
-
     def define_view(self, name: str, query: str) -> None:
         """Register a view. ``query`` names tables of this warehouse in braces: ``SELECT * FROM {guilds}``."""
         stored = self._view_text(name)
@@ -196,14 +204,15 @@ class Warehouse:
     def _show(self, version: TableVersion) -> None:
         """Bring the catalog up to date, which a new session or a writer's crash may have left behind."""
         if self._shown.get(version.name) != version.folder or not self.database.holds(version.name):
-            self.database.switch_to(version)
+            self.database.switch_to(version, self.parts(version))
             self._shown[version.name] = version.folder
 
     def _clash(self, name: str) -> ValueError:
         return ValueError(f"{name} under {self.root} belongs to another job; use a different warehouse")
 
     def _save_definition(self, version: TableVersion, folder: str, **more: str) -> None:
-        saved = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "notes": version.notes}
+        saved = {fact: getattr(version, fact) for fact in ("partition_by", "notes", "inherited", "follows")}
+        saved["schema"] = version.schema.jsonValue()
         self._storage.create_text(f"{folder}/{_DEFINITION}", json.dumps(saved | more))
 
     def _lies_under_root(self, version: TableVersion) -> bool:
@@ -226,5 +235,10 @@ class Warehouse:
         return self._folder(name, max(self._version_numbers(name), default=0) + 1)
 
 
+def is_fragmented(usage: Usage) -> bool:
+    """Whether a folder has so many more files than its size calls for that rewriting it pays."""
+    return usage.num_files > SPARE_FILES + usage.num_folders + usage.num_bytes // SMALL_FILE_BYTES
+
+
 def _view_sources(query: str) -> list[str]:
     return re.findall(r"\{(\w+)}", query)

@@ -44,6 +44,26 @@ def test_reading_leaves_a_catalog_that_is_up_to_date_alone(spark, warehouse, mon
     assert reader.table("numbers").count() == 4
 
 
+def test_a_partitioned_table_is_switched_without_being_dropped(spark, warehouse, open_warehouse, monkeypatch):
+    def totals(*rows):
+        return literal_table(spark, rows, TOTALS).select("total", "name")
+
+    warehouse.replace("totals", totals(("a", 1), ("b", 1), (None, 1)), ["name"])
+    monkeypatch.setattr(warehouse.database, "register", lambda _: pytest.fail("the table was registered again"))
+    replaced = warehouse.replace("totals", totals(("b", 2), ("c", 2), (None, 2)), ["name"])
+    assert rows_of(replaced) == [(2, None), (2, "b"), (2, "c")]
+    warehouse.commit(warehouse.stage("totals", totals(("b", 3), ("d", 3)), ["name"]), parts=["b", "c", "d"])
+    for reader in (warehouse, open_warehouse()):
+        assert rows_of(reader.table("totals")) == [(2, None), (3, "b"), (3, "d")]
+
+
+def test_an_inherited_partition_outlasts_the_cleaning_up(spark, warehouse):
+    for number in range(VERSIONS_KEPT + 3):
+        rows = spark.range(1, numPartitions=1).selectExpr(f"{number} AS number", f"{min(number, 1)} AS part")
+        table = warehouse.commit(warehouse.stage("numbers", rows, ["part"]), parts=[str(min(number, 1))])
+    assert rows_of(table) == [(0, 0), (VERSIONS_KEPT + 2, 1)]
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     theirs = warehouse.database.qualified("numbers")
     spark.sql(f"ALTER DATABASE {warehouse.database.name} SET LOCATION '{warehouse.root}_managed'")
@@ -186,6 +206,28 @@ def test_old_revisions_are_folded_away(spark, warehouse, monkeypatch):
     assert rows_of(warehouse.table("totals")) == [("a", 3)]
 
 
+def test_a_fold_leaves_unchanged_days_alone_also_after_a_restart(spark, open_warehouse, monkeypatch):
+    monkeypatch.setattr(idempotent, "APPENDS_PER_TIDYING", 2)
+    files = []
+    for revision, day in enumerate([0, 0, 1, 1, 1]):
+        table = UpsertTable(open_warehouse(), "seen", TIMED, ["id"], dated_by="ts")
+        table.upsert(literal_table(spark, [(day, at(day * DAY + revision))], TIMED), revision)
+        paths = open_warehouse().table("seen_changes").inputFiles()
+        files.append([{path for path in paths if name in path} for name in ("2025-03-03", "2025-03-04")])
+    assert files[2][0] == files[4][0] and len(files[4][0]) == 1
+    assert files[2][1].isdisjoint(files[4][1])
+    assert [row.ts.second for row in table.read(before=5).orderBy("id").collect()] == [1, 4]
+
+
+def test_reading_some_keys_tells_the_scan_their_slots(spark, warehouse, capsys):
+    table = UpsertTable(warehouse, "totals", TOTALS, ["name"])
+    table.seed(spark.range(1_000).selectExpr("string(id) AS name", "id AS total"))
+    found = table.read(before=0, among=literal_table(spark, [("7",), ("8",)], "name string"))
+    found.explain("formatted")
+    assert "In(slot, [" in capsys.readouterr().out
+    assert rows_of(found) == [("7", 7), ("8", 8)]
+
+
 def test_a_run_keeps_its_range_until_it_is_finished(warehouse):
     log = RunLog(warehouse, "job")
     assert log.begin({0: 5}) == Run(1, {}, {0: 5}, is_retry=False)
