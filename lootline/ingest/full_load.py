@@ -1,11 +1,12 @@
 """Loading the whole topic into tables whose columns are inferred from the events.
 
 Each key becomes a column. Declared fields keep their declared type, so that one stray ``"12"`` does not
-turn ``cost`` into text. Values that do not fit their column, and the rarest keys if there are more than a
-table should have columns, go to the map ``other_fields``. No non-null value is lost.
+turn ``cost`` into text. Values that do not fit their column go to the map ``other_fields``, so no
+non-null value is lost.
 """
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import count
 
@@ -26,13 +27,13 @@ from lootline.ingest.events import (
     with_members,
 )
 from lootline.ingest.inspection import inferred_type, key_usage
-from lootline.operators.lineage import checkpointed
+from lootline.operators.lineage import fresh_folder
 from lootline.session import side_by_side
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import POSITION, Topic, last_offsets
+from lootline.storage import Storage
 
 LOADED_TABLES = (PURCHASES, GUILDS)
-MAX_INFERRED_COLUMNS = 200
 PREVIEW_ROWS = 20
 TIMESTAMP = "timestamp"
 OTHER_FIELDS = "other_fields"
@@ -53,28 +54,29 @@ class KeyColumn:
         return typed.alias(self.name)
 
 
-def infer_columns(events: DataFrame, table: EventTable, most: int = MAX_INFERRED_COLUMNS) -> list[KeyColumn]:
-    """The table's declared columns, then one for each of the ``most`` frequent further keys in ``members``.
+def infer_columns(events: DataFrame) -> dict[EventTable, list[KeyColumn]]:
+    """For each of ``LOADED_TABLES`` its declared columns, then one for every further key, the most used first."""
+    tables = F.array(*(F.when(table.takes(), table.name) for table in LOADED_TABLES))
+    usage = key_usage(events).withColumn("table", F.explode(tables)).groupBy("table", "key")
+    keys = usage.agg(inferred_type(F.col("kind")).alias("data_type"), F.sum("uses").alias("uses")).collect()
+    keys.sort(key=lambda row: (-row.uses, row.key))
+    return {
+        table: _named(table, {row.key: row.data_type for row in keys if row.table == table.name})
+        for table in LOADED_TABLES
+    }
 
-    Column names ignore case, so a key whose name is taken gets a number: ``Type`` beside ``type`` becomes
-    ``Type_2``.
-    """
-    columns = [KeyColumn(key, key, data_type) for key, data_type in map(FIELDS.get, table.fields)]
-    further = (
-        key_usage(events)
-        .where(~F.col("key").isin([column.key for column in columns]))
-        .groupBy("key")
-        .agg(inferred_type(F.col("kind")).alias("data_type"), F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "key")
-        .limit(most)
-    )
+
+def _named(table: EventTable, types: Mapping[str, str]) -> list[KeyColumn]:
+    """Column names ignore case, so a key whose name is taken gets a number: ``Type`` beside ``type`` is ``Type_2``."""
+    declared = dict(map(FIELDS.get, table.fields))
+    columns = [KeyColumn(key, key, data_type) for key, data_type in declared.items()]
     taken = {TIMESTAMP, OTHER_FIELDS, "raw_event", *STORED_NAMES, *(column.name.lower() for column in columns)}
-    for key, data_type, _ in further.collect():
+    for key in (key for key in types if key not in declared):
         stem = re.sub(r"[^\w-]", "_", key, flags=re.ASCII) or "_"
         names = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
         name = next(name for name in names if name.lower() not in taken)
         taken.add(name.lower())
-        columns.append(KeyColumn(key, name, data_type))
+        columns.append(KeyColumn(key, name, types[key]))
     return columns
 
 
@@ -117,22 +119,29 @@ def quarantine(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_topic(topic: Topic, warehouse: Warehouse, preview: bool = True) -> None:
     """Replace ``purchases``, ``guilds`` and the quarantine with what the topic holds now.
 
-    One fixed range is read and parsed, once, and all three tables are made from that.
+    One fixed range is read and parsed, once, into Parquet that is split by destination. One pass over that finds
+    the keys of both tables, and each table is then written from its own part.
     """
-    through, is_rejected = last_offsets(topic), F.col("event_type").isNull()
-    parsed = checkpointed(
+    spark, through, is_rejected = warehouse.spark, last_offsets(topic), F.col("event_type").isNull()
+    tables = (F.when(table.takes(), table.name) for table in LOADED_TABLES)
+    parsed = (
         with_members(topic.read(through=through))
-        .where(is_rejected | PURCHASES.takes() | GUILDS.takes())
         .withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))
-        .select(*POSITION, "msg_timestamp", "msg_value", "event_type", "members")
+        .withColumn("destinations", F.concat_ws("-", *tables, F.when(is_rejected, REJECTED)))
+        .where(F.col("destinations") != "")
+        .select(*POSITION, "msg_timestamp", "msg_value", "event_type", "members", "destinations")
     )
-
-    def load(table: EventTable) -> None:
-        events = parsed.where(table.takes())
-        warehouse.replace(table.name, flatten(events, infer_columns(events, table)), loaded_through=through)
-
-    side_by_side(warehouse.spark, load, LOADED_TABLES)
-    quarantine(parsed.where(is_rejected), warehouse)
+    folder = fresh_folder(spark, "parsed_topic")
+    try:
+        parsed.write.parquet(folder, partitionBy="destinations")
+        parsed = spark.read.schema(parsed.schema).parquet(folder)
+        columns = infer_columns(parsed.where(F.col("destinations") != REJECTED))
+        loads = {REJECTED: rejected_messages(parsed.where(F.col("destinations") == REJECTED))}
+        for table in LOADED_TABLES:
+            loads[table.name] = flatten(parsed.where(F.col("destinations").contains(table.name)), columns[table])
+        side_by_side(spark, lambda name: warehouse.replace(name, loads[name], loaded_through=through), loads)
+    finally:
+        Storage(spark).remove_folder(folder)
     if preview:
         for table in LOADED_TABLES:
             loaded = warehouse.table(table.name)

@@ -58,7 +58,7 @@ def load_new_messages(topic: Topic, warehouse: Warehouse, through: Offsets | Non
     Returns the run's number, or None if there was nothing new.
     """
     log = RunLog(warehouse, JOB)
-    run = log.begin(last_offsets(topic) if through is None else through)
+    run = log.begin(last_offsets(topic, log.saved_offsets()) if through is None else through)
     if run is None:
         return None
     messages = topic.read(run.after, run.through)
@@ -72,7 +72,7 @@ def load_new_messages(topic: Topic, warehouse: Warehouse, through: Offsets | Non
         if run.is_retry:
             landed = warehouse.table(name).where(F.col("run_number") == run.number).select(*POSITION)
             rows = rows.join(landed, list(POSITION), "left_anti")
-        warehouse.append(name, rows)
+        warehouse.append(name, rows.hint("rebalance", DATE))
 
     side_by_side(warehouse.spark, append, additions)
     log.finish(run)
@@ -84,8 +84,9 @@ def load_strictly(topic: Topic, warehouse: Warehouse) -> DataFrame:
 
     Raises :class:`LoadRefused` otherwise, before tables or progress are touched.
     """
-    through = last_offsets(topic)
-    gate = load_gate(topic.read(RunLog(warehouse, JOB).saved_offsets(), through))
+    after = RunLog(warehouse, JOB).saved_offsets()
+    through = last_offsets(topic, after)
+    gate = load_gate(topic.read(after, through))
     stop = gate.where(F.col("num_bad") > 0).orderBy("msg_partition").first()
     if stop is not None:
         raise LoadRefused(stop.msg_partition, stop.first_bad_offset, gate)

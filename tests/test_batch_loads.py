@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from lootline.ingest.events import GUILDS, PURCHASES, parse_messages, rejected_messages, with_members
-from lootline.ingest.full_load import declared_fields, flatten, infer_columns, load_topic
+from lootline.ingest.events import GUILDS, PURCHASES, parse_messages, rejected_messages
+from lootline.ingest.full_load import declared_fields, load_topic
 from lootline.ingest.incremental import JOB, LoadRefused, load_new_messages, load_strictly
 from lootline.ingest.totals import merge_new_purchases, seed_totals
 from lootline.sinks.run_log import RunLog
@@ -63,11 +63,14 @@ def test_a_full_load_infers_columns_by_name_and_loses_no_value(feed, warehouse,
     assert "|-- Type_2: string" in shown and "fang" in shown
 
 
-def test_keys_beyond_the_column_limit_go_to_the_map(table_of):
-    sent = [message(1, event("purchase", often=1, seldom="x")), message(2, event("purchase", often=2))]
-    events = with_members(table_of("topic_messages", sent))
-    flat = flatten(events, infer_columns(events, PURCHASES, most=1))
-    assert rows_of(flat.select("often", "other_fields")) == [(1, [("seldom", "x")]), (2, [])]
+def test_every_key_gets_a_typed_column(feed, warehouse):
+    further = {f"key{number}": number for number in range(230)}
+    feed.send(message(1, event("purchase", **further)), message(2, event("guild_purchase", key0=0.5)))
+    load_topic(feed.topic, warehouse, preview=False)
+    types = dict(warehouse.table("purchases").dtypes)
+    assert [types[key] for key in further] == ["double", *["bigint"] * 229]
+    assert rows_of(warehouse.table("purchases").select("key229", "other_fields")) == [(None, []), (229, [])]
+    assert [name for name in warehouse.table("guilds").columns if name in further] == ["key0"]
 
 
 def test_a_full_load_replaces_its_tables(feed, open_warehouse):
@@ -92,6 +95,16 @@ def test_incremental_runs_append_only_what_is_new(feed, open_warehouse):
     ]
 
 
+def test_a_later_run_keeps_its_tables_registered_and_adds_one_file_a_day(feed, warehouse, monkeypatch):
+    feed.send(sword(1))
+    load_new_messages(feed.topic, warehouse)
+    monkeypatch.setattr(warehouse.database, "register", lambda _: pytest.fail("a table was registered again"))
+    for offset in range(2, 8):
+        feed.send(sword(offset, DAY))
+    load_new_messages(feed.topic, warehouse)
+    assert len(warehouse.table("purchases").inputFiles()) == 2
+
+
 def test_a_broken_run_is_completed_without_doubling_rows(feed, warehouse, monkeypatch):
     append = Warehouse.append
 
