@@ -1,7 +1,8 @@
 """Which buyers will stop buying, and how much each will spend, in the next two weeks.
 
 A buyer is described as of a cut-off by recency, frequency and money. The models learn from a cut-off two
-weeks before the held-out days, and are then applied as of the first held-out day.
+weeks before the held-out days, and are then applied as of the first held-out day. A shorter history is cut
+in half instead. Where nothing can be learnt, the saved model and its quality row say that it is not trained.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,8 +54,12 @@ def buyers_as_of(daily: DataFrame, days_back: int) -> DataFrame:
 
 
 def _examples(daily: DataFrame) -> DataFrame:
-    """Buyers with known outcomes, made of nothing but the days before the held-out ones."""
-    return buyers_as_of(daily.where(F.col("days_ago") >= HORIZON_DAYS), 2 * HORIZON_DAYS)
+    """Buyers with known outcomes, made of nothing but the days before the held-out ones. Spend is per two weeks."""
+    earlier = daily.where(F.col("days_ago") >= HORIZON_DAYS)
+    (days,) = earlier.agg(F.max("days_ago") - HORIZON_DAYS + 1).first()
+    horizon = min(max((days or 0) // 2, 1), HORIZON_DAYS)
+    examples = buyers_as_of(earlier, HORIZON_DAYS + horizon)
+    return examples.withColumn("actual_spend", F.col("actual_spend") * (HORIZON_DAYS / horizon))
 
 
 def _train_churn(daily: DataFrame, warehouse: Warehouse) -> LinearModel:
@@ -76,21 +81,25 @@ def _spend(model: LinearModel) -> Column:
 def predict_churn(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train and save ``CHURN_MODEL``, and give each buyer's chance of buying nothing in the held-out days."""
     daily = daily_spend(purchases)
-    probability = _train_churn(daily, warehouse).probability().alias("churn_probability")
+    model = _train_churn(daily, warehouse)
+    probability = model.probability().alias("churn_probability")
     tested = checkpointed(buyers_as_of(daily, HORIZON_DAYS).select("host", "idle_days", "churned", probability))
     quality, by_idleness = (area_under_roc(tested, score, "churned") for score in ("churn_probability", "idle_days"))
-    report_quality(warehouse, CHURN_MODEL, "area_under_roc", tested.count(), quality, idle_days=by_idleness)
+    size = tested.count()
+    report_quality(warehouse, CHURN_MODEL, "area_under_roc", size, quality, model.is_trained, idle_days=by_idleness)
     return tested
 
 
 def predict_spend(purchases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train and save ``SPEND_MODEL``, and give each buyer's predicted spend in the held-out days."""
     daily, actual = daily_spend(purchases), F.log1p("actual_spend")
-    predicted = _spend(_train_spend(daily, warehouse)).alias("predicted_spend")
+    model = _train_spend(daily, warehouse)
+    predicted = _spend(model).alias("predicted_spend")
     tested = checkpointed(buyers_as_of(daily, HORIZON_DAYS).select("host", "actual_spend", predicted))
     squared_error = (F.log1p("predicted_spend") - actual) ** 2
     size, error, variance = tested.agg(F.count("*"), F.avg(squared_error), F.var_pop(actual)).first()
-    report_quality(warehouse, SPEND_MODEL, "mean_squared_log_error", size, error, best_constant=variance)
+    metric = "mean_squared_log_error"
+    report_quality(warehouse, SPEND_MODEL, metric, size, error, model.is_trained, best_constant=variance)
     return tested
 
 

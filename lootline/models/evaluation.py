@@ -25,9 +25,15 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
 
 
 def report_quality(
-    warehouse: Warehouse, model: str, metric: str, num_tested: int, value: float | None, **baselines: float | None
+    warehouse: Warehouse,
+    model: str,
+    metric: str,
+    num_tested: int,
+    value: float | None,
+    is_trained: bool = True,
+    **baselines: float | None,
 ) -> None:
     """Replace the table ``<model>_quality`` with a held-out ``metric`` beside that of each named baseline."""
-    rows = [(metric, num_tested, value, baseline, reached) for baseline, reached in baselines.items()]
+    rows = [(metric, num_tested, value, baseline, reached, is_trained) for baseline, reached in baselines.items()]
     schema = "metric string, num_tested bigint, model_value double, baseline string, baseline_value double"
-    warehouse.replace(f"{model}_quality", literal_table(warehouse.spark, rows, schema))
+    warehouse.replace(f"{model}_quality", literal_table(warehouse.spark, rows, f"{schema}, is_trained boolean"))

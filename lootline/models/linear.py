@@ -19,10 +19,11 @@ _INTERCEPT = "(intercept)"
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a weight for each feature column."""
+    """An intercept and a weight for each feature column. Unless it ``is_trained``, they are only an assumption."""
 
     intercept: float
     weights: Mapping[str, float]
+    is_trained: bool = False
 
     def value(self) -> Column:
         """The weighted sum of a row's features."""
@@ -34,14 +35,16 @@ class LinearModel:
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Replace the table ``name`` with this model."""
-        terms = [(_INTERCEPT, self.intercept), *self.weights.items()]
-        warehouse.replace(name, literal_table(warehouse.spark, terms, "feature string, weight double"))
+        terms = [(*term, self.is_trained) for term in [(_INTERCEPT, self.intercept), *self.weights.items()]]
+        schema = "feature string, weight double, is_trained boolean"
+        warehouse.replace(name, literal_table(warehouse.spark, terms, schema))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Self:
         """The model that :meth:`save` stored."""
-        weights = dict(warehouse.table(name).collect())
-        return cls(weights.pop(_INTERCEPT), weights)
+        terms = warehouse.table(name).collect()
+        weights = {term.feature: term.weight for term in terms}
+        return cls(weights.pop(_INTERCEPT), weights, terms[0].is_trained)
 
 
 def fit_linear(
@@ -62,4 +65,5 @@ def fit_linear(
         fitted = GeneralizedLinearRegression(family=family, regParam=PRIOR_EXAMPLES / size, tol=1e-4).fit(training)
     finally:
         training.unpersist()
-    return LinearModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients), strict=True)))
+    weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
+    return LinearModel(fitted.intercept, weights, is_trained=True)

@@ -1,114 +1,69 @@
 """Recommending listed items that a buyer does not own yet.
 
-The model is one item-by-item weight matrix in closed form (Steck, "Embarrassingly Shallow Autoencoders for
-Sparse Data", WWW 2019). It suits a short price list and any number of buyers: tasks add up the Gram matrix
-of their buyers' baskets, that small matrix is inverted once, and tasks multiply baskets with the result.
+The model is a table of each item's most similar items, by the cosine of their buyers (Deshpande and Karypis,
+"Item-Based Top-N Recommendation Algorithms", TOIS 2004). A buyer's score for an item adds up its similarity to what
+they own. Training and scoring are joins and aggregations, for a price list of any length.
 """
 
-import math
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.analytics.activity import listed_purchases
 from lootline.game.requests import ITEM
 from lootline.models.evaluation import report_quality, with_days_ago
-from lootline.operators.lineage import checkpointed
+from lootline.operators.cooccurrence import common_members
+from lootline.operators.joins import lookup, matching, without
+from lootline.operators.lineage import checkpointed, written
+from lootline.operators.ordered import Ordered
+from lootline.operators.ranking import top_places
+from lootline.operators.stacking import stacked, union_all
 from lootline.sinks.warehouse import Warehouse
-from lootline.sources.literals import literal_table
 
 HELD_OUT_DAYS = 14
 RECOMMENDATIONS = "recommendations"
+NEIGHBOURS = 20
 
-# The weights of this many items take 32 MB.
-MAX_ITEMS = 2_000
+_MIN_COMMON_BUYERS = 2
 
-# The ridge penalty is this factor times the square root of the number of buyers.
-_PENALTY = 5.0
 
+def _history(purchases: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each buyer's items with their ``strength`` before the held-out days; null for those first bought in them."""
+    bought = listed_purchases(purchases.where(F.col("host").isNotNull()), prices.select(*ITEM))
+    earlier = F.sum(F.when(F.col("days_ago") >= HELD_OUT_DAYS, F.col("count")))
+    daily = with_days_ago(bought.groupBy("host", *ITEM, "event_date").count())
+    return daily.groupBy("host", *ITEM).agg(F.log1p(earlier).alias("strength"))
 
-def _dense(num_items: int) -> Callable[[pd.DataFrame], np.ndarray]:
-    """A function from baskets to their buyer-by-item matrix. As a closure, it is sent along with the tasks."""
 
-    def matrix(baskets: pd.DataFrame) -> np.ndarray:
-        owned = np.zeros((len(baskets), num_items))
-        buyers = np.repeat(np.arange(len(baskets)), baskets["items"].map(len))
-        owned[buyers, np.concatenate(baskets["items"].values)] = np.concatenate(baskets["strengths"].values)
-        return owned
+def _by_popularity(history: DataFrame, prices: DataFrame) -> DataFrame:
+    """The listed items, numbered as ``item`` from 1 for the one with most buyers."""
+    buyers = union_all([history, prices.select(*ITEM)]).groupBy(*ITEM).agg((-F.count("strength")).alias("fewer"))
+    return Ordered.by(buyers, [], ["fewer", *ITEM]).running_sum(item=F.lit(1)).rows.drop("fewer")
 
-    return matrix
 
+def _similar_items(owned: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``NEIGHBOURS`` most ``similar`` ones and their ``weight``."""
+    pairs = common_members(owned.select(F.col("item").alias("name"), F.col("host").alias("member")), _MIN_COMMON_BUYERS)
+    weight = F.col("shared") / F.sqrt(F.col("size_a").cast("double") * F.col("size_b"))
+    both_ways = F.stack(F.lit(2), "name_a", "name_b", "name_b", "name_a").alias("item", "similar")
+    links = pairs.select(both_ways, weight.alias("weight"))
+    return top_places(links, NEIGHBOURS, [F.desc("weight"), "similar"], within=["item"]).drop("place")
 
-def _baskets(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Each buyer's ``items`` and their ``strengths`` before the held-out days, and the ``new_items`` of those."""
-    bought = listed_purchases(purchases.where(F.col("host").isNotNull()), items)
-    earlier = F.sum(F.when(F.col("days_ago") >= HELD_OUT_DAYS, F.col("count")))
-    is_new = F.col("strength").isNull()
-    # A basket has at most one entry per listed item.
-    return (
-        with_days_ago(bought.groupBy("host", "item", "event_date").count())
-        .groupBy("host", "item")
-        .agg(F.log1p(earlier).alias("strength"))
-        .groupBy("host")
-        .agg(
-            F.collect_list(F.when(~is_new, F.struct("item", "strength"))).alias("owned"),
-            F.collect_list(F.when(is_new, F.col("item"))).alias("new_items"),
-        )
-        .where(F.size("owned") > 0)
-        .select("host", F.col("owned.item").alias("items"), F.col("owned.strength").alias("strengths"), "new_items")
-    )
-
-
-def _gram_matrix(baskets: DataFrame, num_items: int) -> np.ndarray:
-    """The item-by-item sums of products of ``strengths`` over all baskets."""
-    dense = _dense(num_items)
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((num_items, num_items))
-        for owned in map(dense, batches):
-            total += owned.T @ owned
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "value": total.flat[cells]})
-
-    sums = baskets.select("items", "strengths").mapInPandas(partial_sums, "cell bigint, value double")
-    cells = sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros((num_items, num_items))
-    gram.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return gram
-
-
-def _item_weights(gram: np.ndarray, num_buyers: int) -> np.ndarray:
-    """The ridge regression of every item on all the others."""
-    inverse = np.linalg.inv(gram + _PENALTY * math.sqrt(num_buyers + 1) * np.eye(len(gram)))
-    return np.eye(len(gram)) - inverse / np.diag(inverse)
-
-
-def _buyers_per_item(baskets: DataFrame, num_items: int) -> np.ndarray:
-    counts = dict(baskets.select(F.explode("items").alias("item")).groupBy("item").count().collect())
-    return np.array([counts.get(item, 0) for item in range(num_items)], dtype=float)
-
-
-def _choose(baskets: DataFrame, weights: np.ndarray, popularity: np.ndarray, places: int) -> DataFrame:
-    """The ``best`` items that each basket lacks, their ``scores``, and the most ``popular`` ones that it lacks."""
-    model, dense = baskets.sparkSession.sparkContext.broadcast(weights), _dense(len(weights))
-
-    def top(scores: np.ndarray, owned: np.ndarray) -> list[np.ndarray]:
-        ranked = np.argsort(np.where(owned > 0, np.inf, -scores), axis=1, kind="stable")[:, :places]
-        return [items[strengths[items] == 0] for items, strengths in zip(ranked, owned, strict=True)]
-
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            owned = dense(batch)
-            scores = owned @ model.value
-            best = top(scores, owned)
-            best_scores = [row[items] for row, items in zip(scores, best, strict=True)]
-            yield batch[["host", "new_items"]].assign(best=best, scores=best_scores, popular=top(popularity, owned))
-
-    schema = "host string, new_items array<int>, best array<int>, scores array<double>, popular array<int>"
-    return baskets.mapInPandas(choose, schema)
+
+def _most_popular(owned: DataFrame, num_items: int, places: int) -> DataFrame:
+    """For each buyer the most popular items that they lack. Owning n items, those are among the first n + places."""
+    reach = F.least(F.count("*") + places, F.lit(num_items))
+    leading = owned.groupBy("host").agg(F.explode(F.sequence(F.lit(1), reach)).alias("item"))
+    return top_places(without(leading, owned.select("host", "item")), places, ["item"], within=["host"]).drop("place")
+
+
+def _best(owned: DataFrame, similar: DataFrame, popular: DataFrame, places: int) -> DataFrame:
+    """For each buyer the items that they lack with the highest ``score``. Popular ones fill up, and break ties."""
+    # Decimals add up alike in any order, which keeps ties the same from run to run.
+    vote = (F.col("strength") * F.col("weight")).cast("decimal(18,12)").alias("vote")
+    votes = lookup(owned, similar, ["item"], "inner").select("host", F.col("similar").alias("item"), vote)
+    score = F.coalesce(F.sum("vote").cast("double"), F.lit(0.0)).alias("score")
+    scores = union_all([votes, popular, owned]).groupBy("host", "item").agg(score, F.count("strength").alias("owns"))
+    return top_places(scores.where(F.col("owns") == 0), places, [F.desc("score"), "item"], within=["host"])
 
 
 def recommend_items(purchases: DataFrame, prices: DataFrame, warehouse: Warehouse, places: int = 5) -> DataFrame:
@@ -116,21 +71,15 @@ def recommend_items(purchases: DataFrame, prices: DataFrame, warehouse: Warehous
 
     A hit is a buyer who went on to buy one of them. The baseline recommends the items with most buyers.
     """
-    num_items = prices.count()
-    if num_items > MAX_ITEMS:
-        raise ValueError(f"the price list has {num_items} items, but this model takes at most {MAX_ITEMS}")
-    numbered = [(*item, number) for number, item in enumerate(sorted(prices.select(*ITEM).collect()))]
-    items = literal_table(warehouse.spark, numbered, "category string, item_name string, item int")
-
-    baskets = checkpointed(_baskets(purchases, items))
-    weights = _item_weights(_gram_matrix(baskets, num_items), baskets.count())
-    chosen = checkpointed(_choose(baskets, weights, _buyers_per_item(baskets, num_items), places))
-
-    scored = (F.count_if(F.arrays_overlap("new_items", offer)) for offer in ("best", "popular"))
-    testers, hits, popular_hits = chosen.agg(F.count_if(F.size("new_items") > 0), *scored).first()
-    report_quality(warehouse, RECOMMENDATIONS, "hits", testers, hits, most_bought=popular_hits)
-
-    offers = chosen.select("host", "scores", F.posexplode("best").alias("index", "item"))
-    place, score = (F.col("index") + 1).alias("place"), F.get("scores", "index").alias("score")
-    named = offers.join(F.broadcast(items), "item")
-    return warehouse.replace(RECOMMENDATIONS, named.select("host", place, *ITEM, score))
+    history = _history(purchases, prices)
+    items = written(_by_popularity(history, prices), "items")
+    history = checkpointed(lookup(history, items, ITEM, "inner").drop(*ITEM))
+    owned, bought_later = history.where("strength IS NOT NULL"), history.where("strength IS NULL").drop("strength")
+    popular = checkpointed(_most_popular(owned, items.count(), places))
+    best = checkpointed(_best(owned, _similar_items(owned), popular, places))
+
+    offers = stacked({"any": bought_later, "best": best, "popular": popular}, "offer")
+    hits = dict(matching(offers, bought_later).groupBy("offer").agg(F.count_distinct("host")).collect())
+    testers, best_hits, popular_hits = (hits.get(offer, 0) for offer in ("any", "best", "popular"))
+    report_quality(warehouse, RECOMMENDATIONS, "hits", testers, best_hits, most_bought=popular_hits)
+    return warehouse.replace(RECOMMENDATIONS, lookup(best, items, ["item"]).select("host", "place", *ITEM, "score"))

@@ -77,7 +77,7 @@ def detect_scripts(requests: DataFrame, reviews: DataFrame, warehouse: Warehouse
     scored = hosts.select("host", "verdict", "held_out", model.probability().alias("script_score"))
     tested = scored.where("held_out")
     quality = area_under_roc(tested, "script_score", "verdict")
-    report_quality(warehouse, SCRIPT_MODEL, "area_under_roc", tested.count(), quality, chance=0.5)
+    report_quality(warehouse, SCRIPT_MODEL, "area_under_roc", tested.count(), quality, model.is_trained, chance=0.5)
     return scored
 
 

@@ -1,62 +1,74 @@
-"""The common members of every two of a few large sets, such as the buyers of a shop's items.
+"""The common members of every two of some large sets, such as the buyers of a shop's items.
 
-Each member is reduced to one bit per set, which combines on the map side however often the member occurs.
-Tasks multiply their members' bits into a set-by-set matrix, so no member's pairs are ever listed.
+Sets are numbered and taken in blocks. Each member is reduced to one bit mask for each block that it occurs in,
+which combines on the map side. Tasks multiply masks into one small matrix per two blocks, so no member's pairs of
+sets are ever listed.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lootline.operators.lineage import checkpointed
-from lootline.operators.overlap import overlapping_sets
-from lootline.sources.literals import literal_table
+from lootline.operators.joins import lookup
+from lootline.operators.lineage import written
+from lootline.operators.ordered import Ordered
 
-# With this many sets a member takes 256 bytes, and a task's matrix 32 MiB.
-MAX_SETS = 2_048
+WORDS_PER_BLOCK = 4
 _WORD = 64
 
 
-def common_members(memberships: DataFrame, min_shared: int, max_sets: int = MAX_SETS) -> DataFrame:
-    """:func:`overlapping_sets` of sets with text names. It falls back on that beyond ``max_sets`` of them."""
-    first_names = memberships.select("name").distinct().orderBy("name").limit(max_sets + 1).collect()
-    if not 0 < len(first_names) <= max_sets:
-        return overlapping_sets(memberships, min_shared)
-    numbered = [(name, number) for number, (name,) in enumerate(first_names)]
-    numbers = F.broadcast(literal_table(memberships.sparkSession, numbered, "name string, number int"))
+def common_members(memberships: DataFrame, min_shared: int, words: int = WORDS_PER_BLOCK) -> DataFrame:
+    """The pairs of sets with at least ``min_shared`` common members, from rows of a set's ``name`` and a ``member``.
 
-    cells = checkpointed(_matrix(_bit_masks(memberships.join(numbers, "name"), len(numbered)), len(numbered)))
-    sets = cells.where("a = b").selectExpr("a AS number", "shared AS size").join(numbers, "number")
+    The result has ``name_a`` < ``name_b``, ``size_a``, ``size_b`` and ``shared``. A block has 64 sets per word.
+    """
+    sizes = memberships.groupBy("name").agg(F.count_distinct("member").alias("size")).where(F.col("size") >= min_shared)
+    sets = written(Ordered.by(sizes, [], ["name"]).running_sum(number=F.lit(1)).rows, "sets")
+    masks = _bit_masks(lookup(memberships, sets.drop("size"), ["name"], "inner"), words)
+    pairs = _products(masks, words * _WORD).where(F.col("shared") >= min_shared)
+    for side in "ab":
+        pairs = lookup(pairs, sets.toDF(f"name_{side}", f"size_{side}", side), [side], "inner")
+    return pairs.select("name_a", "name_b", "size_a", "size_b", "shared")
+
+
+def _bit_masks(memberships: DataFrame, words: int) -> DataFrame:
+    """For each member and each two of its blocks, or one twice, the masks of the set ``number``s that it is in."""
+    word, bit = F.expr(f"number div {_WORD} % {words}"), F.expr(f"shiftleft(1L, int(number % {_WORD}))")
+    mask = F.array(*(F.bit_or(F.when(word == index, bit).otherwise(0)) for index in range(words)))
     return (
-        cells.where((F.col("a") < F.col("b")) & (F.col("shared") >= min_shared))
-        .join(F.broadcast(sets.toDF("a", "size_a", "name_a")), "a")
-        .join(F.broadcast(sets.toDF("b", "size_b", "name_b")), "b")
-        .select("name_a", "name_b", "size_a", "size_b", "shared")
+        memberships.groupBy("member", F.expr(f"number div {words * _WORD}").alias("block"))
+        .agg(mask.alias("mask"))
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "mask"))).alias("masks"))
+        .select("masks", F.posexplode("masks").alias("place", "second"))
+        .select(F.inline(F.slice("masks", 1, F.col("place") + 1)), "second.*")
+        .toDF("block_a", "mask_a", "block_b", "mask_b")
     )
 
 
-def _bit_masks(memberships: DataFrame, num_sets: int) -> DataFrame:
-    """One row of 64-bit words per member, with the bit of each set ``number`` that it is in."""
-    word, bit = F.floor(F.col("number") / _WORD), F.expr(f"shiftleft(1L, number % {_WORD})")
-    words = (F.bit_or(F.when(word == index, bit).otherwise(0)) for index in range(math.ceil(num_sets / _WORD)))
-    return memberships.groupBy("member").agg(F.array(*words).alias("words")).select("words")
+def _products(masks: DataFrame, width: int) -> DataFrame:
+    """How many members are ``shared`` by sets ``a`` < ``b``, where that is any."""
 
+    def bits(lists: pa.ListArray) -> np.ndarray:
+        octets = lists.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(len(lists), -1)
+        return np.unpackbits(octets, axis=1, bitorder="little").astype(float)
 
-def _matrix(masks: DataFrame, num_sets: int) -> DataFrame:
-    """How many members are ``shared`` by sets ``a`` <= ``b``, where that is any."""
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], np.ndarray]]:
+        for batch in batches:
+            blocks = np.column_stack([batch["block_a"], batch["block_b"]])
+            starts = np.flatnonzero(np.diff(blocks, axis=0, prepend=-1).any(axis=1))
+            for start, end in pairwise([*starts, len(batch)]):
+                yield blocks[start].tolist(), bits(batch["mask_a"][start:end]).T @ bits(batch["mask_b"][start:end])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((num_sets, num_sets))
-        for batch in batches:
-            octets = batch["words"].flatten().to_numpy().astype("<i8").view(np.uint8).reshape(len(batch), -1)
-            bits = np.unpackbits(octets, axis=1, count=num_sets, bitorder="little").astype(float)
-            total += bits.T @ bits
-        a, b = np.nonzero(np.triu(total))
-        yield pa.record_batch({"a": a, "b": b, "shared": total[a, b].astype(np.int64)})
+        for (block_a, block_b), parts in groupby(partial_products(batches), lambda part: part[0]):
+            total = sum(product for _, product in parts).astype(np.int64)
+            a, b = np.nonzero(np.triu(total, 1) if block_a == block_b else total)
+            yield pa.record_batch({"a": block_a * width + a, "b": block_b * width + b, "shared": total[a, b]})
 
-    partial = masks.mapInArrow(multiply, "a bigint, b bigint, shared bigint")
+    partial = masks.sortWithinPartitions("block_a", "block_b").mapInArrow(multiply, "a bigint, b bigint, shared bigint")
     return partial.groupBy("a", "b").agg(F.sum("shared").alias("shared"))

@@ -110,6 +110,23 @@ def test_recommendations_run_out_with_the_price_list(table_of, warehouse):
     assert rows_of(offered.select("host", "item_name")) == [("ann", "unsold"), ("ann", "ward")]
 
 
+def test_a_long_price_list_is_no_obstacle(table_of, warehouse):
+    prices = [(f"item{number:04d}", "sword", 1) for number in range(5_000)]
+    pairs = [purchase(f"p{n // 2}/{copy}", name, 1) for n, (name, *_) in enumerate(prices) for copy in range(2)]
+    history = [*pairs, purchase("ann", "item4998", 1), purchase("ann", "item4999", 1, 20 * DAY)]
+    offered = recommender.recommend_items(table_of("landed_purchases", history), table_of("item_prices", prices), warehouse)
+    assert offered.count() == 5 * 5_001
+    assert rows_of(offered.where("host = 'ann' AND score > 0").select("place", "item_name")) == [(1, "item4999")]
+
+
+@pytest.mark.parametrize(("days", "is_trained"), [(15, False), (22, True)])
+def test_a_short_history_is_learnt_from_or_the_model_says_that_it_was_not(table_of, warehouse, days, is_trained):
+    history = [purchase(f"p{last}", "edge", 5, day * DAY) for last in range(days) for day in range(last + 1)]
+    buyers.predict_churn(table_of("landed_purchases", history), warehouse)
+    for table in ("churn_model", "churn_model_quality"):
+        assert rows_of(warehouse.table(table).select("is_trained").distinct()) == [(is_trained,)]
+
+
 def test_demand_is_forecast_better_than_by_the_week_before(spark, large_data, warehouse):
     inputs = read_tables(spark, large_data, "landed_purchases", "item_prices")
     result = demand.forecast_demand(*inputs, warehouse).toPandas()

@@ -154,10 +154,10 @@ def test_overlapping_sets_equal_all_pairs(spark, min_shared, similarity):
     assert rows_of(overlapping_sets(memberships, min_shared, Fraction(similarity), tile=4)) == pairs
 
 
-@pytest.mark.parametrize("max_sets", [130, 129])
-def test_common_members_are_the_same_on_either_side_of_the_size_check(spark, max_sets):
+@pytest.mark.parametrize("words", [1, 4])
+def test_common_members_are_the_same_in_one_block_or_several(spark, words):
     memberships, pairs = random_sets(spark, 130, min_shared=2, similarity=0)
-    assert rows_of(common_members(memberships, 2, max_sets)) == pairs
+    assert rows_of(common_members(memberships, 2, words)) == pairs
 
 
 def test_a_member_of_every_set_pairs_nothing_up(spark):
