@@ -1,12 +1,40 @@
-"""The whole way from the request log to the report, in one run."""
+"""The whole way from the request log to the event tables and the report, in scheduled runs or live.
+
+Free-form headers are left out: they can overwrite any field of an event, and a client must not set its own price.
+"""
+
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lootline.analytics.report import publish_player_report
-from lootline.game.publishing import message_log, publish_requests
+from lootline.game.message_log import MESSAGE_LOG, publish_requests
+from lootline.ingest.events import EVENT_TABLES, EventTable, table_rows
+from lootline.session import side_by_side
+from lootline.sinks.idempotent import DATE
 from lootline.sinks.warehouse import Warehouse
-from lootline.streaming.landing import Landing
+from lootline.streaming.landing import Landing, Watcher
+from lootline.streaming.publishing import live_log, publish_live
+from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, Trigger, finish
+
+
+def _trusted(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("extra_headers", F.lit(None).cast(requests.schema["extra_headers"].dataType))
+
+
+def _land_published(table: EventTable, warehouse: Warehouse) -> None:
+    """Land again the days of the message log that were rewritten since the table last followed it."""
+    sources, landed = warehouse.parts(warehouse.require(MESSAGE_LOG)), warehouse.current(table.name)
+    if landed and "sources" not in landed.notes:
+        raise ValueError(f"{table.name} was not landed from the message log; use a different warehouse")
+    stale = [day for day, folder in sources.items() if not landed or landed.notes["sources"].get(day) != folder]
+    if stale or not landed:
+        messages = warehouse.table(MESSAGE_LOG).where(F.col(DATE).isin(list(map(date.fromisoformat, stale))))
+        rows = table_rows(messages, table, [DATE])
+        warehouse.commit(warehouse.stage(table.name, rows, [DATE], sources=sources), stale)
 
 
 def report_from_requests(
@@ -14,10 +42,39 @@ def report_from_requests(
 ) -> DataFrame:
     """Publish the requests' events, land them in the three tables, and report on each player from those.
 
-    Every stage skips what it has done before, so running this again changes nothing. Free-form headers are
-    left out: they can overwrite any field of an event, and a client must not set its own price or name.
+    A later run redoes only the days that new requests have changed, and gives what a first run would.
     """
-    trusted = requests.withColumn("extra_headers", F.lit(None).cast(requests.schema["extra_headers"].dataType))
-    publish_requests(trusted, prices, starters, warehouse)
-    Landing(message_log(warehouse), warehouse, starting="earliest").catch_up()
+    publish_requests(_trusted(requests), prices, starters, warehouse)
+    side_by_side(warehouse.spark, lambda table: _land_published(table, warehouse), EVENT_TABLES)
     return publish_player_report(warehouse)
+
+
+@dataclass(frozen=True)
+class LiveChain:
+    """A stream of ``requests`` that flows through the live message log into the three catalogued tables."""
+
+    requests: DataFrame
+    prices: DataFrame
+    starters: DataFrame
+    warehouse: Warehouse
+
+    def run(self, trigger: Trigger = EVERY_TEN_SECONDS, watch: Watcher | None = None) -> None:
+        """Publish and land side by side until any stream ends; then stop them all, and raise if one failed."""
+        publisher = self._publish(trigger)
+        try:
+            self._landing().run(trigger, watch, beside={"publisher": publisher})
+        finally:
+            publisher.stop()
+
+    def catch_up(self) -> None:
+        """Publish and land the requests that are there now, and stop."""
+        finish(self._publish(UNTIL_CAUGHT_UP))
+        self._landing().catch_up()
+
+    def _publish(self, trigger: Trigger) -> StreamingQuery:
+        return publish_live(_trusted(self.requests), self.prices, self.starters, self.warehouse, trigger)
+
+    def _landing(self) -> Landing:
+        landing = Landing(live_log(self.warehouse), self.warehouse, starting="earliest")
+        landing.print_schemas()
+        return landing

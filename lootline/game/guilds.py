@@ -9,6 +9,8 @@ steps so far and ``low`` the least level so far, the counter stands at ``level +
 Both are running aggregates, so the replay is spread over all tasks even for a single guild.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from lootline.operators.joins import lookup, salted_lookup
 from lootline.operators.ordered import Ordered, drop_copies
 
 REPLAY_ORDER = ("ts", "request_id")
+ARRIVAL_ORDER = ("request_id",)
 GUILD = ["guild_name"]
+# The state of the game: a row for each guild that exists, and one without a name for the total unless that is new.
+COUNTERS = "guild_name string, member_cnt bigint"
 
 
 def replay_position() -> Column:
@@ -38,22 +43,27 @@ def guild_requests(requests: DataFrame, *keep: str) -> DataFrame:
     return routed.select("request_id", "ts", *keep, F.col("route_arg").alias("guild_name"), "event_type")
 
 
-def starter_register(starters: DataFrame) -> DataFrame:
-    """The register of guilds before any request: ``guild_name``, ``is_starter`` and a null ``first_join``."""
-    never = F.lit(None).cast("struct<ts: timestamp, request_id: bigint>")
-    return starters.select("guild_name", F.lit(True).alias("is_starter"), never.alias("first_join"))
+def first_joins(actions: DataFrame) -> DataFrame:
+    """Each guild of a batch or stream of actions with the place of its ``first_join``; null if it has had none."""
+    return actions.groupBy(*GUILD).agg(F.min(F.when(_is_join(), replay_position())).alias("first_join"))
 
 
-def extend_register(register: DataFrame, actions: DataFrame) -> DataFrame:
-    """A register of guilds after the joins among ``actions``, which may predate those it knows."""
-    joins = actions.where(_is_join()).select(
-        "guild_name", F.lit(False).alias("is_starter"), replay_position().alias("first_join")
-    )
-    return (
-        joins.unionByName(register)
-        .groupBy("guild_name")
-        .agg(F.bool_or("is_starter").alias("is_starter"), F.min("first_join").alias("first_join"))
-    )
+def register_of(starters: DataFrame, played: DataFrame) -> DataFrame:
+    """The starter guilds, marked by ``is_starter``, together with facts on ``played`` ones such as their first join."""
+    return starters.select("guild_name", F.lit(True).alias("is_starter")).join(played, GUILD, "full")
+
+
+def starting_counters(starters: DataFrame) -> DataFrame:
+    """The ``COUNTERS`` before any request."""
+    return starters.select("guild_name", F.lit(0).cast("bigint").alias("member_cnt"))
+
+
+def closing_counters(events: DataFrame, order: Sequence[str], *by: str) -> DataFrame:
+    """The ``COUNTERS`` that counted events have moved, as the last one in ``order`` left them, ``by`` some columns."""
+    counts = F.stack(F.lit(2), "guild_name", "guild_member_cnt", F.lit(None), "tot_guild_member_cnt")
+    moved = events.where(F.col("guild_member_cnt").isNotNull()).select(*by, *order, counts.alias(*GUILD, "member_cnt"))
+    last = F.max_by("member_cnt", F.struct(*order)).alias("member_cnt")
+    return moved.groupBy(*GUILD, *by).agg(last).select(*GUILD, "member_cnt", *by)
 
 
 def with_existence(actions: DataFrame, register: DataFrame) -> DataFrame:
@@ -72,13 +82,13 @@ def _counter_before(step: Column, opening: Column) -> Column:
     return F.col("_level") - step + F.greatest(opening, -F.col("_low"))
 
 
-def with_member_counts(actions: DataFrame, openings: DataFrame) -> DataFrame:
+def with_member_counts(actions: DataFrame, openings: DataFrame, order: Sequence[str] = REPLAY_ORDER) -> DataFrame:
     """Each action once, with ``count_before`` and ``guild_member_cnt`` (after), null while there is no such guild.
 
     ``openings`` gives the ``opening_cnt`` of the guilds that exist before their first action.
     """
     step, joined = F.when(_is_join(), 1).otherwise(-1), _is_join().cast("int")
-    levels = _with_levels(Ordered.by(actions, GUILD, REPLAY_ORDER, drop_copies), step, joins=joined)
+    levels = _with_levels(Ordered.by(actions, GUILD, order, drop_copies), step, joins=joined)
     before = _counter_before(step, F.coalesce("opening_cnt", F.lit(0)))
     was_open = F.col("opening_cnt").isNotNull()
     return lookup(levels, openings, GUILD).select(
@@ -88,23 +98,34 @@ def with_member_counts(actions: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
-def with_total(actions: DataFrame, opening: int = 0) -> DataFrame:
+def total_step() -> Column:
+    """How an action that has ``existed`` moves the game-wide total, the floor apart."""
+    return F.when(_is_join(), 1).when(F.col("existed"), -1).otherwise(0)
+
+
+def with_total(actions: DataFrame, opening: int = 0, order: Sequence[str] = REPLAY_ORDER) -> DataFrame:
     """Add ``tot_guild_member_cnt``, the game-wide total after each action. Needs ``existed``, and no copies."""
-    step = F.when(_is_join(), 1).when(F.col("existed"), -1).otherwise(0)
+    step = total_step()
     total = F.greatest(_counter_before(step, F.lit(opening)) + step, F.lit(0))
-    levels = _with_levels(Ordered.by(actions, [], REPLAY_ORDER), step)
+    levels = _with_levels(Ordered.by(actions, [], order), step)
     return levels.select(*actions.columns, total.alias("tot_guild_member_cnt"))
 
 
+def with_both_counts(actions: DataFrame, counters: DataFrame, order: Sequence[str] = REPLAY_ORDER) -> DataFrame:
+    """:func:`with_member_counts` and :func:`with_total`, going on from some ``COUNTERS``."""
+    (total,) = counters.where(F.col("guild_name").isNull()).agg(F.max("member_cnt")).first()
+    members = with_member_counts(actions, counters.withColumnRenamed("member_cnt", "opening_cnt"), order)
+    return with_total(members.withColumn("existed", F.col("count_before").isNotNull()), total or 0, order)
+
+
 def _replay_members(requests: DataFrame, starters: DataFrame) -> DataFrame:
-    openings = starters.select("guild_name", F.lit(0).cast("bigint").alias("opening_cnt"))
-    return with_member_counts(guild_requests(requests), openings)
+    return with_member_counts(guild_requests(requests), starting_counters(starters).toDF(*GUILD, "opening_cnt"))
 
 
 def _replay_existence(requests: DataFrame, starters: DataFrame, *keep: str) -> DataFrame:
     """``request_id``, ``event_type``, ``existed`` and ``keep`` of each guild request, once."""
     actions = guild_requests(requests, "host")
-    register = extend_register(starter_register(starters), actions)
+    register = register_of(starters, first_joins(actions.where(_is_join())))
     return with_existence(actions, register).select("request_id", "event_type", "existed", *keep).distinct()
 
 
@@ -131,16 +152,6 @@ def total_counts(requests: DataFrame, starters: DataFrame) -> DataFrame:
     return with_total(_replay_existence(requests, starters, "ts")).select("request_id", "ts", "tot_guild_member_cnt")
 
 
-def _replay_both(requests: DataFrame, starters: DataFrame) -> DataFrame:
-    members = _replay_members(requests, starters).drop("guild_name")
-    return with_total(members.withColumn("existed", F.col("count_before").isNotNull()))
-
-
-def both_counts(requests: DataFrame, starters: DataFrame) -> DataFrame:
-    """``guild_member_cnt`` and ``tot_guild_member_cnt`` by ``request_id``, as a guild event reports them."""
-    return _replay_both(requests, starters).select("request_id", "guild_member_cnt", "tot_guild_member_cnt")
-
-
 def total_drift(requests: DataFrame, starters: DataFrame) -> DataFrame:
     """How far the game-wide total has fallen below the sum of the guilds' own counts at the end of each day.
 
@@ -148,7 +159,7 @@ def total_drift(requests: DataFrame, starters: DataFrame) -> DataFrame:
     """
     gained = F.coalesce("guild_member_cnt", F.lit(0)) - F.coalesce("count_before", F.lit(0))
     days = (
-        _replay_both(requests, starters)
+        with_both_counts(guild_requests(requests), starting_counters(starters))
         .groupBy(utc_date("ts").alias("event_date"))
         .agg(
             F.count_if(~_is_join() & (F.col("count_before") == 0)).alias("empty_guild_leaves"),
@@ -168,7 +179,7 @@ def snapshot(requests: DataFrame, starters: DataFrame) -> DataFrame:
         .groupBy("guild_name")
         .agg(F.max_by("guild_member_cnt", replay_position()).alias("final"), F.max("guild_member_cnt").alias("peak"))
     )
-    return played.join(starter_register(starters), "guild_name", "full").select(
+    return register_of(starters, played).select(
         "guild_name",
         F.col("is_starter").isNotNull().alias("is_starter"),
         F.coalesce("final", F.lit(0)).alias("member_cnt"),

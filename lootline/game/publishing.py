@@ -1,24 +1,26 @@
 """Turning requests into the JSON events that the topic carries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.columns import last_per_key
-from lootline.functions.routes import ITEM_CATEGORIES, JOIN_GUILD, LEAVE_GUILD, fits_route, item_category
-from lootline.game.guilds import both_counts
+from lootline.functions.routes import ITEM_CATEGORIES, fits_route, item_category
+from lootline.game.guilds import REPLAY_ORDER, guild_requests, with_both_counts
 from lootline.game.requests import with_price, with_route
+from lootline.ingest.events import FIELDS
 from lootline.operators.stacking import union_all
-from lootline.sinks.idempotent import UniqueTable
-from lootline.sinks.warehouse import Warehouse
-from lootline.sources.topic import MESSAGE_SCHEMA, TOPIC_NAME, FileTopic
+from lootline.sources.topic import MESSAGE_SCHEMA, TOPIC_NAME
 
-MESSAGE_LOG = "event_messages"
-UNROUTED = "unrouted_requests"
 TOPIC_PARTITIONS = 8
 
 # The headers that the request log keeps in columns of their own, in the order they are applied.
 HEADER_COLUMNS = {"Host": "host", "User-Agent": "user_agent", "Accept": "accept"}
 GUILD_COUNTS = ("guild_member_cnt", "tot_guild_member_cnt")
+# A log keeps these beside each message, in which a header may have overwritten them.
+RULED_FIELDS = ("event_type", "item_type", "cost", "guild_name", *GUILD_COUNTS)
+LOG_SCHEMA = ", ".join([MESSAGE_SCHEMA, *(f"{name} {FIELDS[name][1]}" for name in RULED_FIELDS)])
 
 
 def _routed(requests: DataFrame) -> DataFrame:
@@ -88,22 +90,26 @@ def _with_message(events: DataFrame) -> DataFrame:
     )
 
 
-def request_events(requests: DataFrame, prices: DataFrame, starters: DataFrame) -> DataFrame:
-    """One event per routed request: its ``host``, the fields the game's rules give it, and its JSON ``message``."""
+def request_events(
+    requests: DataFrame, prices: DataFrame, counters: DataFrame, order: Sequence[str] = REPLAY_ORDER
+) -> DataFrame:
+    """One event per routed request: its ``host``, the ``RULED_FIELDS``, and its JSON ``message``.
+
+    Guild requests take effect in ``order``, on the guild ``counters`` as they stood before.
+    """
     path = F.col("url_path")
     stateless = _priced(_routed(requests.where((path == "/") | fits_route(path, *ITEM_CATEGORIES))), prices)
-    counted = (
-        _routed(requests.where(fits_route(path, JOIN_GUILD, LEAVE_GUILD)))
-        .withColumnRenamed("route_arg", "guild_name")
-        .join(both_counts(requests, starters), "request_id")
-    )
-    return _with_message(union_all([stateless, counted])).select(
-        "request_id", "ts", "host", "event_type", "item_type", "cost", "guild_name", *GUILD_COUNTS, "message"
-    )
+    counted = with_both_counts(guild_requests(requests, *HEADER_COLUMNS.values(), "extra_headers"), counters, order)
+    return _with_message(union_all([stateless, counted])).select("request_id", "ts", "host", *RULED_FIELDS, "message")
+
+
+def unrouted_requests(requests: DataFrame) -> DataFrame:
+    """The requests that give no event, as they fit no route; each once."""
+    return with_route(requests).where(F.col("event_type").isNull()).select(*requests.columns).distinct()
 
 
 def as_messages(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Events in the topic's schema.
+    """Events in ``LOG_SCHEMA``, which begins with the topic's own.
 
     The request id is the offset, which makes a message's position the same in every run. It also picks the
     partition, so a busy host does not make a busy partition.
@@ -116,24 +122,11 @@ def as_messages(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFr
         F.col("message").cast("binary").alias("msg_value"),
         F.col("ts").alias("msg_timestamp"),
         F.lit(0).alias("timestamp_type"),
+        *RULED_FIELDS,
     )
 
 
-def publish_events(events: DataFrame, requests: DataFrame, warehouse: Warehouse) -> None:
-    """Append to the warehouse's message log those :func:`request_events` that it lacks.
-
-    The ``requests`` that gave no event, as they fit no route, are set aside in ``UNROUTED``.
-    """
-    UniqueTable(warehouse, MESSAGE_LOG, MESSAGE_SCHEMA, ["msg_offset"], is_streamed=True).add(as_messages(events))
-    unrouted = with_route(requests).where(F.col("event_type").isNull()).select(*requests.columns)
-    warehouse.replace(UNROUTED, unrouted.distinct())
-
-
-def publish_requests(requests: DataFrame, prices: DataFrame, starters: DataFrame, warehouse: Warehouse) -> None:
-    """Go from the request log to the message log. No request is ever published twice."""
-    publish_events(request_events(requests, prices, starters), requests, warehouse)
-
-
-def message_log(warehouse: Warehouse) -> FileTopic:
-    """What :func:`publish_requests` has published, as a topic."""
-    return FileTopic(warehouse.spark, warehouse.require(MESSAGE_LOG).folder)
+def logged_events(log: DataFrame, *keep: str) -> DataFrame:
+    """The events that :func:`as_messages` turned into the rows of a log."""
+    request = F.col("msg_offset").alias("request_id"), F.col("msg_timestamp").alias("ts")
+    return log.select(*request, *RULED_FIELDS, F.col("msg_value").cast("string").alias("message"), *keep)

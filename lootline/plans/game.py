@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lootline import chain
-from lootline.game import guilds, publishing, requests
-from lootline.operators.lineage import checkpointed
+from lootline.game import guilds, message_log, publishing, requests
 from lootline.plans.sql import REQUESTS
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import read_table, read_tables
@@ -159,10 +158,8 @@ FROM (FROM replayed WHERE step <> 0) FULL JOIN starter_guilds USING (guild_name)
 def publish_request_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """One JSON event per routed request, published to a message log."""
     warehouse = warehouse or Warehouse.scratch(spark, "game")
-    log, prices, starters = read_tables(spark, data_dir, "api_requests", "item_prices", "starter_guilds")
-    events = checkpointed(publishing.request_events(log, prices, starters))
-    publishing.publish_events(events, log, warehouse)
-    return events.drop("host")
+    inputs = read_tables(spark, data_dir, "api_requests", "item_prices", "starter_guilds")
+    return message_log.publish_requests(*inputs, warehouse)
 
 
 def requests_to_player_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ landed AS (
 extents AS (SELECT msg_partition, min(msg_offset) AS low, max(msg_offset) AS high FROM topic_messages GROUP BY ALL)
 """
 
-REQUESTS = """
+_REQUESTS = """
 requests AS (
     SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(ts)) AS ts),
            CASE WHEN url_path = '/' THEN 'default'
@@ -91,13 +91,13 @@ purchase_requests AS (
 guild_requests AS (
     SELECT *, route_arg AS guild_name,
            route_arg IN (SELECT guild_name FROM starter_guilds) OR count(*) FILTER (event_type = 'join_guild') OVER (
-               PARTITION BY route_arg ORDER BY ts, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               PARTITION BY route_arg ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) > 0 AS existed
     FROM requests WHERE event_type LIKE '%guild'
 ),
 levels AS (
-    SELECT *, sum(step) OVER (PARTITION BY guild_name ORDER BY ts, request_id) AS own_level,
-           sum(step) OVER (ORDER BY ts, request_id) AS total_level
+    SELECT *, sum(step) OVER (PARTITION BY guild_name ORDER BY {order}) AS own_level,
+           sum(step) OVER (ORDER BY {order}) AS total_level
     FROM (
         SELECT *, CASE WHEN event_type = 'join_guild' THEN 1 WHEN existed THEN -1 ELSE 0 END AS step FROM guild_requests
     )
@@ -105,12 +105,14 @@ levels AS (
 replayed AS (
     SELECT *,
            CASE WHEN step <> 0
-                THEN own_level - least(0, min(own_level) OVER (PARTITION BY guild_name ORDER BY ts, request_id))
+                THEN own_level - least(0, min(own_level) OVER (PARTITION BY guild_name ORDER BY {order}))
            END::BIGINT AS guild_member_cnt,
-           (total_level - least(0, min(total_level) OVER (ORDER BY ts, request_id)))::BIGINT AS tot_guild_member_cnt
+           (total_level - least(0, min(total_level) OVER (ORDER BY {order})))::BIGINT AS tot_guild_member_cnt
     FROM levels
 )
 """
+REQUESTS = _REQUESTS.format(order="ts, request_id")
+REQUESTS_AS_ARRIVED = _REQUESTS.format(order="request_id")
 
 ACTIVITY = f"""
 activity AS (

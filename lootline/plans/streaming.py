@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lootline.chain import LiveChain
+from lootline.game.publishing import logged_events
 from lootline.ingest.events import EVENT_TABLES, from_stored
 from lootline.operators.stacking import stacked
 from lootline.plans.game import GUILD_MEMBER_COUNTS_SQL
-from lootline.plans.sql import MESSAGES, REQUESTS, timed
+from lootline.plans.sql import MESSAGES, REQUESTS, REQUESTS_AS_ARRIVED, timed
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import archived_topic
 from lootline.streaming import jobs
@@ -14,6 +16,41 @@ from lootline.streaming.archive import archive_table
 from lootline.streaming.landing import Landing
 
 
+def stream_publish_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One JSON event per routed request, published for good in order of arrival."""
+    return logged_events(jobs.PUBLISHED_EVENTS.catch_up(spark, data_dir, warehouse))
+
+
+# All that the query above returns but the message.
+ARRIVED_EVENTS_SQL = f"""
+WITH {REQUESTS_AS_ARRIVED}
+SELECT request_id, ts, event_type, item_name AS item_type, cost, guild_name, guild_member_cnt, tot_guild_member_cnt
+FROM (
+    FROM purchase_requests UNION ALL BY NAME FROM replayed UNION ALL BY NAME FROM requests WHERE event_type = 'default'
+)
+"""
+
+
+def stream_requests_to_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Let requests flow through published messages into the three catalogued tables; all their rows."""
+    warehouse = warehouse or Warehouse.scratch(spark, "flow")
+    LiveChain(*jobs.PUBLISHED_EVENTS.inputs(spark, data_dir), warehouse).catch_up()
+    landed = stacked({table.name: from_stored(warehouse.table(table.name)) for table in EVENT_TABLES}, "table_name")
+    return landed.drop("raw_event", "accept", "user_agent")
+
+
+STREAM_REQUESTS_TO_TABLES_SQL = f"""
+WITH {REQUESTS_AS_ARRIVED}
+SELECT table_name, ts::VARCHAR AS event_time, host, event_type, item_name AS item_type, cost,
+       guild_member_cnt, guild_name, tot_guild_member_cnt
+FROM (
+    SELECT 'sword_purchases' AS table_name, * FROM purchase_requests WHERE category = 'sword'
+    UNION ALL BY NAME SELECT 'purchases' AS table_name, * FROM purchase_requests
+    UNION ALL BY NAME SELECT 'guilds' AS table_name, * FROM replayed
+)
+"""
+
+
 def stream_land_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the whole topic into the three catalogued tables; all their rows."""
     warehouse = warehouse or Warehouse.scratch(spark, "landing")
@@ -44,7 +81,7 @@ WITH {MESSAGES} SELECT table_name, msg_timestamp::DATE AS event_date, count(*) A
 
 def stream_price_enrichment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Purchase requests, priced as they arrive."""
-    return jobs.PRICED_PURCHASES.catch_up(spark, data_dir, warehouse).drop("event_date")
+    return jobs.PRICED_PURCHASES.catch_up(spark, data_dir, warehouse).drop("slot", "event_date")
 
 
 STREAM_PRICE_ENRICHMENT_SQL = f"""
@@ -140,7 +177,7 @@ WHERE event_type = 'join_guild' AND host IS NOT NULL AND guild_name IS NOT NULL
 
 def stream_new_buyers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The players whose first purchase ever is in the topic, each announced once."""
-    return jobs.NEW_BUYERS.catch_up(spark, data_dir, warehouse)
+    return jobs.NEW_BUYERS.catch_up(spark, data_dir, warehouse).select("host")
 
 
 STREAM_NEW_BUYERS_SQL = f"""
@@ -164,7 +201,7 @@ FROM game_events GROUP BY ALL
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The topic's events without the copies that senders resent."""
-    return jobs.DROP_RESENDS.catch_up(spark, data_dir, warehouse).drop("digest", "event_date")
+    return jobs.DROP_RESENDS.catch_up(spark, data_dir, warehouse).drop("digest", "slot", "event_date")
 
 
 STREAM_DROP_RESENDS_SQL = f"WITH {MESSAGES} SELECT DISTINCT msg_timestamp, raw_event, event_type FROM game_events"
@@ -172,7 +209,7 @@ STREAM_DROP_RESENDS_SQL = f"WITH {MESSAGES} SELECT DISTINCT msg_timestamp, raw_e
 
 def stream_player_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Play sessions and their spending, tracked live from the topic."""
-    return jobs.SESSIONS.catch_up(spark, data_dir, warehouse)
+    return jobs.SESSIONS.catch_up(spark, data_dir, warehouse).drop("exactly_spent")
 
 
 STREAM_PLAYER_SESSIONS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Live guild counters that stay exact when a request arrives after later ones were counted.
+"""Live member counts of guilds that stay exact when a request arrives after later ones were counted.
 
 A late request changes every count that follows it, so state that only moves forward cannot be right. Each
 batch instead rewinds to its own earliest request and replays from there with the batch operators. For a
@@ -12,41 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lootline.functions.clock import HOUR, bucket_start, utc_date, utc_hour
-from lootline.game.guilds import (
-    GUILD,
-    extend_register,
-    guild_requests,
-    replay_position,
-    starter_register,
-    with_existence,
-    with_member_counts,
-    with_total,
-)
+from lootline.functions.clock import utc_date
+from lootline.game.guilds import COUNTERS, GUILD, guild_requests, replay_position, starting_counters, with_member_counts
 from lootline.operators.joins import without
 from lootline.operators.lineage import checkpointed
-from lootline.sinks.idempotent import UniqueTable, UpsertTable
+from lootline.sinks.idempotent import UpsertTable
 from lootline.sinks.warehouse import Warehouse
 from lootline.streaming.runner import EVERY_TEN_SECONDS, Trigger, for_each_batch
 
 COUNTED_EVENTS = "counted_guild_events"
 MEMBER_COUNTS = "live_member_counts"
-HOURLY_TOTALS = "live_hourly_member_total"
-GUILD_REGISTER = "guild_register"
-REQUEST_LOG = "guild_request_log"
 
-_REQUEST = "request_id bigint, ts timestamp, guild_name string, event_type string"
+GUILD_REQUEST = "request_id bigint, ts timestamp, guild_name string, event_type string"
 
 
 class MemberCounter:
     """Writes each guild request with its guild's count to ``COUNTED_EVENTS``, and keeps ``MEMBER_COUNTS``."""
 
     def __init__(self, starters: DataFrame, warehouse: Warehouse):
-        counted = f"{_REQUEST}, count_before bigint, guild_member_cnt bigint"
+        counted = f"{GUILD_REQUEST}, count_before bigint, guild_member_cnt bigint"
         # With guild and time in the key, Spark can pick the events to undo before it looks for their revisions.
         self._events = UpsertTable(warehouse, COUNTED_EVENTS, counted, ["request_id", "ts", *GUILD], dated_by="ts")
-        self._counts = UpsertTable(warehouse, MEMBER_COUNTS, "guild_name string, member_cnt bigint", GUILD)
-        self._counts.seed(starters.withColumn("member_cnt", F.lit(0).cast("bigint")))
+        self._counts = UpsertTable(warehouse, MEMBER_COUNTS, COUNTERS, GUILD)
+        self._counts.seed(starting_counters(starters))
 
     def __call__(self, requests: DataFrame, batch_id: int) -> None:
         arrived = checkpointed(guild_requests(requests))
@@ -76,55 +64,9 @@ def _openings(undone: DataFrame, present: DataFrame) -> DataFrame:
     return rewound.unionByName(without(present, rewound.select(*GUILD)).withColumnRenamed("member_cnt", "opening_cnt"))
 
 
-class TotalCounter:
-    """Keeps the lowest, highest and closing game-wide member total of each hour in ``HOURLY_TOTALS``."""
-
-    def __init__(self, starters: DataFrame, warehouse: Warehouse):
-        register = starter_register(starters)
-        hours = "hour_start timestamp, num_requests bigint, low_total bigint, high_total bigint, closing_total bigint"
-        self._log = UniqueTable(warehouse, REQUEST_LOG, _REQUEST, ["request_id"], dated_by="ts")
-        self._hours = UpsertTable(warehouse, HOURLY_TOTALS, hours, ["hour_start"])
-        self._register = UpsertTable(warehouse, GUILD_REGISTER, register.schema.toNullable().toDDL(), GUILD)
-        self._register.seed(register)
-
-    def __call__(self, requests: DataFrame, batch_id: int) -> None:
-        arrived = checkpointed(guild_requests(requests).distinct())
-        first_day, first_hour = arrived.agg(F.min(utc_date("ts")), F.min(bucket_start("ts", HOUR))).first()
-        if first_day is None:
-            return
-        self._log.add(arrived)
-        known = self._register.read(before=batch_id, among=arrived.select(*GUILD).distinct())
-        self._register.upsert(without(extend_register(known, arrived), known), batch_id)
-
-        rewind_to = F.timestamp_micros(F.lit(first_hour))
-        settled = self._hours.read(before=batch_id).where(F.col("hour_start") < rewind_to)
-        (opening,) = settled.agg(F.max_by("closing_total", "hour_start")).first()
-        again = self._log.read(since=first_day).where(F.col("ts") >= rewind_to)
-        actions = with_existence(again, self._register.read(before=batch_id + 1)).drop(*GUILD)
-        self._hours.upsert(_by_hour(with_total(actions, opening or 0)), batch_id)
-
-
-def _by_hour(actions: DataFrame) -> DataFrame:
-    total = F.col("tot_guild_member_cnt")
-    return actions.groupBy(utc_hour("ts").alias("hour_start")).agg(
-        F.count("*").alias("num_requests"),
-        F.min(total).alias("low_total"),
-        F.max(total).alias("high_total"),
-        F.max_by(total, replay_position()).alias("closing_total"),
-    )
-
-
 def track_member_counts(
     requests: DataFrame, starters: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_SECONDS
 ) -> StreamingQuery:
     """Start a :class:`MemberCounter` on a stream of requests."""
     paths = requests.select("request_id", "ts", "url_path")
     return for_each_batch(paths, MemberCounter(starters, warehouse), warehouse, COUNTED_EVENTS, trigger)
-
-
-def track_member_total(
-    requests: DataFrame, starters: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_SECONDS
-) -> StreamingQuery:
-    """Start a :class:`TotalCounter` on a stream of requests."""
-    paths = requests.select("request_id", "ts", "url_path")
-    return for_each_batch(paths, TotalCounter(starters, warehouse), warehouse, HOURLY_TOTALS, trigger)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lootline.sinks.warehouse import Warehouse
-from lootline.sources.tables import read_tables, stream_table
-from lootline.streaming import attribution, guilds, once, sessions, totals
+from lootline.sources.tables import FILES_PER_BATCH, read_tables, stream_table
+from lootline.streaming import attribution, guilds, member_total, once, publishing, sessions, totals
 from lootline.streaming.runner import UNTIL_CAUGHT_UP, finish
 
 TOPIC = "topic_messages"
@@ -23,18 +23,27 @@ class LiveJob:
     result: str
     streamed: str = TOPIC
     static: tuple[str, ...] = ()
+    files_per_batch: int | None = FILES_PER_BATCH
+
+    def inputs(self, spark: SparkSession, data_dir: str) -> list[DataFrame]:
+        """The stream and the static tables of a data folder."""
+        stream = stream_table(spark, data_dir, self.streamed, self.files_per_batch)
+        return [stream, *read_tables(spark, data_dir, *self.static)]
 
     def catch_up(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
         """Stream what a data folder holds beyond the warehouse's saved progress, and return the result table."""
         warehouse = warehouse or Warehouse.scratch(spark, self.result)
-        inputs = [stream_table(spark, data_dir, self.streamed), *read_tables(spark, data_dir, *self.static)]
-        finish(self.start(*inputs, warehouse, UNTIL_CAUGHT_UP))
+        finish(self.start(*self.inputs(spark, data_dir), warehouse, UNTIL_CAUGHT_UP))
         return warehouse.table(self.result)
 
 
+# The order of files says nothing about that of their requests, so a batch has to take all that there are.
+PUBLISHED_EVENTS = LiveJob(
+    publishing.publish_live, publishing.LIVE_LOG, REQUESTS, ("item_prices", "starter_guilds"), files_per_batch=None
+)
 PRICED_PURCHASES = LiveJob(once.land_priced_purchases, once.PRICED_PURCHASES, REQUESTS, ("item_prices",))
 MEMBER_COUNTS = LiveJob(guilds.track_member_counts, guilds.COUNTED_EVENTS, REQUESTS, ("starter_guilds",))
-MEMBER_TOTAL = LiveJob(guilds.track_member_total, guilds.HOURLY_TOTALS, REQUESTS, ("starter_guilds",))
+MEMBER_TOTAL = LiveJob(member_total.track_member_total, member_total.HOURLY_TOTALS, REQUESTS, ("starter_guilds",))
 PLAYER_SPEND = LiveJob(totals.track_player_spend, totals.PLAYER_SPEND)
 ITEM_RANKING = LiveJob(totals.track_item_ranking, totals.ITEM_RANKING)
 HOURLY_ACTIVITY = LiveJob(totals.track_hourly_activity, totals.HOURLY_ACTIVITY)

@@ -89,30 +89,47 @@ class Landing:
             raise
         return queries
 
-    def run(self, trigger: Trigger = EVERY_TEN_SECONDS, watch: Watcher | None = None) -> None:
+    def print_schemas(self) -> None:
+        """Show the columns of the three event tables."""
+        for table in EVENT_TABLES:
+            print(table.name)
+            self.rows(self.topic.stream(), table.name).printSchema()
+
+    def run(
+        self,
+        trigger: Trigger = EVERY_TEN_SECONDS,
+        watch: Watcher | None = None,
+        beside: Mapping[str, StreamingQuery] | None = None,
+    ) -> None:
         """Land messages until any stream of the session ends; then stop these, and raise if it failed.
 
-        ``watch`` is shown the streams every ``WATCH_SECONDS``, and once more when they have stopped.
+        ``watch`` is shown the streams every ``WATCH_SECONDS``, and once more when they have stopped. Streams that
+        are already running ``beside`` these share their fate.
         """
         streams = self.warehouse.spark.streams
         streams.resetTerminated()
-        queries = self.start(trigger)
+        queries = {**(beside or {}), **self.start(trigger)}
         try:
-            while not streams.awaitAnyTermination(WATCH_SECONDS):
+            while all(query.isActive for query in queries.values()) and not streams.awaitAnyTermination(WATCH_SECONDS):
                 if watch:
                     watch(queries)
         finally:
             stop_all(queries.values())
             if watch:
                 watch(queries)
+        finish(*queries.values())
 
     def catch_up(self) -> None:
         """Land the messages that are there now, and stop."""
         finish(*self.start(UNTIL_CAUGHT_UP).values())
 
     def _start_stream(self, destination: str, trigger: Trigger) -> StreamingQuery:
-        messages = self.topic.stream(self.handover(destination)).observe(
-            READ_METRICS, F.count("*").alias("messages"), F.max(F.unix_micros("msg_timestamp")).alias("newest")
+        messages = self.topic.stream(self.handover(destination)).withColumn("file", F.input_file_name())
+        messages = messages.observe(
+            READ_METRICS,
+            F.count("*").alias("messages"),
+            F.max(F.unix_micros("msg_timestamp")).alias("newest"),
+            F.collect_set("file").alias("files"),
         )
         rows = self.rows(messages, destination).observe(LANDED_METRICS, F.count("*").alias("rows"))
         return append_files(rows, self.warehouse, self.warehouse.require(destination + self.suffix), trigger)

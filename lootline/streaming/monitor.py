@@ -1,6 +1,8 @@
 """Watching the landing streams: what each batch brought, how far a stream trails, and whether it still runs."""
 
+import json
 from collections.abc import Iterator, Mapping
+from functools import cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ from lootline.streaming.landing import LANDED_METRICS, READ_METRICS, Landing
 
 BATCH_LOG = "landing_batches"
 _BATCH_SCHEMA = (
-    "stream_id string, batch_id bigint, num_messages bigint, num_landed bigint, duration_ms bigint, newest bigint"
+    "stream_id string, batch_id bigint, num_messages bigint, num_landed bigint, duration_ms bigint, newest bigint,"
+    " reached map<int, bigint>"
 )
 
 
 class LagMonitor:
-    """Logs the batches of a landing's streams and compares their sum with the topic.
+    """Logs the batches of a landing's streams and compares the offsets that they have reached with the topic.
 
     Spark remembers only a stream's last hundred batches, so :meth:`record` has to be called more often
     than that, and once more when the streams stop.
@@ -29,50 +32,64 @@ class LagMonitor:
         self._tolerated_lag = tolerated_lag
         self._spark = landing.warehouse.spark
         self._log = UniqueTable(landing.warehouse, BATCH_LOG, _BATCH_SCHEMA, ["stream_id", "batch_id"])
+        self._recorded: dict[str, int] = {}
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Add the streams' recent batches to the log."""
-        batches = [batch for query in queries.values() for batch in _recent_batches(query)]
+        batches = [batch for query in queries.values() for batch in self._new_batches(query)]
         self._log.add(literal_table(self._spark, batches, _BATCH_SCHEMA))
 
     def report(self, queries: Mapping[str, StreamingQuery]) -> DataFrame:
         """One row per stream and batch, or a single one for a stream that has had no batch.
 
-        ``messages_behind`` counts the messages now in the topic that were still unread after the batch.
-        ``status`` is that of the stream at this moment: ``failed``, ``ended``, ``behind`` or ``keeping_up``.
+        ``messages_behind`` counts the messages now in the topic beyond the stream's last read offsets, and for an
+        earlier batch also those that later batches read. ``status`` is that of the stream at this moment:
+        ``failed``, ``ended``, ``behind`` or ``keeping_up``.
         """
         self.record(queries)
-        handovers = {name: frozenset(self._landing.handover(name).items()) for name in queries}
-        due = {handover: self._landing.topic.count(dict(handover)) for handover in set(handovers.values())}
+        reached = {query.id: dict(self._landing.handover(name)) for name, query in queries.items()}
+        marks = self._log.read().where(F.col("stream_id").isin(*reached)).select("stream_id", F.explode("reached"))
+        for stream_id, partition, offset in marks.groupBy("stream_id", "key").max("value").collect():
+            reached[stream_id][partition] = max(offset, reached[stream_id].get(partition, offset))
+        count = cache(lambda offsets: self._landing.topic.count(dict(offsets)))
         streams = literal_table(
             self._spark,
-            [(name, query.id, due[handovers[name]], _end_of(query)) for name, query in queries.items()],
-            "table_name string, stream_id string, due bigint, ending string",
+            [(name, one.id, count(frozenset(reached[one.id].items())), _end_of(one)) for name, one in queries.items()],
+            "table_name string, stream_id string, unread bigint, ending string",
         )
-        stream = Window.partitionBy("stream_id")
-        read_so_far = F.coalesce(F.sum("num_messages").over(stream.orderBy("batch_id")), F.lit(0))
-        pace = F.when(F.min("messages_behind").over(stream) > self._tolerated_lag, "behind").otherwise("keeping_up")
+        later = Window.partitionBy("stream_id").orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+        pace = F.when(F.col("unread") > self._tolerated_lag, "behind").otherwise("keeping_up")
         return (
             streams.join(self._log.read(), "stream_id", "left")
-            .withColumn("messages_behind", F.col("due") - read_so_far)
+            .withColumn("messages_behind", F.col("unread") + F.coalesce(F.sum("num_messages").over(later), F.lit(0)))
             .withColumns({"newest_message": F.timestamp_micros("newest"), "status": F.coalesce("ending", pace)})
-            .drop("stream_id", "due", "ending", "newest")
+            .drop("stream_id", "unread", "ending", "newest", "reached")
         )
 
+    def _new_batches(self, query: StreamingQuery) -> Iterator[tuple]:
+        """Rows for the batches since the last look. The last one has the offsets that they ``reached`` together."""
+        batches = [
+            batch
+            for batch in (json.loads(progress.json) for progress in query.recentProgress)
+            if READ_METRICS in batch.get("observedMetrics", ()) and "addBatch" in batch["durationMs"]
+            if batch["batchId"] > self._recorded.get(query.id, -1)
+        ]
+        files = set()
+        for batch in batches:
+            read, landed = (batch["observedMetrics"][name] for name in (READ_METRICS, LANDED_METRICS))
+            files.update(read["files"])
+            end = batch["sources"][0]["endOffset"]
+            reached = self._landing.topic.reached(files, end) if batch is batches[-1] else {}
+            figures = read["messages"], landed["rows"], batch["batchDuration"], read["newest"]
+            self._recorded[query.id] = batch["batchId"]
+            yield query.id, batch["batchId"], *figures, reached
+
 
 def latest_batches(report: DataFrame) -> DataFrame:
     """Each stream's last row in a :meth:`LagMonitor.report`."""
     return top_places(report, 1, [F.desc("batch_id")], within=["table_name"]).drop("place")
 
 
-def _recent_batches(query: StreamingQuery) -> Iterator[tuple]:
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics
-        if "addBatch" in progress.durationMs and READ_METRICS in metrics:
-            read, landed = metrics[READ_METRICS], metrics[LANDED_METRICS]
-            yield query.id, progress.batchId, read.messages, landed.rows, progress.batchDuration, read.newest
-
-
 def _end_of(query: StreamingQuery) -> str | None:
     if query.isActive:
         return None

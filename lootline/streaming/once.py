@@ -2,7 +2,7 @@
 
 Spark's streaming deduplication would either drop late rows behind a watermark or keep every key in state
 for ever, and it sends all copies of a key to one task. Here each batch is combined on the map side and
-checked against the output table itself. Copies carry the same time, so only their days are consulted.
+checked against the output table itself. Copies carry the same time, so only their minutes are consulted.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lootline.analytics.report import distinct_players
 from lootline.game.requests import purchase_requests, with_price
 from lootline.ingest.events import PURCHASES, all_events, events_of
-from lootline.operators.joins import unseen
-from lootline.operators.lineage import checkpointed
 from lootline.sinks.idempotent import UniqueTable
 from lootline.sinks.warehouse import Warehouse
-from lootline.streaming.runner import EVERY_TEN_SECONDS, Trigger, for_each_batch
+from lootline.streaming.runner import EVERY_TEN_SECONDS, Trigger, for_each_batch, once_as_stream
 
 PRICED_PURCHASES = "priced_purchases"
 UNIQUE_EVENTS = "unique_events"
@@ -56,14 +54,17 @@ def announce_new_buyers(
 ) -> StreamingQuery:
     """Append to ``NEW_BUYERS`` each host at its first purchase, unless the landed ``history`` has one by it.
 
-    The history is reduced to its hosts once, at the first start.
+    Hosts are kept in Spark's state store, which starts from the history, with the times of the first and the last
+    batch that had them. A host is new while those are one and the same.
     """
-    if warehouse.current(EARLIER_BUYERS) is None:
-        warehouse.replace(EARLIER_BUYERS, distinct_players(history))
-    table = UniqueTable(warehouse, NEW_BUYERS, "host string", ["host"])
+    table = UniqueTable(warehouse, NEW_BUYERS, "host string, announced_at timestamp", ["host"], dated_by="announced_at")
+    long_ago, first, last = F.timestamp_seconds(F.lit(0)), F.col("announced_at"), F.col("last_seen")
 
-    def announce(buyers: DataFrame, _batch_id: int) -> None:
-        table.add(unseen(checkpointed(buyers.distinct()), warehouse.table(EARLIER_BUYERS)))
+    def announce(seen: DataFrame, _batch_id: int) -> None:
+        table.add(seen.where((first == last) & (first > long_ago)))
 
-    buyers = events_of(messages, PURCHASES, ["host"]).select("host").where(F.col("host").isNotNull())
-    return for_each_batch(buyers, announce, warehouse, NEW_BUYERS, trigger)
+    earlier = once_as_stream(distinct_players(history), warehouse, EARLIER_BUYERS).withColumn("seen", long_ago)
+    buyers = events_of(messages, PURCHASES, ["host"]).select("host", F.current_timestamp().alias("seen"))
+    hosts = buyers.unionByName(earlier).where(F.col("host").isNotNull()).groupBy("host")
+    sightings = hosts.agg(F.min("seen").alias("announced_at"), F.max("seen").alias("last_seen"))
+    return for_each_batch(sightings, announce, warehouse, NEW_BUYERS, trigger, mode="update")

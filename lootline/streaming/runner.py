@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lootline.sinks.database import COMPRESSION, TableVersion
 from lootline.sinks.warehouse import Warehouse
+from lootline.sources.tables import stream_files
 
 Trigger = Mapping[str, object]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
@@ -40,6 +41,14 @@ def for_each_batch(
     return _writer(rows, warehouse, job, trigger).outputMode(mode).foreachBatch(handle).start()
 
 
+def once_as_stream(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """A stream whose first batch is ``rows``, to start another stream's state from. The table ``name`` keeps them."""
+    if warehouse.current(name) is None:
+        warehouse.replace(name, rows)
+    kept = warehouse.require(name)
+    return stream_files(warehouse.spark, kept.folder, kept.schema, files_per_batch=None)
+
+
 def drain(queries: Iterable[StreamingQuery]) -> None:
     """Wait until running queries have processed all that has arrived by now."""
     for query in queries:

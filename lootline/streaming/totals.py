@@ -2,7 +2,8 @@
 
 Spark's own streaming aggregation keeps them, combining on the map side, so a hot player or item costs one
 row per task. They have no watermark because a message counts however late it is; state is one small row
-per player, item, guild or hour. Each batch upserts only the rows that it changed.
+per player, item, guild or hour. Each batch upserts only the rows that it changed. Money is summed exactly, and
+a total beyond the range of a bigint shows as the end of that range.
 """
 
 from collections.abc import Sequence
@@ -15,14 +16,14 @@ from pyspark.sql.types import StructType
 from lootline.analytics.activity import timed
 from lootline.analytics.report import latest_member_counts, player_totals, purchases_by_item, valid_guild_events
 from lootline.functions.clock import utc_hour
+from lootline.functions.columns import safe_sum
 from lootline.functions.distinct import distinct_sketch
 from lootline.functions.routes import JOIN_GUILD, LEAVE_GUILD
 from lootline.ingest.events import GUILDS, PURCHASES, all_events, events_of
-from lootline.operators.lineage import checkpointed
 from lootline.operators.ranking import top_places
 from lootline.sinks.idempotent import UpsertTable
 from lootline.sinks.warehouse import Warehouse
-from lootline.streaming.runner import EVERY_TEN_SECONDS, Trigger, for_each_batch
+from lootline.streaming.runner import EVERY_TEN_SECONDS, Trigger, for_each_batch, once_as_stream
 
 PLAYER_SPEND = "live_player_spend"
 ITEM_RANKING = "live_item_ranking"
@@ -73,7 +74,7 @@ def track_hourly_activity(
     totals = (
         all_events(messages, ["cost"])
         .groupBy(utc_hour("msg_timestamp").alias("hour_start"), "event_type")
-        .agg(F.count("*").alias("num_events"), F.sum(F.when(PURCHASES.takes(), F.col("cost"))).alias("revenue"))
+        .agg(F.count("*").alias("num_events"), safe_sum(F.when(PURCHASES.takes(), F.col("cost"))).alias("revenue"))
     )
     return _keep_upserted(totals, ["hour_start", "event_type"], warehouse, HOURLY_ACTIVITY, trigger)
 
@@ -81,20 +82,16 @@ def track_hourly_activity(
 def track_guilds_per_player(
     messages: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_SECONDS
 ) -> StreamingQuery:
-    """Show in the view ``GUILDS_PER_PLAYER`` how many different guilds each host has joined, and left.
+    """Keep in ``GUILDS_PER_PLAYER`` how many different guilds each host has joined, and left.
 
-    A stream cannot count distinct values, and a set per host would grow without bound. So the stream keeps
-    one row per host, action and guild, and the view counts those.
+    A stream cannot count distinct values, and a set per host would grow without bound. So each host, action and
+    guild is let through only the first time, and those are counted.
     """
-    keys, seen = ["host", "event_type", "guild_name"], f"{GUILDS_PER_PLAYER}_seen"
+    keys = ["host", "event_type"]
     actions = valid_guild_events(events_of(messages, GUILDS, ["host", "guild_name", "guild_member_cnt"]))
-    times = actions.where(F.col("event_type").isin(JOIN_GUILD, LEAVE_GUILD)).groupBy(*keys).count()
-    table = UpsertTable(warehouse, seen, times.schema.toNullable().toDDL(), keys)
-    warehouse.define_view(
-        GUILDS_PER_PLAYER,
-        f"SELECT host, event_type, count(guild_name) AS num_times FROM {{{seen}}} GROUP BY host, event_type",
-    )
-    return for_each_batch(times, table.upsert, warehouse, seen, trigger, mode="update")
+    firsts = actions.where(F.col("event_type").isin(JOIN_GUILD, LEAVE_GUILD)).select(*keys, "guild_name")
+    times = firsts.dropDuplicates().groupBy(*keys).agg(F.count("guild_name").alias("num_times"))
+    return _keep_upserted(times, keys, warehouse, GUILDS_PER_PLAYER, trigger)
 
 
 def track_guild_reach(
@@ -113,21 +110,10 @@ def track_guild_reach(
 def track_current_guilds(
     messages: DataFrame, history: DataFrame, warehouse: Warehouse, trigger: Trigger = EVERY_TEN_SECONDS
 ) -> StreamingQuery:
-    """Keep each guild's latest reported member count in ``CURRENT_GUILDS``, which starts from ``history``.
-
-    The table is the state: a report is written only if it is newer than the one stored.
-    """
-    schema = "guild_name string, guild_member_cnt bigint, as_of timestamp"
-    table = UpsertTable(warehouse, CURRENT_GUILDS, schema, ["guild_name"])
+    """Keep each guild's latest reported member count in ``CURRENT_GUILDS``, which starts from ``history``."""
     named = F.col("guild_name").isNotNull()
-    table.seed(latest_member_counts(timed(history.where(named)).withColumnRenamed("at", "as_of"), "as_of"))
-
-    def upsert(reports: DataFrame, batch_id: int) -> None:
-        recency, latest = F.struct("as_of", "guild_member_cnt"), checkpointed(latest_member_counts(reports, "as_of"))
-        stored = table.read(before=batch_id, among=latest.select("guild_name"))
-        both = latest.join(stored.select("guild_name", recency.alias("stored")), "guild_name", "left")
-        table.upsert(both.where(F.col("stored").isNull() | (recency > F.col("stored"))), batch_id)
-
+    known = latest_member_counts(timed(history.where(named)).withColumnRenamed("at", "as_of"), "as_of")
     events = events_of(messages, GUILDS, ["guild_name", "guild_member_cnt"]).where(named)
     reports = events.select("guild_name", "guild_member_cnt", F.col("msg_timestamp").alias("as_of"))
-    return for_each_batch(reports, upsert, warehouse, CURRENT_GUILDS, trigger)
+    reports = reports.unionByName(once_as_stream(known, warehouse, f"{CURRENT_GUILDS}_history"))
+    return _keep_upserted(latest_member_counts(reports, "as_of"), ["guild_name"], warehouse, CURRENT_GUILDS, trigger)

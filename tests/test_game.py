@@ -5,12 +5,15 @@ from collections import Counter
 
 import pytest
 
+from lootline.chain import report_from_requests
 from lootline.game import guilds
-from lootline.game.publishing import UNROUTED, message_log, publish_requests, request_events
+from lootline.game.message_log import MESSAGE_LOG, UNROUTED, message_log, publish_requests
+from lootline.game.publishing import request_events
+from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import SCHEMAS, read_tables
 from tests.awkward import PRICES, STARTERS, awkward_tables
-from tests.building import request, write_tables
-from tests.comparing import records, rows_of
+from tests.building import DAY, request, write_tables
+from tests.comparing import assert_same, records, rows_of
 
 EVENT_TYPES = {
     "purchase_a_sword": "purchase_sword",
@@ -61,7 +64,8 @@ def events_one_by_one(requests):
 def test_events_equal_those_of_a_plain_loop(game_inputs, seed):
     all_overwritten = request(-1, "/", host=None, headers=[("event_type", "{x},")], user_agent=None, accept=None)
     requests = [*awkward_tables(seed)["api_requests"], all_overwritten]
-    expected, events = events_one_by_one(requests), records(request_events(*game_inputs(requests)))
+    log, prices, starters = game_inputs(requests)
+    expected, events = events_one_by_one(requests), records(request_events(log, prices, guilds.starting_counters(starters)))
     assert sorted(event["request_id"] for event in events) == sorted(expected)
     for event in events:
         own, headers = expected[event["request_id"]]
@@ -85,7 +89,8 @@ def test_counters_stop_at_zero_and_ignore_guilds_that_do_not_exist(game_inputs):
     ]
     requests, _, starters = game_inputs([request(turn, path) for turn, (path, *_) in enumerate(story)][::-1])
     outcomes = guilds.request_outcomes(requests, starters).select("request_id", "outcome")
-    told = outcomes.join(guilds.both_counts(requests, starters), "request_id")
+    counts = guilds.with_both_counts(guilds.guild_requests(requests), guilds.starting_counters(starters))
+    told = outcomes.join(counts.select("request_id", "guild_member_cnt", "tot_guild_member_cnt"), "request_id")
     assert rows_of(told) == [(turn, *result) for turn, (_, *result) in enumerate(story)]
     assert rows_of(guilds.snapshot(requests, starters)) == [
         ("guild_0", True, 0, 0),
@@ -108,3 +113,34 @@ def test_publishing_again_adds_only_new_requests(game_inputs, open_warehouse):
     assert json.loads(bought["msg_value"].decode())["type"] == "café"
     assert (visited["msg_offset"], visited["msg_key"]) == (3, None)
     assert rows_of(warehouse.table(UNROUTED).select("request_id")) == [(2,)]
+
+
+@pytest.mark.parametrize("late_id", [0, 9])
+def test_a_late_join_corrects_the_report(game_inputs, open_warehouse, late_id):
+    def guilds_left_after(*requests):
+        return rows_of(report_from_requests(*game_inputs(requests), open_warehouse()).select("host", "guilds_left"))
+
+    assert guilds_left_after() == []
+    assert guilds_left_after(request(1, "/leave_guild/owl", DAY + 100, "ann")) == [("ann", 0)]
+    assert guilds_left_after(request(late_id, "/join_guild/owl", 50, "bob")) == [("ann", 1), ("bob", 0)]
+    assert open_warehouse().table("guilds").count() == message_log(open_warehouse()).count() == 2
+
+
+def test_a_log_that_grew_in_runs_equals_a_fresh_one(spark, game_inputs, open_warehouse):
+    requests = sorted(awkward_tables(3)["api_requests"], key=lambda row: row[1])
+    half = len(requests) // 2
+    for arrivals in (requests[:half], requests[half + 5 :], requests[half : half + 5]):
+        grown = publish_requests(*game_inputs(arrivals), open_warehouse())
+    assert_same(grown, publish_requests(*game_inputs([]), Warehouse.scratch(spark, "fresh")))
+
+
+def test_requests_in_order_leave_earlier_days_alone(game_inputs, warehouse):
+    def folders():
+        return [warehouse.parts(warehouse.require(name))["2025-03-03"] for name in (MESSAGE_LOG, "guilds")]
+
+    report_from_requests(*game_inputs([request(1, "/join_guild/owl"), request(2, "/join_guild/moth", 5)]), warehouse)
+    before = folders()
+    report_from_requests(*game_inputs([request(3, "/join_guild/owl", 2 * DAY)]), warehouse)
+    assert folders() == before
+    counts = warehouse.table("guilds").select("guild_name", "guild_member_cnt", "tot_guild_member_cnt")
+    assert rows_of(counts) == [("moth", 1, 2), ("owl", 1, 1), ("owl", 2, 3)]

@@ -1,5 +1,7 @@
 """Streaming the topic into the event tables. The corrupt messages are made up for these tests."""
 
+import os
+import time
 from dataclasses import replace
 
 import pytest
@@ -126,6 +128,17 @@ def test_a_large_day_is_archived_by_several_tasks(feed, warehouse, setting):
     assert len(archive_table(warehouse, "purchases").inputFiles()) > 1
 
 
+def test_a_file_with_an_old_date_is_landed(feed, open_warehouse):
+    feed.send(sword(1))
+    Landing(feed.topic, open_warehouse(), "earliest").catch_up()
+    earlier = set(local(feed.topic.path).iterdir())
+    feed.send(sword(2))
+    (restored,) = set(local(feed.topic.path).iterdir()) - earlier
+    os.utime(restored, (time.time() - 30 * DAY,) * 2)
+    Landing(feed.topic, open_warehouse(), "earliest").catch_up()
+    assert landed_costs(open_warehouse()) == [1, 2]
+
+
 def test_all_streams_stop_when_one_ends(spark, feed, warehouse, monkeypatch):
     monkeypatch.setattr(landing_module, "WATCH_SECONDS", 1)
     Landing(feed.topic, warehouse).run(QUICKLY, watch=lambda queries: queries["guilds"].stop())
@@ -180,3 +193,20 @@ def test_the_monitor_flags_a_stream_that_trails_by_more_than_is_tolerated(feed,
             assert rows_of(report.select("messages_behind", "status").distinct()) == [(2, status)]
     finally:
         stop_all(queries.values())
+
+
+def test_lag_is_measured_from_the_last_read_offset_once_messages_have_expired(feed, warehouse):
+    feed.send(*map(sword, range(90)))
+    (oldest,) = local(feed.topic.path).iterdir()
+    feed.send(*map(sword, range(90, 100)))
+    landing = Landing(feed.topic, warehouse, "earliest")
+    queries = landing.start({"processingTime": "1000 days"})
+    try:
+        while any(query.status["message"] != "Waiting for next trigger" for query in queries.values()):
+            queries["guilds"].awaitTermination(0.1)
+        oldest.unlink()
+        feed.send(*map(sword, range(100, 150)))
+        report = LagMonitor(landing).report(queries)
+        assert rows_of(report.select("num_messages", "messages_behind", "status").distinct()) == [(100, 50, "behind")]
+    finally:
+        stop_all(queries.values())

@@ -4,9 +4,10 @@ import pytest
 
 from lootline.plans import streaming as stated
 from lootline.session import SETTINGS
+from lootline.streaming import member_total
 from lootline.streaming.jobs import LIVE_JOBS
 from tests.awkward import awkward_tables
-from tests.building import DAY, MINUTE, event, guild_event, message, purchase, request
+from tests.building import DAY, HOUR, MINUTE, event, guild_event, message, purchase, request
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.failures import forget_last_commits
 
@@ -81,6 +82,30 @@ def test_the_total_is_carried_over_a_quiet_stretch(feed, run_job):
     assert [closing for *_, closing in rows_of(hours)] == [2, 1]
 
 
+def test_a_late_request_rereads_only_the_minutes_that_it_changes(feed, run_job, monkeypatch):
+    feed.deliver(starter_guilds=[])
+    joins = [request(minute, "/join_guild/wren", minute * MINUTE) for minute in range(100)]
+    run_job("member-total", [*joins, request(100, "/leave_guild/owl", HOUR + 1)])
+
+    reread, summarise = [], member_total._by_minute
+    monkeypatch.setattr(member_total, "_by_minute", lambda steps: reread.extend(steps.collect()) or summarise(steps))
+    hours = run_job("member-total", [request(101, "/join_guild/owl", 5 * MINUTE)])
+    assert {row.request_id for row in reread} == {5, 101, 60, 100}
+    assert [figures for _, *figures in rows_of(hours)] == [[61, 1, 61, 61], [41, 61, 100, 100]]
+
+
+@pytest.mark.parametrize(
+    ("name", "total"), [("player-spend", "money_spent"), ("hourly-activity", "revenue"), ("sessions", "money_spent")]
+)
+def test_a_total_beyond_a_bigint_shows_as_the_largest_one_and_stays_exact(run_job, name, total):
+    def total_after(*costs):
+        bought = [message(abs(cost) % 100, event("purchase_sword", cost=cost)) for cost in costs]
+        return rows_of(run_job(name, bought).select(total))
+
+    assert total_after(2**63 - 1, 1) == [(2**63 - 1,)]
+    assert total_after(-3) == [(2**63 - 3,)]
+
+
 def test_a_late_event_unites_two_sessions_across_midnight(run_job):
     def sizes_after(*minutes):
         visits = [message(minute + 100, event("default"), minute * MINUTE) for minute in minutes]
@@ -112,4 +137,4 @@ def test_a_late_report_does_not_replace_a_newer_count(feed, run_job):
 def test_a_null_host_in_the_history_hides_no_new_buyer(feed, run_job):
     feed.deliver(landed_purchases=[purchase(None, "edge", 5), purchase("old", "edge", 5)])
     bought = [message(offset, event("purchase_sword", host)) for offset, host in enumerate(["old", "new", "new", None])]
-    assert rows_of(run_job("new-buyers", bought)) == [("new",)]
+    assert rows_of(run_job("new-buyers", bought).select("host")) == [("new",)]
