@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.ingest.events import EVENT_TABLES, FIELDS, PURCHASES
-from lootline.maintenance import audits, catalog, compaction, files
+from lootline.maintenance import audits, catalog, compaction, files, purging, restoring
 from lootline.operators.stacking import stacked
 from lootline.plans.sql import LANDED_TABLES, integer_field, text_field, timed, with_members
 from lootline.session import side_by_side
@@ -168,8 +168,48 @@ WITH {LANDED_TABLES},
 minutes AS (
     SELECT DISTINCT table_name, date_trunc('minute', moment) AS minute, dense_rank() OVER (ORDER BY minute) AS number
     FROM {timed("landed_tables")}
-)
+),
+ends AS (SELECT unnest(['purchases', 'sword_purchases', 'guilds']), NULL, max(number) + 1 FROM minutes)
 SELECT table_name, lag(minute) OVER own AS last_minute, minute AS next_minute,
-       number - lag(number) OVER own - 1 AS minutes_missed
-FROM minutes WINDOW own AS (PARTITION BY table_name ORDER BY minute) QUALIFY minutes_missed >= 30
+       number - lag(number, 1, 0) OVER own - 1 AS minutes_missed
+FROM (FROM minutes UNION ALL FROM ends)
+WINDOW own AS (PARTITION BY table_name ORDER BY number) QUALIFY minutes_missed >= 30
+"""
+
+
+def rebuild_topic(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild a lost topic from the raw events of the landed tables; its messages as text."""
+    warehouse = warehouse or Warehouse.scratch(spark, "rebuild")
+    topic = restoring.rebuild_topic(catalog.landed_tables(spark, data_dir), warehouse)
+    return topic.read().select("msg_offset", "msg_timestamp", F.col("msg_value").cast("string").alias("raw_event"))
+
+
+REBUILD_TOPIC_SQL = f"""
+WITH {LANDED_TABLES},
+copies AS (
+    SELECT DISTINCT moment, raw_event, row_number() OVER (PARTITION BY table_name, moment, raw_event)
+    FROM {timed("landed_tables")}
+)
+SELECT row_number() OVER (ORDER BY moment, raw_event) - 1 AS msg_offset, moment AS msg_timestamp, raw_event FROM copies
+"""
+
+
+def purge_scripted_players(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Move the rows of players who were found to be scripts out of the landed tables; each day's kept and removed."""
+    warehouse = warehouse or Warehouse.scratch(spark, "purge")
+    catalog.register_landed_tables(warehouse, data_dir)
+    return purging.purge_scripted_players(read_table(spark, data_dir, "player_reviews"), warehouse)
+
+
+PURGE_SCRIPTED_PLAYERS_SQL = f"""
+WITH {LANDED_TABLES},
+verdicts AS (
+    SELECT host, last(is_scripted ORDER BY reviewed_at, review_id) AS removed
+    FROM player_reviews WHERE is_scripted IS NOT NULL GROUP BY host
+),
+dates AS (SELECT DISTINCT event_time, event_date FROM {timed("landed_tables")})
+SELECT table_name, event_date, count(*) FILTER (removed IS NOT true) AS rows_kept,
+       count(*) FILTER (removed) AS rows_removed, count(DISTINCT host) FILTER (removed) AS players_removed,
+       sum(cost) FILTER (removed)::BIGINT AS revenue_removed
+FROM landed_tables LEFT JOIN verdicts USING (host) LEFT JOIN dates USING (event_time) GROUP BY ALL
 """

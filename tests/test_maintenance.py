@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from lootline.ingest.events import PURCHASES, from_stored
-from lootline.maintenance import catalog, compaction, files
+from lootline.maintenance import catalog, compaction, files, purging, restoring
 from lootline.plans import maintenance
 from lootline.sinks.warehouse import Warehouse
 from lootline.streaming.landing import Landing
-from tests.building import DAY, event, message, purchase, write_tables
+from tests.building import DAY, at, event, message, purchase, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
 
 
@@ -92,3 +92,37 @@ def test_a_streamed_table_is_rewritten_only_under_another_name(feed, warehouse):
         catalog.add_header_column(warehouse, "purchases", "Cookie")
     assert compaction.compact_table(warehouse, "purchases", into="archive").count() == 1
     assert catalog.add_header_column(warehouse, "archive", "Cookie").first().Cookie == "c"
+
+
+def test_a_rebuilt_topic_has_each_event_as_often_as_any_table_and_can_be_landed(table_of, warehouse):
+    twice, lost, undated = purchase("ann", "edge", 5, 1), purchase("bob", "fang", 9), purchase("cy", "edge", 5, "noon")
+    rows = {"purchases": [twice, twice, undated], "sword_purchases": [twice, lost]}
+    topic = restoring.rebuild_topic({name: table_of("landed_purchases", own) for name, own in rows.items()}, warehouse)
+    assert rows_of(topic.read().select("msg_offset", "msg_key")) == [(0, b"bob"), (1, b"ann"), (2, b"ann")]
+    assert rows_of(warehouse.table(restoring.UNTIMED).select("table_name", "host")) == [("purchases", "cy")]
+    Landing(topic, warehouse, "earliest").catch_up()
+    assert rows_of(warehouse.table("purchases").select("raw_event", "timestamp")) == [twice[:2], twice[:2], lost[:2]]
+
+
+def test_a_purge_follows_the_verdicts_and_survives_a_crash(spark, feed, open_warehouse, monkeypatch):
+    def purged():
+        report = maintenance.purge_scripted_players(spark, feed.folder, open_warehouse())
+        return rows_of(report.drop("table_name", "event_date"))
+
+    def publish_only_kept_rows(self, version, publish=Warehouse.publish):
+        if version.name.endswith(purging.REMOVED) and self.current(version.name):
+            raise OSError("disk full")
+        publish(self, version)
+
+    bought = [purchase(host, "edge", 5) for host in ("bot", "bot", "ann", None)]
+    reviews = [(1, "bot", at(0), True), (2, "bot", at(1), None), (3, None, at(0), True)]
+    feed.deliver(landed_purchases=bought, landed_sword_purchases=[], landed_guilds=[], player_reviews=reviews)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Warehouse, "publish", publish_only_kept_rows)
+        purged()
+    version = open_warehouse().current("purchases")
+    assert purged() == [(2, 2, 1, 10)]
+    assert open_warehouse().current("purchases") == version
+
+    feed.deliver(player_reviews=[(4, "bot", at(2), False)])
+    assert purged() == [(4, 0, 0, None)]
