@@ -2,11 +2,14 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from itertools import islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lootline.analytics.report import publish_leaderboards, publish_player_report
-from lootline.game.publishing import message_log, publish_requests
+from lootline.chain import LiveChain
+from lootline.game.message_log import publish_requests
 from lootline.ingest.full_load import load_topic
 from lootline.ingest.incremental import load_new_messages, load_strictly
 from lootline.ingest.inspection import peek
@@ -16,15 +19,40 @@ from lootline.maintenance.files import audit_streamed_tables, data_files, take_i
 from lootline.plans.index import named_queries, writes_tables
 from lootline.session import build_session
 from lootline.sinks.warehouse import Warehouse
-from lootline.sources.tables import read_tables, stream_table
+from lootline.sources.literals import literal_table
+from lootline.sources.tables import read_tables
 from lootline.sources.topic import TOPIC_NAME, FileTopic, KafkaTopic, Topic, archived_topic
 from lootline.streaming.archive import archive_table
-from lootline.streaming.jobs import LIVE_JOBS, TOPIC
+from lootline.streaming.jobs import LIVE_JOBS, PUBLISHED_EVENTS, TOPIC
 from lootline.streaming.landing import Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
-from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, finish, for_each_batch
+from lootline.streaming.publishing import live_log, publish_live
+from lootline.streaming.runner import EVERY_TEN_SECONDS, UNTIL_CAUGHT_UP, Trigger, finish, for_each_batch
 
-SHOWN_ROWS = 100
+ROWS_PER_PAGE = 1_000
+
+
+def _show(result: DataFrame) -> None:
+    """Print every row, a page at a time, holding no more than one partition."""
+    names = [f"column_{place}" for place in range(len(result.columns))]
+    rows = result.toDF(*names).select(*(F.make_valid_utf8(F.col(name).cast("string")) for name in names))
+    remaining, schema = rows.toLocalIterator(), ", ".join(f"{name} string" for name in names)
+    page = list(islice(remaining, ROWS_PER_PAGE))
+    while True:
+        literal_table(result.sparkSession, page, schema).toDF(*result.columns).show(ROWS_PER_PAGE, truncate=False)
+        if not (page := list(islice(remaining, ROWS_PER_PAGE))):
+            return
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
+def _trigger(args: Namespace) -> Trigger:
+    return UNTIL_CAUGHT_UP if args.once else EVERY_TEN_SECONDS
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -42,23 +70,39 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Turn the request log into a message log, and send its new messages to Kafka if that is named."""
+    """Turn the request log into a message log: in time order, or live in order of arrival."""
     warehouse = _warehouse(spark, args)
-    publish_requests(*read_tables(spark, args.data, "api_requests", "item_prices", "starter_guilds"), warehouse)
-    if args.kafka:
-        kafka, messages = _topic(spark, args), message_log(warehouse).stream()
-        finish(for_each_batch(messages, lambda batch, _: kafka.send(batch), warehouse, "to_kafka", UNTIL_CAUGHT_UP))
+    if args.live:
+        finish(publish_live(*PUBLISHED_EVENTS.inputs(spark, args.data), warehouse, _trigger(args)))
+    else:
+        publish_requests(*read_tables(spark, args.data, "api_requests", "item_prices", "starter_guilds"), warehouse)
+
+
+def _forward(spark: SparkSession, args: Namespace) -> None:
+    """Send the messages that are published live on to Kafka."""
+    if not args.kafka:
+        raise SystemExit("forward needs --kafka")
+    warehouse, kafka = _warehouse(spark, args), _topic(spark, args)
+    messages = live_log(warehouse).stream()
+    finish(for_each_batch(messages, lambda batch, _: kafka.send(batch), warehouse, "to_kafka", _trigger(args)))
+
+
+def _flow(spark: SparkSession, args: Namespace) -> None:
+    """Publish requests as they arrive and land their events, until any stream ends."""
+    chain = LiveChain(*PUBLISHED_EVENTS.inputs(spark, args.data), _warehouse(spark, args))
+    (chain.catch_up if args.once else chain.run)()
 
 
 def _peek(spark: SparkSession, args: Namespace) -> None:
     """Show the first messages of each partition."""
-    peek(_topic(spark, args)).show(SHOWN_ROWS, truncate=False)
+    _show(peek(_topic(spark, args)))
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the three event tables until any stream ends."""
     landing = (live_landing if args.backfill else Landing)(_topic(spark, args), _warehouse(spark, args), args.starting)
     landing.prepare(reset=args.reset)
+    landing.print_schemas()
     if args.backfill:
         backfill(landing)
     if args.once:
@@ -85,16 +129,18 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     job = LIVE_JOBS[args.job]
     if not args.data and (job.static or job.streamed != TOPIC):
         raise SystemExit(f"{args.job} needs --data")
-    stream = _topic(spark, args).stream() if job.streamed == TOPIC else stream_table(spark, args.data, job.streamed)
-    trigger = UNTIL_CAUGHT_UP if args.once else EVERY_TEN_SECONDS
-    finish(job.start(stream, *read_tables(spark, args.data, *job.static), _warehouse(spark, args), trigger))
+    if job.streamed == TOPIC:
+        inputs = [_topic(spark, args).stream(), *read_tables(spark, args.data, *job.static)]
+    else:
+        inputs = job.inputs(spark, args.data)
+    finish(job.start(*inputs, _warehouse(spark, args), _trigger(args)))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the player report and the leaderboards from the warehouse's tables."""
     warehouse = _warehouse(spark, args)
     publish_player_report(warehouse)
-    publish_leaderboards(warehouse).orderBy("board", "place").show(SHOWN_ROWS, truncate=False)
+    _show(publish_leaderboards(warehouse).orderBy("board", "place"))
 
 
 def _files(spark: SparkSession, args: Namespace) -> None:
@@ -104,13 +150,13 @@ def _files(spark: SparkSession, args: Namespace) -> None:
         findings = audit_streamed_tables(warehouse, args.tables)
     else:
         findings = take_inventory({name: warehouse.table(name) for name in args.tables}, warehouse)
-    findings.show(SHOWN_ROWS, truncate=False)
+    _show(findings)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table into few large files per day."""
     compacted = compact_table(_warehouse(spark, args), args.table, into=args.into)
-    data_files(compacted).orderBy("path").show(SHOWN_ROWS, truncate=False)
+    _show(data_files(compacted).orderBy("path"))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +177,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
         spark.catalog.setCurrentDatabase(args.database)
     if args.data:
         create_temp_views(spark, args.data)
-    spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
+    _deliver(spark.sql(args.statement), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -143,7 +189,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result = query(spark, args.data, _warehouse(spark, args))
     else:
         result = _warehouse(spark, args).replace(args.name, query(spark, args.data))
-    result.show(SHOWN_ROWS)
+    _deliver(result, args)
 
 
 def _data_option(required: bool) -> ArgumentParser:
@@ -163,12 +209,13 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands and their options."""
     data, any_data = _data_option(required=True), _data_option(required=False)
     warehouse, any_warehouse = _warehouse_options(required=True), _warehouse_options(required=False)
-    topic, streams, rewrite = (ArgumentParser(add_help=False) for _ in range(3))
+    topic, streams, rewrite, output = (ArgumentParser(add_help=False) for _ in range(4))
     topic.add_argument("--topic-files", help="folder of archived messages")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     topic.add_argument("--topic", default=TOPIC_NAME, help="name of the Kafka topic")
     topic.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
     streams.add_argument("--once", action="store_true", help="stop when caught up")
+    output.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of printing it")
     rewrite.add_argument("table")
     rewrite.add_argument("--into", metavar="TABLE", help="write another table and leave this one as it is")
 
@@ -181,7 +228,10 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("publish", _publish, data, warehouse, topic)
+    publish = command("publish", _publish, data, warehouse, streams)
+    publish.add_argument("--live", action="store_true", help="keep publishing requests as they arrive")
+    command("forward", _forward, topic, warehouse, streams)
+    command("flow", _flow, data, warehouse, streams)
     command("peek", _peek, topic)
     land = command("land", _land, topic, warehouse, streams)
     land.add_argument("--starting", choices=["latest", "earliest"], default="latest")
@@ -199,10 +249,10 @@ def build_parser() -> ArgumentParser:
     command("compact", _compact, warehouse, rewrite)
     command("archive", _archive, warehouse).add_argument("tables", nargs="+")
     command("widen", _widen, warehouse, rewrite).add_argument("header")
-    command("sql", _sql, any_data, any_warehouse).add_argument("statement")
+    command("sql", _sql, any_data, any_warehouse, output).add_argument("statement")
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in named_queries().items():
-        names.add_parser(name, parents=[data, any_warehouse], help=query.__doc__, description=query.__doc__)
+        names.add_parser(name, parents=[data, any_warehouse, output], help=query.__doc__, description=query.__doc__)
     return parser
 
 

@@ -3,9 +3,11 @@
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lootline.cli import build_parser, main
-from lootline.game.publishing import message_log
+from lootline.game.message_log import message_log
+from lootline.session import SETTINGS, build_session
 from tests.awkward import PRICES, STARTERS
 from tests.building import event, message, request, write_tables
 from tests.comparing import rows_of
@@ -27,7 +29,8 @@ def test_from_requests_to_a_compacted_archive(lootline, warehouse, tmp_path):
     log = [request(1, "/purchase_a_sword/fang", headers=[("Via", "proxy-7")]), request(2, "/join_guild/owl")]
     data = write_tables(tmp_path / "data", api_requests=log, item_prices=PRICES, starter_guilds=STARTERS)
     lootline("publish", "--data", data)
-    lootline("land", "--topic-files", message_log(warehouse).path, "--starting", "earliest", "--once")
+    schemas = lootline("land", "--topic-files", message_log(warehouse).path, "--starting", "earliest", "--once")
+    assert "|-- tot_guild_member_cnt: long" in schemas
 
     assert "|spend    |1    |ann.example|9    |" in lootline("report")
     assert "sword_purchases" in lootline("sql", "SHOW TABLES")
@@ -72,3 +75,24 @@ def test_help_says_what_each_named_query_does(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "--help"])
     assert "The players who bought something." in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("command", "table"), [(["publish", "--live"], "live_event_messages"), (["flow"], "purchases")])
+def test_requests_can_be_published_live(lootline, warehouse, feed, command, table):
+    feed.deliver(api_requests=[request(1, "/purchase_a_sword/fang")], item_prices=PRICES, starter_guilds=STARTERS)
+    lootline(*command, "--data", feed.folder, "--once")
+    assert rows_of(warehouse.table(table).select("cost")) == [(9,)]
+
+
+def test_peek_and_sql_deliver_whole_results(spark, feed, tmp_path, capsys):
+    feed.send(*(message(offset, b"hello", partition=partition) for partition in range(60) for offset in range(25)))
+    main(["peek", "--topic-files", feed.topic.path], spark)
+    assert capsys.readouterr().out.count("hello") == 1_200
+    main(["sql", "SELECT * FROM range(5000)", "--output", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 5_000
+
+
+@pytest.mark.parametrize(("hive", "catalog"), [(False, {}), (True, {"spark.sql.catalogImplementation": "hive"})])
+def test_a_session_has_the_recommended_settings_and_hive_only_on_request(monkeypatch, hive, catalog):
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", lambda builder: builder._options)
+    assert build_session(hive=hive) == {"spark.app.name": "lootline", **SETTINGS, **catalog}
