@@ -80,11 +80,17 @@ def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
