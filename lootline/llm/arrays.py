@@ -52,26 +52,31 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def tally(keys: list[np.ndarray], values: list[np.ndarray]) -> list[np.ndarray]:
     """The distinct rows of ``keys`` and their sums of ``values``, as one list of columns, sorted by the keys."""
     order = sort_order(*keys)
-    keys = [key[order] for key in keys]
+    keys = [key.take(order) for key in keys]
     starts = run_starts(*keys)
-    return [key[starts] for key in keys] + [np.add.reduceat(value[order], starts) for value in values]
+    return [key.take(starts) for key in keys] + [np.add.reduceat(value.take(order), starts) for value in values]
 
 
 def sort_order(*columns: np.ndarray) -> np.ndarray:
     """The order that sorts rows of 64-bit columns. Ranks are combined into one key, which beats ``np.lexsort``."""
-    key = columns[0]
-    for column in columns[1:]:
-        key = _narrowed(key) << 31 | _narrowed(column)
+    key, bits = columns[0], 64
+    for column in map(_narrowed, columns[1:]):
+        width = int(column.max(initial=0)).bit_length()
+        if bits + width > 63:
+            key = _narrowed(key)
+            bits = int(key.max(initial=0)).bit_length()
+        key, bits = key << width | column, bits + width
     return np.argsort(key)
 
 
 def _narrowed(column: np.ndarray) -> np.ndarray:
-    """Numbers of 31 bits in the same order as those of a column, of which there are fewer than 2^30."""
+    """Numbers of at most 31 bits in the same order as those of a column, of which there are fewer than 2^30."""
     if column.min(initial=0) < 0:
         return np.unique(column, return_inverse=True)[1]
-    wide = np.flatnonzero(column >> 30)
+    wide = np.flatnonzero(column >= 1 << 30)
     narrowed = column.astype(np.int64)
-    narrowed[wide] = np.unique(column[wide], return_inverse=True)[1] + (1 << 30)
+    narrowed[wide] = 0
+    narrowed[wide] = np.unique(column[wide], return_inverse=True)[1] + narrowed.max(initial=0) + 1
     return narrowed
 
 

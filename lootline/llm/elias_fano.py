@@ -37,7 +37,7 @@ class PackedIntegers:
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
         places = indexes * self._width
         word, shift = places >> 6, (places & 63).view(np.uint64)
-        bits = self._words[word] >> shift | self._words[word + 1] << 1 << (63 - shift)
+        bits = self._words.take(word) >> shift | self._words[1:].take(word) << 1 << (63 - shift)
         return (bits & np.uint64((1 << self._width) - 1)).view(np.int64) + self._least
 
 
@@ -50,11 +50,11 @@ class _Selector:
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
         word = np.searchsorted(self._before, ranks, "right") - 1
-        bits, rank = self._words[word] ^ self._flip, (ranks - self._before[word]).view(np.uint64)
+        bits, rank = self._words.take(word) ^ self._flip, (ranks - self._before.take(word)).view(np.uint64)
         running = np.bitwise_count(bits.view(np.uint8)).view(np.uint64) * _EVERY_BYTE
         shift = np.bitwise_count(((rank * _EVERY_BYTE | _TOP_OF_EVERY_BYTE) - running) & _TOP_OF_EVERY_BYTE) << 3
         entry = (bits >> shift & 0xFF) << 3 | rank - (running << 8 >> shift & 0xFF)
-        return (word << 6) + shift + _ONES_OF_BYTES[entry.view(np.int64)]
+        return (word << 6) + shift + _ONES_OF_BYTES.take(entry.view(np.int64))
 
 
 class EliasFano:
@@ -88,13 +88,12 @@ class EliasFano:
         targets = np.minimum(targets, self._last + 1)
         high, low = targets >> self._low_width, targets & ((1 << self._low_width) - 1)
         begin, end = self._zeros(high) - high, self._zeros(high + 1) - high - 1
-        equal = np.zeros(len(targets), bool)
+        # Bisect the numbers that have the target's high part.
         active = np.flatnonzero(begin < end)
+        first, size, wanted = begin.take(active), (end - begin).take(active), low.take(active)
         while len(active):
-            middle = (begin[active] + end[active]) >> 1
-            excess = self._lows[middle] - low[active]
-            begin[active] = np.where(excess < 0, middle + 1, begin[active])
-            end[active] = np.where(excess < 0, end[active], middle)
-            equal[active[excess == 0]] = True
-            active = active[begin[active] < end[active]]
-        return begin, equal
+            half = size >> 1
+            first += (self._lows[first + half] < wanted) * (size - half)
+            begin[active], going = first, np.flatnonzero(size > 1)
+            active, first, size, wanted = (column.take(going) for column in (active, first, half, wanted))
+        return begin, (begin < end) & (self._lows[begin] == low)

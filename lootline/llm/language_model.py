@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootline.llm.arrays import bucket_of, mix, offsets_of, sort_order, tally
+from lootline.llm.arrays import bucket_of, mix, offsets_of, run_starts, sort_order
 from lootline.llm.corpus import corpus_size, texts_by_id
 from lootline.llm.execution import Batches, map_batches, stored, text_slices
 from lootline.llm.ngram_counts import BOUNDARY, CommonWords, common_words, shard_of, trigram_counts, word_counts
@@ -56,8 +56,9 @@ def _node_values(
     triple_count: np.ndarray | int = 0,
 ) -> np.ndarray:
     """The quantised values of nodes, from the counts of their word, the word before, their bigram and trigram."""
-    from_triple = triple_count * (previous_count + bigram_prior(previous_count)) / trigram_prior(previous_count)
-    probability = (count + 1) / outcomes + (pair_count + from_triple) / bigram_prior(previous_count)
+    prior = bigram_prior(previous_count)
+    from_triple = triple_count * (previous_count + prior) / trigram_prior(previous_count)
+    probability = (count + 1) / outcomes + (pair_count + from_triple) / prior
     # The end of a text pays for the context that the text began with.
     next_context = np.where(word == BOUNDARY, count, pair_count)
     backoff = 1 / (1 + count / bigram_prior(count)) / (1 + next_context / trigram_prior(count))
@@ -89,12 +90,14 @@ def _answer(trie: Trie | None, queries: list[np.ndarray], common: CommonWords, o
     steps, counts = np.zeros((2, len(docs)), np.int64)
     if trie:
         for rows in np.array_split(sort_order(*path[:2]), len(docs) // _QUERIES_PER_SEARCH + 1):
-            steps[rows], counts[rows] = trie.longest_matches([words[rows] for words in path])
+            steps[rows], counts[rows] = trie.longest_matches([words.take(rows) for words in path])
     absent = np.flatnonzero(counts == 0)
     counts[absent] = common.counts_of(path[0][absent])
     steps[absent] = _node_values(outcomes, path[0][absent], counts[absent])
     base_steps = np.rint(np.log10(counts + 1) / _BASE_STEP).astype(np.int64)
-    return tally([docs], [np.ones_like(counts), np.sign(counts), base_steps, steps])
+    runs = run_starts(docs)
+    sums = (np.add.reduceat(values, runs) for values in (np.sign(counts), base_steps, steps))
+    return [docs[runs], np.diff(runs, append=len(docs)), *sums]
 
 
 class LanguageModel:

@@ -41,8 +41,9 @@ class CommonWords(NamedTuple):
         """Each text's number of tokens, and the ids of every token, the one before it and the one before that."""
         words = split_words(texts, BY_SPACE)
         ids = _word_hashes(words)
-        places = places_in(self.hashes, ids)
-        ids[places >= 0] = self.ranks[places[places >= 0]]
+        order = np.argsort(ids)
+        places = places_in(self.hashes, ids[order])
+        ids[order[places >= 0]] = self.ranks[places[places >= 0]]
         stream = np.append([BOUNDARY, BOUNDARY], padded(ids[words.codes], words.lengths, 2, BOUNDARY))
         starts = ranges(offsets_of(words.lengths + 2)[:-1], words.lengths + 1)
         return words.lengths + 1, [stream[2:][starts], stream[1:][starts], stream[starts]]

@@ -7,6 +7,7 @@ bucket has the same content however the input was batched, also when a lost task
 
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ from lootline.operators.balance import shuffle_partitions
 PARCELS = "bucket int, parcel binary"
 
 _HEAD = struct.Struct("<QB")
-_AS_STEPS = 0x80
-_TUPLES_PER_MERGE = 1 << 21
+_AS_STEPS, _PATCHED, _WIDTH = 0x80, 0x40, 0x0F
+_WIDE = (1 << 24) - 1
+_TUPLES_PER_MERGE = 1 << 20
 
 
 def block_bytes(spark: SparkSession) -> int:
-    """How much text's worth of tuples a task holds at once: half of ``spark.sql.files.maxPartitionBytes``."""
-    return max(1, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // 2)
+    """How much text's worth of tuples a task holds at once: a quarter of ``spark.sql.files.maxPartitionBytes``."""
+    return max(1, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // 4)
 
 
 def bucket_count(rows: DataFrame, text_bytes: int) -> int:
@@ -39,21 +41,29 @@ def by_bucket(parcels: DataFrame, buckets: int) -> DataFrame:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Integer columns of one length, compressed a byte plane at a time. A rising column is kept as its steps."""
+    """Integer columns of one length, compressed a byte plane at a time.
+
+    A rising column is kept as its steps. A few wide values among narrow ones are set aside as patches.
+    """
     return _pack(zstandard.ZstdCompressor(level=1), columns)
 
 
 def _pack(compressor: zstandard.ZstdCompressor, columns: Iterable[np.ndarray]) -> bytes:
     forms, planes, rows = [], [], 0
     for column in columns:
-        column, rows = np.array(column, np.int64), len(column)
-        rises = bool((column[1:] >= column[:-1]).all())
-        if rises:
-            column[1:] = column[1:] - column[:-1]
+        column, rows, form = np.array(column, np.int64), len(column), 0
+        if (column[1:] >= column[:-1]).all():
+            column[1:], form = column[1:] - column[:-1], _AS_STEPS
+        (wide,) = (column.view(np.uint64) >= _WIDE).nonzero()
+        patches = []
+        if 0 < len(wide) <= rows // 2:
+            patches, form = [column[wide].view(np.uint8)], form | _PATCHED
+            column += 1
+            column[wide] = 0
         width = (int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-        forms.append(width | _AS_STEPS * rises)
-        planes.extend(np.ascontiguousarray(column.view(np.uint8)[byte::8]) for byte in range(width))
-    stream = compressor.compressobj(size=rows * len(planes))
+        forms.append(form | width)
+        planes += [(column >> 8 * byte).astype(np.uint8) for byte in range(width)] + patches
+    stream = compressor.compressobj(size=sum(map(len, planes)))
     blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([_HEAD.pack(rows, len(forms)), bytes(forms), *blocks, stream.flush()])
 
@@ -65,20 +75,25 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     columns = []
     for form in parcel[_HEAD.size : _HEAD.size + count]:
         column = np.zeros(rows, np.int64)
-        for byte in range(form & ~_AS_STEPS):
+        for byte in range(form & _WIDTH):
             column.view(np.uint8)[byte::8], planes = planes[:rows], planes[rows:]
-        columns.append(np.cumsum(column) if form & _AS_STEPS else column)
+        if form & _PATCHED:
+            column -= 1
+            (wide,) = (column < 0).nonzero()
+            column[wide], planes = planes[: 8 * len(wide)].view(np.int64), planes[8 * len(wide) :]
+        columns.append(column.cumsum() if form & _AS_STEPS else column)
     return columns
 
 
 def scatter(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """The rows of some columns as one parcel for each of their ``buckets``."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = run_starts(buckets[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [_pack(compressor, (column[rows] for column in columns)) for rows in np.split(order, starts)[1:]]
-    numbers = pa.array(buckets[order[starts]], pa.int32())
-    return pa.record_batch({"bucket": numbers, "parcel": pa.array(parcels, pa.binary())})
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
+    buckets, *columns = (column.take(order) for column in (buckets, *columns))
+    starts, compressor = run_starts(buckets), zstandard.ZstdCompressor(level=1)
+    runs = pairwise([*starts.tolist(), len(order)])
+    parcels = [_pack(compressor, (column[start:end] for column in columns)) for start, end in runs]
+    return pa.record_batch({"bucket": buckets[starts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
 def parcels_of(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
