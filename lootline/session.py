@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams checkpoint intermediate results in every batch; Spark drops those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, a session that queries a table by name would never see what a stream lands in it later.
+    "spark.sql.metadataCacheTTLSeconds": "10",
 }
 
 
