@@ -30,8 +30,15 @@ _BLOCKS = HEADINGS | _CONTAINERS | set(
     "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr li menu ol p pre section"
     " summary table tbody tfoot th thead tr ul".split()
 )
-_CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "tr": {"tr"}, "p": _BLOCKS}
-_CLOSED_BY |= {"th": _CLOSED_BY["td"]} | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
+# The elements whose end tag may be missing, and the start tags that then end them.
+_CLOSED_BY = {
+    "p": _BLOCKS,
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
+    **dict.fromkeys(["td", "th"], {"td", "th", "tr"}),
+    **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
+}
 
 # Elements, and words of classes, ids and ARIA roles, that mark what surrounds an article.
 _FURNITURE_ELEMENTS = set("aside button dialog footer header label menu nav select svg template".split())
@@ -57,6 +64,7 @@ class Element:
     in_link: bool = False
     characters: int = 0
     holds_title: bool = False
+    holds_article: bool = False
     # The nearest element, itself included, that starts a block, that gathers blocks, and that is an article.
     block: "Element | None" = None
     container: "Element | None" = None
@@ -114,7 +122,8 @@ class _Reader:
         if text := " ".join("".join(self._parts).split()):
             element, place = self._open[-1].block, len(self.elements) + len(self.blocks)
             element.characters += len(text)
-            self.blocks.append(Block(element, text, _token(text, element.role), place, max(len(text) - self._linked, 0)))
+            unlinked = max(len(text) - self._linked, 0)
+            self.blocks.append(Block(element, text, _token(text, element.role), place, unlinked))
         self._parts, self._linked = [], 0
 
     def _line_break(self) -> None:
@@ -140,20 +149,26 @@ class _Reader:
         element.furniture = hidden or name in _FURNITURE_ELEMENTS or (outer is not outer.block and outer.furniture)
         element.in_link = outer.in_link or (name == "a" and "href" in attributes.lower())
         if name in _BLOCKS:
-            if not label and name in ("div", "td"):
-                # Nameless containers are told apart by their order.
-                self._siblings[outer.block, name] += 1
-                label, element.is_bare = f"#{self._siblings[outer.block, name]}", name == "div"
-            element.role, element.suspect = _token(f"<{name} {label}", outer.block.role), suspect or name == "form"
-            element.block, element.holds_title = element, name in ("h1", "main")
-            element.container = element if name in _CONTAINERS else outer.block.container
-            element.article = outer.block.article or (element if name == "article" else None)
-            self.elements.append(element)
+            element.suspect = name == "form" or (suspect and name not in HEADINGS)
+            self._add_block_level(element, label)
         else:
             element.block, element.furniture = outer.block, element.furniture or suspect
         self._open.append(element)
         self._open_names[name] += 1
 
+    def _add_block_level(self, element: Element, label: str) -> None:
+        name, parent = element.name, element.parent
+        if not label and name in ("div", "td"):
+            # Nameless containers are told apart by their order.
+            self._siblings[parent, name] += 1
+            label, element.is_bare = f"#{self._siblings[parent, name]}", name == "div"
+        element.role, element.block = _token(f"<{name} {label}", parent.role), element
+        element.container = element if name in _CONTAINERS else parent.container
+        element.article = parent.article or (element if name == "article" else None)
+        element.holds_title = name == "h1"
+        element.holds_article = name == "main" or (name == "h1" and element.article is not None)
+        self.elements.append(element)
+
     def end(self, name: str) -> None:
         if not self._open_names[name]:
             return
@@ -172,8 +187,9 @@ def _mark_furniture(elements: list[Element]) -> None:
         element.parent.holds_title |= element.holds_title
         element.parent.characters += 0 if element.furniture else element.characters
     for element in elements[1:]:
-        # A wrapper around the title and much of the text is no furniture, whatever it is called.
-        is_wrapper = element.holds_title and 3 * element.characters > elements[0].characters
+        # A wrapper around the article, or the title and much of the text, is no furniture whatever it is called.
+        share = element.characters / max(elements[0].characters, 1)
+        is_wrapper = element.holds_article or (element.holds_title and share > 1 / 3)
         is_headline = element.name == "h1" and element.article and not element.article.furniture
         element.furniture |= (element.parent.furniture or (element.suspect and not is_wrapper)) and not is_headline
 

@@ -51,7 +51,8 @@ def prose(block: Block) -> int:
 
 def _occurrences(page: Page) -> list[tuple[int, ...]]:
     """The ``_FACTS`` of each different token of a page. An element's prose is that of the blocks that it holds."""
-    tokens = [(element.role, element.parent.role if element.parent else 0, 0, element.place) for element in page.elements]
+    root, *inner = page.elements
+    tokens = [(root.role, 0, 0, 0), *((element.role, element.parent.role, 0, element.place) for element in inner)]
     tokens += [(block.token, holder(block).role, 1, block.place) for block in page.blocks]
     times, weights = Counter(token[0] for token in tokens), Counter()
     for block in page.blocks:

@@ -25,9 +25,11 @@ def unmarked_page(number, paragraphs):
     remarks = "".join(f'<div class="q7"><p>{prose(100 * number + n, 25)}</p></div>' for n in range(number % 7))
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
-        f'<div><a href="/">Home</a> <a href="/{number}">Next</a></div><div class="k1"><p>{prose("legal", 300)}</p></div>'
+        f'<div><a href="/">Home</a> <a href="/{number}">Next</a></div>'
+        f'<div class="k1"><p>{prose("legal", 300)}</p></div>'
         f'<div class="m2"><h1>Title {number}</h1><div class="z">{body}<p>Get our letter every week.</p></div></div>'
-        f'<div class="t3"><p>{prose(f"side{number}", 200 if number == 0 else 9)}</p></div><div class="r">{remarks}</div>'
+        f'<div class="t3"><p>{prose(f"side{number}", 200 if number == 0 else 9)}</p></div>'
+        f'<div class="r">{remarks}</div>'
     )
 
 
@@ -38,11 +40,12 @@ def unmarked_page(number, paragraphs):
         ("<title>t</title><script>x='</p><p>'</script><!-- <p>c</p> --><p title='a>b'>1 < 2<style>p{}", "1 < 2"),
         ("<article><header><h1>T</h1><p>by A</p></header><p>b<footer>f</footer></article><aside>c</aside>", "T\n\nb"),
         ("<article><p>a <span class=ad>b <span>c</span></span>d<form>e<input></form><p hidden>f</article>", "a d"),
-        ("<article><ul><li>a<li>b<li><a href=x>more</a></ul><table><tr><td>c<td>d</table></article>", "a\n\nb\n\nc\n\nd"),
+        ("<article><ul><li>a<li>b<li><a href=x>more</a></ul><table><tr><td>c<td>d</table>", "a\n\nb\n\nc\n\nd"),
         (f"<article><p>a</article><div id=comments><article><p>{STORY}</article></div>", "a"),
         (f"<form><div class=menu-open><nav>n</nav><h1>T</h1><p>{STORY}</div></form>", f"T\n\n{STORY}"),
         (f"<h1>T</h1><div class=c><p>{STORY}</div><p>fine print", f"T\n\n{STORY}"),
         (f"<div class=x>tiny</div><div class=y>{STORY}<br><br>end</div>", f"{STORY}\n\nend"),
+        (f"<div id=sidebar-left><article><h1>T<h2 id=search>S</article></div><p class=ad>{STORY}", "T\n\nS"),
         ("<nav><p>only a menu</nav>", ""),
         ("no markup at all", "no markup at all"),
         ("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
@@ -55,7 +58,8 @@ def test_a_page_alone(markup, expected):
 
 @pytest.mark.parametrize("max_broadcast", [0, 1_000])
 def test_a_template_removes_what_no_name_gives_away(spark, max_broadcast):
-    articles = [[prose(f"{n}/{line}", 30) for line in range(1 + n % 4)] + ["A common line."] * (n % 4 > 0) for n in range(16)]
+    articles = [[prose(f"{n}/{line}", 30) for line in range(1 + n % 4)] for n in range(16)]
+    articles = [article + ["A common line."] * (len(article) > 1) for article in articles]
     rows = [(n, f"https://News.example/{n}", unmarked_page(n, article)) for n, article in enumerate(articles)]
     expected = [(n, "\n\n".join([f"Title {n}", *article])) for n, article in enumerate(articles)]
     assert extracted(spark, rows, max_broadcast=max_broadcast) == expected
@@ -84,6 +88,7 @@ def test_the_query_on_the_sample(spark, sample_data):
     expected = []
     for page in sample_rows(sample_data, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n\n".join(filter(None, lines))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows_of(queries.page_articles(spark, sample_data)) == sorted(expected)
