@@ -172,7 +172,7 @@ def near_duplicates(
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``class_id``, the least id that a chain of near copies leads to, and whether it is ``kept``.
+    """Each ``doc_id`` with its ``class_id``, the least id in its chain of near copies, and whether it is ``kept``.
 
     Two documents are near copies if their vectors from :func:`shingle_vectors` have a weighted Jaccard similarity
     of at least ``threshold``. Texts shorter than a shingle must have the same words, so all null and blank texts

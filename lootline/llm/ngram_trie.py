@@ -28,7 +28,7 @@ def nodes_by_level(paths: Sequence[np.ndarray]) -> list[np.ndarray]:
 
 
 def encode_trie(paths: Sequence[np.ndarray], values: Sequence[np.ndarray], counts: np.ndarray) -> dict[str, np.ndarray]:
-    """The arrays of a trie of sorted, distinct paths, with ``values`` for each level's nodes and the roots' ``counts``."""
+    """The arrays of a trie of sorted, distinct paths, with each level's ``values`` and the roots' ``counts``."""
     nodes = nodes_by_level(paths)
     words = np.concatenate([path[firsts] for path, firsts in zip(paths, nodes, strict=True)])
     is_sparse = words >= SPARSE_IDS
@@ -107,7 +107,7 @@ class Trie:
         return np.where(equal & (ids >= 0) & (places <= np.repeat(end, repeats)), places - 1, -1)
 
     def longest_matches(self, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """For each path the value of the deepest node on it, and its root's count; both 0 if even the root is absent."""
+        """For each path the value of the deepest node on it, and its root's count; both 0 if there is no root."""
         values, counts = np.zeros((2, len(paths[0])), np.int64)
         rows, nodes = np.arange(len(values)), np.zeros(len(values), np.int64)
         for level, path in enumerate(paths):

@@ -9,7 +9,8 @@ from random import Random
 
 from lootline.llm.pii_patterns import KINDS, Span, luhn_sum
 
-# Notations. # is a digit, N one from 2 to 9, O a number up to 255, B one above, H hex digits, W a word, T a domain ending.
+# Notations, in which # is a digit, N one from 2 to 9, O a number up to 255, B a bigger one, H a few hex digits,
+# W a word and T the ending of a domain.
 _CARDS = ("N###############", "N### #### #### ####", "N###-####-####-####", "N###.####.####.####", "3### ###### #####")
 _NOTATIONS = {
     "email": (

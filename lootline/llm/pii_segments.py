@@ -158,5 +158,5 @@ class Tokens:
     def _edge(self, tokens: np.ndarray, step: int) -> np.ndarray:
         """The outlines of up to two tokens that go on from a segment's edge without a space."""
         near = self._gaps[tokens + max(step, 0)] == _TOUCHING
-        far = near & (self._gaps[tokens + step + max(step, 0)] == _TOUCHING) & (self._token.closes[tokens + 2 * step] > 0)
-        return mix(self._token.outline[tokens + step] * near, far)
+        far = near & (self._gaps[tokens + step + max(step, 0)] == _TOUCHING)
+        return mix(self._token.outline[tokens + step] * near, self._token.closes[tokens + 2 * step] * far)

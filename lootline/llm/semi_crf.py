@@ -76,7 +76,7 @@ class SemiCRF:
                 by_weights.step_scattered(np.repeat(excess[matter], slots.shape[1], axis=0), slots.ravel())
 
     def expectations(self, sequences: np.ndarray, candidates: Candidates) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward over short sequences: each candidate's probability per kind, and the transitions' counts."""
+        """Each candidate's probability per kind, and the transitions' counts, by forward-backward over short lines."""
         starts, ends, kinds = candidates.starts, candidates.starts + candidates.lengths, len(self.transitions)
         factors, moves = np.exp(self.scores(candidates)), np.exp(self.transitions)
         shape = (sequences.max() + 1, ends.max() + 2)

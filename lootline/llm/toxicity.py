@@ -86,7 +86,7 @@ def language_thresholds(scores: DataFrame, labels: DataFrame, min_rows: int = MI
 
 
 def judge(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """``scores`` with their language's ``threshold``, or the default, and whether they reach it and are ``rejected``."""
+    """``scores`` with their language's ``threshold``, or the default; those that reach it are ``rejected``."""
     thresholds = stored(language_thresholds(scores, labels), "thresholds")
     return (
         salted_lookup(scores, thresholds, ["lang"], hot_groups(scores, ["lang"]))

@@ -46,7 +46,7 @@ def test_matches_equal_those_of_a_scan(spark, tmp_path, slop):
     draw = random.Random(slop)
 
     def babble(length):
-        return "".join(draw.choice(["a", "B", "é", "É", "7"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(length))
+        return "".join(draw.choice("aBéÉ7") + draw.choice([" ", ", ", "_", "\n"]) for _ in range(length))
 
     items = [(number * 5, babble(length)) for number, length in enumerate([3, 4, 5, 6, 9, 0])]
     items += [(7, None), (8, "ONE"), (None, babble(4)), items[0], (9, "ends here starts there")]

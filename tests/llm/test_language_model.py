@@ -39,7 +39,8 @@ class PlainModel:
         trigrams = trigrams_of(text)
         assert row["n_tokens"] == len(trigrams)
         assert row["n_known"] == sum(word in self.vocabulary for *_, word in trigrams)
-        assert row["base_score"] == pytest.approx(sum(math.log10(self.unigram(word)) for *_, word in trigrams), rel=1e-9)
+        base = sum(math.log10(self.unigram(word)) for *_, word in trigrams)
+        assert row["base_score"] == pytest.approx(base, rel=1e-9)
         exact = sum(math.log10(self.probability(*trigram)) for trigram in trigrams)
         assert row["score"] == pytest.approx(exact, abs=len(trigrams) * STEP / 2)
 

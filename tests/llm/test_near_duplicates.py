@@ -52,7 +52,8 @@ def test_samples_agree_as_often_as_weighted_jaccard_says(spread):
 def test_weights_are_exact_also_for_a_shingle_in_every_document(spark):
     texts = [f"{prose(number % 40, 6)} {prose(-number, 3)} the same five last words" for number in range(1, 120)]
     found = records(shingle_vectors(texts_by_id(documents(spark, texts)), 5, 0).orderBy("doc_id"))
-    assert [row["shared"] + row["private"] for row in found] == pytest.approx([bag.total() for bag in vectors_of(texts)])
+    totals = [vector.total() for vector in vectors_of(texts)]
+    assert [row["shared"] + row["private"] for row in found] == pytest.approx(totals)
 
 
 @pytest.mark.parametrize("tile_weight", [4_000, 500_000])

@@ -24,7 +24,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "@", "b.c", "_", ".", " ", "-", "+", "(", "1.", "255", "256", "0000", "4111 1111 ", "1111", "é", "😀", "٣"]
+FRAGMENTS = [*"a@_. -+(é😀٣", "b.c", "1.", "255", "256", "0000", "4111 1111 ", "1111"]
 
 
 def plain_spans(text):
@@ -57,7 +57,8 @@ def test_the_linear_search_equals_the_plain_patterns(text):
 @pytest.mark.parametrize("seed", range(5))
 def test_inference_equals_trying_every_labelling(seed):
     draw, model = np.random.default_rng(seed), SemiCRF(2)
-    spans = [(start, length) for start in range(5) for length in (1, 2, 3) if start + length <= 5 and draw.random() < 0.7]
+    spans = [(start, length) for start in range(5) for length in (1, 2, 3) if start + length <= 5]
+    spans = [span for span in spans if draw.random() < 0.7]
     candidates = Candidates(*np.array(spans).T, np.arange(len(spans))[:, None])
     model.weights[: len(spans)], model.transitions = draw.normal(size=(len(spans), 2)), draw.normal(size=(2, 2))
 
@@ -94,7 +95,8 @@ def test_the_model_adds_what_the_patterns_miss(spark, tagger):
         "paid 4111111111111112 4111111111111111 twice": "paid 4111111111111112 [CARD] twice",
         "see +1 (212) 555-0147 192.0.2.133 too": "see [PHONE] [IP] too",
     }
-    clean = "Version 2.0 of 2024-03-15 10:30:00 cost 1,299.00 (1999-2004), see 300.1.2.3 and page 17 of 4111111111111112."
+    clean = "Version 2.0 of 2024-03-15 10:30:00 cost 1,299.00 (1999-2004),"
+    clean += " see 300.1.2.3 and page 17 of 4111111111111112."
     found = find_personal_data(documents(spark, [*cases, clean]), tagger, mask=True)
     assert [text for _, text in rows_of(found.select("doc_id", "text"))] == [*cases.values(), clean]
 

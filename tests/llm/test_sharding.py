@@ -71,6 +71,7 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_balances_the_sample(spark, sample_data):
     rows = records(queries.balanced_shards(spark, sample_data))
-    assert sorted(row["doc_id"] for row in rows) == sorted(row["doc_id"] for row in sample_rows(sample_data, "documents"))
+    ids = [row["doc_id"] for row in sample_rows(sample_data, "documents")]
+    assert sorted(row["doc_id"] for row in rows) == sorted(ids)
     loads = loads_of(rows)
     assert sorted(loads) == list(range(16)) and max(loads.values()) < 1.15 * min(loads.values())

@@ -40,7 +40,8 @@ def test_gradients_equal_finite_differences():
         scores = model._forward(windows)[1]
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    for weights, gradient in zip([*(getattr(model, name) for name in names), windows], model.gradients(windows, labels)):
+    inputs = [*(getattr(model, name) for name in names), windows]
+    for weights, gradient in zip(inputs, model.gradients(windows, labels), strict=True):
         nudge, before = 1e-7 * draw.normal(size=weights.shape) * (gradient != 0), loss()
         weights += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
@@ -75,7 +76,8 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
 def test_each_language_gets_the_threshold_that_its_labels_ask_for(spark):
     classes = [("low", 0.11, 0.32, 10), ("high", 0.81, 0.99, 10), (None, 0.01, 0.52, 10), ("rare", 0.01, 0.32, 9)]
     rows = [(lang, (clean, toxic)[label], label) for lang, clean, toxic, size in classes for label in (0, 1) * size]
-    scored = literal_table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    scored = literal_table(spark, numbered, "doc_id long, lang string, score double, toxic int")
     judged = judge(scored.drop("toxic"), scored).groupBy("lang", "threshold").agg(F.count_if("rejected"))
     assert rows_of(judged) == [(None, 0.5, 10), ("high", 0.85, 10), ("low", 0.3, 10), ("rare", 0.7, 0)]
 

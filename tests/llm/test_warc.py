@@ -57,7 +57,8 @@ def test_pages_survive_the_archive_and_warc_files(spark, tmp_path):
     assert Counter(rows_of(kinds)) == {("response",): 36, ("revisit",): 3}
 
     warc.write_warc(archive.records(), str(tmp_path / "files"))
-    assert rows_of(warc.read_warc(spark, str(tmp_path / "files"))) == rows_of(archive.records().select("header", "payload"))
+    reread = warc.read_warc(spark, str(tmp_path / "files"))
+    assert rows_of(reread) == rows_of(archive.records().select("header", "payload"))
 
 
 def test_foreign_records_are_kept_exactly(spark, tmp_path):
@@ -65,7 +66,8 @@ def test_foreign_records_are_kept_exactly(spark, tmp_path):
     archive = ContentArchive(spark, str(tmp_path / "archive"))
     archive.store_records(warc.read_warc(spark, str(tmp_path / "crawl.warc")))
     assert archive.table("payloads").count() == 3
-    assert b"".join(sorted((record for record, in rows_of(archive.records().select("record"))), key=FOREIGN.index)) == FOREIGN
+    records = [record for (record,) in rows_of(archive.records().select("record"))]
+    assert b"".join(sorted(records, key=FOREIGN.index)) == FOREIGN
 
 
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
