@@ -77,10 +77,10 @@ def test_help_says_what_each_named_query_does(capsys):
     assert "The players who bought something." in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("command", "table"), [(["publish", "--live"], "live_event_messages"), (["flow"], "purchases")])
+@pytest.mark.parametrize(("command", "table"), [("publish --live", "live_event_messages"), ("flow", "purchases")])
 def test_requests_can_be_published_live(lootline, warehouse, feed, command, table):
     feed.deliver(api_requests=[request(1, "/purchase_a_sword/fang")], item_prices=PRICES, starter_guilds=STARTERS)
-    lootline(*command, "--data", feed.folder, "--once")
+    lootline(*command.split(), "--data", feed.folder, "--once")
     assert rows_of(warehouse.table(table).select("cost")) == [(9,)]
 
 

@@ -65,7 +65,8 @@ def test_events_equal_those_of_a_plain_loop(game_inputs, seed):
     all_overwritten = request(-1, "/", host=None, headers=[("event_type", "{x},")], user_agent=None, accept=None)
     requests = [*awkward_tables(seed)["api_requests"], all_overwritten]
     log, prices, starters = game_inputs(requests)
-    expected, events = events_one_by_one(requests), records(request_events(log, prices, guilds.starting_counters(starters)))
+    expected = events_one_by_one(requests)
+    events = records(request_events(log, prices, guilds.starting_counters(starters)))
     assert sorted(event["request_id"] for event in events) == sorted(expected)
     for event in events:
         own, headers = expected[event["request_id"]]

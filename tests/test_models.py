@@ -114,7 +114,8 @@ def test_a_long_price_list_is_no_obstacle(table_of, warehouse):
     prices = [(f"item{number:04d}", "sword", 1) for number in range(5_000)]
     pairs = [purchase(f"p{n // 2}/{copy}", name, 1) for n, (name, *_) in enumerate(prices) for copy in range(2)]
     history = [*pairs, purchase("ann", "item4998", 1), purchase("ann", "item4999", 1, 20 * DAY)]
-    offered = recommender.recommend_items(table_of("landed_purchases", history), table_of("item_prices", prices), warehouse)
+    inputs = table_of("landed_purchases", history), table_of("item_prices", prices)
+    offered = recommender.recommend_items(*inputs, warehouse)
     assert offered.count() == 5 * 5_001
     assert rows_of(offered.where("host = 'ann' AND score > 0").select("place", "item_name")) == [(1, "item4999")]
 

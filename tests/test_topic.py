@@ -34,7 +34,7 @@ def test_peeking_reaches_across_wide_gaps(feed):
 
 
 def test_the_head_of_a_long_topic_is_short_and_misses_no_partition(feed):
-    feed.send(*(message(offset, None) for offset in range(100, 60_000)), message(7, None), message(9, None, partition=1))
+    feed.send(*(message(offset, None) for offset in [*range(100, 60_000), 7]), message(9, None, partition=1))
     assert rows_of(feed.topic.head(2).select("msg_partition", "msg_offset")) == [(0, 7), (0, 100), (0, 101), (1, 9)]
 
 

@@ -51,7 +51,8 @@ def test_spend_around_first_join(answer):
     costs = {-WEEK - MOMENT: 1, -WEEK: 2, -MOMENT: 4, 0: 8, 1: None, WEEK - MOMENT: 16, WEEK: 32, "noon": 64}
     purchases = [purchase("ann", "edge", cost, when) for when, cost in costs.items()]
     joins = [join("ann", "owl", 0), join("ann", "owl", DAY), join("ann", None, -1), join("bob", "owl", 7)]
-    assert answer("spend_around_first_join", landed_purchases=purchases, landed_guilds=[*joins, join(None, "owl", 0)]) == [
+    joins.append(join(None, "owl", 0))
+    assert answer("spend_around_first_join", landed_purchases=purchases, landed_guilds=joins) == [
         ("ann", second(0), 2, 6, 3, 24),
         ("bob", second(7), 0, 0, 0, 0),
     ]
@@ -149,7 +150,8 @@ def test_guild_rosters(answer):
 
 
 def test_guild_daily_members(answer):
-    reports = [("owl", 1, 9), ("owl", 2, 3), ("owl", 2, 4), ("wren", DAY, 1), ("wren", 2 * DAY, None), ("owl", 4 * DAY, 2)]
+    reports = [("owl", 1, 9), ("owl", 2, 3), ("owl", 2, 4), ("owl", 4 * DAY, 2)]
+    reports += [("wren", DAY, 1), ("wren", 2 * DAY, None)]
     guilds = [guild_event(None, name, when, count=count) for name, when, count in reports]
     assert answer("guild_daily_members", landed_guilds=guilds) == [
         ("owl", march(3), 4, None),
