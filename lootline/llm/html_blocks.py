@@ -185,6 +185,7 @@ class _Reader:
 def _mark_furniture(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.holds_title |= element.holds_title
+        element.parent.holds_article |= element.holds_article
         element.parent.characters += 0 if element.furniture else element.characters
     for element in elements[1:]:
         # A wrapper around the article, or the title and much of the text, is no furniture whatever it is called.
