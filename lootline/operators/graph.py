@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.operators.joins import lookup
-from lootline.operators.lineage import written
+from lootline.operators.lineage import discard, written
 from lootline.sources.literals import literal_table
 
 _ITERATIONS_PER_WRITE = 5
@@ -18,7 +18,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = written(links.select("high", "low"), "links")
     while not _only_stars(links):
-        links = written(_small_star(_large_star(links)), "links")
+        earlier, links = links, written(_small_star(_large_star(links)), "links")
+        discard(earlier)
     centres = links.select(F.col("high").alias("node"), "low")
     return nodes.join(centres, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
 
@@ -61,12 +62,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     transfers = written(_transfers(edges, damping, even), "transfers")
     start = literal_table(nodes.sparkSession, [(None, even)], f"{nodes.schema.toNullable().toDDL()}, amount double")
 
-    amounts = start
+    amounts, kept = start, []
     for remaining in reversed(range(iterations)):
         moved = lookup(transfers, amounts, ["node"], "inner").select("target", F.col("amount") * F.col("rate"))
         amounts = start.union(moved).groupBy("node").agg(F.sum("amount").alias("amount"))
         if remaining % _ITERATIONS_PER_WRITE == 0:
             amounts = written(amounts, "amounts")
+            discard(*kept)
+            kept = [amounts]
+    discard(transfers)
     base = amounts.where(F.col("node").isNull()).select("amount").scalar()
     return nodes.join(amounts, "node", "left").select("node", (F.coalesce("amount", F.lit(0.0)) + base).alias("score"))
 

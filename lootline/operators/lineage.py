@@ -3,9 +3,14 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lootline.storage import Storage
+
+_written_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
@@ -37,4 +42,12 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = fresh_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _written_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete results of :func:`written` that nothing will read again."""
+    for table in tables:
+        Storage(table.sparkSession).remove_folder(_written_folders.pop(table))

@@ -13,13 +13,14 @@ from lootline.operators.balance import MIN_HOT_ROWS, hot_groups, spread
 from lootline.operators.cooccurrence import common_members
 from lootline.operators.graph import connected_components, pagerank
 from lootline.operators.joins import lookup, salted_lookup, without
-from lootline.operators.lineage import checkpointed, shared_folder, written
+from lootline.operators.lineage import checkpointed, discard, shared_folder, written
 from lootline.operators.ordered import Ordered, drop_copies
 from lootline.operators.overlap import overlapping_sets
 from lootline.operators.ranking import top_places
 from lootline.operators.sessions import merge_sessions
 from lootline.sources.literals import literal_table
 from tests.comparing import rows_of
+from tests.failures import local
 
 
 def largest_share(rows):
@@ -174,6 +175,16 @@ def test_two_such_members_pair_nothing_up_in_sets_that_need_more(spark):
     assert overlapping_sets(memberships, 2, Fraction(1, 10)).count() == 0
 
 
+def test_only_a_table_written_in_this_run_can_be_discarded(spark):
+    table = written(spark.range(3), "numbers")
+    path = local(table.inputFiles()[0])
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(path.parent)))
+    assert path.exists()
+    discard(table)
+    assert not path.parent.exists()
+
+
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = random.Random(3).sample(range(100), 100)
     links = [sorted(pair) for pair in zip(chain, chain[1:])] + [[leaf, 150] for leaf in range(100, 150)]
