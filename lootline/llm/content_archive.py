@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lootline.llm import warc
-from lootline.llm.execution import releasing_shuffles
+from lootline.llm.execution import frugally
 from lootline.operators.balance import hot_groups
 from lootline.operators.joins import salted_lookup
 
@@ -48,7 +48,7 @@ class ContentArchive:
         self._write(headers, "headers")
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        with releasing_shuffles(self._spark):
+        with frugally(self._spark):
             rows.write.parquet(f"{self._folder}/{name}", compression="zstd")
 
     def records(self) -> DataFrame:

@@ -1,7 +1,6 @@
 """Turning documents into SentencePiece ids and back, row by row and without a shuffle."""
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lootline.llm.arrays import offsets_of
 from lootline.llm.corpus import texts
-from lootline.llm.execution import Batches, map_batches, stretches, text_slices
+from lootline.llm.execution import Batches, kept_by_worker, map_batches, stretches, text_slices
 from lootline.llm.viterbi import PieceModel
 from lootline.operators.balance import spread
 
@@ -23,7 +22,7 @@ _BYTES_PER_BATCH = 1 << 20
 
 
 class _Codec:
-    """A model applied to Arrow arrays."""
+    """A model applied to Arrow arrays. It gets faster as it meets the same words again."""
 
     def __init__(self, serialised: bytes):
         self._model = PieceModel(serialised)
@@ -41,12 +40,6 @@ class _Codec:
         return pa.array([text.removeprefix(prefix) for text in pc.binary_join(pieces, b"").to_pylist()], pa.binary())
 
 
-@lru_cache(maxsize=1)
-def _codec(serialised: bytes) -> _Codec:
-    """A worker keeps its codec, and the words that it has met, from task to task."""
-    return _Codec(serialised)
-
-
 def _shared_model(spark: SparkSession, model_path: str | None) -> Broadcast:
     if model_path is None:
         if "TOKENIZER_DIR" not in os.environ:
@@ -65,7 +58,7 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     model = _shared_model(docs.sparkSession, model_path)
 
     def run(batches: Batches) -> Batches:
-        codec = _codec(model.value)
+        codec = kept_by_worker(_Codec, model.value)
         for batch in text_slices(batches, _BYTES_PER_BATCH):
             ids = codec.encode(batch["text"])
             lossless = pc.equal(codec.decode(ids), batch["text"].cast(pa.binary()))
@@ -85,7 +78,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     model = _shared_model(encoded.sparkSession, model_path)
 
     def run(batches: Batches) -> Batches:
-        codec = _codec(model.value)
+        codec = kept_by_worker(_Codec, model.value)
         for batch in batches:
             for rows in stretches(pc.list_value_length(batch["ids"]).to_numpy() + 1, _BYTES_PER_BATCH):
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": codec.decode(batch["ids"][rows])})

@@ -1,12 +1,15 @@
 """Running NumPy over batches of text on the executors, and keeping intermediate results in shared storage."""
 
+import gc
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial, wraps
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -20,28 +23,43 @@ from lootline.operators.lineage import fresh_folder, written
 from lootline.storage import Storage
 
 Batches = Iterator[pa.RecordBatch]
+Made = TypeVar("Made")
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    # Free a write's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 _supplied: WeakSet[SparkContext] = WeakSet()
+# What a worker keeps from task to task, under the name of the step that it works on.
+_kept: dict[str, dict] = {}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each enclosed write when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the enclosed writes with settings that spare disk and memory."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL}
     try:
+        for name, value in _FRUGAL.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, into a table under ``spark.checkpoint.dir``, and free the shuffles that it took."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return written(rows, label)
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow and NumPy have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def supply_executors(spark: SparkSession) -> None:
     """Send this library's source to the executors, once, so that it need not be installed there."""
     package = Path(lootline.__file__).parent
@@ -58,9 +76,28 @@ def supply_executors(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
+    """``mapInArrow`` for a function that uses this library. Workers are reused, so it tidies up after each task."""
     supply_executors(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(wraps(function)(partial(_run_task, function, uuid.uuid4().hex)), schema)
+
+
+def _run_task(function: Callable[[Batches], Batches], step: str, batches: Batches) -> Batches:
+    if step not in _kept:
+        had_any = any(_kept.values())
+        _kept.clear()
+        _kept[step] = {}
+        if had_any:
+            gc.collect()
+    yield from function(batches)
+    release_memory()
+
+
+def kept_by_worker(make: Callable[[Hashable], Made], argument: Hashable) -> Made:
+    """``make(argument)``, made once for all the tasks that a worker runs of the current :func:`map_batches`."""
+    (made,) = _kept.values()
+    if (make, argument) not in made:
+        made[make, argument] = make(argument)
+    return made[make, argument]
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lootline.llm.arrays import offsets_of, owners, ranges
 from lootline.llm.corpus import texts_by_id
-from lootline.llm.execution import Batches, map_batches, stretches, text_slices
+from lootline.llm.execution import Batches, frugally, map_batches, stretches, text_slices
 from lootline.llm.parcels import pack, unpack
 from lootline.llm.words import BY_PUNCTUATION, split_words
 from lootline.operators.balance import spread
@@ -53,7 +53,9 @@ def write_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES
                 }
             )
 
-    map_batches(spread(texts_by_id(docs), ["doc_id"]), build, _SCHEMA).write.options(**_LARGE_ROWS).parquet(folder)
+    segments = map_batches(spread(texts_by_id(docs), ["doc_id"]), build, _SCHEMA)
+    with frugally(docs.sparkSession):
+        segments.write.options(**_LARGE_ROWS).parquet(folder)
     return read_index(docs.sparkSession, folder)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from lootline.llm.adam import Adam
-from lootline.llm.arrays import mix, offsets_of, owners, places_in
+from lootline.llm.arrays import mix, offsets_of, places_in
 from lootline.llm.words import BY_PUNCTUATION, hash_words, split_words
 
 DIMENSIONS = 8
@@ -40,25 +40,30 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return features, [np.append(codes, blank) for codes in np.split(words.codes, offsets_of(words.lengths)[1:])[:-1]]
 
 
-def _single_cause_chances(bags: Sequence[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
-    """Each feature's chance of making a text positive on its own, fitted to bags of features as a noisy OR.
+def _starting_point(
+    features: np.ndarray, sequences: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that several texts have, and each one's chance of making a text positive on its own.
 
     Max pooling learns only from the one window that a filter picks, and from a random start that is rarely the
-    telling one. These chances point a first filter to it.
+    telling one. These chances, fitted as a noisy OR, point a first filter to it.
     """
-    texts_with = np.zeros(features)
-    for bag in bags:
+    keys, numbers = np.unique(features, return_inverse=True)
+    texts_with, positives = np.zeros(len(keys)), []
+    for words, label in zip(sequences, labels, strict=True):
+        bag = np.unique(numbers[words])[1:].astype(np.int32)
         texts_with[bag] += 1
-    positives = [bag for bag, label in zip(bags, labels, strict=True) if label]
-    if not positives:
-        return np.zeros(features)
-    text, feature = owners(np.array([len(bag) for bag in positives])), np.concatenate(positives)
-    chances = np.full(features, 1e-3)
+        if label:
+            positives.append(bag)
+
+    chances = np.full(len(keys), 1e-3)
     for _ in range(40):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chances)[feature]) - 1e-3)
-        chances *= np.bincount(feature, 1 / explained[text], features) / (texts_with + 1)
+        harmless, credit = np.log1p(-chances), np.zeros(len(keys))
+        for bag in positives:
+            credit[bag] -= 1 / np.expm1(harmless[bag].sum() - 1e-3)
+        chances *= credit / (texts_with + 1)
     # A feature that explains no more than one text has probably just memorised it.
-    return np.maximum(chances - 1 / (texts_with + 1), 0)
+    return keys[texts_with > 1], np.maximum(chances - 1 / (texts_with + 1), 0)[texts_with > 1]
 
 
 class TextCNN:
@@ -83,11 +88,9 @@ class TextCNN:
     def fit(cls, texts: pa.Array, labels: np.ndarray, epochs: int = 4) -> "TextCNN":
         """Learn labels of 0 and 1. Without an example of 1, every text scores near 0."""
         features, sequences = _features(texts)
-        model = cls(np.unique(features[features != 0]))
-        rows = places_in(model._keys, features.ravel()).reshape(features.shape).astype(np.int32)
-
-        bags = [np.unique(found[found >= 0]) for found in (rows[words] for words in sequences)]
-        model.embeddings[:-1, 0] = _single_cause_chances(bags, labels, len(model._keys))
+        keys, chances = _starting_point(features, sequences, labels)
+        model, rows = cls(keys), places_in(keys, features.ravel()).reshape(features.shape).astype(np.int32)
+        model.embeddings[:-1, 0] = chances
         model.filters[0, 0], model.output[0] = np.eye(DIMENSIONS)[0], 12
 
         dense = [model.filters, model.filter_biases, model.output, model.output_bias]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.llm.corpus import document_id, texts, whole_text, without_documents
-from lootline.llm.execution import Batches, map_batches, stored, text_slices
+from lootline.llm.execution import Batches, map_batches, release_memory, stored, text_slices
 from lootline.llm.text_cnn import TextCNN
 from lootline.operators.balance import hot_groups, spread
 from lootline.operators.joins import salted_lookup
@@ -47,7 +47,9 @@ def train_classifier(
         drawn.append(first.filter(np.cumsum(first["bytes"].to_numpy()) <= sample_bytes))
     chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(drawn), candidates.schema))
     sample = rows.join(chosen, "draw").select("draw", "text", "toxic").distinct().toArrow().sort_by("draw")
-    return TextCNN.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    classifier = TextCNN.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    release_memory()
+    return classifier
 
 
 def toxicity_scores(docs: DataFrame, classifier: TextCNN) -> DataFrame:

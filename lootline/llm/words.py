@@ -10,6 +10,9 @@ import xxhash
 
 from lootline.llm.arrays import offsets_of
 
+# NumPy allocates from this pool too, so it can reuse what the splitting has freed.
+_POOL = pa.system_memory_pool()
+
 
 def _folding(separator: bytes) -> bytes:
     """A byte translation that lower-cases A-Z and then turns whatever matches ``separator`` into a space."""
@@ -30,22 +33,24 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, folding: bytes) -> Words:
     """The lower-cased words of texts that are not null, split ``BY_SPACE`` or ``BY_PUNCTUATION``."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    folded = content[offsets[0] : offsets[-1]].to_pybytes().translate(folding) if content else b""
-    spaced = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(folded))
-
     # Trimming leaves no empty word but the one that an empty text is split into.
-    trimmed = pc.ascii_trim_whitespace(spaced)
-    has_words = pc.binary_length(trimmed).to_numpy() > 0
-    lists = pc.ascii_split_whitespace(trimmed.filter(has_words))
-    lengths = np.zeros(len(texts), np.int64)
+    texts = pc.ascii_trim_whitespace(_folded(texts.cast(pa.large_string()), folding), memory_pool=_POOL)
+    has_words = pc.binary_length(texts).to_numpy() > 0
+    texts = pc.filter(texts, has_words, memory_pool=_POOL)
+    lists = pc.ascii_split_whitespace(texts, memory_pool=_POOL)
+    lengths = np.zeros(len(has_words), np.int64)
     lengths[has_words] = pc.list_value_length(lists).to_numpy()
-    encoded = lists.flatten().dictionary_encode()
+    encoded = pc.dictionary_encode(lists.flatten(), memory_pool=_POOL)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), lengths)
 
 
+def _folded(texts: pa.LargeStringArray, folding: bytes) -> pa.LargeStringArray:
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    folded = content[offsets[0] : offsets[-1]].to_pybytes().translate(folding) if content else b""
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(folded))
+
+
 def hash_words(vocabulary: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
     words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
