@@ -4,14 +4,13 @@ Free-form headers are left out: they can overwrite any field of an event, and a
 """
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lootline.analytics.report import publish_player_report
-from lootline.game.message_log import MESSAGE_LOG, publish_requests
+from lootline.game.message_log import derive_from_log, publish_requests
 from lootline.ingest.events import EVENT_TABLES, EventTable, table_rows
 from lootline.session import side_by_side
 from lootline.sinks.idempotent import DATE
@@ -26,15 +25,7 @@ def _trusted(requests: DataFrame) -> DataFrame:
 
 
 def _land_published(table: EventTable, warehouse: Warehouse) -> None:
-    """Land again the days of the message log that were rewritten since the table last followed it."""
-    sources, landed = warehouse.parts(warehouse.require(MESSAGE_LOG)), warehouse.current(table.name)
-    if landed and "sources" not in landed.notes:
-        raise ValueError(f"{table.name} was not landed from the message log; use a different warehouse")
-    stale = [day for day, folder in sources.items() if not landed or landed.notes["sources"].get(day) != folder]
-    if stale or not landed:
-        messages = warehouse.table(MESSAGE_LOG).where(F.col(DATE).isin(list(map(date.fromisoformat, stale))))
-        rows = table_rows(messages, table, [DATE])
-        warehouse.commit(warehouse.stage(table.name, rows, [DATE], sources=sources), stale)
+    derive_from_log(warehouse, table.name, lambda messages: table_rows(messages, table, [DATE]))
 
 
 def report_from_requests(

@@ -6,8 +6,9 @@ closed with. Earlier days are neither replayed nor rewritten, and no request is
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from lootline.functions.clock import utc_date
 from lootline.game.guilds import REPLAY_ORDER, closing_counters, starting_counters
 from lootline.game.publishing import as_messages, logged_events, request_events, unrouted_requests
 from lootline.operators.stacking import union_all
-from lootline.session import side_by_side
+from lootline.session import together
 from lootline.sinks.database import TableVersion
 from lootline.sinks.idempotent import DATE
 from lootline.sinks.warehouse import Warehouse
@@ -42,10 +43,27 @@ def _progress(requests: DataFrame, saved: Mapping) -> dict:
     return after({}, requests)
 
 
+def derive_from_log(warehouse: Warehouse, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep a table at what ``derive`` makes of each day of the log, redoing only the days that were rewritten."""
+    sources, derived = warehouse.parts(warehouse.require(MESSAGE_LOG)), warehouse.current(name)
+    if derived and "sources" not in derived.notes:
+        raise ValueError(f"{name} was not made from the message log; use a different warehouse")
+    stale = [day for day, folder in sources.items() if not derived or derived.notes["sources"].get(day) != folder]
+    if derived and not stale:
+        return warehouse.table(name)
+    messages = warehouse.table(MESSAGE_LOG).where(F.col(DATE).isin(list(map(date.fromisoformat, stale))))
+    return warehouse.commit(warehouse.stage(name, derive(messages), [DATE], sources=sources), stale)
+
+
+def _daily_closings(messages: DataFrame) -> DataFrame:
+    return closing_counters(logged_events(messages, DATE), REPLAY_ORDER, DATE).hint("rebalance", DATE)
+
+
 def _counters_before(day: date, starters: DataFrame, warehouse: Warehouse) -> DataFrame:
-    if warehouse.current(CLOSINGS) is None:
+    if warehouse.current(MESSAGE_LOG) is None:
         return starting_counters(starters)
-    known = union_all([starting_counters(starters), warehouse.table(CLOSINGS).where(F.col(DATE) < day)])
+    closings = derive_from_log(warehouse, CLOSINGS, _daily_closings).where(F.col(DATE) < day)
+    known = union_all([starting_counters(starters), closings])
     return known.groupBy("guild_name").agg(F.max_by("member_cnt", F.struct(DATE)).alias("member_cnt"))
 
 
@@ -65,19 +83,15 @@ def publish_requests(requests: DataFrame, prices: DataFrame, starters: DataFrame
     days = [day for day in progress["by_day"] if day >= first_day]
     again = requests.where(F.col("ts") >= F.lit(f"{first_day} 00:00:00Z").cast("timestamp"))
 
-    def stage(name: str, rows: DataFrame, time: str, **notes: object) -> TableVersion:
+    def stage(name: str, rows: DataFrame, time: str = "ts", **notes: object) -> TableVersion:
         return warehouse.stage(name, rows.withColumn(DATE, utc_date(time)).hint("rebalance", DATE), [DATE], **notes)
 
     def stage_messages() -> TableVersion:
         events = request_events(again, prices, _counters_before(date.fromisoformat(first_day), starters, warehouse))
         return stage(MESSAGE_LOG, as_messages(events), "msg_timestamp", **progress)
 
-    jobs = stage_messages, lambda: stage(UNROUTED, unrouted_requests(again), "ts")
-    messages, unrouted = side_by_side(warehouse.spark, lambda job: job(), jobs)
-    events = logged_events(warehouse.spark.read.schema(messages.schema).parquet(messages.folder), DATE)
-    closings = closing_counters(events, REPLAY_ORDER, DATE).hint("rebalance", DATE)
-    for version in (unrouted, warehouse.stage(CLOSINGS, closings, [DATE])):
-        warehouse.commit(version, days)
+    messages, unrouted = together(warehouse.spark, stage_messages, partial(stage, UNROUTED, unrouted_requests(again)))
+    warehouse.commit(unrouted, days)
     return logged_events(warehouse.commit(messages, days))
 
 

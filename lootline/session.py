@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Without this, a session that queries a table by name would never see what a stream lands in it later.
     "spark.sql.metadataCacheTTLSeconds": "10",
+    # Recording the call site of every expression would cost a micro-batch a good part of its time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,3 +41,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [outcome.result() for outcome in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """:func:`side_by_side` for a few different jobs."""
+    return side_by_side(spark, lambda job: job(), jobs)

@@ -5,6 +5,8 @@ A run of steps on a counter with a floor is summed up by four numbers, whatever
 reads again only the requests of the minutes whose steps it changes, and folds the summaries from there on.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,7 @@ from lootline.operators.joins import matching
 from lootline.operators.lineage import checkpointed
 from lootline.operators.ordered import Ordered
 from lootline.operators.stacking import union_all
+from lootline.session import together
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
 from lootline.sinks.warehouse import Warehouse
 from lootline.streaming.guilds import GUILD_REQUEST
@@ -63,10 +66,16 @@ class TotalCounter:
         in_doubt = matching(self._idle.read(since=first_day), founded.select(*GUILD))
         actions = with_existence(arrived.unionByName(in_doubt), register_of(self._starters, foundings)).distinct()
         steps = checkpointed(actions.withColumn("step", total_step()))
-        self._steps.add(steps)
-        self._idle.add(steps.where(F.col("step") == 0))
-        self._minutes.upsert(_by_minute(checkpointed(self._steps.around(steps))), batch_id)
+        changed = checkpointed(self._steps.around(steps).union(steps.select("request_id", "ts", "step")))
+        together(
+            batch.sparkSession,
+            lambda: self._steps.add(steps),
+            lambda: self._idle.add(steps.where(F.col("step") == 0)),
+            lambda: self._sum_up(changed, first_day, first_hour, batch_id),
+        )
 
+    def _sum_up(self, changed: DataFrame, first_day: date, first_hour: int, batch_id: int) -> None:
+        self._minutes.upsert(_by_minute(changed), batch_id)
         rewind_to = F.timestamp_micros(F.lit(first_hour))
         settled = self._hours.read(before=batch_id).where(F.col("hour_start") < rewind_to)
         (opening,) = settled.agg(F.max_by("closing_total", "hour_start")).first()
@@ -76,7 +85,7 @@ class TotalCounter:
 
 def _by_minute(steps: DataFrame) -> DataFrame:
     def by_request(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("minute", *REPLAY_ORDER).agg(F.sum("step").alias("step"))
+        return rows.groupBy("minute", *REPLAY_ORDER).agg(F.min("step").alias("step"))
 
     level = F.col("level")
     steps = steps.withColumn("minute", F.timestamp_micros(bucket_start("ts", MINUTE)))

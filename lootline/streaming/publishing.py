@@ -12,6 +12,7 @@ from lootline.game.guilds import ARRIVAL_ORDER, COUNTERS, GUILD, closing_counter
 from lootline.game.publishing import LOG_SCHEMA, as_messages, request_events, unrouted_requests
 from lootline.operators.joins import unseen
 from lootline.operators.lineage import checkpointed
+from lootline.session import together
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.tables import SCHEMAS
@@ -46,9 +47,12 @@ class Publisher:
         needed = guild_requests(fresh).rollup(*GUILD).count().select(*GUILD)
         counters = checkpointed(self._counters.read(before=batch_id, among=needed))
         events = checkpointed(request_events(fresh, self._prices, counters, ARRIVAL_ORDER))
-        self._counters.upsert(closing_counters(events, ARRIVAL_ORDER), batch_id)
-        self._unrouted.add(unrouted_requests(fresh))
-        self._log.add(as_messages(events).withColumn("batch_id", F.lit(batch_id)))
+        together(
+            requests.sparkSession,
+            lambda: self._counters.upsert(closing_counters(events, ARRIVAL_ORDER), batch_id),
+            lambda: self._unrouted.add(unrouted_requests(fresh)),
+            lambda: self._log.add(as_messages(events).withColumn("batch_id", F.lit(batch_id))),
+        )
 
 
 def publish_live(
