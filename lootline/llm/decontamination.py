@@ -14,6 +14,7 @@ from lootline.llm.execution import Batches, map_batches, stored
 from lootline.llm.postings import Hits, Segment, write_index
 from lootline.llm.words import BY_PUNCTUATION, split_words
 from lootline.operators.lineage import fresh_folder
+from lootline.storage import Storage
 
 WINDOW_WORDS = 10
 # The benchmark is sent to the executors in blocks of about this much text, and the index is read once per block.
@@ -70,6 +71,7 @@ def find_passages(
     A window is ``window`` consecutive words of an item's ``text``, or all its words if it has fewer; an item without
     words has none. It matches where its words follow each other in one document, with at most ``slop`` other words
     among them. Positions count words from 0, the end is exclusive, and stretches may overlap. Item ids are text.
+    The result is stored and no longer needs the index.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     blocks = corpus_size(items)[1] // block_bytes + 1
@@ -120,5 +122,7 @@ def contamination(index: DataFrame, passages: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_passages` finds nothing."""
-    index = write_index(docs, fresh_folder(docs.sparkSession, "postings"))
-    return without_documents(docs, find_passages(index, benchmark, window, slop).select("doc_id").distinct())
+    folder = fresh_folder(docs.sparkSession, "postings")
+    passages = find_passages(write_index(docs, folder), benchmark, window, slop)
+    Storage(docs.sparkSession).remove_folder(folder)
+    return without_documents(docs, passages.select("doc_id").distinct())

@@ -23,6 +23,7 @@ from lootline.llm.ngram_counts import BOUNDARY, CommonWords, common_words, shard
 from lootline.llm.ngram_trie import Trie, encode_trie, map_arrays, nodes_by_level, save_arrays
 from lootline.llm.parcels import PARCELS, block_bytes, bucket_count, by_bucket, loads, parcels_of, scatter, summed
 from lootline.operators.balance import spread
+from lootline.operators.lineage import discard
 from lootline.storage import Storage
 
 # The most words whose counts every task is given.
@@ -128,6 +129,7 @@ class LanguageModel:
         tokens, types = (word_tokens or 0) + documents, word_types + bool(documents)
         ranked = common_words(words, documents, most_common)
         common = spark.sparkContext.broadcast(ranked)
+        discard(words)
 
         def build(batches: Batches) -> Batches:
             for columns in loads(parcels_of(batches)):

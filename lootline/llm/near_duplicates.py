@@ -24,6 +24,7 @@ from lootline.llm.weighted_minhash import WeightedSampler, common_weight
 from lootline.operators.balance import spread
 from lootline.operators.graph import connected_components
 from lootline.operators.joins import lookup
+from lootline.operators.lineage import discard
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -162,7 +163,9 @@ def _components(distinct: DataFrame, vectors: DataFrame, threshold: float) -> Da
     tiles = _tiles(described.withColumn("earlier_buckets", F.slice("buckets", 1, F.col("band"))).drop("buckets"))
     by_tile = _with_vector(tiles, vectors, "doc_id", "vector").groupBy("bucket", "tile")
     further = by_tile.applyInArrow(lambda tile: _tile_links(tile, threshold), "doc_id long, other long")
-    return _connected(nodes, further.union(first.where(F.col("doc_id") != F.col("component"))))
+    components = _connected(nodes, further.union(first.where(F.col("doc_id") != F.col("component"))))
+    discard(members)
+    return components
 
 
 def near_duplicates(
@@ -181,9 +184,10 @@ def near_duplicates(
     threshold -= _ROUNDING
     texts = texts_by_id(docs)
     vectors = stored(shingle_vectors(spread(texts, ["doc_id"]), shingle_words, threshold), "shingle_vectors")
-    sketches = stored(_sketches(vectors, bands, band_rows), "sketches")
-    sketches = stored(with_leader(sketches, "fingerprint", F.col("doc_id")).drop("fingerprint"), "sketches")
+    drawn = stored(_sketches(vectors, bands, band_rows), "sketches")
+    sketches = stored(with_leader(drawn, "fingerprint", F.col("doc_id")).drop("fingerprint"), "sketches")
     components = _components(sketches.where(F.col("doc_id") == F.col("leader")), vectors, threshold)
+    discard(vectors, drawn)
 
     classes = lookup(sketches.select("doc_id", F.col("leader").alias("node")), components, ["node"], "inner")
     class_id = F.coalesce("component", "doc_id")

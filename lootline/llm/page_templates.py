@@ -20,6 +20,7 @@ from lootline.llm.execution import Batches, map_batches, stored, text_slices
 from lootline.llm.html_blocks import Block, Element, Page, read_page
 from lootline.operators.balance import spread
 from lootline.operators.joins import lookup
+from lootline.operators.lineage import discard
 
 # A class is frequent if it is on this many different pages, and on more than this share of its host's.
 MIN_PAGES = 4
@@ -113,7 +114,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     member = F.struct("token", "parent", "is_text", "vector", "times", "prose")
     classes = members.groupBy("host").agg(F.collect_list(member).alias("members"))
     schema = "host string, elements array<long>, texts array<long>, main_slot long"
-    return stored(map_batches(classes, _nested, schema), "templates")
+    templates = stored(map_batches(classes, _nested, schema), "templates")
+    discard(tokenised, tokens)
+    return templates
 
 
 def _nested(batches: Batches) -> Batches:
