@@ -3,7 +3,8 @@
 Documents that agree on a band share a bucket. The groups are those that comparing every pair in every bucket would
 give, but far fewer pairs are compared. Equal vectors count once. Each bucket's members are first compared with
 its most typical one, which links nearly all near copies. Only members that this leaves outside the bucket's
-largest group are then compared with the rest, in tiles of bounded size, and only until they are linked.
+largest group are then compared with the rest, in tiles of bounded size, and only until they are linked: in a huge
+bucket these strays meet a growing share of the members, and few are left for the whole.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ BAND_ROWS = 5
 # One side of a tile holds about this much weight, where each document counts for an extra thousand.
 _TILE_WEIGHT = 500_000
 _DOCUMENT_WEIGHT = 1_000
+_REACH_GROWTH = 4
 _ROUNDING = 1e-9
 
 
@@ -92,43 +94,55 @@ def _leader_links(members: DataFrame, vectors: DataFrame, threshold: float) -> D
     return map_batches(_with_vector(pairs, vectors, "other", "theirs"), verify, "doc_id long, other long")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal out the buckets that hold several components, so that each stray meets each member in exactly one tile."""
-    weight = F.sum(F.col("shared") + _DOCUMENT_WEIGHT).alias("weight")
-    divided = (
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several components: the ``largest``, their ``lightest`` member, and tile ``columns``."""
+    return (
         members.groupBy("bucket", "component")
-        .agg(weight)
+        .agg(F.sum("load").alias("load"), F.min(F.col("shared") + F.col("private")).alias("lightest"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / _TILE_WEIGHT).alias("rows"),
-            F.ceil(F.sum("weight") / _TILE_WEIGHT).alias("columns"),
+            F.count("*").alias("components"),
+            F.max(F.struct("load", "component"))["component"].alias("largest"),
+            F.min("lightest").alias("lightest"),
+            F.ceil(F.sum("load") / _TILE_WEIGHT).alias("columns"),
         )
-        .where(F.col("rows") > 0)
+        .where(F.col("components") > 1)
     )
 
+
+def _tiles(members: DataFrame, buckets: DataFrame, threshold: float, reach: int) -> DataFrame:
+    """Deal out some buckets, so that each stray meets each member of the first ``reach`` columns in one tile."""
+    has_a_chance = F.col("shared") >= threshold * (F.col("lightest") + F.col("private"))
+    members = lookup(members, buckets, ["bucket"], "inner").where(has_a_chance)
+    is_stray = F.col("component") != F.col("largest")
+    heights = members.where(is_stray).groupBy("bucket").agg(F.ceil(F.sum("load") / _TILE_WEIGHT).alias("rows"))
+
     def own(side: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(side))
+        return F.pmod(F.xxhash64("bucket", "doc_id"), F.col(side))
 
     def tile(row: Column, column: Column) -> Column:
-        return row * F.col("columns") + column
+        return F.struct(row.alias("row"), column.alias("column"))
 
-    is_stray = F.col("component") != F.col("largest")
-    as_partner = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own("columns")))
-    as_stray = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: tile(own("rows"), column))
+    rows, columns = (F.sequence(F.lit(0), count - 1) for count in (F.col("rows"), F.least("columns", F.lit(reach))))
+    as_partner = F.transform(rows, lambda row: tile(row, own("columns")))
+    as_stray = F.transform(columns, lambda column: tile(own("rows"), column))
     return (
-        lookup(members, stored(divided, "divided_buckets"), ["bucket"], "inner")
-        .withColumn("tile", F.explode(F.when(is_stray, F.array_union(as_partner, as_stray)).otherwise(as_partner)))
-        .withColumn("is_stray", is_stray & (F.floor(F.col("tile") / F.col("columns")) == own("rows")))
-        .withColumn("is_partner", F.col("tile") % F.col("columns") == own("columns"))
+        lookup(members.where(is_stray | (own("columns") < reach)), heights, ["bucket"], "inner")
+        .select("*", F.inline(F.when(is_stray, F.array_union(as_partner, as_stray)).otherwise(as_partner)))
+        .where(F.col("column") < reach)
+        .withColumn("is_stray", is_stray & (F.col("row") == own("rows")))
+        .withColumn("is_partner", F.col("column") == own("columns"))
     )
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Links that connect a tile's components as far as all its similar pairs would."""
+    """Links that connect a tile's components as far as all its similar pairs would.
+
+    Each member comes with its ``buckets`` of the bands before this tile's.
+    """
     names = "doc_id", "component", "shared", "private", "is_stray", "is_partner"
     ids, components, shared, private, is_stray, is_partner = (tile[name].to_numpy() for name in names)
-    earlier = tile["earlier_buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    earlier = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     in_largest, vectors = components == tile["largest"][0].as_py(), list(_unpacked(tile["vector"].combine_chunks()))
 
     links, merged = [], components.copy()
@@ -157,13 +171,24 @@ def _components(distinct: DataFrame, vectors: DataFrame, threshold: float) -> Da
     members = stored(members, "bucket_members")
 
     nodes = distinct.select(F.col("doc_id").alias("node"))
-    first = _connected(nodes, _leader_links(members, vectors, threshold)).withColumnRenamed("node", "doc_id")
-
-    described = members.join(first.join(distinct.select("doc_id", "shared", "private", "buckets"), "doc_id"), "doc_id")
-    tiles = _tiles(described.withColumn("earlier_buckets", F.slice("buckets", 1, F.col("band"))).drop("buckets"))
-    by_tile = _with_vector(tiles, vectors, "doc_id", "vector").groupBy("bucket", "tile")
-    further = by_tile.applyInArrow(lambda tile: _tile_links(tile, threshold), "doc_id long, other long")
-    components = _connected(nodes, further.union(first.where(F.col("doc_id") != F.col("component"))))
+    components = _connected(nodes, _leader_links(members, vectors, threshold))
+
+    load = (F.ceil("shared") + _DOCUMENT_WEIGHT).alias("load")
+    reach, is_complete = 1, False
+    while not is_complete:
+        known = components.withColumnRenamed("node", "doc_id")
+        facts = known.join(distinct.select("doc_id", "shared", "private", load, "buckets"), "doc_id")
+        described = members.join(facts, "doc_id").withColumn("buckets", F.slice("buckets", 1, F.col("band")))
+        divided = stored(_divided_buckets(described), "divided_buckets")
+        huge = divided.where(F.col("columns") > _REACH_GROWTH * reach)
+        if is_complete := huge.isEmpty():
+            tiles = _tiles(described, divided, threshold, _REACH_GROWTH * reach)
+        else:
+            tiles = _tiles(described, huge, threshold, reach)
+        by_tile = _with_vector(tiles, vectors, "doc_id", "vector").groupBy("bucket", "row", "column")
+        further = by_tile.applyInArrow(lambda tile: _tile_links(tile, threshold), "doc_id long, other long")
+        components = _connected(nodes, further.union(known.where(F.col("doc_id") != F.col("component"))))
+        reach *= _REACH_GROWTH
     discard(members)
     return components
 
