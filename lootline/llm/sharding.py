@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lootline.llm.corpus import whole_text
 from lootline.llm.execution import stored
 from lootline.operators.balance import shuffle_partitions
+from lootline.operators.joins import lookup
 
 # The axis is read in pages of this many bytes. A group has at least one byte, which bounds the groups of a page.
 PAGE_BYTES = 1 << 18
@@ -153,6 +154,10 @@ def minimax_shards(rows: DataFrame, shards: int, group: str, size: str, order: s
     )
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("text_sha256")
+
+
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Assign every row of ``docs`` to a shard by :func:`minimax_shards`, without moving any text.
 
@@ -164,6 +169,13 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         "doc_id",
         (F.octet_length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-        F.unhex(F.sha2(content, 256)).alias("text_sha256"),
+        _digest(),
     )
     return minimax_shards(rows, shards, group="text_sha256", size="size", order="doc_id")
+
+
+def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
+    """Write each row's ``slot``, ``doc_id`` and ``text`` to ``shard=<number>`` in a new folder, in order of slot."""
+    contents = docs.select(_digest(), whole_text().alias("text")).distinct()
+    placed = lookup(shard_documents(docs, shards), contents, ["text_sha256"], "inner")
+    placed.select("slot", "doc_id", "text", "shard").orderBy("shard", "slot").write.parquet(folder, partitionBy="shard")

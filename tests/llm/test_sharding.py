@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 
 from lootline.llm import queries, sharding
-from lootline.llm.sharding import minimax_shards, shard_documents
+from lootline.llm.sharding import minimax_shards, shard_documents, write_shards
 from lootline.sources.literals import literal_table
 from tests.comparing import records, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows
@@ -63,6 +63,14 @@ def test_odd_documents_are_all_placed(spark):
     assert len(loads_of(records(placed))) == 3
 
 
+def test_written_shards_hold_every_row_in_its_place(spark, tmp_path):
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")])
+    write_shards(docs, 3, str(tmp_path / "shards"))
+    written, place = spark.read.parquet(str(tmp_path / "shards")), ["shard", "slot", "doc_id"]
+    assert rows_of(written.select("doc_id", "text")) == rows_of(docs.select("doc_id", "text").fillna(""))
+    assert rows_of(written.select(*place)) == rows_of(shard_documents(docs, 3).select(*place))
+
+
 def test_no_documents_give_no_rows(spark):
     assert shard_documents(documents(spark, []), 4).count() == 0
     with pytest.raises(ValueError, match="at least one shard"):
