@@ -1,6 +1,7 @@
 """Reading a web page, however malformed, as blocks of text in a tree of elements with roles.
 
 An element's role is a hash of its host and its path from the root, so it is the same on all pages of a template.
+A container's seat is its role together with its number among the page's containers of that role.
 """
 
 import html
@@ -58,6 +59,7 @@ class Element:
     role: int
     parent: "Element | None"
     place: int
+    seat: int = 0
     furniture: bool = False
     suspect: bool = False
     is_bare: bool = False
@@ -65,6 +67,7 @@ class Element:
     characters: int = 0
     holds_title: bool = False
     holds_article: bool = False
+    is_titled: bool = False
     # The nearest element, itself included, that starts a block, that gathers blocks, and that is an article.
     block: "Element | None" = None
     container: "Element | None" = None
@@ -94,14 +97,15 @@ def _token(text: str, context: int) -> int:
 
 @lru_cache(maxsize=1 << 12)
 def _read_attributes(markup: str) -> tuple[str, bool, bool]:
-    """An element's first class or id without digits, whether it is hidden, and whether its names suggest furniture."""
+    """An element's first class or id without serial numbers, whether it is hidden, and if it may be furniture."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())}
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # Classes such as "has-sidebar" and "tag-social" describe what an element holds, not what it is.
     own = " ".join(name for name in names if not re.match("(has|with|no|tag|category)[-_]", name))
     suspect = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", own))
-    return re.sub(r"\d+", "", names[0]) if names else "", hidden, suspect
+    serial_number = r"[-_]\d{3,}" if "class" in values else r"[-_]\d+"
+    return re.sub(serial_number, "", names[0]) if names else "", hidden, suspect
 
 
 class _Reader:
@@ -109,7 +113,7 @@ class _Reader:
         root = Element("", _token(host, 0), None, 0)
         root.block = root.container = root
         self.elements, self.blocks = [root], []
-        self._open, self._open_names, self._siblings = [root], Counter(), Counter()
+        self._open, self._open_names, self._siblings, self._seats = [root], Counter(), Counter(), Counter()
         self._parts, self._linked = [], 0
 
     def text(self, markup: str) -> None:
@@ -164,6 +168,9 @@ class _Reader:
             label, element.is_bare = f"#{self._siblings[parent, name]}", name == "div"
         element.role, element.block = _token(f"<{name} {label}", parent.role), element
         element.container = element if name in _CONTAINERS else parent.container
+        if name in _CONTAINERS:
+            self._seats[element.role] += 1
+            element.seat = _token(f"<#{self._seats[element.role]}", element.role)
         element.article = parent.article or (element if name == "article" else None)
         element.holds_title = name == "h1"
         element.holds_article = name == "main" or (name == "h1" and element.article is not None)
@@ -193,6 +200,7 @@ def _mark_furniture(elements: list[Element]) -> None:
         is_wrapper = element.holds_article or (element.holds_title and share > 1 / 3)
         is_headline = element.name == "h1" and element.article and not element.article.furniture
         element.furniture |= (element.parent.furniture or (element.suspect and not is_wrapper)) and not is_headline
+        element.container.is_titled |= element.name == "h1" and not element.furniture
 
 
 def read_page(host: str, markup: str) -> Page:

@@ -20,12 +20,13 @@ MAX_BROADCAST_TOKENS = 1_000_000
 
 def _slot_elements(page: Page, free: list[Block], main_slot: int | None) -> list[Element]:
     """The elements of the template's main slot. A page that lacks it is judged by its own prose."""
-    if not any(element.role == main_slot for element in page.elements):
-        weights = Counter()
-        for block in free:
-            weights[holder(block)] += prose(block)
-        main_slot = max(weights, key=weights.get, default=page.elements[0]).role
-    return [element for element in page.elements if element.role == main_slot]
+    if found := [element for element in page.elements if main_slot in (element.role, element.seat)]:
+        return found
+    weights = Counter()
+    for block in free:
+        weights[holder(block)] += prose(block)
+    best = max(weights, key=weights.get, default=page.elements[0])
+    return [element for element in page.elements if element.role == best.role]
 
 
 def _region(page: Page, free: list[Block], main_slot: int | None) -> set[Element]:

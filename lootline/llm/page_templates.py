@@ -29,8 +29,10 @@ MIN_SHARE = 0.5
 MIN_ORDERED_SHARE = 0.8
 
 BYTES_PER_BATCH = 2 << 20
-_FACTS = ("token", "parent", "is_text", "place", "times", "prose")
-_ARTICLE_WEIGHT = 4
+_FACTS = ("token", "parent", "is_text", "seat", "place", "times", "prose")
+_ARTICLE_WEIGHT = _HEADLINE_WEIGHT = 4
+# One of a fixed number of like containers is a slot of its own if it has this share of their prose.
+_SEAT_SHARE = 0.6
 
 
 def host() -> Column:
@@ -47,17 +49,24 @@ def holder(block: Block) -> Element:
 
 def prose(block: Block) -> int:
     """How much a block speaks for its container being the main slot: by its text outside links and furniture."""
-    return 0 if block.element.furniture else block.unlinked * (_ARTICLE_WEIGHT if block.element.article else 1)
+    container = holder(block)
+    is_near_headline = container.is_titled or (container.parent and container.parent.container.is_titled)
+    weight = (_ARTICLE_WEIGHT if container.article else 1) * (_HEADLINE_WEIGHT if is_near_headline else 1)
+    return 0 if block.element.furniture else block.unlinked * weight
 
 
 def _occurrences(page: Page) -> list[tuple[int, ...]]:
     """The ``_FACTS`` of each different token of a page. An element's prose is that of the blocks that it holds."""
     root, *inner = page.elements
-    tokens = [(root.role, 0, 0, 0), *((element.role, element.parent.role, 0, element.place) for element in inner)]
-    tokens += [(block.token, holder(block).role, 1, block.place) for block in page.blocks]
-    times, weights = Counter(token[0] for token in tokens), Counter()
+    tokens = [(root.role, 0, 0, 0, 0), *((element.role, element.parent.role, 0, 0, element.place) for element in inner)]
+    tokens += [(element.seat, element.role, 0, element.seat, element.place) for element in inner if element.seat]
+    weights = Counter()
     for block in page.blocks:
-        weights.update(dict.fromkeys((block.token, holder(block).role), prose(block)))
+        container, weight = holder(block), prose(block)
+        tokens.append((block.token, container.role, 1, container.seat, block.place))
+        for token in (block.token, container.role, container.seat):
+            weights[token] += weight
+    times = Counter(token[0] for token in tokens)
     firsts = {token[0]: token for token in reversed(tokens)}
     return [(*first, times[token], weights[token]) for token, first in firsts.items()]
 
@@ -76,10 +85,15 @@ def _frequent_tokens(occurrences: DataFrame, min_pages: int) -> DataFrame:
     tokens = occurrences.groupBy("host", "token", "parent", "is_text").agg(
         F.count("*").alias("pages"),
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
+        F.min("seat").alias("seat"),
         F.avg("times").alias("times"),
+        (F.min("times") == F.max("times")).alias("is_steady"),
         F.sum("prose").alias("prose"),
     )
-    sizes = occurrences.where(F.col("parent") == 0).groupBy("host").agg(F.count("*").alias("host_pages"))
+    sizes = occurrences.groupBy("host").agg(
+        F.count_if(F.col("parent") == 0).alias("host_pages"),
+        F.sum(F.col("prose") * F.col("is_text")).alias("host_prose"),
+    )
     tokens = lookup(tokens.where(F.col("pages") >= min_pages), sizes, ["host"], "inner")
     return tokens.where(F.col("pages") > MIN_SHARE * F.col("host_pages"))
 
@@ -97,11 +111,11 @@ def _ordered_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """For each ``host`` with a template: its ``elements``, its fixed ``texts``, and the role of its ``main_slot``.
+    """For each ``host`` with a template: its ``elements``, its fixed ``texts``, and its ``main_slot``.
 
     Pages with equal markup count once. A frequent token is on most pages, so a template has at most twice as many
     tokens as the host's average page. The main slot is the element with the most other prose per occurrence, which
-    favours one article over many comments; it is null if no element has any.
+    favours one article over many comments; it is null if more prose lies outside the template.
     """
     rows = pages.select(host().alias("host"), whole_text("html").alias("text"))
     rows = spread(rows.withColumn("page", F.xxhash64("host", "text")), ["page"])
@@ -111,8 +125,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     tokens = stored(_frequent_tokens(occurrences, min_pages), "frequent_tokens")
     members = tokens.join(_ordered_classes(occurrences, tokens), "vector")
-    member = F.struct("token", "parent", "is_text", "vector", "times", "prose")
-    classes = members.groupBy("host").agg(F.collect_list(member).alias("members"))
+    member = F.struct("token", "parent", "is_text", "vector", "seat", "times", "is_steady", "prose")
+    classes = members.groupBy("host", "host_prose").agg(F.collect_list(member).alias("members"))
     schema = "host string, elements array<long>, texts array<long>, main_slot long"
     templates = stored(map_batches(classes, _nested, schema), "templates")
     discard(tokenised, tokens)
@@ -121,13 +135,14 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
 def _nested(batches: Batches) -> Batches:
     for batch in batches:
-        elements, texts, main_slots = zip(*(_template(members.as_py()) for members in batch["members"]), strict=True)
+        templates = map(_template, (members.as_py() for members in batch["members"]), batch["host_prose"].to_pylist())
+        elements, texts, main_slots = zip(*templates, strict=True)
         lists = [pa.array(tokens, pa.list_(pa.int64())) for tokens in (elements, texts)]
         columns = [batch["host"], *lists, pa.array(main_slots, pa.int64())]
         yield pa.record_batch(columns, names=["host", "elements", "texts", "main_slot"])
 
 
-def _template(members: list[dict]) -> tuple[list[int], list[int], int | None]:
+def _template(members: list[dict], all_prose: int) -> tuple[list[int], list[int], int | None]:
     """Drop the classes that do not hang from the root through other classes, and find the main slot in the rest."""
     while True:
         present = {0} | {member["token"] for member in members}
@@ -138,7 +153,19 @@ def _template(members: list[dict]) -> tuple[list[int], list[int], int | None]:
 
     elements = {member["token"]: member for member in members if not member["is_text"]}
     texts = [member for member in members if member["is_text"]]
+    return sorted(elements), sorted(text["token"] for text in texts), _main_slot(elements, texts, all_prose)
+
+
+def _main_slot(elements: dict[int, dict], texts: list[dict], all_prose: int) -> int | None:
+    """The role or seat with the most prose per occurrence that is not template text."""
+    free = Counter({token: element["prose"] for token, element in elements.items()})
     for text in texts:
-        elements[text["parent"]]["prose"] -= text["prose"]
-    weights = [(element["prose"] / element["times"], token) for token, element in elements.items() if element["prose"]]
-    return sorted(elements), sorted(text["token"] for text in texts), max(weights, default=(0, None))[1]
+        free.subtract(dict.fromkeys((text["parent"], text["seat"]), text["prose"]))
+
+    slots = {token: token for token, element in elements.items() if not element["seat"]}
+    for token, element in elements.items():
+        role = element["parent"]
+        if element["seat"] and elements[role]["is_steady"] and free[token] >= _SEAT_SHARE * free[role]:
+            slots[role] = token
+    best = max(sorted(slots.values()), key=lambda token: free[token] / elements[token]["times"], default=None)
+    return best if free[best] > all_prose - sum(elements[role]["prose"] for role in slots) else None

@@ -66,6 +66,22 @@ def test_a_template_removes_what_no_name_gives_away(spark, max_broadcast):
     assert article_of(read_page("news.example", rows[0][2]), (), None) != expected[0][1]
 
 
+def test_the_article_is_found_in_layouts_without_telling_names(spark):
+    layouts = [
+        "<div class=c1><p>{aside}</div><div class=c2>{article}</div><div class=c3><p>{remark}<p>{remark}</div>",
+        "<div class=box><p>{aside}</div><div class=box>{article}</div><div class=box><p>{remark}</div>",
+        "<table><tr><td>{aside}<tr><td>{article}<tr><td>{remark}</table>",
+        "<div class=a><p>{aside}</div><div class=post{number}>{article}</div>",
+    ]
+    rows, expected = [], []
+    for number in range(6 * len(layouts)):
+        parts = {"aside": prose(-number, 9), "remark": prose(f"remark {number}", 50), "number": number}
+        markup = layouts[number // 6].format(article=f"<h1>Title {number}</h1><p>{prose(number, 60)}", **parts)
+        rows.append((number, f"http://site{number // 6}.example/", markup))
+        expected.append((number, f"Title {number}\n\n{prose(number, 60)}"))
+    assert extracted(spark, rows) == expected
+
+
 def test_an_article_on_most_pages_of_a_host_is_no_template(spark):
     titles = ["Same"] * 8 + ["Other", "Third"]
     markup = "<nav>{0}</nav><article><h1>{1}</h1><p>{1} story.</p><p>Edit {0}.</p></article>"
