@@ -1,7 +1,6 @@
 """Running NumPy over batches of text on the executors, and keeping intermediate results in shared storage."""
 
 import gc
-import io
 import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -15,12 +14,11 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 import lootline
-from lootline.operators.lineage import fresh_folder, written
-from lootline.storage import Storage
+from lootline.operators.lineage import written
 
 Batches = Iterator[pa.RecordBatch]
 Made = TypeVar("Made")
@@ -61,17 +59,19 @@ def release_memory() -> None:
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Send this library's source to the executors, once, so that it need not be installed there."""
+    """Send this library's source to the executors, once, so that it need not be installed there.
+
+    As with ``--py-files``, Spark keeps the archive for the application's lifetime and serves it to each new executor.
+    """
     package = Path(lootline.__file__).parent
     if spark.sparkContext in _supplied or not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    path = Path(SparkFiles.getRootDirectory(), "sources", f"lootline_{uuid.uuid4().hex[:12]}.zip")
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{fresh_folder(spark, 'source')}/lootline_{uuid.uuid4().hex[:12]}.zip"
-    Storage(spark).create_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(str(path))
     _supplied.add(spark.sparkContext)
 
 
