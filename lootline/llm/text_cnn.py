@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from lootline.llm.adam import Adam
-from lootline.llm.arrays import mix, offsets_of, places_in
+from lootline.llm.arrays import mix, offsets_of, owners, places_in
 from lootline.llm.words import BY_PUNCTUATION, hash_words, split_words
 
 DIMENSIONS = 8
@@ -22,6 +22,7 @@ PREFIX_BYTES = (4, 5, 6, 7, 8)
 _SPAN = max(WIDTHS)
 _WORDS_AT_ONCE = 1 << 15
 _TEXTS_PER_STEP = 32
+_DRAWS, _SHARES = 4, 3
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -46,7 +47,8 @@ def _starting_point(
     """The features that several texts have, and each one's chance of making a text positive on its own.
 
     Max pooling learns only from the one window that a filter picks, and from a random start that is rarely the
-    telling one. These chances, fitted as a noisy OR, point a first filter to it.
+    telling one. These chances, fitted as a noisy OR, point a first filter to it. One fit would credit just a few of
+    the words that go together, so the stems are dealt into shares that are fitted apart, several times over.
     """
     keys, numbers = np.unique(features, return_inverse=True)
     texts_with, positives = np.zeros(len(keys)), []
@@ -56,14 +58,30 @@ def _starting_point(
         if label:
             positives.append(bag)
 
-    chances = np.full(len(keys), 1e-3)
-    for _ in range(40):
-        harmless, credit = np.log1p(-chances), np.zeros(len(keys))
-        for bag in positives:
-            credit[bag] -= 1 / np.expm1(harmless[bag].sum() - 1e-3)
-        chances *= credit / (texts_with + 1)
+    text = owners(np.array([len(bag) for bag in positives], np.int64))
+    feature = np.concatenate([np.zeros(0, np.int32), *positives])
+    by_chance = texts_with * len(positives) / max(len(labels), 1)
+    is_telling = np.bincount(feature, minlength=len(keys)) > np.maximum(by_chance, 1)
+    stems = np.zeros(len(keys), np.uint64)
+    stems[numbers] = np.where(features[:, 1:2], features[:, 1:2], features[:, :1])
+
+    chances = np.zeros(len(keys))
+    for draw in range(_DRAWS):
+        shares = mix(stems + np.uint64(draw)) % _SHARES
+        for share in range(_SHARES):
+            shown = (is_telling & (shares == share))[feature]
+            chances += _noisy_or(text[shown], feature[shown], texts_with) / _DRAWS
+    return keys[texts_with > 1], chances[texts_with > 1]
+
+
+def _noisy_or(text: np.ndarray, feature: np.ndarray, texts_with: np.ndarray) -> np.ndarray:
+    """Each feature's chance, by expectation-maximisation over pairs of a positive ``text`` and a ``feature`` of it."""
+    chances = np.full(len(texts_with), 1e-3)
+    for _ in range(20):
+        explained = -np.expm1(np.bincount(text, np.log1p(-chances[feature])) - 0.05)
+        chances *= np.bincount(feature, 1 / explained[text], len(chances)) / (texts_with + 1)
     # A feature that explains no more than one text has probably just memorised it.
-    return keys[texts_with > 1], np.maximum(chances - 1 / (texts_with + 1), 0)[texts_with > 1]
+    return np.maximum(chances - 1 / (texts_with + 1), 0)
 
 
 class TextCNN:
