@@ -78,7 +78,8 @@ def recommend_items(purchases: DataFrame, prices: DataFrame, warehouse: Warehous
     popular = checkpointed(_most_popular(owned, items.count(), places))
     best = checkpointed(_best(owned, _similar_items(owned), popular, places))
 
-    offers = stacked({"any": bought_later, "best": best, "popular": popular}, "offer")
+    tested = matching(bought_later, owned.select("host"))
+    offers = stacked({"any": tested, "best": best, "popular": popular}, "offer")
     hits = dict(matching(offers, bought_later).groupBy("offer").agg(F.count_distinct("host")).collect())
     testers, best_hits, popular_hits = (hits.get(offer, 0) for offer in ("any", "best", "popular"))
     report_quality(warehouse, RECOMMENDATIONS, "hits", testers, best_hits, most_bought=popular_hits)

@@ -99,6 +99,7 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, large_data,
     hits = sum(bool(offered[host] & ever[host]) for host in owned.index)
     baseline = sum(bool(ever[host] & set([i for i in popular if i not in owned[host]][:5])) for host in owned.index)
     reported = warehouse.table("recommendations_quality").first()
+    assert reported.num_tested == sum(ever[host] != owned[host] for host in owned.index)
     assert hits >= 1.1 * baseline
     assert (reported.model_value, reported.baseline_value) == (hits, baseline)
 
