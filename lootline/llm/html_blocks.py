@@ -18,12 +18,14 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 _BREAK = "\N{LINE SEPARATOR}"
 
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NO_PROSE = {
-    name: re.compile(f"</{name}", re.IGNORECASE) for name in "iframe noscript script style textarea title".split()
+    name: re.compile(rf"</{name}[\s/>]", re.IGNORECASE | re.ASCII)
+    for name in "iframe noscript script style textarea title".split()
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CONTAINERS = set("article aside center div footer form header main nav td".split())
@@ -95,6 +97,13 @@ def _token(text: str, context: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed=context) >> 1
 
 
+def _decoded(markup: str) -> str:
+    """Text with its character references decoded. Eight digits are enough to tell that a number is no character."""
+    if "&#" in markup:
+        markup = _LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", markup)
+    return html.unescape(markup)
+
+
 @lru_cache(maxsize=1 << 12)
 def _read_attributes(markup: str) -> tuple[str, bool, bool]:
     """An element's first class or id without serial numbers, whether it is hidden, and if it may be furniture."""
@@ -119,7 +128,7 @@ class _Reader:
     def text(self, markup: str) -> None:
         inner = self._open[-1]
         if inner is inner.block or not inner.furniture:
-            self._parts.append(html.unescape(markup))
+            self._parts.append(_decoded(markup))
             self._linked += inner.in_link * len(self._parts[-1].strip())
 
     def end_block(self) -> None:

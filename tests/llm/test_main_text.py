@@ -46,6 +46,8 @@ def unmarked_page(number, paragraphs):
         (f"<h1>T</h1><div class=c><p>{STORY}</div><p>fine print", f"T\n\n{STORY}"),
         (f"<div class=x>tiny</div><div class=y>{STORY}<br><br>end</div>", f"{STORY}\n\nend"),
         (f"<div id=sidebar-left><article><h1>T<h2 id=search>S</article></div><p class=ad>{STORY}", "T\n\nS"),
+        (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;", "\N{REPLACEMENT CHARACTER} A"),
+        ("<p>a</p><script>x = '</scripts>'; y = 1</script ><p>b", "a\n\nb"),
         ("<nav><p>only a menu</nav>", ""),
         ("no markup at all", "no markup at all"),
         ("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
