@@ -18,6 +18,8 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 _BREAK = "\N{LINE SEPARATOR}"
 
@@ -44,7 +46,9 @@ _CLOSED_BY = {
 }
 
 # Elements, and words of classes, ids and ARIA roles, that mark what surrounds an article.
-_FURNITURE_ELEMENTS = set("aside button dialog footer header label menu nav select svg template".split())
+_FURNITURE_ELEMENTS = set(
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
+)
 _FURNITURE_WORDS = set(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies copyright dialog discussion foot footer header masthead menu modal nav navbar"
@@ -55,7 +59,10 @@ _FURNITURE_WORDS = set(
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. It is ``furniture`` if it or an ancestor is marked as no part of an article."""
+    """An element. It is ``furniture`` if it or an ancestor is marked as no part of an article.
+
+    It is ``in_header`` if being a header, or in one, is all that speaks against it.
+    """
 
     name: str
     role: int
@@ -66,6 +73,9 @@ class Element:
     suspect: bool = False
     is_bare: bool = False
     in_link: bool = False
+    in_code: bool = False
+    in_main: bool = False
+    in_header: bool = False
     characters: int = 0
     holds_title: bool = False
     holds_article: bool = False
@@ -93,6 +103,15 @@ class Page(NamedTuple):
     blocks: list[Block]
 
 
+class _Marks(NamedTuple):
+    """What attributes tell of an element. Its ``label`` is its first class or id without serial numbers."""
+
+    label: str
+    is_hidden: bool
+    is_main: bool
+    furniture_words: set[str]
+
+
 def _token(text: str, context: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed=context) >> 1
 
@@ -105,16 +124,15 @@ def _decoded(markup: str) -> str:
 
 
 @lru_cache(maxsize=1 << 12)
-def _read_attributes(markup: str) -> tuple[str, bool, bool]:
-    """An element's first class or id without serial numbers, whether it is hidden, and if it may be furniture."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(markup.lower())}
-    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+def _read_attributes(markup: str) -> _Marks:
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
+    names = _CAMEL_HUMP.sub("-", " ".join(values.get(key, "") for key in ("class", "id", "role"))).lower().split()
+    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     # Classes such as "has-sidebar" and "tag-social" describe what an element holds, not what it is.
     own = " ".join(name for name in names if not re.match("(has|with|no|tag|category)[-_]", name))
-    suspect = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", own))
     serial_number = r"[-_]\d{3,}" if "class" in values else r"[-_]\d+"
-    return re.sub(serial_number, "", names[0]) if names else "", hidden, suspect
+    label = re.sub(serial_number, "", names[0]) if names else ""
+    return _Marks(label, hidden, values.get("role") == "main", _FURNITURE_WORDS.intersection(re.findall("[a-z]+", own)))
 
 
 class _Reader:
@@ -153,14 +171,20 @@ class _Reader:
                 self.end(self._open[-1].block.name)
         elif name == "br":
             self._line_break()
-        if name in _VOID or name in ("html", "head", "body") or (name == "svg" and attributes.endswith("/")):
+        is_empty = name in _VOID or (name in _FURNITURE_ELEMENTS and name not in _BLOCKS and attributes.endswith("/"))
+        if is_empty or name in ("html", "head", "body"):
             return
 
         outer = self._open[-1]
-        label, hidden, suspect = _read_attributes(attributes)
+        label, hidden, is_main, furniture_words = _read_attributes(attributes)
+        # In a listing, a class such as "comment" only colours the code.
+        suspect = bool(furniture_words) and not outer.in_code
         element = Element(name, 0, outer.block, len(self.elements) + len(self.blocks))
         element.furniture = hidden or name in _FURNITURE_ELEMENTS or (outer is not outer.block and outer.furniture)
         element.in_link = outer.in_link or (name == "a" and "href" in attributes.lower())
+        element.in_code = outer.in_code or name in ("code", "pre")
+        element.in_main = outer.in_main or is_main or name == "main"
+        element.in_header = not hidden and (name == "header" or furniture_words == {"header"})
         if name in _BLOCKS:
             element.suspect = name == "form" or (suspect and name not in HEADINGS)
             self._add_block_level(element, label)
@@ -208,6 +232,8 @@ def _mark_furniture(elements: list[Element]) -> None:
         share = element.characters / max(elements[0].characters, 1)
         is_wrapper = element.holds_article or (element.holds_title and share > 1 / 3)
         is_headline = element.name == "h1" and element.article and not element.article.furniture
+        is_plain = not (element.furniture or element.suspect)
+        element.in_header = element.parent.in_header and is_plain if element.parent.furniture else element.in_header
         element.furniture |= (element.parent.furniture or (element.suspect and not is_wrapper)) and not is_headline
         element.container.is_titled |= element.name == "h1" and not element.furniture
 

@@ -1,7 +1,7 @@
 """Extracting the article of each web page, from the main slot of its host's template."""
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,18 +41,47 @@ def _region(page: Page, free: list[Block], main_slot: int | None) -> set[Element
             region.add(outer)
         else:
             region |= {element, *(other for other in page.elements if other.name == "h1" and other.container is outer)}
+    return _with_descendants(page, region)
+
+
+def _with_descendants(page: Page, elements: set[Element]) -> set[Element]:
+    found = set(elements)
     for element in page.elements:
-        if element.parent in region:
-            region.add(element)
-    return region
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def _is_link_list(block: Block) -> bool:
     return block.element.name not in {"p", *HEADINGS} and 5 * block.unlinked < len(block.text)
 
 
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _headline_ahead(page: Page, first: Block) -> list[Block]:
+    """The headline in a wrapper of its own right ahead of an article's ``first`` block.
+
+    A wrapper at the top level of the page, or one that has a menu, heads the site instead.
+    """
+    around = set(_lineage(first.element))
+    previous = next((block.element for block in reversed(page.blocks) if block.place < first.place), None)
+    wrappers = [element for element in _lineage(previous) if element not in around]
+    if not wrappers or not wrappers[-1].holds_title or wrappers[-1].parent is page.elements[0]:
+        return []
+    wrapped = _with_descendants(page, {wrappers[-1]})
+    blocks = [block for block in page.blocks if block.element in wrapped]
+    titles = [block for block in blocks if block.element.name == "h1" and block.unlinked]
+    if any(map(_is_link_list, blocks)):
+        return []
+    return [title for title in titles if title.element.in_header or not title.element.furniture][-1:]
+
+
 def article_of(page: Page, fixed_texts: Collection[int], main_slot: int | None) -> str:
-    """The blocks of a page's main slot that are neither furniture, template text nor bare links."""
+    """The headline, and the blocks of a page's main slot that are neither furniture, template text nor bare links."""
     blocks = [block for block in page.blocks if not block.element.furniture and not _is_link_list(block)]
     free = [block for block in blocks if block.token not in fixed_texts]
     region = _region(page, free or blocks, main_slot)
@@ -60,7 +89,10 @@ def article_of(page: Page, fixed_texts: Collection[int], main_slot: int | None)
     # Where most of a host's pages carry one article, it looks like template text, headline and all.
     headlines = [block.token in fixed_texts for block in whole if block.element.name == "h1" and block.element.article]
     is_repeated = not own or (headlines and all(headlines))
-    return "\n\n".join(block.text for block in (whole if is_repeated else own))
+    article = whole if is_repeated else own
+    if article and not any(block.element.name == "h1" or block.element.article for block in whole):
+        article = [title for title in _headline_ahead(page, whole[0]) if title.token not in fixed_texts] + article
+    return "\n\n".join(block.text for block in article)
 
 
 def _extract(batches: Batches) -> Batches:

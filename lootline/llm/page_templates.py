@@ -30,7 +30,8 @@ MIN_ORDERED_SHARE = 0.8
 
 BYTES_PER_BATCH = 2 << 20
 _FACTS = ("token", "parent", "is_text", "seat", "place", "times", "prose")
-_ARTICLE_WEIGHT = _HEADLINE_WEIGHT = 4
+# Prose counts this many times more for each of: lying in the main part, in an article, and near the headline.
+_CUE_WEIGHT = 4
 # One of a fixed number of like containers is a slot of its own if it has this share of their prose.
 _SEAT_SHARE = 0.6
 
@@ -51,8 +52,8 @@ def prose(block: Block) -> int:
     """How much a block speaks for its container being the main slot: by its text outside links and furniture."""
     container = holder(block)
     is_near_headline = container.is_titled or (container.parent and container.parent.container.is_titled)
-    weight = (_ARTICLE_WEIGHT if container.article else 1) * (_HEADLINE_WEIGHT if is_near_headline else 1)
-    return 0 if block.element.furniture else block.unlinked * weight
+    cues = sum(map(bool, (container.in_main, container.article, is_near_headline)))
+    return 0 if block.element.furniture else block.unlinked * _CUE_WEIGHT**cues
 
 
 def _occurrences(page: Page) -> list[tuple[int, ...]]:

@@ -48,6 +48,17 @@ def unmarked_page(number, paragraphs):
         (f"<div id=sidebar-left><article><h1>T<h2 id=search>S</article></div><p class=ad>{STORY}", "T\n\nS"),
         (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;", "\N{REPLACEMENT CHARACTER} A"),
         ("<p>a</p><script>x = '</scripts>'; y = 1</script ><p>b", "a\n\nb"),
+        (f"<div class=post><header><h1>T</h1><p>by A</header><div class=body><p>{STORY}", f"T\n\n{STORY}"),
+        (f"<main><div class=postHeader><h1>T</h1></div><div class=a><div class=b><p>{STORY}", f"T\n\n{STORY}"),
+        (f"<main><header><h1>T</h1></header><p>{STORY}</main>", f"T\n\n{STORY}"),
+        (f"<div class=post><div class=title><h1>T</h1></div><div class=body><p>{STORY}", f"T\n\n{STORY}"),
+        (f"<header><h1>Site</h1></header><div class=body><p>{STORY}", STORY),
+        (f"<div id=page><header><h1>Site</h1><li><a href=/>Home</a></header><div class=body><p>{STORY}", STORY),
+        (f"<div id=page><aside><h1>Elsewhere</h1></aside><div class=body><p>{STORY}", STORY),
+        (f"<div role=main><p>{STORY}</div><div class=x><p>{STORY} and more</div>", STORY),
+        ("<article><pre><span class=comment># why</span>\nx = 1</pre></article>", "# why x = 1"),
+        ("<article><p>a<div class=commentList>b</div><div id=adSlot>c</div><p style='Visibility: hidden'>d", "a"),
+        ("<article><p>a <video>No player</video><canvas/>b</article>", "a b"),
         ("<nav><p>only a menu</nav>", ""),
         ("no markup at all", "no markup at all"),
         ("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
