@@ -1,7 +1,7 @@
 """Extracting the article of each web page, from the main slot of its host's template."""
 
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,26 +14,30 @@ from lootline.llm.page_templates import BYTES_PER_BATCH, holder, host, prose
 from lootline.operators.balance import hot_groups, spread
 from lootline.operators.joins import salted_lookup
 
-# With more hosts and fixed texts than this, pages are shuffled to their templates instead.
+# With more hosts, fixed texts and slots than this, pages are shuffled to their templates instead.
 MAX_BROADCAST_TOKENS = 1_000_000
 
 
-def _slot_elements(page: Page, free: list[Block], main_slot: int | None) -> list[Element]:
-    """The elements of the template's main slot. A page that lacks it is judged by its own prose."""
-    if found := [element for element in page.elements if main_slot in (element.role, element.seat)]:
-        return found
+def _article_slot(page: Page, free: list[Block], main_slot: int | None, slots: Sequence[int]) -> int:
+    """The role or seat that holds a page's article: the host's main slot, or else the best slot of the page's layout.
+
+    A page whose fullest container is no slot has an unknown layout, and is judged by its own prose.
+    """
+    present = {token for element in page.elements for token in (element.role, element.seat)}
+    if main_slot in present:
+        return main_slot
     weights = Counter()
     for block in free:
         weights[holder(block)] += prose(block)
     best = max(weights, key=weights.get, default=page.elements[0])
-    return [element for element in page.elements if element.role == best.role]
+    return next(slot for slot in slots if slot in present) if best.role in slots else best.role
 
 
-def _region(page: Page, free: list[Block], main_slot: int | None) -> set[Element]:
-    """The main slot, widened to its article or to an enclosing element that holds the headline, and all inside it."""
+def _region(page: Page, free: list[Block], slot: int) -> set[Element]:
+    """A slot, widened to its article or to an enclosing element that holds the headline, and all inside it."""
     titled = {holder(block) for block in free if block.element.name == "h1"}
     region = set()
-    for element in _slot_elements(page, free, main_slot):
+    for element in (element for element in page.elements if slot in (element.role, element.seat)):
         outer = element.parent and element.parent.container
         if element.article or element in titled or outer not in titled:
             region.add(element.article or element)
@@ -80,11 +84,11 @@ def _headline_ahead(page: Page, first: Block) -> list[Block]:
     return [title for title in titles if title.element.in_header or not title.element.furniture][-1:]
 
 
-def article_of(page: Page, fixed_texts: Collection[int], main_slot: int | None) -> str:
+def article_of(page: Page, fixed_texts: Collection[int], main_slot: int | None, slots: Sequence[int] = ()) -> str:
     """The headline, and the blocks of a page's main slot that are neither furniture, template text nor bare links."""
     blocks = [block for block in page.blocks if not block.element.furniture and not _is_link_list(block)]
     free = [block for block in blocks if block.token not in fixed_texts]
-    region = _region(page, free or blocks, main_slot)
+    region = _region(page, free or blocks, _article_slot(page, free or blocks, main_slot, slots))
     whole, own = ([block for block in some if block.element in region] for some in (blocks, free))
     # Where most of a host's pages carry one article, it looks like template text, headline and all.
     headlines = [block.token in fixed_texts for block in whole if block.element.name == "h1" and block.element.article]
@@ -99,7 +103,8 @@ def _extract(batches: Batches) -> Batches:
     for batch in text_slices(batches, BYTES_PER_BATCH):
         pages = map(read_page, batch["host"].to_pylist(), batch["text"].to_pylist())
         fixed_texts = (set(texts.as_py() or ()) for texts in batch["texts"])
-        articles = pa.array(map(article_of, pages, fixed_texts, batch["main_slot"].to_pylist()), pa.string())
+        slots = (ranked.as_py() or () for ranked in batch["slots"])
+        articles = pa.array(map(article_of, pages, fixed_texts, batch["main_slot"].to_pylist(), slots), pa.string())
         yield batch.select(["page_id", "url"]).append_column("text", articles)
 
 
@@ -116,8 +121,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, max_broadcast: int
         host().alias("host"),
         whole_text("html").alias("text"),
     )
-    templates = templates.select("host", "texts", "main_slot")
-    if (templates.agg(F.sum(F.size("texts") + 1)).first()[0] or 0) <= max_broadcast:
+    templates = templates.select("host", "texts", "slots", "main_slot")
+    if (templates.agg(F.sum(F.size("texts") + F.size("slots") + 1)).first()[0] or 0) <= max_broadcast:
         rows = spread(rows, ["page_id"]).join(F.broadcast(templates), "host", "left")
     else:
         rows = salted_lookup(rows, templates, ["host"], hot_groups(rows, ["host"]))

@@ -3,6 +3,7 @@
 A token is an element's role, or a text in a role. Tokens that one part of a template emits together occur equally
 often on every page, so they have the same occurrence vector and form a class. A class is valid if it is frequent,
 has markup, keeps one order, and nests in a valid class. The template is the valid classes; the rest are slots.
+Each of a host's layouts gives classes of its own, which nest side by side in those that the layouts share.
 
 A vector is compared by a sum of hashes, which tasks add up on their own, so a host's pages never meet in one task.
 """
@@ -24,7 +25,7 @@ from lootline.operators.lineage import discard
 
 # A class is frequent if it is on this many different pages, and on more than this share of its host's.
 MIN_PAGES = 4
-MIN_SHARE = 0.5
+MIN_SHARE = 0.1
 # It is ordered if its tokens come in one order on this share of those pages.
 MIN_ORDERED_SHARE = 0.8
 
@@ -82,7 +83,7 @@ def _tokenised(batches: Batches) -> Batches:
 
 
 def _frequent_tokens(occurrences: DataFrame, min_pages: int) -> DataFrame:
-    """The tokens that most of a host's pages have, with the hash of their occurrence ``vector``."""
+    """The tokens that enough of a host's pages have, with the hash of their occurrence ``vector``."""
     tokens = occurrences.groupBy("host", "token", "parent", "is_text").agg(
         F.count("*").alias("pages"),
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
@@ -112,11 +113,12 @@ def _ordered_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """For each ``host`` with a template: its ``elements``, its fixed ``texts``, and its ``main_slot``.
+    """For each ``host`` with a template: its ``elements``, its fixed ``texts``, its ``slots`` and ``main_slot``.
 
-    Pages with equal markup count once. A frequent token is on most pages, so a template has at most twice as many
-    tokens as the host's average page. The main slot is the element with the most other prose per occurrence, which
-    favours one article over many comments; it is null if more prose lies outside the template.
+    Pages with equal markup count once. A frequent token is on a tenth of the pages, so a template has at most ten
+    times as many tokens as the host's average page. Slots are ranked by their other prose per occurrence, which
+    favours one article over many comments. The main slot is the best of those that most pages have; it is null if
+    more prose lies outside those.
     """
     rows = pages.select(host().alias("host"), whole_text("html").alias("text"))
     rows = spread(rows.withColumn("page", F.xxhash64("host", "text")), ["page"])
@@ -126,9 +128,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     tokens = stored(_frequent_tokens(occurrences, min_pages), "frequent_tokens")
     members = tokens.join(_ordered_classes(occurrences, tokens), "vector")
-    member = F.struct("token", "parent", "is_text", "vector", "seat", "times", "is_steady", "prose")
+    member = F.struct("token", "parent", "is_text", "vector", "seat", "pages", "times", "is_steady", "prose")
     classes = members.groupBy("host", "host_prose").agg(F.collect_list(member).alias("members"))
-    schema = "host string, elements array<long>, texts array<long>, main_slot long"
+    schema = "host string, elements array<long>, texts array<long>, slots array<long>, main_slot long"
     templates = stored(map_batches(classes, _nested, schema), "templates")
     discard(tokenised, tokens)
     return templates
@@ -137,14 +139,14 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 def _nested(batches: Batches) -> Batches:
     for batch in batches:
         templates = map(_template, (members.as_py() for members in batch["members"]), batch["host_prose"].to_pylist())
-        elements, texts, main_slots = zip(*templates, strict=True)
-        lists = [pa.array(tokens, pa.list_(pa.int64())) for tokens in (elements, texts)]
+        elements, texts, slots, main_slots = zip(*templates, strict=True)
+        lists = [pa.array(tokens, pa.list_(pa.int64())) for tokens in (elements, texts, slots)]
         columns = [batch["host"], *lists, pa.array(main_slots, pa.int64())]
-        yield pa.record_batch(columns, names=["host", "elements", "texts", "main_slot"])
+        yield pa.record_batch(columns, names=["host", "elements", "texts", "slots", "main_slot"])
 
 
-def _template(members: list[dict], all_prose: int) -> tuple[list[int], list[int], int | None]:
-    """Drop the classes that do not hang from the root through other classes, and find the main slot in the rest."""
+def _template(members: list[dict], all_prose: int) -> tuple[list[int], list[int], list[int], int | None]:
+    """Drop the classes that do not hang from the root through other classes, and find the slots in the rest."""
     while True:
         present = {0} | {member["token"] for member in members}
         loose = {member["vector"] for member in members if member["parent"] not in present}
@@ -154,11 +156,11 @@ def _template(members: list[dict], all_prose: int) -> tuple[list[int], list[int]
 
     elements = {member["token"]: member for member in members if not member["is_text"]}
     texts = [member for member in members if member["is_text"]]
-    return sorted(elements), sorted(text["token"] for text in texts), _main_slot(elements, texts, all_prose)
+    return sorted(elements), sorted(text["token"] for text in texts), *_slots(elements, texts, all_prose)
 
 
-def _main_slot(elements: dict[int, dict], texts: list[dict], all_prose: int) -> int | None:
-    """The role or seat with the most prose per occurrence that is not template text."""
+def _slots(elements: dict[int, dict], texts: list[dict], all_prose: int) -> tuple[list[int], int | None]:
+    """The roles and seats that hold prose beside the template's own, the fullest first, and the main one."""
     free = Counter({token: element["prose"] for token, element in elements.items()})
     for text in texts:
         free.subtract(dict.fromkeys((text["parent"], text["seat"]), text["prose"]))
@@ -168,5 +170,10 @@ def _main_slot(elements: dict[int, dict], texts: list[dict], all_prose: int) ->
         role = element["parent"]
         if element["seat"] and elements[role]["is_steady"] and free[token] >= _SEAT_SHARE * free[role]:
             slots[role] = token
-    best = max(sorted(slots.values()), key=lambda token: free[token] / elements[token]["times"], default=None)
-    return best if free[best] > all_prose - sum(elements[role]["prose"] for role in slots) else None
+    filled = sorted(token for token in {*slots, *slots.values()} if free[token] > 0)
+    ranked = sorted(filled, key=lambda token: -free[token] / (elements[token]["times"] * elements[token]["pages"]))
+
+    all_pages = max((element["pages"] for element in elements.values()), default=0)
+    usual = {role: slot for role, slot in slots.items() if 2 * elements[role]["pages"] > all_pages}
+    best = max(sorted(usual.values()), key=lambda token: free[token] / elements[token]["times"], default=None)
+    return ranked, best if free[best] > all_prose - sum(elements[role]["prose"] for role in usual) else None

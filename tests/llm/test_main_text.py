@@ -95,6 +95,18 @@ def test_the_article_is_found_in_layouts_without_telling_names(spark):
     assert extracted(spark, rows) == expected
 
 
+def test_each_layout_of_one_host_gets_its_template(spark):
+    layout = (
+        "<div class=top><p>{teaser}</div><div class=a{kind}><p>{aside}</div>"
+        "<div class=b{kind}><p>{story}<p>Tell a friend about section {kind}.</div>"
+    )
+    rows = [(99, "http://a.example/", f"<div class=top><p>teaser</div><div class=unique><p>{prose(99, 60)}</div>")]
+    for number, kind in enumerate("x" * 10 + "y" * 8 + "z" * 6):
+        texts = {"teaser": prose(f"t{number}", 30), "aside": prose(f"a{number}", 9 if number % 6 else 90)}
+        rows.append((number, "http://a.example/", layout.format(kind=kind, story=prose(number, 60), **texts)))
+    assert extracted(spark, rows) == [(number, prose(number, 60)) for number, _, _ in sorted(rows)]
+
+
 def test_an_article_on_most_pages_of_a_host_is_no_template(spark):
     titles = ["Same"] * 8 + ["Other", "Third"]
     markup = "<nav>{0}</nav><article><h1>{1}</h1><p>{1} story.</p><p>Edit {0}.</p></article>"
