@@ -13,6 +13,8 @@ from array import array
 from collections.abc import Callable, Hashable, Iterable
 from itertools import pairwise
 
+import numpy as np
+from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 _PIECE = ModelProto.SentencePiece
@@ -53,19 +55,24 @@ def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
 
 
 class PieceModel:
-    """A lossless SentencePiece model: one with byte fallback that does not rewrite its input.
+    """A BPE or unigram SentencePiece model. It is lossless if it has byte fallback and does not normalise text.
 
-    Ids are those of the SentencePiece library, with one exception. The character U+2581, which the library would
-    turn into a space, is spelt in bytes, so that every text decodes to itself.
+    Ids are those of the SentencePiece library, with one exception. A lossless model spells the character U+2581 in
+    bytes, where the library would turn it into a space, so that every text decodes to itself. Without byte fallback,
+    a run of unknown characters is one unknown id.
     """
 
     def __init__(self, serialised: bytes):
         model = ModelProto.FromString(serialised)
         rules, training = model.normalizer_spec, model.trainer_spec
-        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not training.byte_fallback:
-            raise ValueError("the model must have byte fallback and must not normalise text")
-        if training.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM) or training.user_defined_symbols:
+        kinds = [piece.type for piece in model.pieces]
+        if training.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM) or _PIECE.USER_DEFINED in kinds:
             raise ValueError("the model must be a BPE or unigram model without user-defined symbols")
+        if training.treat_whitespace_as_suffix:
+            raise ValueError("the model must put spaces ahead of words, not after them")
+        is_lossless = training.byte_fallback and not (rules.precompiled_charsmap or rules.remove_extra_whitespaces)
+        self._normalise = None if is_lossless else SentencePieceProcessor(model_proto=serialised).normalize
+        self._unknown_id = None if training.byte_fallback else kinds.index(_PIECE.UNKNOWN)
         self._texts = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
         self._merges = training.model_type == TrainerSpec.BPE
         self.prefix = " " if rules.add_dummy_prefix else ""
@@ -120,7 +127,9 @@ class PieceModel:
         return 0.0 if parts[-1] == piece else -math.inf
 
     def spelt(self, piece: int) -> list[int]:
-        """The byte ids of a character that is no piece."""
+        """The ids of a character that is no piece: those of its bytes, or else the unknown id."""
+        if self._unknown_id is not None:
+            return [self._unknown_id]
         return [self._byte_ids[byte] for byte in self._text(piece).encode()]
 
     def _encode_word(self, word: str) -> bytes:
@@ -129,7 +138,12 @@ class PieceModel:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers. An empty text has none."""
-        return b"".join(map(self._encoded.__getitem__, self._word.findall(self.prefix + text))) if text else b""
+        text = self._normalise(text).replace(_SPACE_MARK, " ") if self._normalise else text and self.prefix + text
+        encoded = b"".join(map(self._encoded.__getitem__, self._word.findall(text)))
+        if self._unknown_id is None:
+            return encoded
+        ids = np.frombuffer(encoded, np.int32)
+        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)].tobytes()
 
 
 class ViterbiStream:

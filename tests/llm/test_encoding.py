@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from lootline.llm import queries
@@ -27,11 +27,18 @@ def serialised():
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+@pytest.fixture(scope="module", params=["bpe", "unigram", "bpe, normalising", "unigram, normalising, no bytes"])
 def both(request, serialised):
     """Our model and the library's. The unigram model has the same pieces with made-up scores."""
     model, draw = ModelProto.FromString(serialised), random.Random(1)
-    if request.param == "unigram":
+    if "normalising" in request.param:
+        rules = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto())
+        model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+        model.normalizer_spec.remove_extra_whitespaces = True
+    if "no bytes" in request.param:
+        model.trainer_spec.byte_fallback = False
+        del model.pieces[3 : 3 + 256]
+    if "unigram" in request.param:
         model.trainer_spec.model_type = TrainerSpec.UNIGRAM
         for piece in model.pieces:
             # Coarse steps keep the library's sums exact in single precision.
@@ -55,11 +62,22 @@ def test_a_stream_commits_early_and_forgets(both):
     assert most_pending <= 3 * model.longest
 
 
-def test_a_lossy_model_is_refused(serialised):
-    model = ModelProto.FromString(serialised)
+def test_texts_that_a_lossy_model_changes_are_marked(spark, serialised, tmp_path):
+    model, path = ModelProto.FromString(serialised), tmp_path / "lossy.model"
     model.normalizer_spec.remove_extra_whitespaces = True
-    with pytest.raises(ValueError, match="must not normalise"):
-        PieceModel(model.SerializeToString())
+    path.write_bytes(model.SerializeToString())
+    encoded = encode(documents(spark, ["a b", " a  b ", "  ", None]), str(path))
+    assert rows_of(encoded.select("doc_id", "lossless")) == [(0, True), (1, False), (2, False), (3, True)]
+    assert rows_of(decode(encoded, str(path))) == [(0, "a b"), (1, "a b"), (2, ""), (3, "")]
+
+
+def test_models_that_would_get_other_ids_are_refused(serialised):
+    with_symbol, with_suffixes = ModelProto.FromString(serialised), ModelProto.FromString(serialised)
+    with_symbol.pieces.add(piece="<sep>", type=ModelProto.SentencePiece.USER_DEFINED)
+    with_suffixes.trainer_spec.treat_whitespace_as_suffix = True
+    for model in (with_symbol, with_suffixes):
+        with pytest.raises(ValueError, match="the model must"):
+            PieceModel(model.SerializeToString())
 
 
 def test_odd_rows_decode_to_themselves(spark):
