@@ -66,13 +66,16 @@ class Database:
     def switch_to(self, version: TableVersion, parts: Mapping[str, str]) -> None:
         """Have a table show a version, whose partitions lie in ``parts``.
 
-        If its columns stay the same, readers never miss the table, and find each partition either old or new.
+        If it keeps its columns, or only gains some at the end, readers never miss the table, and find each partition
+        either old or new.
         """
         table, details = self.qualified(version.name), self._external_table(version.name)
         is_alike = details and details.get("partition_columns", []) == list(version.partition_by)
         if details.get("location") == version.folder:
             self._recover_partitions(version)
-        elif is_alike and self._spark.table(table).schema.simpleString() == version.schema.simpleString():
+        elif is_alike and (gained := _gained_columns(self._spark.table(table).schema, version)) is not None:
+            if gained:
+                self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({gained.toNullable().toDDL()})")
             if version.partition_by:
                 self._move_partitions(version, parts, only_own=details["location"] == version.follows)
             self._spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(version.folder)}")
@@ -122,6 +125,15 @@ class Database:
         return details | {"location": details["location"].replace(":///", ":/", 1)}
 
 
+def _gained_columns(before: StructType, version: TableVersion) -> StructType | None:
+    """The columns that a version's files have after the earlier ones; None if it has changed any of those."""
+    old, new = (
+        sorted(schema, key=lambda column: column.name not in version.partition_by) for schema in (before, version.schema)
+    )
+    is_kept = StructType(new[: len(old)]).simpleString() == StructType(old).simpleString()
+    return StructType(new[len(old) :]) if is_kept else None
+
+
 def _partition(version: TableVersion, value: str) -> str:
     (column,) = version.partition_by
     return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else _quoted(value)})"

@@ -57,6 +57,14 @@ def test_a_partitioned_table_is_switched_without_being_dropped(spark, warehouse,
         assert rows_of(reader.table("totals")) == [(2, None), (3, "b"), (3, "d")]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["odd"]])
+def test_a_table_gains_a_column_without_being_dropped(spark, warehouse, monkeypatch, partition_by):
+    before = warehouse.replace("numbers", spark.range(2).selectExpr("id", "id % 2 AS odd"), partition_by)
+    monkeypatch.setattr(warehouse.database, "register", lambda _: pytest.fail("the table was registered again"))
+    after = warehouse.replace("numbers", before.selectExpr("*", "id + 5 AS `X-More`"), partition_by)
+    assert rows_of(after.select("id", "odd", "X-More")) == [(0, 0, 5), (1, 1, 6)]
+
+
 def test_an_inherited_partition_outlasts_the_cleaning_up(spark, warehouse):
     for number in range(VERSIONS_KEPT + 3):
         rows = spark.range(1, numPartitions=1).selectExpr(f"{number} AS number", f"{min(number, 1)} AS part")
