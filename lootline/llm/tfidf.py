@@ -23,6 +23,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _DRAWS_PER_BUCKET = 256
 _HOT_PER_BUCKET = 8
 _BYTES_PER_WORD = 6
+# Whatever the corpus, the hot shingles that every task is given take no more than 16 MB.
+MAX_HOT_SHINGLES = 1 << 20
 
 
 def inverse_frequency(frequency: np.ndarray, documents: int) -> np.ndarray:
@@ -63,11 +65,14 @@ def _frequencies(texts: DataFrame, size: int, only: np.ndarray | None = None) ->
 
 
 def _hot_shingles(texts: DataFrame, size: int, buckets: int, text_bytes: int) -> Broadcast:
-    """The shingles that would swamp a bucket, at most eight per bucket, and their exact document frequencies."""
+    """The commonest of the shingles that would swamp a bucket, and their exact document frequencies.
+
+    All others are counted in their buckets, so the choice changes no weight.
+    """
     share = min(1.0, _DRAWS_PER_BUCKET * buckets * _BYTES_PER_WORD / max(text_bytes, 1))
     drawn = _frequencies(texts.sample(share, seed=1), size)
     commonest = drawn.where(F.col("documents") >= _DRAWS_PER_BUCKET / _HOT_PER_BUCKET).orderBy(F.desc("documents"))
-    hot = commonest.limit(_HOT_PER_BUCKET * buckets).toArrow().sort_by("shingle")
+    hot = commonest.limit(min(_HOT_PER_BUCKET * buckets, MAX_HOT_SHINGLES)).toArrow().sort_by("shingle")
     if len(hot):
         hot = _frequencies(texts, size, hot["shingle"].to_numpy()).toArrow().sort_by("shingle")
     return texts.sparkSession.sparkContext.broadcast((hot["shingle"].to_numpy(), hot["documents"].to_numpy()))

@@ -10,7 +10,7 @@ import pytest
 from lootline.llm import queries
 from lootline.llm.corpus import texts_by_id
 from lootline.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from lootline.llm.tfidf import shingle_vectors
+from lootline.llm.tfidf import MAX_HOT_SHINGLES, shingle_vectors
 from lootline.llm.weighted_minhash import WeightedSampler
 from tests.comparing import records, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, spaced_words
@@ -49,7 +49,9 @@ def test_samples_agree_as_often_as_weighted_jaccard_says(spread):
     assert agreement == pytest.approx(np.minimum(weights, others).sum() / np.maximum(weights, others).sum(), abs=0.03)
 
 
-def test_weights_are_exact_also_for_a_shingle_in_every_document(spark):
+@pytest.mark.parametrize("most_hot", [0, MAX_HOT_SHINGLES])
+def test_weights_are_exact_also_for_a_shingle_in_every_document(spark, monkeypatch, most_hot):
+    monkeypatch.setattr("lootline.llm.tfidf.MAX_HOT_SHINGLES", most_hot)
     texts = [f"{prose(number % 40, 6)} {prose(-number, 3)} the same five last words" for number in range(1, 120)]
     found = records(shingle_vectors(texts_by_id(documents(spark, texts)), 5, 0).orderBy("doc_id"))
     totals = [vector.total() for vector in vectors_of(texts)]
