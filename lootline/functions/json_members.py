@@ -1,7 +1,8 @@
 """The members of a JSON object whose keys are not known beforehand, with the JSON type of each value.
 
 Spark reads an object into a map of texts, in which ``"12"`` and ``12`` look alike. So every key and string
-is first given a leading space as a mark. The map stays marked; read it with the functions here.
+is first given a leading space as a mark. Spark would also respell ``1.50`` as ``1.5``, so such numbers are put in
+quotes without a mark. The map stays marked; read it with the functions here.
 """
 
 from collections.abc import Sequence
@@ -15,13 +16,26 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 _MARK = " "
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+_FRACTION = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}\]])"
+# Each match goes on from the last and steps over whole strings, so it cannot end inside one.
+_UP_TO_FRACTION = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":,\[]++|[:,\[](?!\s*+{_FRACTION}))*+[:,\[]\s*+)({_FRACTION})'
 
 
 def _marked_json(text: Column) -> Column:
+    """A JSON text with its keys and strings marked, and its fractions in quotes."""
     # A space does no harm after a closing quote, so only an escaped quote makes it necessary to find the strings.
     after_every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
     after_opening_quotes = F.regexp_replace(text, f'"{_STRING_BODY}"', f'"{_MARK}$1"')
-    return F.when(text.contains('\\"'), after_opening_quotes).otherwise(after_every_quote)
+    return (
+        F.when(_has_fraction(text), F.regexp_replace(after_opening_quotes, _UP_TO_FRACTION, '$1"$2"'))
+        .when(text.contains('\\"'), after_opening_quotes)
+        .otherwise(after_every_quote)
+    )
+
+
+def _has_fraction(text: Column) -> Column:
+    """Whether a JSON text may hold a number that Spark would respell: one with a point or an exponent, or ``-0``."""
+    return text.rlike(r"\d(?:[.eE][-+eE\d]++|(?<=-0))\s*+[,}\]]")
 
 
 def parse_members(text: Column) -> Column:
@@ -79,10 +93,10 @@ def kind_of(value: Column) -> Column:
 
 
 def text_of(value: Column) -> Column:
-    """The decoded string, or the JSON text of any other value."""
+    """The decoded string, or the JSON text of any other value, with numbers spelt as they were sent."""
     return (
         F.when(is_string(value), unmarked(value))
-        .when(_is_nested(value), F.regexp_replace(value, f'"{_MARK}{_STRING_BODY}"', '"$1"'))
+        .when(_is_nested(value), F.regexp_replace(value, f'("){_MARK}{_STRING_BODY}"|"([^"]++)"', "$1$2$1$3"))
         .otherwise(value)
     )
 

@@ -9,9 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lootline.functions.json_members import STANDARD_JSON, integer_of, parse_values
+from lootline.functions.json_members import STANDARD_JSON, integer_of, parse_values, text_of
 
 _MISFIT = "_misfit"
+# How Spark spells a value that is, or may hold, a fraction or a negative zero.
+_RESPELT = r'\A(?:[\[{]|(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z)'
 
 
 def utf8_text(value: Column) -> Column:
@@ -26,11 +28,24 @@ def is_json_object(text: Column) -> Column:
 
 
 def parse_declared(text: Column, types: Mapping[str, str]) -> Column:
-    """A struct of the keys in ``types``. Take its ``bigint`` fields out with :func:`declared_integer`."""
+    """A struct of the keys in ``types``. Read it with :func:`declared_text` and :func:`declared_integer`."""
     schema = ", ".join(f"`{key}` {kind}" for key, kind in {**types, _MISFIT: "string"}.items())
     return F.from_json(text, schema, {**STANDARD_JSON, "columnNameOfCorruptRecord": _MISFIT})
 
 
+def declared_text(parsed: Column, text: Column, key: str) -> Column:
+    """A text field of the struct that :func:`parse_declared` made of ``text``.
+
+    Spark respells the number ``1.50`` as ``1.5``, so the few values that look like that are read a second time.
+    """
+    return F.when(parsed[key].rlike(_RESPELT), text_field(text, key)).otherwise(parsed[key])
+
+
+def text_field(text: Column, key: str) -> Column:
+    """One key of a JSON object as text; null if it is absent or null, or if the text is no object."""
+    return F.transform(F.array(parse_values(text, [key])[key]), text_of)[0]
+
+
 def declared_integer(parsed: Column, text: Column, key: str) -> Column:
     """An integer field of the struct that :func:`parse_declared` made of ``text``.
 

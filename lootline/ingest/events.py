@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lootline.functions.clock import time_text
 from lootline.functions.columns import evaluated_once
 from lootline.functions.json_members import member, parse_members, text_of, without_repeats
-from lootline.functions.json_text import declared_integer, is_json_object, parse_declared, utf8_text
+from lootline.functions.json_text import declared_integer, declared_text, is_json_object, parse_declared, utf8_text
 from lootline.functions.routes import PURCHASE_SWORD
 from lootline.operators.balance import spread
 from lootline.sources.topic import POSITION
@@ -74,7 +74,7 @@ def parse_texts(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     wanted = {column: FIELDS[column] for column in ("event_type", *fields)}
     raw, parsed = F.col("raw_event"), F.col("_parsed")
     columns = {
-        column: declared_integer(parsed, raw, key) if kind == "bigint" else parsed[key]
+        column: (declared_integer if kind == "bigint" else declared_text)(parsed, raw, key)
         for column, (key, kind) in wanted.items()
     }
     read = rows.withColumn("_parsed", evaluated_once(parse_declared(raw, dict(wanted.values()))))

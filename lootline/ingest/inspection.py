@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lootline.functions.clock import MILLISECOND, SECOND, elapsed, time_text
 from lootline.functions.columns import evaluated_once
 from lootline.functions.json_members import integer_of, is_string, kind_of, parse_values, text_of, unmarked
+from lootline.functions.json_text import text_field
 from lootline.ingest.events import (
     EVENT_TABLES,
     FIELDS,
@@ -15,7 +16,6 @@ from lootline.ingest.events import (
     HEADER_FIELDS,
     PURCHASES,
     all_events,
-    parse_messages,
     with_members,
     with_text,
 )
@@ -44,7 +44,8 @@ def route_counts(messages: DataFrame) -> DataFrame:
     tables = F.array_compact(F.array(*(F.when(table.takes(), table.name) for table in EVENT_TABLES)))
     nowhere = F.when(F.col("event_type").isNull(), "rejected").otherwise("unrouted")
     destinations = F.when(F.size(tables) > 0, tables).otherwise(F.array(nowhere))
-    counts = parse_messages(spread(messages, POSITION)).groupBy("event_type").agg(F.count("*").alias("num_messages"))
+    event_type = text_field(F.col("raw_event"), "event_type").alias("event_type")
+    counts = with_text(spread(messages, POSITION)).groupBy(event_type).agg(F.count("*").alias("num_messages"))
     return counts.select(F.explode(destinations).alias("destination"), "event_type", "num_messages")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lootline.functions.json_text import parse_declared
+from lootline.functions.json_text import text_field
 from lootline.ingest.events import EVENT_TABLES, STORED_NAMES, EventTable, to_stored
 from lootline.operators.stacking import stacked
 from lootline.sinks.warehouse import Warehouse
@@ -69,7 +69,7 @@ def describe_event_tables(warehouse: Warehouse) -> DataFrame:
 
 def with_header(rows: DataFrame, header: str) -> DataFrame:
     """Add a column named ``header``, filled from that key of the kept ``raw_event``."""
-    return rows.withColumn(header, parse_declared(F.col("raw_event"), {header: "string"})[header])
+    return rows.withColumn(header, text_field(F.col("raw_event"), header))
 
 
 def add_header_column(warehouse: Warehouse, name: str, header: str, into: str | None = None) -> DataFrame:

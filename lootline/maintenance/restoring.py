@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lootline.analytics.activity import timed
 from lootline.functions.clock import parse_time
-from lootline.functions.json_text import parse_declared
+from lootline.functions.json_text import text_field
 from lootline.operators.ordered import Ordered
 from lootline.operators.stacking import stacked
 from lootline.sinks.warehouse import Warehouse
@@ -37,7 +37,7 @@ def rebuild_topic(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> File
         F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE, end) - 1)).alias("msg_offset"),
         F.lit(0).alias("msg_partition"),
         F.lit(TOPIC_NAME).alias("topic"),
-        parse_declared(F.col("raw_event"), {"Host": "string"})["Host"].cast("binary").alias("msg_key"),
+        text_field(F.col("raw_event"), "Host").cast("binary").alias("msg_key"),
         F.col("raw_event").cast("binary").alias("msg_value"),
         F.col("at").alias("msg_timestamp"),
         F.lit(0).alias("timestamp_type"),

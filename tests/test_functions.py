@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lootline.functions import clock, json_members, routes
 from lootline.functions.columns import last_per_key
+from lootline.functions.json_text import declared_text, parse_declared, text_field
 from lootline.sources.literals import literal_table
 from tests.comparing import records
 
@@ -75,6 +76,27 @@ def test_members_keep_their_json_types(spark):
     assert evaluate(spark, expected, *readings) == expected
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    values = ["1.50", "1.5", "12345678.25", "1e999", "-1E+2", "-0", "0", '[1.50,{"a":-0.0,"b":":1.0,"},"",2e0]']
+    expected = {rf'{{"j": "\":2.50,", "i": 0.10, "k": {value} }}': value for value in values}
+    expected |= {'{"k": "1.50"}': "1.50", '{"k": "[1.50, 2]"}': "[1.50, 2]", '{"k": 1.0, "k":\n2.00}': "2.00"}
+    expected |= dict.fromkeys(['{"k": 01.5}', '{"k": 1.}', '{"k": 1e}', '{"k": 1.5, 2.5: 1}', '{"k": 1.5, "j": "'])
+    expected |= dict.fromkeys(['{" k": "a"}', '{" k": 1.50}'])
+    text = F.col("text")
+    readings = (
+        declared_text(parse_declared(text, {"k": "string"}), text, "k"),
+        json_members.text_of(json_members.member(json_members.without_repeats(json_members.parse_members(text)), "k")),
+        text_field(text, "k"),
+    )
+    assert evaluate(spark, expected, *readings) == {source: (value,) * 3 for source, value in expected.items()}
+
+
+def test_a_long_object_with_fractions_is_read_whole(spark):
+    value = "[" + r'"a\"",1,' * 50_000 + "0.50," * 50_000 + "1]"
+    text = f'{{"k": {value}}}'
+    assert evaluate(spark, [text], text_field(F.col("text"), "k")) == {text: value}
+
+
 def test_only_standard_json_objects_have_members(spark):
     texts = [None, "", "7", '"k"', '[{"k": 1}]', '{"k": 1', '{"k": "a}', "{'k': 1}", '{"k": NaN}', '{"k": 01}']
     assert evaluate(spark, texts, json_members.parse_members(F.col("text"))) == dict.fromkeys(texts)
