@@ -127,9 +127,8 @@ class Database:
 
 def _gained_columns(before: StructType, version: TableVersion) -> StructType | None:
     """The columns that a version's files have after the earlier ones; None if it has changed any of those."""
-    old, new = (
-        sorted(schema, key=lambda column: column.name not in version.partition_by) for schema in (before, version.schema)
-    )
+    schemas = before, version.schema
+    old, new = (sorted(schema, key=lambda column: column.name not in version.partition_by) for schema in schemas)
     is_kept = StructType(new[: len(old)]).simpleString() == StructType(old).simpleString()
     return StructType(new[len(old) :]) if is_kept else None
 
