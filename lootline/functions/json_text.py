@@ -5,6 +5,8 @@ text, and an integer field is null unless it holds a 64-bit JSON integer.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +35,12 @@ def parse_declared(text: Column, types: Mapping[str, str]) -> Column:
     return F.from_json(text, schema, {**STANDARD_JSON, "columnNameOfCorruptRecord": _MISFIT})
 
 
+def is_plain(parsed: Column, types: Mapping[str, str]) -> Column:
+    """Whether :func:`parse_declared` read every one of ``types`` as it was sent, so none needs a second reading."""
+    respelt = (parsed[key].rlike(_RESPELT) for key, kind in types.items() if kind == "string")
+    return ~F.coalesce(reduce(or_, respelt, parsed[_MISFIT].isNotNull()), F.lit(False))
+
+
 def declared_text(parsed: Column, text: Column, key: str) -> Column:
     """A text field of the struct that :func:`parse_declared` made of ``text``.
 

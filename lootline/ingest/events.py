@@ -1,19 +1,31 @@
 """What an event is, which tables it belongs in, and how those tables are laid out.
 
 An event is a message whose value is a UTF-8 JSON object with a non-null ``event_type``. Every other
-message is quarantined. These functions work row by row, alike on batch and streaming DataFrames.
+message is quarantined. These functions work row by row and, but for :func:`by_destination`, alike on batch and
+streaming DataFrames.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.clock import time_text
 from lootline.functions.columns import evaluated_once
 from lootline.functions.json_members import member, parse_members, text_of, without_repeats
-from lootline.functions.json_text import declared_integer, declared_text, is_json_object, parse_declared, utf8_text
+from lootline.functions.json_text import (
+    declared_integer,
+    declared_text,
+    is_json_object,
+    is_plain,
+    parse_declared,
+    utf8_text,
+)
 from lootline.functions.routes import PURCHASE_SWORD
 from lootline.operators.balance import spread
 from lootline.sources.topic import POSITION
@@ -37,6 +49,9 @@ STORED_NAMES = {"event_time": "timestamp", **{column: key for column, (key, _) i
 
 REJECTED = "rejected_events"
 
+# The column that marks the messages whose fields have been read already.
+_SETTLED = "_settled"
+
 
 @dataclass(frozen=True)
 class EventTable:
@@ -102,12 +117,57 @@ def all_events(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     return parse_messages(messages, fields).where(F.col("event_type").isNotNull())
 
 
+def _parse_ahead(messages: DataFrame) -> DataFrame:
+    """Give all ``FIELDS`` to the events that one reading settles, and mark those as ``_SETTLED``.
+
+    The other messages are left for later, as what Spark makes of a faulty text depends on the fields it is asked for.
+    """
+    parsed, types = F.col("_parsed"), dict(FIELDS.values())
+    fields = (F.when(F.col(_SETTLED), parsed[key]).alias(column) for column, (key, _) in FIELDS.items())
+    return (
+        with_text(messages)
+        .withColumn("_parsed", evaluated_once(parse_declared(F.col("raw_event"), types)))
+        .withColumn(_SETTLED, evaluated_once(parsed["event_type"].isNotNull() & is_plain(parsed, types)))
+        .select(*POSITION, "msg_timestamp", "msg_value", _SETTLED, *fields)
+    )
+
+
+def _parse_rest(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """:func:`parse_messages` after :func:`_parse_ahead`. The parser sees only the values that were left for later."""
+    earlier = {column: f"_earlier_{column}" for column in ("msg_value", "event_type", *fields)}
+    left_over = F.when(~F.col(_SETTLED), F.col(earlier["msg_value"]))
+    parsed = parse_messages(messages.withColumnsRenamed(earlier).withColumn("msg_value", left_over), fields)
+    merged = parsed.withColumns({column: F.coalesce(kept, column) for column, kept in earlier.items()})
+    return with_text(merged.drop(_SETTLED, *earlier.values()))
+
+
+@contextmanager
+def by_destination(messages: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """Read and parse a batch once, and give the messages that may land in each table and in ``REJECTED``.
+
+    They are meant for :func:`table_rows` and :func:`rejected_messages`, and lie on the executors' disks until the
+    block ends. Pass a fixed range, because what a lost executor held is read again.
+    """
+    unsettled = ~F.col(_SETTLED)
+    wanted = {table.name: table.takes() | unsettled for table in EVENT_TABLES} | {REJECTED: unsettled}
+    kept = _parse_ahead(messages).where(reduce(or_, wanted.values())).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Store the batch now, or writers that start side by side would each read it.
+        kept.select().write.save(format="noop", mode="append")
+        yield {name: kept.where(is_wanted) for name, is_wanted in wanted.items()}
+    finally:
+        kept.unpersist()
+
+
 def events_of(messages: DataFrame, table: EventTable, fields: Sequence[str] | None = None) -> DataFrame:
     """The parsed events that belong in ``table``, with ``fields`` or else all the table's fields."""
+    fields = table.fields if fields is None else fields
+    if _SETTLED in messages.columns:
+        return _parse_rest(messages, fields).where(table.takes())
     # A type can hold the word only if the text spells it out or uses an escape; the rest is never parsed.
     text = F.col("msg_value").cast("string")
     candidates = messages.where(text.contains(table.word) | text.contains("\\u"))
-    return parse_messages(candidates, table.fields if fields is None else fields).where(table.takes())
+    return parse_messages(candidates, fields).where(table.takes())
 
 
 def table_rows(messages: DataFrame, table: EventTable, extra: Sequence[Column | str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lootline.functions.clock import utc_date
-from lootline.ingest.events import EVENT_TABLES, REJECTED, parse_messages, rejected_messages, table_rows
+from lootline.ingest.events import EVENT_TABLES, REJECTED, by_destination, parse_messages, rejected_messages, table_rows
 from lootline.operators.balance import spread
 from lootline.operators.lineage import checkpointed
 from lootline.session import side_by_side
@@ -61,20 +61,19 @@ def load_new_messages(topic: Topic, warehouse: Warehouse, through: Offsets | Non
     run = log.begin(last_offsets(topic, log.saved_offsets()) if through is None else through)
     if run is None:
         return None
-    messages = topic.read(run.after, run.through)
     stamps = [F.lit(run.number).alias("run_number"), utc_date("msg_timestamp").alias(DATE)]
-    additions = {table.name: table_rows(messages, table, [*POSITION, *stamps]) for table in EVENT_TABLES}
-    additions[REJECTED] = rejected_messages(messages, stamps)
 
-    def append(name: str) -> None:
-        rows = additions[name]
+    def append(name: str, rows: DataFrame) -> None:
         warehouse.ensure(name, rows.schema, [DATE])
         if run.is_retry:
             landed = warehouse.table(name).where(F.col("run_number") == run.number).select(*POSITION)
             rows = rows.join(landed, list(POSITION), "left_anti")
         warehouse.append(name, rows.hint("rebalance", DATE))
 
-    side_by_side(warehouse.spark, append, additions)
+    with by_destination(topic.read(run.after, run.through)) as shares:
+        additions = {table.name: table_rows(shares[table.name], table, [*POSITION, *stamps]) for table in EVENT_TABLES}
+        additions[REJECTED] = rejected_messages(shares[REJECTED], stamps)
+        side_by_side(warehouse.spark, lambda name: append(name, additions[name]), additions)
     log.finish(run)
     return run.number
 

@@ -4,14 +4,17 @@ from datetime import date
 
 import pytest
 
-from lootline.ingest.events import GUILDS, PURCHASES, parse_messages, rejected_messages
+from lootline.ingest.events import EVENT_TABLES, GUILDS, PURCHASES, parse_messages, rejected_messages, table_rows
 from lootline.ingest.full_load import declared_fields, load_topic
 from lootline.ingest.incremental import JOB, LoadRefused, load_new_messages, load_strictly
 from lootline.ingest.totals import merge_new_purchases, seed_totals
 from lootline.sinks.run_log import RunLog
 from lootline.sinks.warehouse import Warehouse
+from lootline.sources.topic import POSITION
+from tests.awkward import awkward_tables
 from tests.building import DAY, event, message, purchase
 from tests.comparing import records, rows_of
+from tests.measuring import count_values_read, stored_rdds
 
 
 def sword(offset, seconds=0, host="ann.example"):
@@ -95,6 +98,36 @@ def test_incremental_runs_append_only_what_is_new(feed, open_warehouse):
     ]
 
 
+def test_a_run_reads_each_new_message_once_and_keeps_nothing(spark, feed, warehouse, monkeypatch):
+    feed.send(sword(1), message(2, event("join_guild")), message(3, event("default")), message(4, b"oops"))
+    taken, stored = count_values_read(spark, monkeypatch), stored_rdds(spark)
+    load_new_messages(feed.topic, warehouse)
+    assert taken.value == 4
+    assert stored_rdds(spark) <= stored
+
+
+def test_a_run_lands_odd_messages_as_each_table_would_parse_them_alone(feed, warehouse):
+    # Made up: each is faulty only in a field that some of the tables do not read.
+    faulty = [
+        b'{"event_type": "purchase_sword", "guild_name": {"a": 1,}}',
+        b'{"event_type": "guild_purchase", "type": {"a": 1,}}',
+        b'{"event_type": "purchase_sword", "cost": -0, "guild_member_cnt": "x"}',
+        b'{"event_type": "join_guild", "guild_name": "owl", "type": 1.50}',
+    ]
+    twice = [message(offset, value, partition=7) for offset, value in enumerate([*faulty, event("purchase", None)])] * 2
+    feed.send(*awkward_tables(seed=3)["topic_messages"], *twice)
+    load_new_messages(feed.topic, warehouse)
+    alone = {table.name: table_rows(feed.topic.read(), table, POSITION) for table in EVENT_TABLES}
+    for name, rows in (alone | {"rejected_events": rejected_messages(feed.topic.read())}).items():
+        landed = warehouse.table(name).drop("run_number", "event_date")
+        assert (landed.dtypes, rows_of(landed)) == (rows.dtypes, rows_of(rows))
+
+
+def test_a_first_run_on_an_empty_topic_makes_empty_tables(feed, warehouse):
+    assert load_new_messages(feed.topic, warehouse) == 1
+    assert all(warehouse.table(name).isEmpty() for name in ("purchases", "guilds", "rejected_events"))
+
+
 def test_a_later_run_keeps_its_tables_registered_and_adds_one_file_a_day(feed, warehouse, monkeypatch):
     feed.send(sword(1))
     load_new_messages(feed.topic, warehouse)
