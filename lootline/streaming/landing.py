@@ -4,15 +4,17 @@ Each table has a stream, a commit log and saved progress of its own, so it gets
 across restarts. Nothing is shuffled and no state is kept.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lootline.ingest.events import EVENT_TABLES, REJECTED, rejected_messages, table_rows
+from lootline.ingest.events import EVENT_TABLES, REJECTED, by_destination, rejected_messages, table_rows
 from lootline.session import side_by_side
 from lootline.sinks.warehouse import Warehouse
 from lootline.sources.topic import POSITION, Offsets, Topic, last_offsets, offsets_from_json
@@ -149,12 +151,20 @@ def backfill(landing: Landing) -> None:
     """
     warehouse = landing.warehouse
     in_batch = replace(landing, tags={**landing.tags, "loaded_by": "batch"})
+    streams = {name: warehouse.require(name + landing.suffix).folder for name in DESTINATIONS}
 
-    def load(name: str) -> None:
-        stream_folder, loaded = warehouse.require(name + landing.suffix).folder, warehouse.current(f"{name}_backlog")
+    # Tables that were made together have the same handover, and share one reading of the backlog.
+    waiting = defaultdict(list)
+    for name, stream_folder in streams.items():
+        loaded = warehouse.current(f"{name}_backlog")
         if loaded is None or loaded.notes.get("completes") != stream_folder:
-            backlog = landing.topic.read(through=landing.handover(name))
-            warehouse.replace(f"{name}_backlog", in_batch.rows(backlog, name), completes=stream_folder)
-        warehouse.define_view(name, f"TABLE {{{name}_backlog}} UNION ALL TABLE {{{name}{landing.suffix}}}")
+            waiting[frozenset(landing.handover(name).items())].append(name)
+
+    def load(backlog: Mapping[str, DataFrame], name: str) -> None:
+        warehouse.replace(f"{name}_backlog", in_batch.rows(backlog[name], name), completes=streams[name])
 
-    side_by_side(warehouse.spark, load, DESTINATIONS)
+    for handover, names in waiting.items():
+        with by_destination(landing.topic.read(through=dict(handover))) as backlog:
+            side_by_side(warehouse.spark, partial(load, backlog), names)
+    for name in DESTINATIONS:
+        warehouse.define_view(name, f"TABLE {{{name}_backlog}} UNION ALL TABLE {{{name}{landing.suffix}}}")

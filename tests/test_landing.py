@@ -12,9 +12,11 @@ from lootline.streaming.archive import archive_table
 from lootline.streaming.landing import DESTINATIONS, Landing, backfill, live_landing
 from lootline.streaming.monitor import LagMonitor, latest_batches
 from lootline.streaming.runner import drain, stop_all
+from tests.awkward import awkward_tables
 from tests.building import DAY, Feed, event, message
 from tests.comparing import records, rows_of
 from tests.failures import forget_last_commits, local
+from tests.measuring import count_values_read, stored_rdds
 
 QUICKLY = {"processingTime": "50 milliseconds"}
 
@@ -90,6 +92,38 @@ def test_backfill_and_stream_meet_without_gap_or_overlap(feed, warehouse):
     assert warehouse.table("purchases").count() == 6
 
 
+def test_a_backfill_reads_each_message_once_and_keeps_nothing(spark, feed, warehouse, monkeypatch):
+    feed.send(sword(1), message(2, event("join_guild")), message(3, b"oops"))
+    landing = live_landing(feed.topic, warehouse)
+    landing.prepare()
+    taken, stored = count_values_read(spark, monkeypatch), stored_rdds(spark)
+    for _ in range(2):
+        backfill(landing)
+    assert taken.value == 3
+    assert stored_rdds(spark) <= stored
+
+
+@pytest.mark.parametrize("starting", ["latest", "earliest"])
+def test_a_backlog_holds_what_its_stream_skipped_however_odd_or_little(feed, warehouse, starting):
+    messages = awkward_tables(seed=4)["topic_messages"]
+    feed.send(*messages, *messages[:20])
+    landing = live_landing(feed.topic, warehouse, starting)
+    landing.prepare()
+    backfill(landing)
+    for name in DESTINATIONS:
+        skipped = landing.rows(feed.topic.read(through=landing.handover(name)), name)
+        assert rows_of(warehouse.table(name).drop("loaded_by")) == rows_of(skipped.drop("loaded_by"))
+
+
+def test_each_table_is_backfilled_up_to_its_own_handover(feed, warehouse):
+    feed.send(sword(1), sword(2))
+    landing = live_landing(feed.topic, warehouse)
+    warehouse.create("purchases_stream", landing.rows(feed.topic.read(), "purchases").schema, handover={0: 1})
+    landing.prepare()
+    backfill(landing)
+    assert (landed_costs(warehouse), landed_costs(warehouse, "sword_purchases")) == ([1], [1, 2])
+
+
 def test_a_backlog_outlives_the_topics_retention_until_a_reset(spark, feed, warehouse, tmp_path):
     feed.send(sword(1))
     expired = Feed(spark, tmp_path / "expired")
