Write the messages of stream_publish_events without shuffling them

Symptom: stream_publish_events shuffled about twelve times the size of its request log.
Evidence: On a million requests it wrote 197 MB of shuffle: 52 MB to drop copies, which scattered the rows, then 93 MB to gather the finished JSON messages by day again.
Fix: Drop copies in a shuffle by time range, with a task count that follows the batch's size, and write messages where they are made. Mass copies are still combined on the map side. A replayed batch, or a price list too large to broadcast, is gathered by day as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 648 s, shuffle 2.11 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.62 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 268 MB; at 6 GB of input CPU 2302 -> 2170 s, shuffle 12.43 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.70 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 656 -> 552 s, shuffle 2.08 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 252 -> 268 MB.

@@ -10,6 +10,7 @@ from lootline.functions.routes import ITEM_CATEGORIES, fits_route, item_category
 from lootline.game.guilds import REPLAY_ORDER, guild_requests, with_both_counts
 from lootline.game.requests import with_price, with_route
 from lootline.ingest.events import FIELDS
+from lootline.operators.ordered import Fold, drop_copies
 from lootline.operators.stacking import union_all
 from lootline.sources.topic import MESSAGE_SCHEMA, TOPIC_NAME
 
@@ -23,8 +24,8 @@ RULED_FIELDS = ("event_type", "item_type", "cost", "guild_name", *GUILD_COUNTS)
 LOG_SCHEMA = ", ".join([MESSAGE_SCHEMA, *(f"{name} {FIELDS[name][1]}" for name in RULED_FIELDS)])
 
 
-def _routed(requests: DataFrame) -> DataFrame:
-    return with_route(requests.distinct()).drop("url_path")
+def _routed(requests: DataFrame, fold: Fold = drop_copies) -> DataFrame:
+    return with_route(fold(requests)).drop("url_path")
 
 
 def _priced(routed: DataFrame, prices: DataFrame) -> DataFrame:
@@ -91,14 +92,19 @@ def _with_message(events: DataFrame) -> DataFrame:
 
 
 def request_events(
-    requests: DataFrame, prices: DataFrame, counters: DataFrame, order: Sequence[str] = REPLAY_ORDER
+    requests: DataFrame,
+    prices: DataFrame,
+    counters: DataFrame,
+    order: Sequence[str] = REPLAY_ORDER,
+    fold: Fold = drop_copies,
 ) -> DataFrame:
     """One event per routed request: its ``host``, the ``RULED_FIELDS``, and its JSON ``message``.
 
-    Guild requests take effect in ``order``, on the guild ``counters`` as they stood before.
+    Guild requests take effect in ``order``, on the guild ``counters`` as they stood before. The other requests lose
+    their copies to ``fold``, which thereby decides how they are laid out.
     """
     path = F.col("url_path")
-    stateless = _priced(_routed(requests.where((path == "/") | fits_route(path, *ITEM_CATEGORIES))), prices)
+    stateless = _priced(_routed(requests.where((path == "/") | fits_route(path, *ITEM_CATEGORIES)), fold), prices)
     counted = with_both_counts(guild_requests(requests, *HEADER_COLUMNS.values(), "extra_headers"), counters, order)
     return _with_message(union_all([stateless, counted])).select("request_id", "ts", "host", *RULED_FIELDS, "message")
 

@@ -1,8 +1,9 @@
 """Finding out where work would pile up: on a hot key, or on the few tasks of a small input."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the size below which a group is never worth splitting, and its default.
@@ -18,6 +19,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, num_bytes: int) -> int:
+    """How many tasks adaptive execution aims at for so many shuffled bytes: one per core, within its size limits."""
+    settings, keys = spark._jsparkSession.sessionState().conf(), spark._jvm.org.apache.spark.sql.internal.SQLConf
+    least = settings.getConf(keys.COALESCE_PARTITIONS_MIN_PARTITION_SIZE())
+    most = settings.getConf(keys.ADVISORY_PARTITION_SIZE_IN_BYTES())
+    return max(1, math.ceil(num_bytes / most), min(num_bytes // least, spark.sparkContext.defaultParallelism))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Whether a row's group would fill half a shuffle partition alone; None if no group would.
 

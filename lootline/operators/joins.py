@@ -24,6 +24,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows ``table`` to be so small that a :func:`lookup` in it leaves the rows where they are."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "left"
 ) -> DataFrame:

@@ -27,6 +27,17 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def drop_copies_in_ranges(rows: DataFrame, along: Sequence[str], tasks: int) -> DataFrame:
+    """:func:`drop_copies` with a shuffle that also gives each of so many ``tasks`` one range of ``along``.
+
+    A range cannot cut copies apart, so rows that have masses of them are combined on the map side first.
+    ``rows`` are read several times, so they should be a scan or a checkpoint.
+    """
+    if (is_hot := hot_groups(rows, along)) is not None:
+        rows = rows.where(~is_hot).union(drop_copies(rows.where(is_hot)))
+    return drop_copies(rows.repartitionByRange(tasks, *along))
+
+
 def _no_ties(rows: DataFrame) -> DataFrame:
     return rows
 

@@ -61,9 +61,9 @@ class _AppendedTable:
             rows = rows.where(F.col(DATE).isin(*days)) if days else rows
         return (rows.where(F.col(DATE) >= since) if since else rows).drop(*self._placing)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, is_gathered: bool = False) -> None:
         placed = rows.withColumns(self._placing)
-        gathered = placed.hint("rebalance", DATE) if self._dated_by else placed
+        gathered = placed.hint("rebalance", DATE) if self._dated_by and not is_gathered else placed
         self._warehouse.append(self.name, gathered.sortWithinPartitions(*self._partition_by, _SLOT))
 
     def untidy_parts(self, if_doubled: bool = False) -> list[str]:
@@ -121,12 +121,18 @@ class UniqueTable:
         """Stored rows among which are any copies of ``rows``. In a dated table, just those of the same minutes."""
         return self._table.read(near=rows)
 
-    def add(self, rows: DataFrame) -> None:
-        """Append those of ``rows``, which hold each key at most once, whose key the table lacks."""
+    def add(self, rows: DataFrame, is_gathered: bool = False) -> None:
+        """Append those of ``rows``, which hold each key at most once, whose key the table lacks.
+
+        Say that a batch ``is_gathered`` if it is read from a checkpoint in which each task has a short span of time.
+        Unless some of it is stored already, it is then written as it lies.
+        """
         if not self._table.is_empty():
-            rows = checkpointed(rows)
-            rows = unseen(rows, self.around(rows).select(*self._keys))
-        self._table.append(rows)
+            rows = rows if is_gathered else checkpointed(rows)
+            stored = self.around(rows).select(*self._keys)
+            is_gathered = is_gathered and matching(stored, rows.select(*self._keys)).isEmpty()
+            rows = rows if is_gathered else unseen(rows, stored)
+        self._table.append(rows, is_gathered)
         if not self._is_streamed and next(self._appends) % APPENDS_PER_TIDYING == 0:
             self._table.rewrite(self._table.untidy_parts())
 

@@ -4,14 +4,18 @@ Requests take effect in order of arrival, as on a game server, so nothing that w
 reads the counters of its own guilds, and the log of its own minutes to recognise requests that were logged again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lootline.game.guilds import ARRIVAL_ORDER, COUNTERS, GUILD, closing_counters, guild_requests, starting_counters
 from lootline.game.publishing import LOG_SCHEMA, as_messages, request_events, unrouted_requests
-from lootline.operators.joins import unseen
+from lootline.operators.balance import tasks_for
+from lootline.operators.joins import is_broadcast, unseen
 from lootline.operators.lineage import checkpointed
+from lootline.operators.ordered import drop_copies_in_ranges
 from lootline.session import together
 from lootline.sinks.idempotent import UniqueTable, UpsertTable
 from lootline.sinks.warehouse import Warehouse
@@ -23,12 +27,18 @@ LIVE_LOG = "live_event_messages"
 LIVE_UNROUTED = "live_unrouted_requests"
 LIVE_COUNTERS = "published_counters"
 
+# A rough size of a compressed message, which only decides how many tasks write a batch.
+_MESSAGE_BYTES = 128
+
 
 class Publisher:
     """Appends each batch's events to ``LIVE_LOG``, and the requests that fit no route to ``LIVE_UNROUTED``.
 
     A batch depends only on what earlier batches wrote, so when it is repeated it works out the same events and adds
     those that are still missing.
+
+    Messages are far larger than requests, so they are written where they are made. Purchases and visits are dealt out
+    by time as their copies are dropped, and guild events leave their replay in order of arrival, which is nearly that.
     """
 
     def __init__(self, prices: DataFrame, starters: DataFrame, warehouse: Warehouse):
@@ -46,12 +56,16 @@ class Publisher:
 
         needed = guild_requests(fresh).rollup(*GUILD).count().select(*GUILD)
         counters = checkpointed(self._counters.read(before=batch_id, among=needed))
-        events = checkpointed(request_events(fresh, self._prices, counters, ARRIVAL_ORDER))
+        tasks = tasks_for(requests.sparkSession, fresh.count() * _MESSAGE_BYTES)
+        by_time = partial(drop_copies_in_ranges, along=["ts", "request_id"], tasks=tasks)
+        events = checkpointed(request_events(fresh, self._prices, counters, ARRIVAL_ORDER, by_time))
+        # The log's files are never merged, so a small batch adds only one for each day.
+        messages = as_messages(events.coalesce(1) if tasks == 1 else events).withColumn("batch_id", F.lit(batch_id))
         together(
             requests.sparkSession,
             lambda: self._counters.upsert(closing_counters(events, ARRIVAL_ORDER), batch_id),
             lambda: self._unrouted.add(unrouted_requests(fresh)),
-            lambda: self._log.add(as_messages(events).withColumn("batch_id", F.lit(batch_id))),
+            lambda: self._log.add(messages, is_gathered=is_broadcast(self._prices)),
         )
 
 

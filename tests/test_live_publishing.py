@@ -1,12 +1,18 @@
 """Publishing requests as they arrive, and letting them flow on into the tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lootline.chain import LiveChain
+from lootline.game.guilds import ARRIVAL_ORDER, starting_counters
+from lootline.game.publishing import request_events
+from lootline.operators.ordered import drop_copies_in_ranges
 from lootline.plans import game, streaming
+from lootline.sinks.warehouse import Warehouse
+from lootline.sources.tables import read_tables
 from lootline.streaming import landing
 from lootline.streaming.jobs import PUBLISHED_EVENTS
-from lootline.streaming.publishing import LIVE_UNROUTED, Publisher
+from lootline.streaming.publishing import LIVE_LOG, LIVE_UNROUTED, Publisher
 from tests.awkward import PRICES, STARTERS, awkward_tables
 from tests.building import DAY, request
 from tests.comparing import assert_same, rows_of, run_sql
@@ -27,6 +33,69 @@ def publish(spark, feed, open_warehouse):
     return run
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """For each append to the log, whether its messages go through a shuffle."""
+    answers, append = [], Warehouse.append
+
+    def note_and_append(self, name, rows):
+        if name == LIVE_LOG:
+            answers.append("Exchange" in rows._jdf.queryExecution().executedPlan().toString())
+        append(self, name, rows)
+
+    monkeypatch.setattr(Warehouse, "append", note_and_append)
+    return answers
+
+
+def two_days_of_play(ids):
+    paths = ["/", "/purchase_a_sword/edge", "/purchase_a_shield/wall", "/join_guild/owl"]
+    return [request(number, paths[turn % 4], 2 * DAY * turn / len(ids)) for turn, number in enumerate(ids)]
+
+
+def test_small_batches_add_one_file_a_day_without_shuffling_their_messages(publish, shuffled):
+    publish(two_days_of_play(range(40)))
+    events = publish(two_days_of_play(range(40, 80)))
+    assert shuffled == [False, False]
+    assert (events.count(), len(events.inputFiles())) == (80, 4)
+
+
+def test_a_large_batch_is_written_by_many_tasks_that_each_have_a_span_of_time(publish, shuffled, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    events = publish(two_days_of_play(range(640)))
+    files = rows_of(events.groupBy(F.input_file_name()).count())
+    assert shuffled == [False]
+    # 20 ranges and 8 slices of guild events, and midnight may fall into one of each.
+    assert 28 <= len(files) <= 30
+    assert max(size for _, size in files) <= 32
+
+
+def test_messages_that_a_large_price_list_has_scattered_are_gathered_by_day(publish, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    events = publish(two_days_of_play(range(40)))
+    assert (events.count(), len(events.inputFiles())) == (40, 2)
+
+
+def test_masses_of_copies_are_combined_before_they_reach_their_range(table_of):
+    requests = two_days_of_play(range(40))
+    kept = drop_copies_in_ranges(table_of("api_requests", requests + requests[:1] * 50), ["ts", "request_id"], 4)
+    _, _, ahead_of_ranges = kept._jdf.queryExecution().executedPlan().toString().partition("rangepartitioning")
+    assert "HashAggregate" in ahead_of_ranges
+    assert rows_of(kept.groupBy(F.spark_partition_id()).count()) == [(task, 10) for task in range(4)]
+
+
+def test_odd_requests_give_the_same_events_in_any_layout(spark, feed, publish, setting):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100")
+    feed.deliver(item_prices=PRICES[:1])
+    assert publish([]).isEmpty()
+    one_id = [request(1, "/"), request(1, "/", host=None), request(1, "/purchase_a_sword/edge", DAY)]
+    with_nulls = [request(None, "/"), (2, None, "/", None, None, None, None), request(3, None)]
+    events = publish([*one_id, *with_nulls, request(4, "/join_guild/owl", headers=[None])] * 2)
+    requests, prices, starters = read_tables(spark, feed.folder, "api_requests", "item_prices", "starter_guilds")
+    assert_same(events, request_events(requests, prices, starting_counters(starters), ARRIVAL_ORDER).drop("host"))
+    assert events.count() == 7
+
+
 def test_the_log_is_right_after_every_restart_and_replay(feed, publish, open_warehouse):
     requests = sorted(awkward_tables(seed=5)["api_requests"], key=lambda row: row[0])
     third = len(requests) // 3
